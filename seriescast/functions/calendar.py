@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column
@@ -9,27 +10,54 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.numbers import parse
 
+WHOLE_HISTORY = "max"
 
-def period_years(period: str) -> int:
-    """The length of a period such as '5y'."""
-    if not re.fullmatch("[1-9][0-9]?y", period):
-        raise ValueError(f"A period is 1 to 99 years, written like '5y', not {period!r}.")
-    return int(period[:-1])
+# The most calendar days that each unit of a period can have.
+DAYS_PER_UNIT = {"d": 1, "mo": 31, "y": 366}
+
+
+def _period_parts(period: str) -> tuple[int, str]:
+    match = re.fullmatch("([1-9][0-9]{0,2})(d|mo|y)", period)
+    if not match:
+        raise ValueError(f"A period is written like '5d', '6mo', '20y' or '{WHOLE_HISTORY}', not {period!r}.")
+    return int(match[1]), match[2]
+
+
+def in_period(day: str, last_day: str, period: str) -> Column:
+    """Whether a day lies strictly after the same calendar day one ``period`` before ``last_day``."""
+    if period == WHOLE_HISTORY:
+        return F.lit(True)
+    count, unit = _period_parts(period)
+    if unit == "d":
+        return F.col(day) > F.date_sub(last_day, count)
+    return F.col(day) > F.add_months(last_day, -count * (12 if unit == "y" else 1))
+
+
+def most_days(period: str) -> float:
+    """An upper limit to the number of days in a period."""
+    if period == WHOLE_HISTORY:
+        return math.inf
+    count, unit = _period_parts(period)
+    return count * DAYS_PER_UNIT[unit]
 
 
 def date_text(day: Column | str) -> Column:
+    """A date as yyyy-MM-dd."""
     return F.to_date(day).cast("string")
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """An instant cut down to the whole UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3_600) * 3_600)
 
 
 def from_epoch_millis(text: Column) -> Column:
+    """The instant that up to 13 digits name in epoch milliseconds; null for any other text."""
     return F.timestamp_millis(parse(text, "[0-9]{1,13}", "bigint"))
 
 

@@ -22,6 +22,7 @@ def finite(value: Column | str) -> Column:
 
 
 def all_present(names: Iterable[str]) -> Column:
+    """Whether none of these columns is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
@@ -43,10 +44,11 @@ def real_number(text: Column) -> Column:
     return finite(parse(F.trim(text), DECIMAL, "double"))
 
 
-def span(lo: Column, hi: Column) -> Column:
+def span(lo: str, hi: str) -> Column:
     """The divisor of min-max scaling: 1 for a constant column, which therefore scales to 0."""
-    return F.when(hi == lo, 1.0).otherwise(hi - lo)
+    return F.expr(f"if({hi} = {lo}, 1, {hi} - {lo})")
 
 
 def dollars(price: Column | str) -> Column:
+    """A price as text such as '$1234.50'."""
     return F.format_string("$%.2f", price)

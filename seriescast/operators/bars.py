@@ -1,4 +1,4 @@
-"""From downloads and trades to one bar per ticker and day.
+"""From repeated and corrected downloads to one bar per ticker and day.
 
 One ticker may hold most of the raw rows. They are therefore always reduced by ticker *and day* first, with partial
 aggregation. What remains of a ticker is bounded by the calendar, at most 366 rows a year, and only then is it safe to
@@ -10,17 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seriescast.functions.calendar import utc_date
+from seriescast.execution import spread
+from seriescast.functions.calendar import in_period
 from seriescast.functions.numbers import finite
 from seriescast.settings import BAR_VALUES, PRICES
 
+BAR_KEY = ["ticker", "bar_date"]
+
+# Of several rows for one bar, that with the greatest of these wins. A row that came from no file has no file id.
+BAR_VERSION = ("fetched_at", "file_id")
+
 
 def by_date() -> WindowSpec:
+    """A ticker's bars, oldest first."""
     return Window.partitionBy("ticker").orderBy("bar_date")
 
 
 def whole_history() -> WindowSpec:
-    """All of a ticker's rows. It is ordered like ``by_date`` so that both share one sort and one pass."""
+    """All of a ticker's bars. It is ordered like ``by_date`` so that both share one sort and one pass."""
     return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -30,7 +37,7 @@ def newest_downloads(downloads: DataFrame, *per_day: Column) -> DataFrame:
     Rows with the same time are copies, so picking column by column equals picking a row. It keeps the aggregation
     hash-based and lets unused columns drop out of the scan.
     """
-    return downloads.groupBy("ticker", "bar_date").agg(
+    return downloads.groupBy(BAR_KEY).agg(
         *[finite(F.max_by(name, "fetched_at")).alias(name) for name in PRICES],
         F.max_by("volume", "fetched_at").alias("volume"),
         F.max("fetched_at").alias("fetched_at"),
@@ -38,39 +45,47 @@ def newest_downloads(downloads: DataFrame, *per_day: Column) -> DataFrame:
     )
 
 
-def merge_downloads(stored: DataFrame, from_files: DataFrame) -> DataFrame:
-    """The winning row of each bar and what happened to it: 'inserted', 'updated' or 'kept'."""
-    offered = stored.withColumn("_stored", F.lit(True)).unionByName(
-        from_files.withColumn("_stored", F.lit(False)), allowMissingColumns=True
-    )
-    winners = newest_files(offered, F.bool_or("_stored").alias("_known"), tie_break=["_stored"])
-    action = F.when(F.col("_stored"), "kept").when(F.col("_known"), "updated").otherwise("inserted")
-    return winners.withColumn("action", action).drop("_stored", "_known")
+def newest_files(file_bars: DataFrame) -> DataFrame:
+    """Each day's bar from the file with the latest ``fetched_at``, then the greatest ``file_id``."""
+    winners = file_bars.groupBy(BAR_KEY).agg(F.max(F.struct(*BAR_VERSION, *BAR_VALUES)).alias("winner"))
+    return winners.select(*BAR_KEY, *[f"winner.{name}" for name in (*BAR_VALUES, *BAR_VERSION)])
 
 
-def newest_files(bars: DataFrame, *per_day: Column, tie_break: list[str] | None = None) -> DataFrame:
-    """Each day's row with the latest ``fetched_at``, then the greatest ``file_id``; no file at all comes last."""
-    order = ["fetched_at", "file_id", *(tie_break or [])]
-    days = bars.groupBy("ticker", "bar_date").agg(F.max(F.struct(*order, *BAR_VALUES)).alias("_winner"), *per_day)
-    return days.select("*", *[f"_winner.{name}" for name in (*BAR_VALUES, *order)]).drop("_winner")
+def merge_bars(stored: DataFrame, offered: DataFrame, how: str = "full") -> DataFrame:
+    """The winner of each stored and offered bar, and whether it is 'inserted', 'updated' or 'kept'.
+
+    Both sides hold a bar at most once. With ``how='right'`` only the bars that were offered are returned.
+    """
+    old, new = (F.struct(*[f"{side}.{name}" for name in BAR_VERSION]) for side in ("stored", "offered"))
+    action = F.when(F.isnull("stored.fetched_at"), "inserted").when(new > old, "updated").otherwise("kept")
+    winner = [f"if(action = 'kept', stored.{name}, offered.{name}) AS {name}" for name in (*BAR_VALUES, *BAR_VERSION)]
+    pairs = stored.alias("stored").join(offered.alias("offered"), BAR_KEY, how)
+    return pairs.withColumn("action", action).selectExpr(*BAR_KEY, *winner, "action")
 
 
 def of_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ticker occurs in ``wanted``."""
     return rows.join(wanted.select("ticker"), "ticker", "left_semi")
 
 
+def histories(bars: DataFrame) -> DataFrame:
+    """Bars that are unique by ticker and day, with each ticker's brought together for the windows that follow."""
+    return spread(bars, "ticker")
+
+
 def with_newest_date(bars: DataFrame) -> DataFrame:
+    """Add ``newest_date``, the date of the ticker's last bar."""
     return bars.withColumn("newest_date", F.max("bar_date").over(whole_history()))
 
 
-def within_years(years: Column | int) -> Column:
-    """Whether a bar lies in the period that ends with ``newest_date``."""
-    return F.col("bar_date") > F.add_months("newest_date", -12 * years)
+def within(period: str) -> Column:
+    """Whether a bar lies in the period, such as '5y', that ends with ``newest_date``."""
+    return in_period("bar_date", "newest_date", period)
 
 
-def last_years(bars: DataFrame, years: int) -> DataFrame:
+def last_period(bars: DataFrame, period: str) -> DataFrame:
     """Each ticker's bars of a period counted back from its own newest bar."""
-    return with_newest_date(bars).where(within_years(years)).drop("newest_date")
+    return with_newest_date(bars).where(within(period)).drop("newest_date")
 
 
 def adjust(bars: DataFrame) -> DataFrame:
@@ -83,28 +98,3 @@ def adjust(bars: DataFrame) -> DataFrame:
 def direction() -> Column:
     """'up' for a day that closed at or above its open, else 'down'."""
     return F.when(F.col("close_px") >= F.col("open_px"), "up").otherwise("down")
-
-
-def check_trades(trades: DataFrame) -> DataFrame:
-    """Each trade once, with its UTC day and the ``reason`` why it cannot be used, if any."""
-    reason = F.when(~(finite("price") > 0).eqNullSafe(True), "bad_price").when(
-        ~(F.col("quantity") > 0).eqNullSafe(True), "bad_quantity"
-    )
-    return trades.distinct().withColumns({"bar_date": utc_date("trade_ts"), "reason": reason})
-
-
-def trades_to_bars(checked: DataFrame) -> DataFrame:
-    """Daily bars of the usable trades. Equal times are ordered by trade id."""
-    order = F.struct("trade_ts", "trade_id")
-    return (
-        checked.where(F.isnull("reason"))
-        .groupBy("ticker", "bar_date")
-        .agg(
-            F.min_by("price", order).alias("open_px"),
-            F.max("price").alias("high_px"),
-            F.min("price").alias("low_px"),
-            F.max_by("price", order).alias("close_px"),
-            F.sum("quantity").alias("volume"),
-            F.count("*").alias("n_trades"),
-        )
-    )

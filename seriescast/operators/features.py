@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.functions.calendar import most_days
 from seriescast.functions.numbers import span
-from seriescast.operators.bars import adjust, by_date, last_years, whole_history
+from seriescast.operators.bars import adjust, by_date, last_period, whole_history
 from seriescast.operators.indicators import annualised, with_indicators
-from seriescast.settings import ADJUSTED_YEARS, CANDLE, FEATURES, MIN_ADJUSTED_BARS, SEARCH_YEARS
+from seriescast.operators.profile import per_column
+from seriescast.settings import ADJUSTED_PERIOD, CANDLE, FEATURES, MIN_ADJUSTED_BARS, SEARCH_PERIOD
 
 
-def with_features(period: DataFrame, years: int) -> DataFrame:
-    """Add the features to bars that span at most ``years``. Rows that lack some of them stay."""
+def with_features(bars: DataFrame, period: str) -> DataFrame:
+    """Add the features to bars that have been cut to ``period``. Rows that lack some of them stay."""
     calendar = {"day_of_week": F.weekday("bar_date"), "month_no": F.month("bar_date")}
-    return with_indicators(period, max_bars=366 * years).withColumns(calendar)
+    return with_indicators(bars, max_bars=most_days(period)).withColumns(calendar)
 
 
-def features(bars: DataFrame, years: int = SEARCH_YEARS) -> DataFrame:
-    """The complete feature rows of each ticker's last years, with the close as ``target``.
+def features(bars: DataFrame, period: str = SEARCH_PERIOD) -> DataFrame:
+    """The complete feature rows of each ticker's last period, with the close as ``target``.
 
     The period is cut first, so its first bars are spent on warming up the indicators.
     """
-    rows = with_features(last_years(bars, years), years).dropna(subset=list(FEATURES))
+    rows = with_features(last_period(bars, period), period).dropna(subset=list(FEATURES))
     return rows.withColumn("target", F.col("close_px"))
 
 
-def clean_adjusted_bars(bars: DataFrame, years: int = ADJUSTED_YEARS) -> DataFrame:
-    return adjust(last_years(bars, years)).dropna(subset=list(CANDLE))
+def adjusted_features(bars: DataFrame, period: str = ADJUSTED_PERIOD) -> DataFrame:
+    """Complete feature rows in adjusted prices, with annualised volatility and the next row's close as ``target``.
 
-
-def adjusted_features(bars: DataFrame, years: int = ADJUSTED_YEARS) -> DataFrame:
-    """Complete feature rows in adjusted prices, with annualised volatility and the next row's close as ``target``."""
-    counted = clean_adjusted_bars(bars, years).withColumn("n_bars", F.count("*").over(whole_history()))
-    rows = with_features(counted.where(F.col("n_bars") >= MIN_ADJUSTED_BARS), years).dropna(subset=list(FEATURES))
-    labelled = rows.withColumns({"volatility": annualised(), "target": F.lead("close_px").over(by_date())})
-    return labelled.where(F.isnotnull("target"))
+    Here incomplete bars are dropped before the indicators are computed, and a ticker with too few left gives no rows.
+    """
+    clean = adjust(last_period(bars, period)).dropna(subset=list(CANDLE))
+    counted = clean.withColumn("n_bars", F.count("*").over(whole_history()))
+    return (
+        with_features(counted.where(F.col("n_bars") >= MIN_ADJUSTED_BARS), period)
+        .dropna(subset=list(FEATURES))
+        .withColumns({"volatility": annualised(F.col("volatility")), "target": F.lead("close_px").over(by_date())})
+        .where(F.isnotnull("target"))
+    )
 
 
 def with_bounds(rows: DataFrame, fitted_on: Column | None = None) -> DataFrame:
@@ -48,24 +53,20 @@ def with_bounds(rows: DataFrame, fitted_on: Column | None = None) -> DataFrame:
     """
     history, bounds = whole_history(), {}
     for name in (*FEATURES, "target"):
-        value = F.col(name) if fitted_on is None else F.when(fitted_on, F.col(name))
+        value = F.expr(f"double({name})")
+        value = value if fitted_on is None else F.when(fitted_on, value)
         bounds |= {f"{name}_lo": F.min(value).over(history), f"{name}_hi": F.max(value).over(history)}
     return rows.withColumns(bounds)
 
 
-def bounds_of(name: str) -> tuple[Column, Column]:
-    return F.expr(f"double({name}_lo)"), F.expr(f"double({name}_hi)")
-
-
 def scaled(name: str) -> Column:
-    lo, hi = bounds_of(name)
-    return (F.col(name) - lo) / span(lo, hi)
+    """A column mapped from its bounds to the unit range, unclipped."""
+    return F.expr(f"{name} - {name}_lo") / span(f"{name}_lo", f"{name}_hi")
 
 
 def to_price(output: Column) -> Column:
     """A scaled target in price units again, unclipped."""
-    lo, hi = bounds_of("target")
-    return output.cast("double") * span(lo, hi) + lo
+    return output.cast("double") * span("target_lo", "target_hi") + F.col("target_lo")
 
 
 def with_scaled(bounded: DataFrame) -> DataFrame:
@@ -74,16 +75,11 @@ def with_scaled(bounded: DataFrame) -> DataFrame:
     return bounded.withColumns({alias: scaled(name).cast("float") for name, alias in names.items()})
 
 
-def bounds_table(rows: DataFrame, names: Iterable[str] = FEATURES) -> DataFrame:
+def bounds_table(rows: DataFrame, names: Sequence[str] = tuple(FEATURES)) -> DataFrame:
     """One row per ticker and named column with its position, extremes and span."""
-    extremes = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(number).alias("feature_no"),
-            F.min(name).cast("double").alias("lo"),
-            F.max(name).cast("double").alias("hi"),
-        )
-        for number, name in enumerate(names)
-    ]
-    table = rows.groupBy("ticker").agg(F.array(*extremes).alias("bounds")).select("ticker", F.inline("bounds"))
-    return table.withColumn("span", span(F.col("lo"), F.col("hi")))
+
+    def measures(name: str) -> dict[str, Column]:
+        value = F.col(name).cast("double")
+        return {"feature_no": F.lit(names.index(name)), "lo": F.min(value), "hi": F.max(value)}
+
+    return per_column(rows, ["ticker"], names, measures, named_in="feature").withColumn("span", span("lo", "hi"))

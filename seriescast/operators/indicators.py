@@ -1,8 +1,12 @@
-"""Technical indicators of the close, as window functions over each ticker's bars."""
+"""Technical indicators of the close, as window functions over bars that are unique by ticker and date.
+
+``with_returns`` is the first pass over a history; everything else reads its columns and shares a second pass.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,90 +16,111 @@ from seriescast.settings import RSI_DAYS, TRADING_DAYS_PER_YEAR
 
 INDICATORS = ("close_px", "ret", "ma20", "ma50", "volatility", "rsi")
 
+# Moving averages are put together from sums over this many bars.
+BARS_PER_SUM = 10
 
-def rolling(aggregate: Column, column: str, length: int) -> Column:
-    """An aggregate over this bar and those before it; null unless all ``length`` values of the column exist.
 
-    Every frame is summed afresh. Differences of running sums would be cheaper, but their rounding noise would make a
-    flat series look as if it moved.
-    """
+def _rolling(aggregate: Callable[[str], Column], column: str, length: int) -> Column:
+    """An aggregate over this bar and those before it; null unless all ``length`` values of the column exist."""
     frame = by_date().rowsBetween(1 - length, 0)
-    return F.when(F.count(column).over(frame) == length, aggregate.over(frame))
+    return F.when(F.count(column).over(frame) == length, aggregate(column).over(frame))
+
+
+def with_returns(bars: DataFrame) -> DataFrame:
+    """Add ``bar_no`` from 0, ``price_change``, ``ret`` and ``close_sum``.
 
+    For the return only, a missing close repeats the last known one.
+    """
+    history, close, known = by_date(), F.col("close_px"), F.col("_known_close")
+    first_pass = {
+        "bar_no": F.row_number().over(history) - 1,
+        "price_change": close - F.lag(close).over(history),
+        "close_sum": _rolling(F.sum, "close_px", BARS_PER_SUM),
+        "_known_close": F.last(close, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    ret = F.try_divide(F.coalesce(close, known), known) - 1
+    return bars.withColumns(first_pass).withColumn("ret", ret).drop("_known_close")
+
+
+def moving_average(length: int) -> Column:
+    """The mean of the last ``length`` closes, a multiple of ``BARS_PER_SUM``; null unless all of them exist.
+
+    Spark sums a sliding frame afresh for every row, so a few short sums cost far less than one long frame. Differences
+    of a running sum would be cheaper still, but their rounding noise would make a flat series look as if it moved.
+    """
+    if length < 1 or length % BARS_PER_SUM:
+        raise ValueError(f"A moving average covers a multiple of {BARS_PER_SUM} bars, not {length}.")
+    earlier = [F.lag("close_sum", back).over(by_date()) for back in range(BARS_PER_SUM, length, BARS_PER_SUM)]
+    return sum(earlier, F.col("close_sum")) / length
 
-def rolling_mean(column: str, length: int) -> Column:
-    return rolling(F.sum(column), column, length) / length
 
+def volatility(length: int = 20) -> Column:
+    """The sample deviation of the last ``length`` daily returns."""
+    return _rolling(F.stddev_samp, "ret", length)
 
-def rolling_std(column: str, length: int) -> Column:
-    return rolling(F.stddev_samp(column), column, length)
 
+def annualised(daily_volatility: Column) -> Column:
+    """A daily volatility scaled to a year of trading days."""
+    return daily_volatility * math.sqrt(TRADING_DAYS_PER_YEAR)
 
-def annualised(volatility: str = "volatility") -> Column:
-    return F.col(volatility) * math.sqrt(TRADING_DAYS_PER_YEAR)
 
+def with_bands(returns: DataFrame) -> DataFrame:
+    """Add the mean ``sma20`` and sample deviation ``std20`` of 20 closes, and the bands two deviations from it."""
+    spreads = returns.withColumns({"sma20": moving_average(20), "std20": _rolling(F.stddev_samp, "close_px", 20)})
+    return spreads.withColumns({"upper_band": F.expr("sma20 + 2 * std20"), "lower_band": F.expr("sma20 - 2 * std20")})
 
-def with_indicators(bars: DataFrame, max_bars: float = math.inf) -> DataFrame:
-    """Add every indicator to bars that are unique by ticker and date. Those not selected later are never computed.
 
-    The new columns are ``bar_no``, ``price_change``, ``ret``, ``ma20``, ``ma50``, ``std20``, ``upper_band``,
-    ``lower_band``, ``volatility``, ``avg_gain``, ``avg_loss`` and ``rsi``. A missing close repeats the last known one
-    for the return only. ``max_bars``, a known limit to a ticker's bars, can save a sort.
+def with_average_moves(returns: DataFrame, max_bars: float = math.inf) -> DataFrame:
+    """Add the exponentially smoothed ``avg_gain`` and ``avg_loss`` of the close, both null while they warm up.
+
+    ``max_bars``, a known limit to a ticker's bars, can save two sorts.
     """
-    close, known, change = F.col("close_px"), F.col("_known_close"), F.col("price_change")
-    bars = bars.withColumns(
-        {
-            "bar_no": F.row_number().over(by_date()) - 1,
-            "_known_close": F.last(close, True).over(by_date().rowsBetween(Window.unboundedPreceding, -1)),
-            "price_change": close - F.lag(close).over(by_date()),
-            "ma20": rolling_mean("close_px", 20),
-            "ma50": rolling_mean("close_px", 50),
-            "std20": rolling_std("close_px", 20),
-        }
-    ).withColumn("ret", F.try_divide(F.coalesce(close, known), known) - 1)
+    change, warm = F.col("price_change"), F.col("bar_no") >= RSI_DAYS - 1
     moves = {"avg_gain": F.greatest(change, F.lit(0.0)), "avg_loss": F.greatest(-change, F.lit(0.0))}
-    bars = with_exponential_means(bars, moves, 1 / RSI_DAYS, max_bars, {"volatility": rolling_std("ret", 20)})
-
-    gain, loss, settled = F.col("avg_gain"), F.col("avg_loss"), F.col("bar_no") >= RSI_DAYS - 1
-    return bars.drop("_known_close").withColumns(
-        {
-            "upper_band": F.expr("ma20 + 2 * std20"),
-            "lower_band": F.expr("ma20 - 2 * std20"),
-            "avg_gain": F.when(settled, gain),
-            "avg_loss": F.when(settled, loss),
-            "rsi": F.when(settled, F.when(loss == 0, 100.0).otherwise(100 - 100 / (1 + gain / loss))),
-        }
+    smoothed = with_exponential_means(returns, moves, 1 / RSI_DAYS, max_bars)
+    return smoothed.withColumns({name: F.when(warm, F.col(name)) for name in moves})
+
+
+def strength_index() -> Column:
+    """The relative strength index of the average moves, from 0 to 100. A series that has never fallen has 100."""
+    return F.expr("if(avg_loss = 0, 100, 100 - 100 / (1 + avg_gain / avg_loss))")
+
+
+def with_indicators(bars: DataFrame, max_bars: float = math.inf) -> DataFrame:
+    """Add ``bar_no`` and all of ``INDICATORS``."""
+    return (
+        with_average_moves(with_returns(bars), max_bars)
+        .withColumns({"ma20": moving_average(20), "ma50": moving_average(50), "volatility": volatility()})
+        .withColumn("rsi", strength_index())
     )
 
 
 def with_exponential_means(
-    bars: DataFrame,
-    values: dict[str, Column],
-    alpha: float,
-    max_bars: float = math.inf,
-    same_pass: dict[str, Column] | None = None,
+    bars: DataFrame, values: dict[str, Column], alpha: float, max_bars: float = math.inf
 ) -> DataFrame:
     """Add ``mean = (1 - alpha) * previous mean + alpha * value`` from a mean of 0, along each ticker's ``bar_no``.
 
     The recurrence is a running sum of values with growing weights, divided by the current weight. The weights would
-    overflow on a long history, so they start again in every block of bars, and the mean at the end of the previous
-    block is decayed and added. A block is so long that anything older has decayed below the smallest double.
-    ``same_pass`` names other window columns to compute while the rows go by.
+    overflow on a long history, so they run from 1e-165 to 1e165 within a block of bars and start again in the next,
+    where the mean at the end of the previous block is decayed and added. Anything older has decayed below the
+    smallest double.
     """
     decay = 1 - alpha
-    block_size = 2 * math.ceil(-165 / math.log10(decay))
+    half_block = math.ceil(-165 / math.log10(decay))
+    block_size = 2 * half_block
     offset, weight = F.col("bar_no") % block_size, F.col("_weight")
     bars = bars.withColumns(
-        {"_block": F.expr(f"bar_no div {block_size}"), "_weight": F.pow(decay, block_size // 2 - offset)}
+        {"_block": F.expr(f"bar_no div {block_size}"), "_weight": F.pow(decay, half_block - offset)}
     )
+
     one_block = max_bars <= block_size
     block = by_date() if one_block else Window.partitionBy("ticker", "_block").orderBy("bar_date")
     so_far = block.rowsBetween(Window.unboundedPreceding, 0)
-    means = {name: F.sum(value * weight).over(so_far) / weight * alpha for name, value in values.items()}
-    bars = bars.withColumns(means | (same_pass or {}))
+    in_block = {name: F.sum(value * weight).over(so_far) / weight * alpha for name, value in values.items()}
+    bars = bars.withColumns(in_block)
     if not one_block:
-        earlier = Window.partitionBy("ticker").orderBy("_block", "bar_date").rowsBetween(Window.unboundedPreceding, -1)
-        carried = {name: F.last(F.when(offset == block_size - 1, F.col(name)), True).over(earlier) for name in values}
-        decayed = decay ** (block_size // 2 + 1) / weight
+        earlier, ends_block = by_date().rowsBetween(Window.unboundedPreceding, -1), offset == block_size - 1
+        carried = {name: F.last(F.when(ends_block, F.col(name)), ignorenulls=True).over(earlier) for name in values}
+        decayed = decay ** (half_block + 1) / weight
         bars = bars.withColumns({name: F.col(name) + F.zeroifnull(carried[name]) * decayed for name in values})
     return bars.drop("_block", "_weight")

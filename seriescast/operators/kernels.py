@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 import seriescast
 
-# Kernels travel with the task, so executors need numpy and pyarrow but not this package.
+# Kernels travel with the task, so executors need numpy, pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(seriescast)
 
 FLOATS, DOUBLES = pa.list_(pa.float32()), pa.list_(pa.float64())
@@ -28,7 +28,8 @@ def row_kernel(returns: pa.DataType) -> Callable[[Callable], Callable[..., Colum
     """Turn a function of one row's values into an Arrow UDF.
 
     Arrays of floating-point numbers arrive as numpy views of the Arrow buffers. A row with a null argument gives null
-    without a call.
+    without a call. The UDF is declared non-deterministic because the optimiser would otherwise copy it into the filter
+    that it infers for an ``explode``, and so run it twice.
     """
 
     def to_udf(function: Callable) -> Callable[..., Column]:
@@ -36,7 +37,13 @@ def row_kernel(returns: pa.DataType) -> Callable[[Callable], Callable[..., Colum
             rows = zip(*map(_cells, columns))
             return pa.array([None if any(cell is None for cell in row) else function(*row) for row in rows], returns)
 
-        apply.__name__, apply.__doc__ = function.__name__, function.__doc__
-        return F.arrow_udf(apply, from_arrow_type(returns))
+        apply.__name__ = function.__name__
+
+        # A UDF binds itself to the first session that uses it, so each call makes its own.
+        def call(*arguments: Column | str) -> Column:
+            return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()(*arguments)
+
+        call.__doc__ = function.__doc__
+        return call
 
     return to_udf

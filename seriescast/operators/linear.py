@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from seriescast.functions.errors import mae, rmse
 from seriescast.operators.bars import whole_history
 from seriescast.operators.kernels import DOUBLES, row_kernel
-from seriescast.session import task_count
 from seriescast.settings import FEATURES, LOOKBACK
 
 
@@ -47,6 +46,12 @@ def fit_lines(sequences: DataFrame) -> DataFrame:
     )
 
 
+def with_line_forecast(lines: DataFrame, n_days: int) -> DataFrame:
+    """Add ``forecast`` by applying each line again and again, starting like the networks from the last input."""
+    at_step = "aggregate(sequence(1, step), last_input, (price, _) -> intercept + slope * price)"
+    return lines.withColumn("forecast", F.expr(f"transform(sequence(1, {n_days}), step -> {at_step})"))
+
+
 @row_kernel(pa.struct([("weights", DOUBLES), ("intercept", pa.float64()), ("outputs", DOUBLES)]))
 def _ridge(inputs: np.ndarray, labels: np.ndarray, n_train: int, penalty: float) -> dict:
     """Solve one stock's normal equations, in terms of the sequences or of the weights, whichever are fewer."""
@@ -67,6 +72,6 @@ def fit_ridge(series: DataFrame, penalty: float) -> DataFrame:
     """Series with a penalised linear model of the whole window and its outputs for the held-out sequences."""
     if penalty <= 0:
         raise ValueError("The penalty must be positive.")
-    trainable = series.where("n_train > 0").repartition(task_count(series.sparkSession), "ticker")
+    trainable = series.where("n_train > 0")
     fitted = trainable.withColumn("fit", _ridge("inputs", "labels", "n_train", F.lit(float(penalty))))
     return fitted.select("*", "fit.*").drop("fit", "inputs")

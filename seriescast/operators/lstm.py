@@ -5,12 +5,13 @@ and two biases, each in four blocks for the input, forget, cell and output gates
 
 Here every layer is a single matrix over the stacked column ``[x; h; 1; 1]`` and a batch is a set of such columns, so
 a time step costs one matrix product. The three sigmoid gates are put first and evaluated as
-``(1 + tanh(z / 2)) / 2``, which lets one ``tanh`` call serve all four gates.
+``(1 + tanh(z / 2)) / 2``, which lets one ``tanh`` call serve all four gates. *Windows* are arrays shaped
+(time, feature, sequence).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,13 +21,15 @@ _HALF = np.array(0.5, np.float32)
 # Adam's usual decay rates and denominator offset.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
-# Gradients shrink with every step back in time. Carrying them scaled up by a power of two changes no digit and keeps
-# them clear of subnormal numbers, on which processors are very slow.
-_GRADIENT_SCALE = 2.0**64
-
-# Hidden units times batch columns that are worked on at once, so that the buffers stay in the processor's cache.
+# Hidden units times sequences that are scored at once, so that the buffers stay in the processor's cache.
 _CACHED_CELLS = 32_768
 
+# Gradients are taken back this many time steps at once, until they fall below the resolution of single precision.
+_STRIDE, _RESOLUTION = 6, 2.0**-24
+
+# The blocks recorded per time step: four gates, the incoming cell, i * g, f * c, and tanh of the outgoing cell.
+_O, _I, _F, _G, _C, _WRITTEN, _KEPT, _SQUASHED = range(8)
+
 
 def _zeros(*shape: int) -> np.ndarray:
     """Single-precision zeros that start on a cache line."""
@@ -60,10 +63,12 @@ class Network:
         return [part.reshape(shape) for part, shape in zip(np.split(vector, ends[:-1]), self._shapes)]
 
     def load(self, weights: np.ndarray) -> Network:
+        """Take the parameters from a vector in the stored layout."""
         self.parameters[:] = weights[self._stored_at]
         return self
 
     def randomise(self, rng: np.random.Generator) -> Network:
+        """Draw fresh parameters, uniformly within one over the root of the hidden size."""
         bound = self.hidden_size**-0.5
         self.parameters[:] = rng.uniform(-bound, bound, len(self.parameters))
         return self
@@ -75,94 +80,112 @@ class Network:
         return stored
 
     def read_out(self, hidden: np.ndarray) -> np.ndarray:
+        """The head's output for each column of hidden states."""
         return self.head[:-1] @ hidden + self.head[-1]
 
 
 class _Layer:
-    """One layer's state for ``width`` sequences. One slot is updated in place; more slots record every step."""
+    """One layer's buffers for ``width`` sequences. One slot is updated in place; more slots record every step."""
 
     def __init__(self, matrix: np.ndarray, width: int, slots: int = 1):
         size = len(matrix) // 4
         self.matrix, self._halved = matrix, _zeros(*matrix.shape)
-        self.feed = _zeros(slots, matrix.shape[1], width)
+        self.feed, self.blocks = _zeros(slots, matrix.shape[1], width), _zeros(slots, 8, size, width)
         self.feed[:, -2:] = 1
-        self.x, self.h = self.feed[:, : -size - 2], self.feed[:, -size - 2 : -2]
-        # Per slot: the gates o, i, f, g; the incoming cell c; the products i*g and f*c; tanh of the outgoing cell.
-        self.cells = _zeros(slots, 8, size, width)
-        self.c = self.cells[:, 4]
-        self._views = [
-            (self.feed[t], at[:4].reshape(-1, width), at[:3], at[1:3], at[3:5], at[5:7], at[5], at[6], at[7], at[0])
-            + (self.c[(t + 1) % slots], self.h[(t + 1) % slots])
-            for t, at in enumerate(self.cells)
-        ]
+        self.x, self.h, self.c = self.feed[:, : -size - 2], self.feed[:, -size - 2 : -2], self.blocks[:, _C]
         self.reload()
 
     def reload(self) -> None:
-        n_sigmoid = len(self.matrix) // 4 * 3
-        np.multiply(self.matrix[:n_sigmoid], _HALF, self._halved[:n_sigmoid])
-        self._halved[n_sigmoid:] = self.matrix[n_sigmoid:]
-
-    def advance(self, steps: int = 1) -> None:
-        matrix, tanh, multiply, add = self._halved, np.tanh, np.multiply, np.add
-        for feed, gates, sigmoids, i_f, g_c, products, written, kept, squashed, o, c, h in self._views[:steps]:
-            matrix.dot(feed, gates)
-            tanh(gates, gates)
-            multiply(sigmoids, _HALF, sigmoids)
-            add(sigmoids, _HALF, sigmoids)
-            multiply(i_f, g_c, products)
-            add(written, kept, c)
-            tanh(c, squashed)
-            multiply(o, squashed, h)
-
-
-def _feed(layers: list[_Layer], inputs: Iterable[np.ndarray]) -> np.ndarray:
-    """Pass time steps of shape (features, width) up through the layers and return the top hidden state."""
-    for below in inputs:
-        for layer in layers:
+        """Pick up changed parameters, halving the rows of the sigmoid gates."""
+        self._halved[:] = self.matrix
+        self._halved[: len(self.matrix) // 4 * 3] *= _HALF
+
+    def advance(self, slot: int = 0) -> None:
+        """Take the time step whose input and incoming state are in ``slot``, leaving the new state in the next."""
+        at, following = self.blocks[slot], (slot + 1) % len(self.blocks)
+        gates, sigmoids, squashed, c = at[:_C], at[:_G], at[_SQUASHED], self.c[following]
+        self._halved.dot(self.feed[slot], out=gates.reshape(len(self._halved), -1))
+        np.tanh(gates, out=gates)
+        sigmoids *= _HALF
+        sigmoids += _HALF
+        np.multiply(at[_I:_G], at[_G:_WRITTEN], out=at[_WRITTEN:_SQUASHED])
+        np.add(at[_WRITTEN], at[_KEPT], out=c)
+        np.multiply(at[_O], np.tanh(c, out=squashed), out=self.h[following])
+
+
+class _Stack:
+    """A network that is being run over ``width`` sequences. Its ``state`` starts at zero."""
+
+    def __init__(self, network: Network, width: int):
+        self._network = network
+        self._layers = [_Layer(matrix, width) for matrix in network.matrices]
+        self.state = [part for layer in self._layers for part in (layer.h[0], layer.c[0])]
+
+    def feed(self, below: np.ndarray) -> None:
+        """Pass one time step, shaped (feature, sequence), up through the layers."""
+        for layer in self._layers:
             layer.x[0] = below
             layer.advance()
             below = layer.h[0]
-    return layers[-1].h[0]
+
+    def outputs(self) -> np.ndarray:
+        return self._network.read_out(self._layers[-1].h[0])
 
 
 def windows_of(rows: np.ndarray, lookback: int) -> np.ndarray:
-    """Every run of ``lookback`` rows that is followed by a target row, as a (time, feature, sequence) view."""
+    """Every run of ``lookback`` rows that is followed by a target row, as a view."""
     return sliding_window_view(np.ascontiguousarray(rows[:-1].T), lookback, axis=1).transpose(2, 0, 1)
 
 
 def predict(network: Network, windows: np.ndarray) -> np.ndarray:
-    """The network's output for each sequence of a (time, feature, sequence) array, each from a zero state."""
-    outputs = np.empty(windows.shape[2], np.float32)
+    """The network's output for each window, each from a zero state."""
+    outputs = []
     width = max(16, _CACHED_CELLS // network.hidden_size // 16 * 16)
-    for start in range(0, len(outputs), width):
-        batch = windows[:, :, start : start + width]
-        layers = [_Layer(matrix, batch.shape[2]) for matrix in network.matrices]
-        outputs[start : start + width] = network.read_out(_feed(layers, batch))
-    return outputs
+    for batch in np.split(windows, range(width, windows.shape[2], width), axis=2):
+        stack = _Stack(network, batch.shape[2])
+        for step in batch:
+            stack.feed(step)
+        outputs.append(stack.outputs())
+    return np.concatenate(outputs)
 
 
-def forecast(network: Network, windows: np.ndarray, steps: int) -> np.ndarray:
-    """Recursive outputs, shaped (step, sequence), from each window of a (time, feature, sequence) array.
+def forecast(network: Network, rows: np.ndarray, steps: int) -> np.ndarray:
+    """The outputs of a recursive forecast from one window, given as rows of features.
 
     After every output the window drops its oldest row and gains a copy of its newest with the output as first
     feature. The windows of all steps overlap, so they advance together along the one growing series: step ``k``
     starts from a zero state at time ``k`` and delivers its output just when the later steps need it as input.
     """
-    lookback, _, n = windows.shape
-    layers = [_Layer(matrix, steps * n) for matrix in network.matrices]
-    outputs = np.empty((steps, n), np.float32)
-    for t in range(lookback + steps - 1):
-        if t < steps:
-            for layer in layers:
-                layer.h[0, :, t * n : (t + 1) * n] = layer.c[0, :, t * n : (t + 1) * n] = 0
-        if t < lookback:
-            row = np.repeat(windows[t][:, None], steps, axis=1)
-        else:
-            row[0] = outputs[t - lookback]
-        top = _feed(layers, [row.reshape(len(row), -1)])
-        done = t - lookback + 1
-        if done >= 0:
-            outputs[done] = network.read_out(top[:, done * n : (done + 1) * n])
+    stack, appended, outputs = _Stack(network, steps), rows[-1].copy(), np.empty(steps, np.float32)
+    for t in range(len(rows) + steps - 1):
+        for part in stack.state:
+            part[:, t : t + 1] = 0
+        stack.feed((rows[t] if t < len(rows) else appended)[:, None])
+        if (done := t + 1 - len(rows)) >= 0:
+            appended[0] = outputs[done] = stack.outputs()[done]
+    return outputs
+
+
+def backtest(network: Network, windows: np.ndarray, steps: int) -> list[np.ndarray]:
+    """Per step, the output of a recursive forecast from each consecutive window that has a target so far ahead.
+
+    The real rows that are left in a window after ``k`` steps are the first rows of the window ``k`` places on. Their
+    state is taken from the first pass, so a step only runs its appended rows. ``steps`` must not exceed the lookback.
+    """
+    n, states = windows.shape[2], []
+    stack = _Stack(network, n)
+    for step in windows:
+        stack.feed(step)
+        states.append([part.copy() for part in stack.state])
+    outputs = [stack.outputs()]
+    for k in range(1, min(steps, n)):
+        stack, appended = _Stack(network, n - k), windows[-1, :, : n - k].copy()
+        for part, recorded in zip(stack.state, states[-1 - k]):
+            part[:] = recorded[:, k:]
+        for earlier in outputs:
+            appended[0] = earlier[: n - k]
+            stack.feed(appended)
+        outputs.append(stack.outputs())
     return outputs
 
 
@@ -171,53 +194,58 @@ class _TrainedLayer(_Layer):
 
     def __init__(self, matrix: np.ndarray, width: int, lookback: int):
         super().__init__(matrix, width, lookback + 1)
-        size = len(matrix) // 4
-        self._stride = min(lookback, max(1, _CACHED_CELLS // (size * width)))
-        self._d_feed = _zeros(lookback + 1, matrix.shape[1] - 2, width)
-        self._d_cell = _zeros(size, width)
-        # Per step of a stride, the factors that lead from dh to dc and to o, and from dc to i, f, g and the earlier c.
-        self._factors = _zeros(self._stride, 6, size, width)
-        self._factor_views = [(at[:2], at[0], at[2:], at[1:5].reshape(-1, width), at[5]) for at in self._factors]
-        self._d_feeds, self._d_hs = list(self._d_feed), list(self._d_feed[:, -size:])
-
-    def backward(self, d_last: np.ndarray | float, d_above: np.ndarray | None, d_matrix: np.ndarray) -> np.ndarray:
-        """Fill ``d_matrix`` from the gradients of the last and of every hidden state; return those of the inputs."""
-        lookback, size = len(self.feed) - 1, len(self.matrix) // 4
+        self._d_feed = _zeros(lookback, matrix.shape[1] - 2, width)
+        self._factors = _zeros(_STRIDE, 6, len(matrix) // 4, width)
+
+    def forward(self, below: np.ndarray) -> np.ndarray:
+        """The hidden states of all time steps."""
+        self.reload()
+        self.x[:-1] = below
+        for slot in range(len(below)):
+            self.advance(slot)
+        return self.h[1:]
+
+    def backward(self, d_above: np.ndarray, d_matrix: np.ndarray) -> np.ndarray:
+        """Fill ``d_matrix`` from the gradients of the last hidden states, and return those of the last inputs."""
+        lookback, size = len(self._d_feed), len(self.matrix) // 4
+        first_fed, negligible = lookback - len(d_above), _RESOLUTION * np.abs(d_above[-1]).max()
         transposed = np.ascontiguousarray(self.matrix[:, :-2].T)
-        d_cell, multiply, add = self._d_cell, np.multiply, np.add
-        self._d_hs[lookback][:] = d_last
-        d_cell[:] = d_matrix[:] = 0
-        for end in range(lookback, 0, -self._stride):
-            start = max(0, end - self._stride)
-            factors, carried = self._local_factors(start, end), d_cell
+        d_hidden, d_cell = np.zeros_like(d_above[-1]), np.zeros_like(d_above[-1])
+        d_matrix[:] = 0
+        for end in range(lookback, 0, -_STRIDE):
+            start = max(0, end - _STRIDE)
+            factors = self._local_factors(start, end)
             for t in range(end - 1, start - 1, -1):
-                by_hidden, through_output, by_cell, d_gates, passed_back = self._factor_views[t - start]
-                d_hidden = self._d_hs[t + 1]
-                if d_above is not None:
-                    add(d_hidden, d_above[t], d_hidden)
-                multiply(by_hidden, d_hidden, by_hidden)
-                add(through_output, carried, d_cell)
-                multiply(by_cell, d_cell, by_cell)
-                transposed.dot(d_gates, self._d_feeds[t])
-                carried = passed_back
-            d_cell[:] = carried
+                if t >= first_fed:
+                    d_hidden += d_above[t - first_fed]
+                at = factors[t - start]
+                by_hidden, by_cell = at[:2], at[2:]
+                by_hidden *= d_hidden
+                d_cell += by_hidden[0]
+                by_cell *= d_cell
+                d_cell[:] = by_cell[-1]
+                d_hidden = transposed.dot(at[1:5].reshape(4 * size, -1), out=self._d_feed[t])[-size:]
             d_gates = factors[:, 1:5].transpose(1, 2, 0, 3).reshape(4 * size, -1)
             d_matrix += d_gates @ self.feed[start:end].transpose(1, 0, 2).reshape(-1, d_gates.shape[1]).T
-        return self._d_feed[:lookback, :-size]
+            if start <= first_fed and max(np.abs(d_hidden).max(), np.abs(d_cell).max()) <= negligible:
+                break
+        return self._d_feed[start:, :-size]
 
     def _local_factors(self, start: int, end: int) -> np.ndarray:
-        cells, hidden, factors = self.cells[start:end], self.h[start + 1 : end + 1], self._factors[: end - start]
-        np.subtract(cells[:, 0], np.multiply(hidden, cells[:, 7], factors[:, 0]), factors[:, 0])
-        np.subtract(1, cells[:, :3], factors[:, 1:4])
-        factors[:, 1] *= hidden
-        factors[:, 2:4] *= cells[:, 5:7]
-        np.subtract(cells[:, 1], np.multiply(cells[:, 5], cells[:, 3], factors[:, 4]), factors[:, 4])
-        factors[:, 5] = cells[:, 2]
-        return factors
+        """Per step, the factors that lead from dh to dc and to o, and from dc to i, f, g and the earlier c."""
+        at, hidden = self.blocks[start:end].swapaxes(0, 1), self.h[start + 1 : end + 1]
+        factors = self._factors[: end - start].swapaxes(0, 1)
+        np.subtract(at[_O], hidden * at[_SQUASHED], out=factors[0])
+        np.subtract(1, at[:_G], out=factors[1:4])
+        factors[1] *= hidden
+        factors[2:4] *= at[_WRITTEN:_SQUASHED]
+        np.subtract(at[_I], at[_WRITTEN] * at[_G], out=factors[4])
+        factors[5] = at[_F]
+        return self._factors[: end - start]
 
 
 class SquaredLoss:
-    """Mean squared error of batches of one shape, with its gradient over the whole window."""
+    """Mean squared error of batches of one shape, with its gradient by the network's parameters."""
 
     def __init__(self, network: Network, lookback: int, width: int):
         self._network = network
@@ -228,17 +256,13 @@ class SquaredLoss:
     def __call__(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
         below = windows
         for layer in self._layers:
-            layer.reload()
-            layer.x[:-1] = below
-            layer.advance(len(windows))
-            below = layer.h[1:]
+            below = layer.forward(below)
         errors = self._network.read_out(below[-1]) - labels
-        d_output = errors * (2 * _GRADIENT_SCALE / len(labels))
+        d_output = errors * (2 / len(labels))
         self._d_head[:-1], self._d_head[-1] = below[-1] @ d_output, d_output.sum()
-        d_last, d_above = np.outer(self._network.head[:-1], d_output), None
+        d_above = np.outer(self._network.head[:-1], d_output)[None]
         for layer, d_matrix in zip(self._layers[::-1], self._d_matrices[::-1]):
-            d_last, d_above = 0.0, layer.backward(d_last, d_above, d_matrix)
-        self._gradient *= 1 / _GRADIENT_SCALE
+            d_above = layer.backward(d_above, d_matrix)
         return float(errors @ errors) / len(labels), self._gradient
 
 

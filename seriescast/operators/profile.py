@@ -1,4 +1,4 @@
-"""Per-ticker profiles of bars."""
+"""Profiles of bars: missing values, distributions and returns."""
 
 from __future__ import annotations
 
@@ -7,58 +7,98 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriescast.functions.numbers import finite
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+# Approximate quantiles are off by at most one rank in this many; distinct counts by about 0.8 percent.
+QUANTILE_ACCURACY = 4000
+SKETCH_BITS = 14
+
 
 def per_column(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], measures: Callable[[str], dict[str, Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    measures: Callable[[str], dict[str, Column]],
+    named_in: str = "column_name",
 ) -> DataFrame:
     """One row of measures per group and column. Rows are aggregated once, and only the result is unpivoted."""
     profiles = [
-        F.struct(F.lit(name).alias("column_name"), *[value.alias(title) for title, value in measures(name).items()])
+        F.struct(F.lit(name).alias(named_in), *[value.alias(title) for title, value in measures(name).items()])
         for name in columns
     ]
     return rows.groupBy(*keys).agg(F.array(*profiles).alias("profiles")).select(*keys, F.inline("profiles"))
 
 
-def spread_quartiles(profiles: DataFrame) -> DataFrame:
-    """Replace the array ``quartiles`` by one column each, between ``lo`` and ``hi``."""
-    leading = [name for name in profiles.columns if name not in ("lo", "quartiles", "hi")]
-    quartiles = [F.get("quartiles", i).alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
-    return profiles.select(*leading, "lo", *quartiles, "hi")
+def count_nulls(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The number of bars and of missing values per ticker and column."""
+    n_bars = F.count("*")
+    return per_column(bars, ["ticker"], columns, lambda name: {"n_bars": n_bars, "n_null": n_bars - F.count(name)})
 
 
-def count_nulls(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return per_column(
-        bars, ["ticker"], columns, lambda name: {"n_bars": F.count("*"), "n_null": F.count("*") - F.count(name)}
-    )
+def _exact_quantile(ordered: Column, level: float) -> Column:
+    """A quantile of a sorted array, interpolated linearly between the two nearest values."""
+    position = (F.size(ordered) - 1) * level
+    below, above = ordered[F.floor(position)], ordered[F.ceil(position)]
+    return below + (above - below) * (position % 1)
 
 
 def describe(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles. The calendar bounds what one ticker's hold."""
+    """Count, mean, sample deviation, extremes and exact quartiles per ticker and column, of bars without nulls.
+
+    The calendar bounds a ticker's values, and sorting them is twice as fast as Spark's ``percentile``, which counts
+    every value in a hash map.
+    """
 
     def measures(name: str) -> dict[str, Column]:
         value = F.col(name).cast("double")
-        constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
+        return {"mean": F.avg(value), "std": F.stddev_samp(value), "ordered": F.sort_array(F.collect_list(value))}
+
+    ordered, levels = F.col("ordered"), {"lo": 0.0} | QUARTILES | {"hi": 1.0}
+    constant = (F.size(ordered) > 1) & (ordered[0] == F.element_at(ordered, -1))
+    return per_column(bars, ["ticker"], columns, measures).select(
+        "ticker",
+        "column_name",
+        F.size(ordered).cast("bigint").alias("n"),
+        "mean",
+        F.when(constant, 0.0).otherwise(F.col("std")).alias("std"),
+        *[_exact_quantile(ordered, level).alias(name) for name, level in levels.items()],
+    )
+
+
+def approx_quantiles(value: Column, levels: dict[str, float]) -> dict[str, Column]:
+    """Aggregates for named quantiles, which share one sketch of bounded size."""
+    sketch = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
+    return {name: F.get(sketch, i) for i, name in enumerate(levels)}
+
+
+def approx_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, over its finite values in all rows: exact count and extremes, sketched tickers and quartiles."""
+
+    def measures(name: str) -> dict[str, Column]:
+        value = finite(F.col(name).cast("double"))
+        ticker = F.when(value.isNotNull(), F.xxhash64("ticker"))
         return {
             "n": F.count(value),
-            "mean": F.avg(value),
-            "std": F.when(constant, 0.0).otherwise(F.stddev_samp(value)),
+            "n_tickers": F.hll_sketch_estimate(F.hll_sketch_agg(ticker, SKETCH_BITS)),
             "lo": F.min(value),
-            "quartiles": F.percentile(value, [0.25, 0.5, 0.75]),
+            **approx_quantiles(value, QUARTILES),
             "hi": F.max(value),
         }
 
-    return spread_quartiles(per_column(bars, ["ticker"], columns, measures))
+    return per_column(rows, [], columns, measures)
 
 
-def histogram_of_returns(bars: DataFrame, bins: int = 40, width: float = 0.005) -> DataFrame:
-    """Returns counted in equal bins around zero. The outermost bins also take everything beyond them."""
+def histogram_of_returns(returns: DataFrame, bins: int = 40, width: float = 0.005) -> DataFrame:
+    """Each ticker's returns counted in equal bins around zero. The outermost bins also take everything beyond them."""
     if bins < 1 or width <= 0:
         raise ValueError("A histogram needs at least one bin and a positive width.")
     per_unit, first = 1 / width, -(bins // 2)
     position = F.least(F.greatest(F.col("ret") * per_unit, F.lit(first)), F.lit(first + bins - 1))
     bin_no = F.col("bin_no")
     return (
-        bars.where(F.isnotnull("ret"))
+        returns.where(F.isnotnull("ret"))
         .groupBy("ticker", F.floor(position).cast("int").alias("bin_no"))
         .agg(F.count("*").alias("n"))
         .select(

@@ -6,7 +6,7 @@ looks its value up. One ticker may get most of the calls, hence the salted join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.calendar import business_day_after
@@ -21,10 +21,25 @@ ANSWER = ("outcome", "status_code", "n_points", "last_actual_price", "forecast_d
 STATUS_CODES = {"accepted": 200, "too_far": 400, "too_near": 400, "no_route": 404, "not_found": 404, "bad_number": 422}
 CANNOT_SERVE = 500
 
+MESSAGES = {
+    "too_far": f"Forecasts reach at most {MAX_HORIZON} business days ahead.",
+    "too_near": "A forecast covers at least one business day.",
+    "no_route": "There is no such endpoint.",
+    "not_found": "The ticker is not on the stock list.",
+    "bad_number": "The horizon is not a whole number.",
+}
 
-def validate(requests: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Requests with their outcome, status code, horizon and reliability, and with the columns of their stock."""
-    endpoint, days, outcome = F.col("endpoint"), F.col("_days"), F.col("outcome")
+
+def _by_outcome(values: dict[str, object]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("outcome")]
+
+
+def validate(calls: DataFrame, stocks: DataFrame, counted_in: DataFrame | None = None) -> DataFrame:
+    """Calls with their outcome, status code, horizon and reliability, and with the columns of their stock.
+
+    ``counted_in`` is passed on to ``salted_join``.
+    """
+    endpoint, days = F.col("endpoint"), F.col("_days")
     predict = endpoint == "predict"
     first_objection = (
         F.when(~endpoint.isin("stocks", "visualize", "predict"), "no_route")
@@ -35,29 +50,35 @@ def validate(requests: DataFrame, stocks: DataFrame) -> DataFrame:
         .when(predict & (days < 1), "too_near")
         .otherwise("accepted")
     )
-    codes = F.create_map(*[F.lit(part) for pair in STATUS_CODES.items() for part in pair])
+    horizon = F.when(predict & (F.col("outcome") == "accepted"), days).cast("int")
     return (
-        salted_join(requests, stocks.withColumn("_listed", F.lit(True)), "ticker", ["request_id"])
+        salted_join(calls, stocks.withColumn("_listed", F.lit(True)), "ticker", ["request_id"], counted_in=counted_in)
         # A double takes any number of digits without overflow and is exact within the allowed range.
         .withColumn("_days", parse(F.col("n_days"), "-?[0-9]+", "double"))
         .withColumn("outcome", first_objection)
-        .withColumns({"status_code": codes[outcome], "horizon": F.when(predict & (outcome == "accepted"), days).cast("int")})
+        .withColumns({"status_code": _by_outcome(STATUS_CODES), "horizon": horizon})
         .withColumn("reliability", reliability("horizon"))
         .drop("_days", "_listed")
     )
 
 
+def refusals(validated: DataFrame) -> DataFrame:
+    """The refused calls as they were sent, each with a ``message`` that tells the caller why."""
+    refused = validated.where("outcome != 'accepted'").drop("horizon", "reliability")
+    return refused.withColumn("message", _by_outcome(MESSAGES))
+
+
 def answer_sheet(state: DataFrame) -> DataFrame:
     """All that calls can ask about a listed stock, in one small row."""
     return with_forecast(state, MAX_HORIZON).select("ticker", "status", "n_val", "last_date", "last_close", "forecast")
 
 
-def answer(requests: DataFrame, sheet: DataFrame) -> DataFrame:
-    """One answer per request. A refused call or a stock that cannot be served only affects its own rows."""
+def answers(validated: DataFrame) -> DataFrame:
+    """The answers to calls validated against an answer sheet. A stock that cannot be served only fails its own."""
     about_a_stock = F.expr("outcome = 'accepted' AND endpoint != 'stocks'")
     served, failed = about_a_stock & (F.col("status") == "ready"), about_a_stock & (F.col("status") != "ready")
     horizon = F.col("horizon")
-    return validate(requests, sheet).select(
+    return validated.select(
         "request_id",
         "received_at",
         F.when(failed, F.col("status")).otherwise(F.col("outcome")).alias("outcome"),

@@ -1,34 +1,28 @@
 """Typed views of the run log: experiments, runs, and their params, tags and metrics.
 
-A *search* is an active run tagged 'parent'. Its *trials* are the active runs tagged 'trial' that name it. Params, tags
-and metric lines repeat, and one run may own many of them, so they are reduced to one row per run before any join.
-Choices of a best or newest run are aggregates, not sorts, so a crowded experiment or search is reduced on the map side.
+A *search* is an active run tagged 'parent'. Its *trials* are the active runs tagged 'trial' that name it. Choices of a
+best or newest run are aggregates, not sorts, so a crowded experiment or search is reduced on the map side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.execution import union_all
 from seriescast.functions.naming import experiment_name
 from seriescast.functions.numbers import all_present, is_finite, real_number, whole_number
-from seriescast.operators.skew import salted_join, with_row_number
+from seriescast.operators.skew import first_by, join_on_optional, salted_join, with_row_number
 from seriescast.settings import FINISHED, SETTINGS
 from seriescast.sources.inputs import Inputs
+from seriescast.sources.schemas import column_names
 
+Keys = Sequence[str]
 
-def entry_columns(log: Inputs, kind: str, *keys: str) -> DataFrame:
-    """One row per run with the text of these 'param' or 'tag' keys as columns."""
-    key, value = F.col(f"{kind}_key"), F.col(f"{kind}_value")
-    wanted = log[f"run_{kind}s"].where(key.isin(*keys))
-    return wanted.groupBy("run_id").agg(*[F.max(F.when(key == name, value)).alias(name) for name in keys])
-
-
-def typed_params(log: Inputs, *names: str, prefix: str = "") -> DataFrame:
-    """One row per run with these params as numbers; unreadable text gives null."""
-    texts = entry_columns(log, "param", *[prefix + name for name in names])
-    readers = {name: real_number if name == "lr" else whole_number for name in names}
-    return texts.select("run_id", *[read(F.col(prefix + name)).alias(name) for name, read in readers.items()])
+BEST_SETTINGS = {f"best_{name}": name for name in SETTINGS}
+REFIT_METRICS = ("best_val_loss", "best_model_mse", "best_model_rmse", "best_model_mae", "best_model_r2")
 
 
 def latest_line(among: Column | None = None) -> Column:
@@ -37,48 +31,39 @@ def latest_line(among: Column | None = None) -> Column:
     return F.max(line if among is None else F.when(among, line))
 
 
-def metric_columns(log: Inputs, *keys: str) -> DataFrame:
-    """One row per run with the latest value of these metrics as columns."""
-    key = F.col("metric_key")
-    wanted = log["run_metrics"].where(key.isin(*keys))
-    return wanted.groupBy("run_id").agg(*[latest_line(key == name)["metric_value"].alias(name) for name in keys])
-
+def _entries(log: Inputs, kind: str, keys: Keys) -> DataFrame:
+    return log[f"run_{kind}s"].where(F.col(f"{kind}_key").isin(*keys))
 
-def epoch_values(log: Inputs, *keys: str) -> DataFrame:
-    """One row per run and epoch with the value last logged there for each of these metrics."""
-    key = F.col("metric_key")
-    wanted = log["run_metrics"].where(key.isin(*keys))
-    return wanted.groupBy("run_id", F.col("step").alias("epoch")).agg(
-        *[latest_line(key == name)["metric_value"].alias(name) for name in keys]
-    )
 
+def _value(kind: str, key: str) -> Column:
+    """The aggregate that gives a tag's text, a param's number or a metric's latest value."""
+    wanted = F.col(f"{kind}_key") == key
+    if kind == "metric":
+        return latest_line(wanted)["metric_value"]
+    text = F.max(F.when(wanted, F.col(f"{kind}_value")))
+    if kind == "tag":
+        return text
+    return real_number(text) if key in ("lr", "best_lr") else whole_number(text)
 
-def first_by(rows: DataFrame, key: str, order: list[Column | str], *also: Column) -> DataFrame:
-    """Each key's first row in the given order, plus further aggregates over all its rows."""
-    others = [name for name in rows.columns if name != key]
-    firsts = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"), *also)
-    return firsts.select("*", "_first.*").drop("_first")
 
+def wide_runs(log: Inputs, tags: Keys = (), params: Keys = (), metrics: Keys = ()) -> DataFrame:
+    """One row per run with the named entries as columns; null where one is missing or unreadable.
 
-def newest_first() -> list[Column | str]:
-    return [-F.unix_micros("start_ts"), "run_id"]
-
-
-def lowest_loss_first() -> list[Column | str]:
-    """Numbers ascending, then NaN, then missing; ties go to the newest run."""
-    return [F.isnull("best_val_loss"), "best_val_loss", *newest_first()]
-
-
-def active_runs(log: Inputs) -> DataFrame:
-    return log["runs"].where("lifecycle = 'active'")
-
-
-def tagged_as_parent(log: Inputs) -> DataFrame:
-    return log["run_tags"].where("tag_key = 'run_type' AND tag_value = 'parent'").select("run_id").distinct()
+    Entries repeat and one run may own many of them, so all tables go through one aggregation instead of joins.
+    """
+    parts = [log["runs"]]
+    columns = [F.max(name).alias(name) for name in column_names("runs") if name != "run_id"]
+    for kind, keys in (("tag", tags), ("param", params), ("metric", metrics)):
+        if keys:
+            parts.append(_entries(log, kind, keys))
+            columns += [_value(kind, key).alias(key) for key in keys]
+    return union_all(parts).groupBy("run_id").agg(*columns).where(F.isnotnull("lifecycle"))
 
 
-def searches(log: Inputs) -> DataFrame:
-    return active_runs(log).join(tagged_as_parent(log), "run_id")
+def epoch_values(log: Inputs, *keys: str) -> DataFrame:
+    """One row per run and epoch with the value last logged there for each of these metrics."""
+    by_epoch = _entries(log, "metric", keys).groupBy("run_id", F.col("step").alias("epoch"))
+    return by_epoch.agg(*[_value("metric", key).alias(key) for key in keys])
 
 
 def with_experiment(stocks: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -106,80 +91,80 @@ def with_registration(stocks: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
-def _chosen_search(log: Inputs, candidates: DataFrame, order: list[Column | str]) -> DataFrame:
-    chosen = first_by(candidates, "experiment_id", order)
-    status = F.when(F.isnull("experiment_id"), "no_experiment").when(F.isnull("run_id"), "no_parent_run")
-    stocks = with_experiment(log["stocks"], log["experiments"])
-    return join_on_optional(stocks, chosen, "experiment_id").withColumn("status", status.otherwise("ok"))
+def searches(log: Inputs, tags: Keys = (), params: Keys = (), metrics: Keys = ()) -> DataFrame:
+    """The searches, with the named entries."""
+    return wide_runs(log, ["run_type", *tags], params, metrics).where("lifecycle = 'active' AND run_type = 'parent'")
 
 
-def join_on_optional(stocks: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """A left join on a key that many stocks may lack. Those are spread by ticker instead of sharing one task."""
-    spread = stocks.withColumn("_lacking", F.when(F.isnull(key), F.hash("ticker")).otherwise(F.hash(key)))
-    return spread.join(other.withColumn("_lacking", F.hash(key)), [key, "_lacking"], "left").drop("_lacking")
+def newest_first() -> list[Column | str]:
+    """The order of runs by latest start, then smallest id."""
+    return [-F.unix_micros("start_ts"), "run_id"]
 
 
-def best_searches(log: Inputs) -> DataFrame:
-    """Every listed stock with its search of the lowest logged loss, or a ``status`` that says why there is none."""
-    candidates = searches(log).select("experiment_id", "run_id", "start_ts")
-    with_loss = candidates.join(metric_columns(log, "best_val_loss"), "run_id", "left")
-    return _chosen_search(log, with_loss, lowest_loss_first())
+def lowest_loss_first() -> list[Column | str]:
+    """The order of searches by loss: numbers ascending, then NaN, then missing. Ties go to the newest."""
+    return [F.isnull("best_val_loss"), "best_val_loss", *newest_first()]
 
 
-def newest_searches(log: Inputs, finished_first: bool = False) -> DataFrame:
-    """Every listed stock with its newest search and whether that is ``finished``."""
-    candidates = searches(log).selectExpr("experiment_id", "run_id", "start_ts", f"status = {FINISHED} AS finished")
-    return _chosen_search(log, candidates, ([~F.col("finished")] if finished_first else []) + newest_first())
+def first_per_stock(log: Inputs, candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Every listed stock with the first candidate of its experiment, or a ``status`` that says why there is none.
 
+    The candidate's own status becomes ``run_status``.
+    """
+    chosen = first_by(candidates, "experiment_id", order).withColumnRenamed("status", "run_status")
+    status = F.when(F.isnull("experiment_id"), "no_experiment").when(F.isnull("run_id"), "no_parent_run")
+    stocks = with_experiment(log["stocks"], log["experiments"])
+    return join_on_optional(stocks, chosen, "experiment_id").withColumn("status", status.otherwise("ok"))
 
-REFIT_METRICS = ("best_val_loss", "best_model_mse", "best_model_rmse", "best_model_mae", "best_model_r2")
+
+def best_searches(log: Inputs) -> DataFrame:
+    """Every listed stock with its search of the lowest logged loss."""
+    candidates = searches(log, metrics=["best_val_loss"]).select("experiment_id", "run_id", "start_ts", "best_val_loss")
+    return first_per_stock(log, candidates, lowest_loss_first())
 
 
 def newest_settings(log: Inputs) -> DataFrame:
     """Every listed stock with the best settings and refit metrics that its newest search logged."""
+    candidates = searches(log, params=list(BEST_SETTINGS), metrics=REFIT_METRICS).withColumnsRenamed(BEST_SETTINGS)
     unreadable = (F.col("status") == "ok") & ~all_present(SETTINGS)
-    logged = typed_params(log, *SETTINGS, prefix="best_").join(metric_columns(log, *REFIT_METRICS), "run_id", "full")
-    return join_on_optional(newest_searches(log), logged, "run_id").select(
-        "ticker",
-        F.when(unreadable, "bad_params").otherwise(F.col("status")).alias("status"),
-        "run_id",
-        *SETTINGS,
-        *REFIT_METRICS,
-    )
+    status = F.when(unreadable, "bad_params").otherwise(F.col("status")).alias("status")
+    newest = first_per_stock(log, candidates, newest_first())
+    return newest.select("ticker", status, "run_id", *SETTINGS, *REFIT_METRICS)
 
 
-def trial_links(log: Inputs) -> DataFrame:
-    """The active runs tagged as trials, with the parent that they name."""
-    tags = entry_columns(log, "tag", "run_type", "parent_run_id")
-    linked = active_runs(log).join(tags.where("run_type = 'trial' AND parent_run_id IS NOT NULL"), "run_id")
-    return linked.select("run_id", "parent_run_id", "start_ts", "status")
+def trial_runs(log: Inputs, params: Keys = (), metrics: Keys = ()) -> DataFrame:
+    """The active runs tagged as trials that name a parent, whether or not that is a search."""
+    runs = wide_runs(log, ["run_type", "parent_run_id"], params, metrics)
+    linked = runs.where("lifecycle = 'active' AND run_type = 'trial' AND parent_run_id IS NOT NULL")
+    return linked.select("run_id", "parent_run_id", "start_ts", "status", *params, *metrics)
 
 
-def scored_trials(log: Inputs, *metrics: str) -> DataFrame:
-    """Linked trials with their ``score``, the last epoch's validation loss, and the latest of further metrics."""
-    latest = metric_columns(log, "val_loss", *metrics).withColumnRenamed("val_loss", "score")
+def scored_trials(log: Inputs, params: Keys = (), metrics: Keys = ()) -> DataFrame:
+    """Trial runs with their ``score``, the last epoch's validation loss, and whether they are ``complete``."""
     complete = ((F.col("status") == FINISHED) & is_finite("score")).eqNullSafe(True)
-    return trial_links(log).join(latest, "run_id", "left").withColumn("complete", complete)
+    scored = trial_runs(log, params, ["val_loss", *metrics]).withColumnRenamed("val_loss", "score")
+    return scored.withColumn("complete", complete)
 
 
-def parents(log: Inputs) -> DataFrame:
-    """The searches, under the names by which trials refer to them."""
-    tagged = searches(log).join(entry_columns(log, "tag", "ticker"), "run_id", "left")
-    return tagged.selectExpr("run_id AS parent_run_id", "status AS parent_status", "ticker")
+def parent_links(log: Inputs) -> DataFrame:
+    """Every mention of a parent run, which is the cheapest way to see how many trials each has."""
+    return _entries(log, "tag", ["parent_run_id"]).selectExpr("tag_value AS parent_run_id")
 
 
-def trials(log: Inputs) -> DataFrame:
-    """The scored trials that belong to a search, with its status and ticker."""
-    return salted_join(scored_trials(log), parents(log), "parent_run_id", ["run_id"], "inner")
+def search_ids(log: Inputs) -> DataFrame:
+    """The searches, under the name by which trials refer to them."""
+    return searches(log).selectExpr("run_id AS parent_run_id")
 
 
-def with_trial_order(linked: DataFrame) -> DataFrame:
-    """Number each search's trials by start. Counting goes minute by minute, so a long search is not sorted whole."""
-    minute = F.floor(F.unix_seconds("start_ts") / 60)
-    return with_row_number(linked, "trial_order", ["parent_run_id"], minute, ["start_ts", "run_id"])
+def ordered_trials(log: Inputs, params: Keys = ()) -> DataFrame:
+    """The scored trials that belong to a search, with its status and ticker and their ``trial_order`` by start."""
+    parents = searches(log, tags=["ticker"]).selectExpr("run_id AS parent_run_id", "status AS parent_status", "ticker")
+    scored = scored_trials(log, params)
+    trials = salted_join(scored, parents, "parent_run_id", ["run_id"], "inner", counted_in=parent_links(log))
+    return with_row_number(trials, "trial_order", ["parent_run_id"], ["start_ts", "run_id"])
 
 
-def winners(scored: DataFrame) -> DataFrame:
+def winners(scored: DataFrame, *also: Column) -> DataFrame:
     """Each parent's complete trial with the lowest score, the earliest on ties, and its number of complete trials."""
     order = ["score", "start_ts", "run_id"]
-    return first_by(scored.where("complete"), "parent_run_id", order, F.count("*").alias("n_complete"))
+    return first_by(scored.where("complete"), "parent_run_id", order, F.count("*").alias("n_complete"), *also)

@@ -7,6 +7,8 @@ its size, at about 100 kB for five years and 400 kB for twenty.
 
 from __future__ import annotations
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +16,55 @@ from seriescast.operators.bars import by_date, whole_history
 from seriescast.operators.features import to_price, with_bounds, with_scaled
 from seriescast.settings import FEATURES, LOOKBACK, TRAIN_PERCENT
 
+SERIES_ARRAYS = ("dates", "actuals", "labels", "inputs")
+
+
+class Extent(Enum):
+    """Some of a stock's sequences. Each value is the condition on the prepared rows that they read or predict."""
+
+    ALL = "true"
+    TRAINING = "seq_idx < n_train"
+    HELD_OUT = f"seq_idx >= n_train - {LOOKBACK}"
+    LAST = f"seq_idx >= n_total - 1 - {LOOKBACK}"
+
 
 def split_name(held_out: str = "val") -> Column:
+    """'train' for a stock's first ``n_train`` sequences, else the name of the held-out split."""
     return F.when(F.col("seq_idx") < F.col("n_train"), "train").otherwise(held_out)
 
 
-def with_sequences(rows: DataFrame, held_out: str = "val") -> DataFrame:
-    """Describe the sequence that each feature row is the target of.
+def with_sequences(
+    rows: DataFrame, held_out: str = "val", lookback: int = LOOKBACK, train_percent: int = TRAIN_PERCENT
+) -> DataFrame:
+    """Describe the sequence that each feature row is the target of, and count the ticker's sequences.
 
-    ``seq_idx`` is negative on a ticker's first rows, which only serve as input. Tickers without a sequence are left out.
+    ``seq_idx`` is negative on a ticker's first rows, which only serve as input. ``previous`` is the close of the last
+    input row. Tickers without a sequence are left out.
     """
+    if lookback < 1 or not 0 <= train_percent < 100:
+        raise ValueError("A sequence needs at least one input row, and some sequences must be held out.")
     history = by_date()
     numbered = rows.withColumns(
         {
-            "seq_idx": F.row_number().over(history) - (LOOKBACK + 1),
-            "n_total": F.count("*").over(whole_history()) - LOOKBACK,
-            "window_start": F.lag("bar_date", LOOKBACK).over(history),
+            "row_no": F.row_number().over(history) - 1,
+            "n_total": F.count("*").over(whole_history()) - lookback,
+            "window_start": F.lag("bar_date", lookback).over(history),
             "window_end": F.lag("bar_date").over(history),
             "previous": F.lag("close_px").over(history),
         }
     )
     return (
         numbered.where("n_total > 0")
-        .withColumn("n_train", F.expr(f"n_total * {TRAIN_PERCENT} div 100"))
+        .withColumns({"seq_idx": F.col("row_no") - lookback, "n_train": F.expr(f"n_total * {train_percent} div 100")})
         .withColumn("split", split_name(held_out))
     )
 
 
-def prepare(rows: DataFrame, held_out: str = "val") -> DataFrame:
+def prepare(
+    rows: DataFrame, held_out: str = "val", lookback: int = LOOKBACK, train_percent: int = TRAIN_PERCENT
+) -> DataFrame:
     """Feature rows with their bounds, sequences and scaled values."""
-    return with_scaled(with_sequences(with_bounds(rows), held_out))
+    return with_scaled(with_sequences(with_bounds(rows), held_out, lookback, train_percent))
 
 
 def targets(prepared: DataFrame) -> DataFrame:
@@ -51,12 +72,20 @@ def targets(prepared: DataFrame) -> DataFrame:
     return prepared.where("seq_idx >= 0")
 
 
-def to_series(prepared: DataFrame) -> DataFrame:
-    """One row per stock. ``dates``, ``actuals``, ``labels`` and the flat ``inputs`` cover its rows, oldest first."""
+def spelled_out(prepared: DataFrame, extent: Extent) -> DataFrame:
+    """One row per sequence with its input ``x`` as an array of scaled rows, oldest first."""
+    window = F.collect_list(F.array(*FEATURES.values())).over(by_date().rowsBetween(-LOOKBACK, -1))
+    return prepared.where(extent.value).withColumn("x", window).where(F.size("x") == LOOKBACK)
+
+
+def to_series(prepared: DataFrame, extent: Extent = Extent.ALL) -> DataFrame:
+    """One row per stock, whose ``dates``, ``actuals``, ``labels`` and flat ``inputs`` cover the extent by date."""
     row = F.struct("bar_date", "target", "y", F.array(*FEATURES.values()).alias("x"))
+    constants = [F.first(name).alias(name) for name in ("n_train", "n_total", "target_lo", "target_hi")]
     return (
-        prepared.groupBy("ticker", "n_train", "n_total", "target_lo", "target_hi")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        prepared.where(extent.value)
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"), *constants)
         .selectExpr(
             "ticker",
             "n_train",
@@ -79,12 +108,6 @@ def last_rows(array: str, n_rows: Column | int, skip: int = 0) -> Column:
     return F.slice(array, -width * (n_rows + skip), width * n_rows)
 
 
-def held_out_part(series: DataFrame) -> DataFrame:
-    """Series cut down to the rows that their held-out sequences need."""
-    n_rows = F.col("n_val").cast("int") + LOOKBACK
-    return series.withColumns({name: last_rows(name, n_rows) for name in ("dates", "actuals", "labels", "inputs")})
-
-
 def predictions(series: DataFrame, held_out: str = "val") -> DataFrame:
     """One row per element of ``outputs``, a model's scaled outputs for the last sequences of its series."""
     n = F.size("outputs")
@@ -100,13 +123,13 @@ def predictions(series: DataFrame, held_out: str = "val") -> DataFrame:
         .select("*", F.posexplode(points).alias("_offset", "_point"))
         .selectExpr("*", "_point.*", "int(_first + _offset) AS seq_idx")
         .withColumns({"split": split_name(held_out), "predicted": to_price(F.col("output"))})
-        .drop("_first", "_offset", "_point", "dates", "actuals", "labels", "inputs", "outputs")
+        .drop("_first", "_offset", "_point", "outputs", *SERIES_ARRAYS)
     )
 
 
-def with_shortfall(stocks: DataFrame, bars: DataFrame, usable: DataFrame) -> DataFrame:
+def with_shortfall(stocks: DataFrame, downloads: DataFrame, usable: DataFrame) -> DataFrame:
     """Stocks joined with their one row of ``usable``; without it, ``shortfall`` is 'no_data' or 'too_short'."""
-    downloaded = bars.groupBy("ticker").agg(F.lit(True).alias("_downloaded"))
+    downloaded = downloads.groupBy("ticker").agg(F.lit(True).alias("_downloaded"))
     shortfall = F.when(F.isnull("_downloaded"), "no_data").when(F.isnull("_usable"), "too_short")
     return (
         stocks.join(downloaded, "ticker", "left")

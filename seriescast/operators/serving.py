@@ -1,7 +1,7 @@
 """Saved networks applied to prepared series.
 
-A stock's network and its series are one row each and meet in a join on the ticker. Networks grow with the number of
-stocks, so they are neither collected nor hinted for broadcast, and each is sent to Python once per job.
+A stock's network and its series are one row each and meet in a shuffled join on the ticker. Both grow with the number
+of stocks, so neither is collected or broadcast, and each is sent to Python once per job.
 """
 
 from __future__ import annotations
@@ -14,25 +14,25 @@ from pyspark.sql import functions as F
 from seriescast.functions.calendar import business_day_after
 from seriescast.functions.numbers import is_finite
 from seriescast.operators import lstm
-from seriescast.operators.bars import of_tickers
 from seriescast.operators.features import features, to_price
 from seriescast.operators.kernels import FLOATS, row_kernel
-from seriescast.operators.runlog import best_searches, join_on_optional
-from seriescast.operators.sequences import held_out_part, last_rows, predictions, prepare, to_series, with_shortfall
-from seriescast.settings import FEATURES, LOOKBACK, MAX_HORIZON, UNRELIABLE_FROM
+from seriescast.operators.runlog import best_searches
+from seriescast.operators.sequences import Extent, last_rows, predictions, prepare, to_series, with_shortfall
+from seriescast.operators.skew import join_on_optional
+from seriescast.settings import FEATURES, LOOKBACK, MAX_HORIZON, SEARCH_PERIOD, UNRELIABLE_FROM
 from seriescast.sources.inputs import Inputs
 
 NETWORK = ("weights", "hidden_size", "num_layers")
 
-_ORIGINS_AT_ONCE = 16
-
 
 def check_horizon(n_days: int) -> None:
+    """Refuse a horizon that the networks are not meant for."""
     if not isinstance(n_days, int) or not 1 <= n_days <= MAX_HORIZON:
         raise ValueError(f"The horizon must be a whole number of 1 to {MAX_HORIZON} business days, not {n_days!r}.")
 
 
 def reliability(horizon: str) -> Column:
+    """'low' for a forecast so far ahead that it needs a warning, else 'ok'; null without a horizon."""
     return F.when(F.col(horizon) >= UNRELIABLE_FROM, "low").when(F.isnotnull(horizon), "ok")
 
 
@@ -46,36 +46,37 @@ def is_usable_network() -> Column:
 
 def served_networks(tables: Inputs) -> DataFrame:
     """Every listed stock with its best search's network. ``weights`` is null unless ``status`` is 'ok'."""
-    saved = tables["saved_models"].where("artifact_path = 'best_model'").select("run_id", "input_size", *NETWORK)
+    saved = tables["saved_models"].where("artifact_path = 'best_model'")
+    checked = saved.withColumn("weights", F.when(is_usable_network(), F.col("weights"))).select("run_id", *NETWORK)
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.isnull("input_size"), "no_model")
-        .when(is_usable_network(), "ok")
-        .otherwise("bad_model")
-    )
-    checked = join_on_optional(best_searches(tables), saved, "run_id").withColumn("status", status)
-    return checked.withColumn("weights", F.when(F.col("status") == "ok", F.col("weights"))).select(
-        "ticker", "stock_name", "status", "run_id", "best_val_loss", *NETWORK
+        .when(F.isnull("hidden_size"), "no_model")
+        .when(F.isnull("weights"), "bad_model")
+        .otherwise("ok")
     )
+    served = join_on_optional(best_searches(tables), checked, "run_id")
+    return served.select("ticker", "stock_name", status.alias("status"), "run_id", "best_val_loss", *NETWORK)
 
 
-def stock_series(bars: DataFrame, stocks: DataFrame) -> DataFrame:
-    return to_series(prepare(features(of_tickers(bars, stocks))))
+def stock_series(bars: DataFrame, extent: Extent = Extent.ALL, period: str = SEARCH_PERIOD) -> DataFrame:
+    """The series of every ticker that has a sequence, scaled by the bounds of its whole period."""
+    return to_series(prepare(features(bars, period)), extent)
 
 
-def ready_stocks(networks: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The stocks that can be served, each with its network and its whole series."""
-    return networks.where("status = 'ok'").join(stock_series(bars, stocks), "ticker")
+def ready_stocks(networks: DataFrame, series: DataFrame) -> DataFrame:
+    """The stocks that can be served, each with its network and its series."""
+    return networks.where("status = 'ok'").join(series.hint("merge"), "ticker")
 
 
-def serving_state(networks: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Every stock of ``networks`` with its validation series; ``status`` is 'ready' or the first thing it lacks."""
-    state = with_shortfall(networks, bars, held_out_part(stock_series(bars, stocks)))
+def serving_state(networks: DataFrame, series: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Every stock of ``networks`` with its series; ``status`` is 'ready' or the first thing that it lacks."""
+    state = with_shortfall(networks, downloads, series.hint("merge"))
     status = F.coalesce(F.nullif(F.col("status"), F.lit("ok")), "shortfall", F.lit("ready"))
     return state.withColumn("status", status).drop("shortfall")
 
 
 def unserved(state: DataFrame) -> DataFrame:
+    """The stocks that cannot be served, with the reason."""
     return state.where("status != 'ready'").selectExpr("ticker", "run_id", "status AS reason")
 
 
@@ -83,39 +84,45 @@ def _network(weights: np.ndarray, hidden_size: int, num_layers: int) -> lstm.Net
     return lstm.Network(len(FEATURES), hidden_size, num_layers).load(weights)
 
 
-def _windows(inputs: np.ndarray) -> np.ndarray:
-    return lstm.windows_of(inputs.reshape(-1, len(FEATURES)), LOOKBACK)
+def _rows(inputs: np.ndarray) -> np.ndarray:
+    return inputs.reshape(-1, len(FEATURES))
 
 
 @row_kernel(FLOATS)
-def network_outputs(weights: np.ndarray, hidden_size: int, num_layers: int, inputs: np.ndarray) -> np.ndarray:
-    """The scaled output for every sequence of a series."""
-    return lstm.predict(_network(weights, hidden_size, num_layers), _windows(inputs))
+def _predict(weights: np.ndarray, hidden_size: int, num_layers: int, inputs: np.ndarray) -> np.ndarray:
+    return lstm.predict(_network(weights, hidden_size, num_layers), lstm.windows_of(_rows(inputs), LOOKBACK))
 
 
 @row_kernel(FLOATS)
-def recursive_outputs(
-    weights: np.ndarray, hidden_size: int, num_layers: int, window: np.ndarray, steps: int
-) -> np.ndarray:
-    """The scaled outputs of a recursive forecast from one window."""
-    return lstm.forecast(_network(weights, hidden_size, num_layers), window.reshape(-1, len(FEATURES), 1), steps)[:, 0]
+def _forecast(weights: np.ndarray, hidden_size: int, num_layers: int, window: np.ndarray, steps: int) -> np.ndarray:
+    return lstm.forecast(_network(weights, hidden_size, num_layers), _rows(window), steps)
 
 
 @row_kernel(pa.list_(FLOATS))
-def outputs_from_every_origin(
-    weights: np.ndarray, hidden_size: int, num_layers: int, inputs: np.ndarray, steps: int
-) -> list[np.ndarray]:
-    """For every sequence of a series, a recursive forecast that stops where the series ends."""
-    network, windows, paths = _network(weights, hidden_size, num_layers), _windows(inputs), []
-    n = windows.shape[2]
-    for first in range(0, n, _ORIGINS_AT_ONCE):
-        paths.extend(lstm.forecast(network, windows[:, :, first : first + _ORIGINS_AT_ONCE], min(steps, n - first)).T)
-    return [np.ascontiguousarray(path[: n - origin]) for origin, path in enumerate(paths)]
+def _backtest(weights: np.ndarray, hidden_size: int, num_layers: int, inputs: np.ndarray, steps: int) -> list:
+    return lstm.backtest(_network(weights, hidden_size, num_layers), lstm.windows_of(_rows(inputs), LOOKBACK), steps)
+
+
+def probe_output() -> Column:
+    """The network's output for a window in the middle of every feature's range; null without weights."""
+    window = F.array_repeat(F.lit(0.5).cast("float"), LOOKBACK * len(FEATURES))
+    return _forecast(*NETWORK, window, F.lit(1))[0].cast("double")
 
 
 def score(ready: DataFrame) -> DataFrame:
     """One row per sequence of each stock's series, with actual and predicted price."""
-    return predictions(ready.withColumn("outputs", network_outputs(*NETWORK, "inputs")).drop("weights"))
+    return predictions(ready.withColumn("outputs", _predict(*NETWORK, "inputs")).drop("weights"))
+
+
+def with_validation(stocks: DataFrame) -> DataFrame:
+    """Add ``val_dates``, ``val_actuals`` and ``val_predictions`` to stocks with the held-out extent of their series."""
+    n = F.col("n_val").cast("int")
+    validation = {
+        "val_dates": last_rows("dates", n),
+        "val_actuals": last_rows("actuals", n),
+        "val_predictions": F.transform("val_predictions", to_price),
+    }
+    return stocks.withColumn("val_predictions", _predict(*NETWORK, "inputs")).withColumns(validation)
 
 
 def with_forecast(stocks: DataFrame, n_days: int, from_latest_row: bool = False) -> DataFrame:
@@ -126,12 +133,29 @@ def with_forecast(stocks: DataFrame, n_days: int, from_latest_row: bool = False)
     """
     check_horizon(n_days)
     window = last_rows("inputs", LOOKBACK, skip=0 if from_latest_row else 1)
-    outputs = stocks.withColumn("forecast", recursive_outputs(*NETWORK, window, F.lit(n_days)))
+    outputs = stocks.withColumn("forecast", _forecast(*NETWORK, window, F.lit(n_days)))
     return outputs.withColumn("forecast", F.transform("forecast", to_price))
 
 
+def forecast_dates() -> Column:
+    """The business days that the elements of ``forecast`` belong to."""
+    return F.transform("forecast", lambda _, i: business_day_after("last_date", i + 1))
+
+
 def forecast_steps(forecasts: DataFrame) -> DataFrame:
     """One row per element of ``forecast``, with its step and its business day after ``last_date``."""
     steps = forecasts.select("*", F.posexplode("forecast").alias("step", "predicted")).drop("forecast")
     step = F.col("step") + 1
     return steps.withColumns({"step": step, "forecast_date": business_day_after("last_date", step)})
+
+
+def backtest(ready: DataFrame, n_days: int) -> DataFrame:
+    """Actual and predicted price at every step of a forecast from every sequence, as far as the series reaches."""
+    check_horizon(n_days)
+    points = F.arrays_zip(last_rows("actuals", F.size("outputs")).alias("actual"), F.col("outputs").alias("output"))
+    return (
+        ready.withColumn("by_step", _backtest(*NETWORK, "inputs", F.lit(n_days)))
+        .select("*", F.posexplode("by_step").alias("ahead", "outputs"))
+        .select("ticker", "ahead", "target_lo", "target_hi", F.inline(points))
+        .select("ticker", (F.col("ahead") + 1).alias("step"), "actual", to_price(F.col("output")).alias("predicted"))
+    )

@@ -7,73 +7,113 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 16
+from seriescast.execution import materialize, task_count
 
+# A key is hot from this many rows on. Only so many of the heaviest are salted; adaptive execution splits the others.
+HOT_ROWS = 10_000
+MOST_HOT_KEYS = 100
+SALTS_PER_TASK = 4
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to a much smaller table with one row per key, splitting every key's facts into several groups.
 
-    Nothing is hinted: Spark broadcasts the lookup only if its measured size allows, and adaptive execution splits any
-    group that is still too large.
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the heaviest values of a column, null included."""
+    counts = rows.groupBy(F.xxhash64(key).alias("hashed")).agg(F.count("*").alias("n"))
+    heaviest = counts.where(F.col("n") >= HOT_ROWS).orderBy(F.desc("n")).limit(MOST_HOT_KEYS)
+    return [row.hashed for row in heaviest.collect()]
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """Left or inner join of facts to a table with one row per key, dealing the facts of hot keys over all tasks.
+
+    Only the lookup rows of hot keys are copied. Keys are counted in ``counted_in`` where that is cheaper to read than
+    the facts. Nothing is hinted, so Spark broadcasts the lookup only if its size allows.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    hot = hot_keys(facts if counted_in is None else counted_in, key)
+    if not hot:
+        return facts.join(lookup, key, how)
+    n_salts = F.when(F.xxhash64(key).isin(hot), SALTS_PER_TASK * task_count(facts.sparkSession)).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _in_blocks(
+def join_on_optional(stocks: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left join on a key that many stocks may lack. Those are spread by ticker instead of sharing one task."""
+    salted = stocks.withColumn("_salt", F.hash(F.coalesce(key, "ticker")))
+    return salted.join(other.withColumn("_salt", F.hash(key)), [key, "_salt"], "left").drop("_salt")
+
+
+def first_by(rows: DataFrame, key: str, order: Sequence[Column | str], *also: Column) -> DataFrame:
+    """Each key's first row in the given order, plus further aggregates over all its rows.
+
+    Unlike a window this reduces a crowded group on the map side.
+    """
+    others = [name for name in rows.columns if name != key]
+    firsts = rows.groupBy(key).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"), *also)
+    return firsts.select("*", "_first.*").drop("_first")
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, cutting the rows along an order into blocks of equal size, however the values are distributed.
+
+    The cuts come from a sample, so the result is stored to give every reader the same ones.
+    """
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+
+
+def _accumulate(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[str],
     aggregate: Callable[[Column | str], Column],
     value: Column,
 ) -> DataFrame:
-    """Add an aggregate over the earlier blocks, over the row's own block up to the row, and over its whole group.
+    """Add an aggregate over the group's ``_earlier`` blocks, over the row's block ``_so_far``, and over the ``_whole``.
 
-    ``block`` must never decrease along ``order``. No window sees more than one block's rows or one row per block.
+    ``_block`` must never decrease along ``order``. No window sees more than one block's rows or one row per block.
     """
-    rows = rows.withColumn("_block", block)
-    blocks = Window.partitionBy(*keys).orderBy("_block")
-    summaries = (
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = (
         rows.groupBy(*keys, "_block")
         .agg(aggregate(value).alias("_own"))
         .select(
             *keys,
             "_block",
-            aggregate("_own").over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+            aggregate("_own").over(earlier).alias("_earlier"),
             aggregate("_own").over(Window.partitionBy(*keys)).alias("_whole"),
         )
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(summaries, [*keys, "_block"]).withColumn("_so_far", aggregate(value).over(so_far))
+    return rows.join(per_block, [*keys, "_block"]).withColumn("_so_far", aggregate(value).over(so_far))
 
 
-def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], block: Column, order: Sequence[str]) -> DataFrame:
-    """Number each group's rows from 0."""
-    counted = _in_blocks(rows, keys, block, order, F.sum, F.lit(1))
+def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 0, in an order without ties."""
+    counted = _accumulate(_in_ranges(rows, [*keys, *order]), keys, order, F.sum, F.lit(1))
     return counted.select(*rows.columns, F.expr("int(coalesce(_earlier, 0) + _so_far - 1)").alias(name))
 
 
-def with_running_min(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], block: Column, order: Sequence[str]
-) -> DataFrame:
-    """Add the lowest non-null value of the group up to and including each row."""
-    lowest = _in_blocks(rows, keys, block, order, F.min, value)
+def with_running_min(rows: DataFrame, name: str, value: Column, keys: Sequence[str], number: str) -> DataFrame:
+    """Add the group's lowest non-null value up to and including each row, along a ``number`` that is unique in it."""
+    blocks = rows.withColumn("_block", F.floor(F.col(number) / HOT_ROWS))
+    lowest = _accumulate(blocks, keys, [number], F.min, value)
     return lowest.select(*rows.columns, F.least("_earlier", "_so_far").alias(name))
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values, with how many rows are ``equal``, ``below`` and there in ``total``.
-
-    Ties are merged first, and blocks are narrow steps of the value's logarithm, so their number is bounded by the
-    range of a double and not by the data.
-    """
+    """Each group's distinct non-null values, with how many rows are ``equal``, ``below`` and there in ``total``."""
     distinct = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    block = F.signum(value) * F.rint(F.log1p(F.abs(value) * 1e12) * 4096)
-    return _in_blocks(distinct, keys, block, [value], F.sum, F.col("equal")).selectExpr(
-        *keys, value, "equal", "coalesce(_earlier, 0) + _so_far - equal AS below", "_whole AS total"
-    )
+    counted = _accumulate(_in_ranges(distinct, [*keys, value]), keys, [value], F.sum, F.col("equal"))
+    below = "coalesce(_earlier, 0) + _so_far - equal AS below"
+    return counted.selectExpr(*keys, value, "equal", below, "_whole AS total")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -3,38 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from seriescast.execution import cached
 from seriescast.functions.errors import error_measures
-from seriescast.operators.linear import fit_lines, fit_ridge
+from seriescast.operators.linear import fit_lines, fit_ridge, with_line_forecast
 from seriescast.operators.sequences import predictions
 from seriescast.operators.serving import check_horizon, forecast_steps, stock_series
-from seriescast.plans.datasets import listed_sequences
-from seriescast.plans.history import read_bars
+from seriescast.plans.readers import read_listed_histories, read_sequences
 from seriescast.settings import MAX_HORIZON
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace, materialize
+from seriescast.sources.tables import Workspace
 
 
 def last_close_baseline(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Measure per stock and split the error of predicting each close by the previous one."""
-    repeated = listed_sequences(spark, data_dir).selectExpr("ticker", "split", "close_px AS actual", "previous AS predicted")
-    return repeated.groupBy("ticker", "split").agg(*error_measures()).drop("sign_accuracy")
+    return (
+        read_sequences(Inputs(spark, data_dir))
+        .withColumnsRenamed({"close_px": "actual", "previous": "predicted"})
+        .groupBy("ticker", "split")
+        .agg(*error_measures())
+        .drop("sign_accuracy")
+    )
 
 
 def ar1_fit(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Fit and validate a line from the previous close to the next for every stock. Writes ``line_models``."""
-    lines = Workspace(spark, out_dir).publish(line_models=fit_lines(listed_sequences(spark, data_dir)))
-    return lines.drop("last_date", "last_input")
+    """Fit and validate a line from the previous close to the next for every stock.
+
+    Writes ``line_models``.
+    """
+    lines = fit_lines(read_sequences(Inputs(spark, data_dir)))
+    return Workspace(spark, out_dir).publish(line_models=lines).drop("last_date", "last_input")
 
 
 def ar1_forecast(spark: SparkSession, data_dir: Folders, n_days: int = MAX_HORIZON) -> DataFrame:
-    """Forecast by applying each stock's line again and again, starting like the networks from the last input."""
+    """Forecast with each stock's fitted line, which also covers stocks without a usable network."""
     check_horizon(n_days)
-    at_step = "aggregate(sequence(1, step), last_input, (price, _) -> intercept + slope * price)"
-    lines = fit_lines(listed_sequences(spark, data_dir))
-    forecasts = lines.withColumn("forecast", F.expr(f"transform(sequence(1, {n_days}), step -> {at_step})"))
-    return forecast_steps(forecasts).select("ticker", "step", "forecast_date", "predicted")
+    lines = fit_lines(read_sequences(Inputs(spark, data_dir)))
+    return forecast_steps(with_line_forecast(lines, n_days)).select("ticker", "step", "forecast_date", "predicted")
 
 
 def ridge_on_sequences(
@@ -42,9 +47,10 @@ def ridge_on_sequences(
 ) -> DataFrame:
     """Fit a penalised linear model on the whole 60 by 9 input per stock, and predict its validation prices.
 
-    Writes the weights and intercepts to ``ridge_models``.
+    Writes ``ridge_predictions``, and the weights and intercepts to ``ridge_models``.
     """
-    series = stock_series(read_bars(spark, data_dir), Inputs(spark, data_dir)["stocks"])
-    fits = materialize(fit_ridge(series, penalty))
-    Workspace(spark, out_dir).publish(ridge_models=fits.select("ticker", "weights", "intercept", "target_lo", "target_hi"))
-    return predictions(fits).select("ticker", "bar_date", "actual", "predicted")
+    with cached(fit_ridge(stock_series(read_listed_histories(Inputs(spark, data_dir))), penalty)) as fits:
+        return Workspace(spark, out_dir).publish(
+            ridge_predictions=predictions(fits).select("ticker", "bar_date", "actual", "predicted"),
+            ridge_models=fits.select("ticker", "weights", "intercept", "target_lo", "target_hi"),
+        )

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriescast.execution import cached, union_all
 from seriescast.functions import draws
-from seriescast.functions.calendar import period_years
 from seriescast.functions.numbers import all_present
-from seriescast.operators.bars import adjust, of_tickers, whole_history, with_newest_date, within_years
+from seriescast.operators.bars import BAR_KEY, adjust, whole_history, with_newest_date, within
 from seriescast.operators.features import (
     adjusted_features,
-    bounds_of,
     bounds_table,
     features,
     scaled,
@@ -21,65 +20,64 @@ from seriescast.operators.features import (
     with_scaled,
 )
 from seriescast.operators.profile import per_column
-from seriescast.operators.sequences import prepare, split_name, targets, to_series, with_sequences, with_shortfall
-from seriescast.plans.history import read_bars
-from seriescast.session import task_count
+from seriescast.operators.sequences import Extent, prepare, spelled_out, targets, with_sequences, with_shortfall
+from seriescast.plans.readers import read_histories, read_listed_histories, read_sequences
 from seriescast.settings import (
-    ADJUSTED_YEARS,
+    ADJUSTED_PERIOD,
     BATCH_SIZE,
     CANDLE,
     EPOCHS,
     FEATURES,
     LOOKBACK,
     MIN_ADJUSTED_BARS,
-    SEARCH_YEARS,
+    SEARCH_PERIOD,
     SEED,
+    TRAIN_PERCENT,
 )
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace, cached
+from seriescast.sources.tables import Workspace
 
 SEQUENCE = ("ticker", "seq_idx", "bar_date", "window_start", "window_end", "split")
 
 # Scaled values this close to the unit range count as inside it.
-ROUNDING_SLACK = 1e-9
+RANGE_TOLERANCE = 1e-9
 
 
-def listed_bars(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    return of_tickers(read_bars(spark, data_dir), Inputs(spark, data_dir)["stocks"])
-
-
-def listed_sequences(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    return targets(with_sequences(features(listed_bars(spark, data_dir))))
-
-
-def feature_rows(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Compute the nine model features over every ticker's last five years, without incomplete rows.
+def feature_rows(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, period: str = SEARCH_PERIOD
+) -> DataFrame:
+    """Compute the nine model features over every ticker's last period, without incomplete rows.
 
     Writes ``features``.
     """
-    rows = features(read_bars(spark, data_dir)).select("ticker", "bar_date", *FEATURES)
-    return Workspace(spark, out_dir).publish(features=rows)
+    rows = features(read_histories(Inputs(spark, data_dir)), period)
+    return Workspace(spark, out_dir).publish(features=rows.select(*BAR_KEY, *FEATURES))
 
 
-def adjusted_feature_rows(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Compute the features and the next close over twenty adjusted years, as the fixed-settings job uses them."""
-    return adjusted_features(read_bars(spark, data_dir)).select("ticker", "bar_date", *FEATURES, "target")
+def adjusted_feature_rows(spark: SparkSession, data_dir: Folders, period: str = ADJUSTED_PERIOD) -> DataFrame:
+    """Compute the features and the next close in adjusted prices, as training with fixed settings uses them."""
+    return adjusted_features(read_histories(Inputs(spark, data_dir)), period).select(*BAR_KEY, *FEATURES, "target")
 
 
 def history_status(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Tell which listed stocks have enough history for the search job and for the fixed-settings job."""
-    bars = with_newest_date(listed_bars(spark, data_dir)).withColumn("unadjusted", F.col("close_px"))
-    adjustable = within_years(ADJUSTED_YEARS) & all_present(CANDLE)
-    counted = adjust(bars).withColumn("n_adjusted_bars", F.count_if(adjustable).over(whole_history()))
-    period = counted.withColumn("close_px", F.col("unadjusted")).where(within_years(SEARCH_YEARS))
+    """Tell which listed stocks have enough history for a search and for training with fixed settings."""
+    tables = Inputs(spark, data_dir)
+    n_adjustable = F.count_if(within(ADJUSTED_PERIOD) & all_present(CANDLE)).over(whole_history())
+    search_bars = (
+        with_newest_date(read_listed_histories(tables))
+        .withColumn("traded_close", F.col("close_px"))
+        .transform(adjust)
+        .withColumns({"n_adjusted_bars": n_adjustable, "close_px": F.col("traded_close")})
+        .where(within(SEARCH_PERIOD))
+    )
     counts = (
-        with_features(period, SEARCH_YEARS)
+        with_features(search_bars, SEARCH_PERIOD)
         .groupBy("ticker", "n_adjusted_bars")
         .agg(F.count("*").alias("n_bars"), F.count_if(all_present(FEATURES)).alias("n_feature_rows"))
     )
     status = F.when(F.col("n_bars") == 0, "no_data").when(F.col("n_feature_rows") <= LOOKBACK, "too_short")
     adjusted_status = F.when(F.col("n_adjusted_bars") < MIN_ADJUSTED_BARS, "too_short")
-    stocks = Inputs(spark, data_dir)["stocks"].join(counts, "ticker", "left").fillna(0)
+    stocks = tables["stocks"].join(counts, "ticker", "left").fillna(0)
     return stocks.select(
         "ticker",
         "n_bars",
@@ -91,105 +89,107 @@ def history_status(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def scaler_bounds(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Fit every feature's minimum and maximum per ticker, to scale inputs and unscale outputs. Writes ``bounds``."""
-    return Workspace(spark, out_dir).publish(bounds=bounds_table(features(read_bars(spark, data_dir))))
+    """Fit every feature's minimum and maximum per ticker, to scale inputs and unscale outputs.
+
+    Writes ``bounds``.
+    """
+    return Workspace(spark, out_dir).publish(bounds=bounds_table(features(read_histories(Inputs(spark, data_dir)))))
 
 
 def scaled_features(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Scale the features to the unit range per ticker, in single precision, and restore the close from them."""
-    rows = with_scaled(with_bounds(features(read_bars(spark, data_dir))))
-    return rows.select("ticker", "bar_date", *FEATURES.values(), to_price(F.col("s_close")).alias("restored_close"))
+    rows = with_scaled(with_bounds(features(read_histories(Inputs(spark, data_dir)))))
+    return rows.select(*BAR_KEY, *FEATURES.values(), to_price(F.col("s_close")).alias("restored_close"))
 
 
 def train_only_scaling(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Fit the scalers without the validation rows, and show how far those rows leave the fitted range."""
-    rows = with_sequences(features(listed_bars(spark, data_dir))).where("n_train > 0")
+    rows = with_sequences(features(read_listed_histories(Inputs(spark, data_dir)))).where("n_train > 0")
     validation = with_bounds(rows, fitted_on=F.col("split") == "train").where("split = 'val'")
 
     def measures(name: str) -> dict[str, Column]:
-        value, (lo, hi) = scaled(name), bounds_of(name)
+        value = scaled(name)
         return {
-            "lo": F.min(lo),
-            "hi": F.max(hi),
+            "lo": F.min(f"{name}_lo"),
+            "hi": F.max(f"{name}_hi"),
             "val_min": F.min(value),
             "val_max": F.max(value),
-            "n_outside": F.count_if(~value.between(-ROUNDING_SLACK, 1 + ROUNDING_SLACK)),
+            "n_outside": F.count_if(~value.between(-RANGE_TOLERANCE, 1 + RANGE_TOLERANCE)),
         }
 
-    return per_column(validation, ["ticker"], list(FEATURES), measures).withColumnRenamed("column_name", "feature")
-
-
-def _sequence_counts(sequences: DataFrame, held_out: str) -> DataFrame:
-    return sequences.groupBy("ticker").agg(
-        F.count("*").alias("n_total"),
-        *[F.count_if(F.col("split") == split).alias(f"n_{split}") for split in ("train", held_out)],
-    )
+    return per_column(validation, ["ticker"], list(FEATURES), measures, named_in="feature")
 
 
-def _publish_dataset(tables: Inputs, out: Workspace, rows: DataFrame, label: str, held_out: str) -> DataFrame:
-    kept = (*SEQUENCE, *FEATURES, *FEATURES.values(), "target", "y")
-    with cached(prepare(rows, held_out).select(*kept)) as prepared:
-        counts = _sequence_counts(targets(prepared), held_out)
+def _publish_dataset(tables: Inputs, out: Workspace, prepared: DataFrame, label: str, held_out: str) -> DataFrame:
+    """Write the tables of a prepared dataset and return its sequences, with the unscaled label under ``label``."""
+    with cached(prepared.select(*SEQUENCE, *FEATURES, *FEATURES.values(), "row_no", "target", "y")) as rows:
+        per_split = [F.count_if(F.col("split") == split).alias(f"n_{split}") for split in ("train", held_out)]
+        counts = targets(rows).groupBy("ticker").agg(F.count("*").alias("n_total"), *per_split)
         stocks = with_shortfall(tables["stocks"], tables["daily_bars"], counts)
         return out.publish(
-            sequences=targets(prepared).select(*SEQUENCE, label, "y"),
-            scaled_rows=prepared.selectExpr("ticker", f"seq_idx + {LOOKBACK} AS row_no", "bar_date", *FEATURES.values()),
-            bounds=bounds_table(prepared, (*FEATURES, "target")),
+            sequences=targets(rows).select(*SEQUENCE, label, "y"),
+            scaled_rows=rows.select("ticker", "row_no", "bar_date", *FEATURES.values()),
+            bounds=bounds_table(rows, (*FEATURES, "target")),
             sequence_counts=counts,
             rejected_stocks=stocks.where(F.isnotnull("shortfall")).selectExpr("ticker", "shortfall AS reason"),
         )
 
 
 def prepare_training_dataset(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, period: str = f"{SEARCH_YEARS}y"
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    period: str = SEARCH_PERIOD,
+    lookback: int = LOOKBACK,
+    train_percent: int = TRAIN_PERCENT,
 ) -> DataFrame:
-    """Turn raw downloads into scaled 60-day sequences that predict the next close, split 90 to 10 by date.
+    """Turn raw downloads into scaled lookback sequences that predict the next close, split by date.
 
-    Writes ``sequences``, ``scaled_rows`` (sequence ``i`` reads ``row_no`` ``i`` to ``i + 59``), ``bounds``,
-    ``sequence_counts`` and ``rejected_stocks``.
+    Writes ``sequences``, ``scaled_rows`` (sequence ``i`` reads ``lookback`` rows from ``row_no`` ``i`` on),
+    ``bounds``, ``sequence_counts`` and ``rejected_stocks``.
     """
-    rows = features(listed_bars(spark, data_dir), period_years(period))
-    return _publish_dataset(Inputs(spark, data_dir), Workspace(spark, out_dir), rows, "close_px", "val")
+    tables = Inputs(spark, data_dir)
+    prepared = prepare(features(read_listed_histories(tables), period), "val", lookback, train_percent)
+    return _publish_dataset(tables, Workspace(spark, out_dir), prepared, "close_px", "val")
 
 
 def prepare_adjusted_dataset(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, period: str = f"{ADJUSTED_YEARS}y"
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    period: str = ADJUSTED_PERIOD,
+    lookback: int = LOOKBACK,
+    train_percent: int = TRAIN_PERCENT,
 ) -> DataFrame:
-    """Prepare the fixed-settings job's data: adjusted prices, and a label two rows after the last input.
+    """Prepare the data of training with fixed settings: adjusted prices, and a label two rows after the last input.
 
     The label has its own scaler. Writes the same tables as ``prepare_training_dataset``.
     """
-    rows = adjusted_features(listed_bars(spark, data_dir), period_years(period))
-    return _publish_dataset(Inputs(spark, data_dir), Workspace(spark, out_dir), rows, "target", "test")
+    tables = Inputs(spark, data_dir)
+    prepared = prepare(adjusted_features(read_listed_histories(tables), period), "test", lookback, train_percent)
+    return _publish_dataset(tables, Workspace(spark, out_dir), prepared, "target", "test")
 
 
 def lookback_sequences(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Spell out every 60 by 9 input with its label, for trainers that need ready arrays.
 
-    The sixtyfold growth comes after the last shuffle. Writes ``lookback_sequences`` with a folder per split.
+    The sixtyfold growth comes after the last shuffle and sort. Writes ``train_sequences`` and ``val_sequences``.
     """
-    series = to_series(prepare(features(listed_bars(spark, data_dir)))).repartition(task_count(spark), "ticker")
-    width = len(FEATURES)
-    sequences = (
-        series.withColumn("rows", F.expr(f"transform(labels, (_, i) -> slice(inputs, {width} * i + 1, {width}))"))
-        .withColumn("seq_idx", F.expr(f"explode(sequence(0, size(labels) - {LOOKBACK + 1}))"))
-        .select(
-            "ticker",
-            "seq_idx",
-            split_name().alias("split"),
-            F.slice("rows", F.col("seq_idx") + 1, LOOKBACK).alias("x"),
-            F.get("labels", F.col("seq_idx") + LOOKBACK).alias("y"),
+    prepared = prepare(features(read_listed_histories(Inputs(spark, data_dir))))
+    columns = ["ticker", "seq_idx", "split", "x", "y"]
+    with cached(prepared.select(*BAR_KEY, "seq_idx", "n_train", "split", "y", *FEATURES.values())) as rows:
+        written = Workspace(spark, out_dir).publish_all(
+            train_sequences=spelled_out(rows, Extent.TRAINING).select(columns),
+            val_sequences=spelled_out(rows, Extent.HELD_OUT).select(columns),
         )
-    )
-    table = Workspace(spark, out_dir).table("lookback_sequences", partition_by=["split"])
-    return table.replace(sequences).select(sequences.columns)
+    return union_all(written.values())
 
 
 def split_counts(spark: SparkSession, data_dir: Folders, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Count sequences and batches per stock and split, with the dates that each split covers."""
     n = F.count("*")
     return (
-        listed_sequences(spark, data_dir)
+        read_sequences(Inputs(spark, data_dir))
         .groupBy("ticker", "split")
         .agg(
             n.alias("n_sequences"),
@@ -206,12 +206,12 @@ def shuffled_batches(
     spark: SparkSession, data_dir: Folders, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Deal every stock's training sequences into freshly shuffled batches for each epoch, the same for one seed."""
-    training = listed_sequences(spark, data_dir).where("split = 'train'")
-    shuffled = Window.partitionBy("ticker", "epoch").orderBy(
-        draws.bits(seed, "batches", "ticker", "epoch", "seq_idx"), "seq_idx"
-    )
+    draw = draws.bits(seed, "batches", "ticker", "epoch", "seq_idx")
+    shuffled = Window.partitionBy("ticker", "epoch").orderBy(draw, "seq_idx")
     return (
-        training.selectExpr("ticker", f"explode(sequence(0, {epochs - 1}, 1)) AS epoch", "seq_idx", "bar_date")
+        read_sequences(Inputs(spark, data_dir))
+        .where("split = 'train'")
+        .selectExpr("ticker", f"explode(sequence(0, {epochs - 1}, 1)) AS epoch", "seq_idx", "bar_date")
         .withColumn("slot", F.row_number().over(shuffled) - 1)
         .withColumn("batch_no", F.expr(f"int(slot div {batch_size})"))
     )

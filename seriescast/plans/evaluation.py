@@ -5,32 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriescast.execution import materialize
 from seriescast.functions.calendar import utc_date
-from seriescast.functions.errors import error_measures, mae, rmse, sign_accuracy
+from seriescast.functions.errors import error_measures, mae, measures_text, rmse, sign_accuracy
 from seriescast.operators import runlog, serving
-from seriescast.operators.features import features, to_price
-from seriescast.operators.sequences import held_out_part
-from seriescast.operators.serving import NETWORK
-from seriescast.plans.history import read_bars
-from seriescast.plans.models import read_ready_stocks
-from seriescast.session import task_count
-from seriescast.settings import BATCH_SIZE, LOOKBACK, MAX_HORIZON
+from seriescast.operators.bars import histories, newest_files
+from seriescast.operators.features import features
+from seriescast.operators.sequences import Extent
+from seriescast.plans.readers import read_bars, read_ready_stocks
+from seriescast.settings import BATCH_SIZE, MAX_HORIZON
+from seriescast.sources.bar_files import good_bars, parse_lines
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace, materialize
+from seriescast.sources.tables import Workspace
+
+
+def _scores(spark: SparkSession, data_dir: Folders, extent: Extent = Extent.ALL) -> DataFrame:
+    return serving.score(read_ready_stocks(Inputs(spark, data_dir), extent))
 
 
 def score_sequences(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Run every servable stock's best network over all its sequences and return prices. Writes ``scores``."""
-    scores = serving.score(read_ready_stocks(spark, data_dir))
-    return Workspace(spark, out_dir).publish(
-        scores=scores.select("ticker", "bar_date", "split", "run_id", "actual", "predicted")
-    )
+    """Run every servable stock's best network over all its sequences and return prices.
+
+    Writes ``scores``.
+    """
+    scores = _scores(spark, data_dir).select("ticker", "bar_date", "split", "run_id", "actual", "predicted")
+    return Workspace(spark, out_dir).publish(scores=scores)
 
 
 def evaluation_report(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Measure every served network's errors on its training and validation data, in prices. Writes ``evaluation``."""
-    report = serving.score(read_ready_stocks(spark, data_dir)).groupBy("ticker", "split").agg(*error_measures())
-    return Workspace(spark, out_dir).publish(evaluation=report)
+    """Measure every served network's errors on its training and validation data, in prices.
+
+    Writes ``evaluation``, which also gives each row as a line of text.
+    """
+    report = _scores(spark, data_dir).groupBy("ticker", "split").agg(*error_measures())
+    return Workspace(spark, out_dir).publish(evaluation=report.withColumn("text", measures_text())).drop("text")
 
 
 def batch_losses(spark: SparkSession, data_dir: Folders, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -42,7 +50,7 @@ def batch_losses(spark: SparkSession, data_dir: Folders, batch_size: int = BATCH
     error = F.col("output").cast("double") - F.col("y")
     epoch = Window.partitionBy("ticker", "split")
     return (
-        serving.score(read_ready_stocks(spark, data_dir))
+        _scores(spark, data_dir)
         .groupBy("ticker", "split", batch_no.alias("batch_no"))
         .agg(F.count("*").alias("n"), F.avg(error * error).alias("batch_loss"))
         .withColumn("running_loss", F.avg("batch_loss").over(epoch.orderBy("batch_no")))
@@ -54,7 +62,7 @@ def model_versus_last_close(spark: SparkSession, data_dir: Folders) -> DataFrame
     """Tell per stock whether its network beats repeating the previous close, and how often it gets the move right."""
     previous = F.col("previous")
     return (
-        serving.score(held_out_part(read_ready_stocks(spark, data_dir)))
+        _scores(spark, data_dir, Extent.HELD_OUT)
         .groupBy("ticker")
         .agg(
             F.count("*").alias("n"),
@@ -68,16 +76,28 @@ def model_versus_last_close(spark: SparkSession, data_dir: Folders) -> DataFrame
 
 def forecast_backtest(spark: SparkSession, data_dir: Folders, n_days: int = MAX_HORIZON) -> DataFrame:
     """Measure how the error grows with the horizon, by forecasting from every validation day of every stock."""
-    serving.check_horizon(n_days)
-    stocks = held_out_part(read_ready_stocks(spark, data_dir)).repartition(task_count(spark), "ticker")
-    outcomes = F.slice("actuals", F.col("origin") + (LOOKBACK + 1), F.size("output")).alias("actual")
-    return (
-        stocks.withColumn("paths", serving.outputs_from_every_origin(*NETWORK, "inputs", F.lit(n_days)))
-        .select("*", F.posexplode_outer("paths").alias("origin", "output"))
-        .select("ticker", "target_lo", "target_hi", F.posexplode(F.arrays_zip("output", outcomes)).alias("ahead", "point"))
-        .select("ticker", (F.col("ahead") + 1).alias("step"), "point.actual", to_price(F.col("point.output")).alias("predicted"))
-        .groupBy("ticker", "step")
-        .agg(F.count("*").alias("n"), rmse().alias("rmse"), mae().alias("mae"))
+    points = serving.backtest(read_ready_stocks(Inputs(spark, data_dir), Extent.HELD_OUT), n_days)
+    return points.groupBy("ticker", "step").agg(F.count("*").alias("n"), rmse().alias("rmse"), mae().alias("mae"))
+
+
+def forecast_outcomes(spark: SparkSession, data_dir: Folders, n_days: int = MAX_HORIZON) -> DataFrame:
+    """Hold the forecasts from the stored history against the closes that newer download files report for those days.
+
+    Neither the network nor its scaler has seen these closes, unlike those of the validation days. ``error`` is actual
+    minus predicted, and ``last_close_error`` is the error of assuming no change.
+    """
+    tables = Inputs(spark, data_dir)
+    forecasts = serving.forecast_steps(serving.with_forecast(read_ready_stocks(tables, Extent.LAST), n_days))
+    reported = newest_files(good_bars(parse_lines(tables["bar_files"]))).where(F.isnotnull("close_px"))
+    actuals = reported.selectExpr("ticker", "bar_date AS forecast_date", "close_px AS actual")
+    return forecasts.join(actuals, ["ticker", "forecast_date"]).selectExpr(
+        "ticker",
+        "step",
+        "forecast_date",
+        "predicted",
+        "actual",
+        "actual - predicted AS error",
+        "actual - last_close AS last_close_error",
     )
 
 
@@ -86,9 +106,10 @@ def scaler_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
     The bounds at training time are rebuilt from the bars dated before the day on which the served search began.
     """
-    served = runlog.best_searches(Inputs(spark, data_dir)).where("status = 'ok'")
+    tables = Inputs(spark, data_dir)
+    served = runlog.best_searches(tables).where("status = 'ok'")
     trainings = materialize(served.select("ticker", "run_id", utc_date("start_ts").alias("trained_on")))
-    bars = read_bars(spark, data_dir).join(trainings.drop("run_id"), "ticker")
+    bars = histories(read_bars(tables).join(trainings.drop("run_id"), "ticker"))
     new = F.col("bar_date") >= F.col("trained_on")
     then = (
         features(bars.where(~new))

@@ -2,75 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriescast.execution import cached
 from seriescast.functions.numbers import finite
-from seriescast.operators.bars import adjust, by_date, direction, last_years, newest_downloads
-from seriescast.operators.indicators import annualised, with_indicators
-from seriescast.operators.profile import count_nulls, describe, histogram_of_returns, per_column, spread_quartiles
-from seriescast.plans.history import read_bars
-from seriescast.settings import ADJUSTED_YEARS, BAR_VALUES, CANDLE
+from seriescast.operators import profile
+from seriescast.operators.bars import BAR_KEY, adjust, by_date, direction, histories, last_period, newest_downloads
+from seriescast.operators.indicators import annualised, volatility, with_bands, with_returns
+from seriescast.plans.readers import read_bars, read_histories
+from seriescast.settings import ADJUSTED_PERIOD, BAR_VALUES, CANDLE
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace, cached
+from seriescast.sources.tables import Workspace
 
-# Approximate quantiles are off by at most one rank in this many; distinct counts by about 0.8 percent.
-QUANTILE_ACCURACY = 4000
-SKETCH_BITS = 14
+RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def exploration_report(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Clean and profile twenty adjusted years of every ticker, and return the table behind its charts.
+def exploration_report(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, period: str = ADJUSTED_PERIOD
+) -> DataFrame:
+    """Clean and profile every ticker's adjusted history, and return the table behind its charts.
 
     Writes ``chart_rows`` (candles, volume direction, returns, bands, volatility), ``null_counts`` from before
     incomplete bars are dropped, and ``statistics`` and ``return_histogram`` from after.
     """
-    period = last_years(read_bars(spark, data_dir), ADJUSTED_YEARS).withColumn("direction", direction())
-    columns = ("ticker", "bar_date", *CANDLE, "direction")
-    with cached(adjust(period).select(*columns)) as adjusted:
+    bars = last_period(read_histories(Inputs(spark, data_dir)), period).withColumn("direction", direction())
+    candle = [*BAR_KEY, *CANDLE, "direction"]
+    with cached(adjust(bars).select(candle)) as adjusted:
         clean = adjusted.dropna(subset=list(CANDLE))
-        chart = with_indicators(clean).select(
-            *columns,
-            "ret",
-            F.col("ma20").alias("sma20"),
-            "upper_band",
-            "lower_band",
-            annualised().alias("annual_volatility"),
-        )
+        returns = with_returns(clean)
+        chart = with_bands(returns).withColumn("annual_volatility", annualised(volatility()))
         return Workspace(spark, out_dir).publish(
-            chart_rows=chart,
-            null_counts=count_nulls(adjusted, CANDLE),
-            statistics=describe(clean, CANDLE),
-            return_histogram=histogram_of_returns(chart),
+            chart_rows=chart.select(*candle, "ret", "sma20", "upper_band", "lower_band", "annual_volatility"),
+            null_counts=profile.count_nulls(adjusted, CANDLE),
+            statistics=profile.describe(clean, CANDLE),
+            return_histogram=profile.histogram_of_returns(returns),
         )
 
 
 def first_bars(spark: SparkSession, data_dir: Folders, n_bars: int = 5) -> DataFrame:
     """Preview the earliest bars of every ticker."""
-    numbered = read_bars(spark, data_dir).withColumn("place", F.row_number().over(by_date()))
+    numbered = read_bars(Inputs(spark, data_dir)).withColumn("place", F.row_number().over(by_date()))
     return numbered.where(F.col("place") <= n_bars).selectExpr("ticker", "place - 1 AS bar_no", "bar_date", *CANDLE)
 
 
 def null_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the missing values per ticker and bar column."""
-    return count_nulls(read_bars(spark, data_dir), BAR_VALUES)
+    return profile.count_nulls(read_bars(Inputs(spark, data_dir)), BAR_VALUES)
 
 
 def describe_bars(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles per ticker and column, over complete bars."""
-    # Exact quartiles cannot be condensed before the shuffle, and plain rows move faster than partial results.
-    return describe(read_bars(spark, data_dir).dropna(subset=list(BAR_VALUES)).repartition("ticker"), BAR_VALUES)
+    return profile.describe(read_histories(Inputs(spark, data_dir)).dropna(subset=list(BAR_VALUES)), BAR_VALUES)
 
 
 def return_histogram(spark: SparkSession, data_dir: Folders, bins: int = 40, width: float = 0.005) -> DataFrame:
     """Count every ticker's daily returns in equal bins around zero; the outer bins take the outliers."""
-    return histogram_of_returns(with_indicators(read_bars(spark, data_dir)), bins, width)
+    return profile.histogram_of_returns(with_returns(read_histories(Inputs(spark, data_dir))), bins, width)
 
 
 def candles_with_volume(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the complete candles with their volume, marked as up day or down day."""
-    candles = read_bars(spark, data_dir).dropna(subset=list(CANDLE))
-    return candles.select("ticker", "bar_date", *CANDLE, direction().alias("direction"))
+    candles = read_bars(Inputs(spark, data_dir)).dropna(subset=list(CANDLE))
+    return candles.select(*BAR_KEY, *CANDLE, direction().alias("direction"))
 
 
 def bar_quality_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -80,7 +74,8 @@ def bar_quality_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
         tables["daily_bars"], F.count("*").alias("n_rows"), (F.min(close) < F.max(close)).alias("revised")
     )
     report = (
-        days.withColumn("gap", F.datediff("bar_date", F.lag("bar_date").over(by_date())))
+        histories(days)
+        .withColumn("gap", F.datediff("bar_date", F.lag("bar_date").over(by_date())))
         .groupBy("ticker")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -100,28 +95,15 @@ def bar_quality_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def approx_describe_bars(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Profile all raw downloads in one scan, with sketches for the quartiles and the number of tickers."""
-
-    def measures(name: str) -> dict[str, Column]:
-        value = finite(F.col(name).cast("double"))
-        ticker = F.when(value.isNotNull(), F.xxhash64("ticker"))
-        return {
-            "n": F.count(value),
-            "n_tickers": F.hll_sketch_estimate(F.hll_sketch_agg(ticker, SKETCH_BITS)),
-            "lo": F.min(value),
-            "quartiles": F.percentile_approx(value, [0.25, 0.5, 0.75], QUANTILE_ACCURACY),
-            "hi": F.max(value),
-        }
-
-    return spread_quartiles(per_column(Inputs(spark, data_dir)["daily_bars"], [], BAR_VALUES, measures))
+    return profile.approx_describe(Inputs(spark, data_dir)["daily_bars"], BAR_VALUES)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Sketch each year's distribution of daily returns across all tickers, tails included."""
-    levels = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+    quantiles = profile.approx_quantiles(F.col("ret"), RETURN_QUANTILES)
     return (
-        with_indicators(read_bars(spark, data_dir))
+        with_returns(read_histories(Inputs(spark, data_dir)))
         .where(F.isnotnull("ret"))
         .groupBy(F.year("bar_date").alias("year_no"))
-        .agg(F.count("*").alias("n"), F.percentile_approx("ret", list(levels.values()), QUANTILE_ACCURACY).alias("q"))
-        .select("year_no", "n", *[F.get("q", i).alias(name) for i, name in enumerate(levels)])
+        .agg(F.count("*").alias("n"), *[value.alias(name) for name, value in quantiles.items()])
     )

@@ -7,48 +7,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriescast.functions.calendar import business_day_after, date_text, period_years
+from seriescast.functions.calendar import business_day_after, date_text
+from seriescast.operators import indicators
 from seriescast.operators.bars import (
+    BAR_KEY,
     adjust,
-    merge_downloads,
-    newest_downloads,
+    histories,
+    last_period,
+    merge_bars,
     of_tickers,
     whole_history,
     with_newest_date,
-    within_years,
+    within,
 )
-from seriescast.operators.indicators import INDICATORS, annualised, with_indicators
 from seriescast.operators.serving import check_horizon
 from seriescast.plans.ingest import upsert_files
-from seriescast.settings import CANDLE, MAX_HORIZON
+from seriescast.plans.readers import read_bars, read_histories
+from seriescast.settings import ADJUSTED_PERIOD, CANDLE, MAX_HORIZON, SEARCH_PERIOD
 from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.tables import Workspace
 
 
-def read_bars(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    return newest_downloads(Inputs(spark, data_dir)["daily_bars"])
+def _returns(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    return indicators.with_returns(read_histories(Inputs(spark, data_dir)))
 
 
-def period_bars(spark: SparkSession, data_dir: Folders, periods: Sequence[str] = ("5y", "20y")) -> DataFrame:
+def price_history(
+    spark: SparkSession,
+    data_dir: Folders,
+    period: str = ADJUSTED_PERIOD,
+    adjusted: bool = True,
+    ticker: str | None = None,
+) -> DataFrame:
+    """Give the candles of a period such as '1mo', '20y' or 'max', adjusted or as traded, for all tickers or for one."""
+    tables = Inputs(spark, data_dir)
+    wanted = F.lit(True) if ticker is None else F.col("ticker") == ticker
+    bars = last_period(read_histories(tables).where(wanted), period)
+    if ticker is not None and tables["daily_bars"].where(wanted).isEmpty():
+        raise ValueError(f"There are no bars for {ticker!r}.")
+    return (adjust(bars) if adjusted else bars).select(*BAR_KEY, *CANDLE)
+
+
+def period_bars(
+    spark: SparkSession, data_dir: Folders, periods: Sequence[str] = (SEARCH_PERIOD, ADJUSTED_PERIOD)
+) -> DataFrame:
     """Cut every history to the given periods, counted back from the ticker's own newest bar."""
-    containing = F.array(*[F.when(within_years(period_years(period)), period) for period in periods])
+    containing = F.array(*[F.when(within(period), period) for period in periods])
     return (
-        with_newest_date(read_bars(spark, data_dir))
-        .select(F.explode(containing).alias("period_name"), "ticker", "bar_date", "close_px", "volume")
+        with_newest_date(read_histories(Inputs(spark, data_dir)))
+        .select(F.explode(containing).alias("period_name"), *BAR_KEY, "close_px", "volume")
         .where(F.isnotnull("period_name"))
     )
 
 
 def adjusted_bars(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Restate every bar in payout-adjusted prices, by the ratio of adjusted close to close."""
-    return adjust(read_bars(spark, data_dir)).select("ticker", "bar_date", "factor", *CANDLE)
+    return adjust(read_bars(Inputs(spark, data_dir))).select(*BAR_KEY, "factor", *CANDLE)
 
 
 def calendar_fields(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Derive every bar's weekday (Monday is 0), month, English day name and ISO date."""
-    return read_bars(spark, data_dir).select(
-        "ticker",
-        "bar_date",
+    return read_bars(Inputs(spark, data_dir)).select(
+        *BAR_KEY,
         F.weekday("bar_date").alias("day_of_week"),
         F.month("bar_date").alias("month_no"),
         F.date_format("bar_date", "EEEE").alias("day_name"),
@@ -58,29 +78,31 @@ def calendar_fields(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def daily_returns(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compute every bar's price change and return. For the return, a missing close repeats the last known one."""
-    return with_indicators(read_bars(spark, data_dir)).select("ticker", "bar_date", "close_px", "price_change", "ret")
+    return _returns(spark, data_dir).select(*BAR_KEY, "close_px", "price_change", "ret")
 
 
 def moving_averages(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Average the close over the last 20 and 50 bars; null unless all of those closes exist."""
-    return with_indicators(read_bars(spark, data_dir)).select("ticker", "bar_date", "ma20", "ma50")
+    averages = [indicators.moving_average(length).alias(f"ma{length}") for length in (20, 50)]
+    return _returns(spark, data_dir).select(*BAR_KEY, *averages)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compute the sample deviation of the last 20 daily returns, plain and annualised."""
-    indicators = with_indicators(read_bars(spark, data_dir))
-    return indicators.select("ticker", "bar_date", "volatility", annualised().alias("annual_volatility"))
+    daily = _returns(spark, data_dir).select(*BAR_KEY, indicators.volatility().alias("volatility"))
+    return daily.withColumn("annual_volatility", indicators.annualised(F.col("volatility")))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Put bands two sample deviations above and below the mean of the last 20 closes."""
-    indicators = with_indicators(read_bars(spark, data_dir))
-    return indicators.selectExpr("ticker", "bar_date", "close_px", "ma20 AS sma20", "std20", "upper_band", "lower_band")
+    bands = indicators.with_bands(_returns(spark, data_dir))
+    return bands.select(*BAR_KEY, "close_px", "sma20", "std20", "upper_band", "lower_band")
 
 
 def relative_strength(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compute the 14-day relative strength index with its smoothed gains and losses, over whole histories."""
-    return with_indicators(read_bars(spark, data_dir)).select("ticker", "bar_date", "avg_gain", "avg_loss", "rsi")
+    moves = indicators.with_average_moves(_returns(spark, data_dir))
+    return moves.select(*BAR_KEY, "avg_gain", "avg_loss", indicators.strength_index().alias("rsi"))
 
 
 def forecast_calendar(spark: SparkSession, data_dir: Folders, n_days: int = MAX_HORIZON) -> DataFrame:
@@ -100,11 +122,11 @@ def refresh_indicator_table(spark: SparkSession, data_dir: Folders, out_dir: str
     A bar affects only its own and later indicators, so only tickers with a changed bar are computed, and only their
     rows from the earliest change on are upserted and returned.
     """
-    out, columns = Workspace(spark, out_dir), ("ticker", "bar_date", *INDICATORS)
-    delivery = upsert_files(Inputs(spark, data_dir), out)
-    indicators = out.table("indicators").starting_with(with_indicators(delivery.before).select(*columns))
+    out, columns = Workspace(spark, out_dir), [*BAR_KEY, *indicators.INDICATORS]
+    label, before, offered = upsert_files(Inputs(spark, data_dir), out)
+    table = out.table("indicators").starting_with(indicators.with_indicators(histories(before)).select(columns))
 
-    merged = merge_downloads(of_tickers(delivery.before, delivery.offered), delivery.offered)
+    merged = histories(merge_bars(of_tickers(before, offered.select("ticker").distinct()), offered))
     first_change = F.min(F.when(F.col("action") != "kept", F.col("bar_date"))).over(whole_history())
     changed = merged.withColumn("first_change", first_change).where(F.isnotnull("first_change"))
-    return indicators.upsert(with_indicators(changed).where("bar_date >= first_change").select(*columns), delivery.label)
+    return table.upsert(indicators.with_indicators(changed).where("bar_date >= first_change").select(columns), label)

@@ -65,6 +65,10 @@ ADJUSTED_BARS = f"""
 SELECT ticker, bar_date, factor, open_px, high_px, low_px, close_px, volume FROM ({adjusted(CURRENT_BARS)})
 """
 
+ADJUSTED_CANDLES = f"""
+SELECT ticker, bar_date, open_px, high_px, low_px, close_px, volume FROM ({adjusted(period(CURRENT_BARS, 20))})
+"""
+
 CALENDAR_FIELDS = """
 SELECT DISTINCT ticker, bar_date, (isodow(bar_date) - 1)::INT AS day_of_week, month(bar_date)::INT AS month_no,
        dayname(bar_date) AS day_name, strftime(bar_date, '%Y-%m-%d') AS date_text

@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriescast.operators.bars import check_trades, merge_downloads, newest_downloads, newest_files, trades_to_bars
+from seriescast.execution import cached, side_by_side
+from seriescast.operators.bars import merge_bars, newest_downloads, newest_files
+from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
 from seriescast.sources.bar_files import file_outcomes, good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace, cached, side_by_side
+from seriescast.sources.tables import Workspace
 
 
 def current_bars(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -47,22 +49,18 @@ class Delivery(NamedTuple):
 def upsert_files(tables: Inputs, out: Workspace) -> Delivery:
     """Upsert the files' bars into ``daily_bars``, which starts from the downloads, and quarantine what is bad.
 
-    The writes are labelled with a fingerprint of the file ids. The same delivery again, after a stop at any point or
-    after success, only adds the writes that are missing.
+    The writes are labelled with a fingerprint of the files' lines. The same delivery again, after a stop at any point
+    or after success, only adds the writes that are missing.
     """
-    files = tables["bar_files"]
-    no_file = F.lit(None).cast("bigint").alias("file_id")
-    bars, (n_files, digest) = side_by_side(
-        out.spark,
-        lambda: out.table("daily_bars").starting_with(newest_downloads(tables["daily_bars"], no_file)),
-        files.select("file_id").distinct().agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("file_id")))).first,
-    )
-    label = f"files-{n_files}-{digest}"
-    with cached(parse_lines(files)) as lines:
+    bars = out.table("daily_bars")
+    downloaded = newest_downloads(tables["daily_bars"], F.lit(None).cast("bigint").alias("file_id"))
+    with cached(parse_lines(tables["bar_files"])) as lines:
+        fingerprint = lines.selectExpr("concat_ws('-', 'files', count(*), hex(bit_xor(xxhash64(*))))")
+        _, (label,) = side_by_side(out.spark, lambda: bars.starting_with(downloaded), fingerprint.first)
         offered, _ = side_by_side(
             out.spark,
             lambda: bars.upsert(newest_files(good_bars(lines)), label),
-            lambda: out.table("rejected_lines").append(rejected_lines(lines), label),
+            lambda: out.table("rejected_lines").upsert(rejected_lines(lines), label),
         )
     return Delivery(label, bars.read(before=label), offered)
 
@@ -74,11 +72,14 @@ def merge_bar_files(spark: SparkSession, data_dir: Folders, out_dir: str | None
     and ``rejected_lines``.
     """
     delivery = upsert_files(Inputs(spark, data_dir), Workspace(spark, out_dir))
-    return merge_downloads(delivery.before, delivery.offered)
+    return merge_bars(delivery.before, delivery.offered)
 
 
 def bars_from_trades(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Build a bar per ticker and UTC day from single trades. Writes ``trade_bars`` and ``rejected_trades``."""
-    trades = check_trades(Inputs(spark, data_dir)["trades"])
-    rejected = trades.where(F.isnotnull("reason"))
-    return Workspace(spark, out_dir).publish(trade_bars=trades_to_bars(trades), rejected_trades=rejected)
+    """Build a bar per ticker and UTC day from single trades.
+
+    Writes ``trade_bars``, and ``rejected_trades`` for those without a positive price and quantity.
+    """
+    out = Workspace(spark, out_dir)
+    with cached(summarise_trades(Inputs(spark, data_dir)["trades"])) as summary:
+        return out.publish(trade_bars=trade_bars(summary), rejected_trades=rejected_trades(summary))

@@ -36,7 +36,8 @@ texts AS (
            AND regexp_full_match(fields[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
            AND coalesce(bar_date >= DATE '0001-01-01', false)
            AND regexp_full_match(coalesce(volume, '0'), '[0-9]{{1,18}}')
-           AND list_bool_and([p IS NULL OR (regexp_full_match(p, '{NUMBER}') AND isfinite(try_cast(p AS DOUBLE))) IS TRUE
+           AND list_bool_and([p IS NULL
+                              OR (regexp_full_match(p, '{NUMBER}') AND isfinite(try_cast(p AS DOUBLE))) IS TRUE
                               FOR p IN prices]) AS good
     FROM cells
 )

@@ -7,23 +7,13 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.naming import model_name
 from seriescast.operators import runlog, serving
-from seriescast.operators.bars import newest_downloads
-from seriescast.operators.serving import NETWORK
-from seriescast.settings import FEATURES, LOOKBACK, SETTINGS
+from seriescast.operators.sequences import Extent
+from seriescast.plans.readers import read_serving_state
+from seriescast.settings import FEATURES, SETTINGS
 from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.tables import Workspace
 
 
-def read_ready_stocks(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    tables = Inputs(spark, data_dir)
-    return serving.ready_stocks(serving.served_networks(tables), newest_downloads(tables["daily_bars"]), tables["stocks"])
-
-
-def read_serving_state(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    tables = Inputs(spark, data_dir)
-    return serving.serving_state(serving.served_networks(tables), newest_downloads(tables["daily_bars"]), tables["stocks"])
-
-
 def best_model_check(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Load every listed stock's best network, look up its settings and metrics, and run one probe input through it.
 
@@ -38,13 +28,13 @@ def best_model_check(spark: SparkSession, data_dir: Folders, out_dir: str | None
         F.struct(*SETTINGS).alias("settings"),
         F.struct(*runlog.REFIT_METRICS).alias("metrics"),
     )
-    probe = F.when(F.col("status") == "ok", F.array_repeat(F.lit(0.5).cast("float"), LOOKBACK * len(FEATURES)))
     checks = (
         serving.served_networks(tables)
         .withColumnRenamed("run_id", "model_run_id")
         .join(settings, "ticker")
         .withColumn("status", F.expr("if(status = 'ok', params_status, status)"))
-        .withColumn("probe_output", serving.recursive_outputs(*NETWORK, probe, F.lit(1))[0].cast("double"))
+        .withColumn("weights", F.when(F.col("status") == "ok", F.col("weights")))
+        .withColumn("probe_output", serving.probe_output())
         .drop("params_status", "weights")
     )
     written = Workspace(spark, out_dir).publish(model_checks=checks)
@@ -56,14 +46,17 @@ def export_best_models(spark: SparkSession, data_dir: Folders, out_dir: str | No
 
     Writes ``exported_models`` with one row per ticker, so stocks whose names clash are flagged and both kept.
     """
-    models = (
-        serving.served_networks(Inputs(spark, data_dir))
-        .where("status = 'ok'")
-        .select("ticker", "run_id", model_name().alias("model_name"), F.lit(len(FEATURES)).alias("input_size"), *NETWORK)
-        .withColumns({"name_clash": F.count("*").over(Window.partitionBy("model_name")) > 1, "n_weights": F.size("weights")})
+    usable = serving.served_networks(Inputs(spark, data_dir)).where("status = 'ok'")
+    models = usable.withColumn("model_name", model_name()).select(
+        "ticker",
+        "run_id",
+        "model_name",
+        (F.count("*").over(Window.partitionBy("model_name")) > 1).alias("name_clash"),
+        F.lit(len(FEATURES)).alias("input_size"),
+        *serving.NETWORK,
+        F.size("weights").alias("n_weights"),
     )
-    written = Workspace(spark, out_dir).publish(exported_models=models)
-    return written.select("ticker", "run_id", "model_name", "name_clash", "hidden_size", "num_layers", "n_weights")
+    return Workspace(spark, out_dir).publish(exported_models=models).drop("input_size", "weights")
 
 
 def preload_serving_state(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -72,5 +65,6 @@ def preload_serving_state(spark: SparkSession, data_dir: Folders, out_dir: str |
     Writes ``serving_state``: per stock its status, network, price bounds and validation inputs. The request stream can
     start from that table.
     """
-    state = Workspace(spark, out_dir).publish(serving_state=read_serving_state(spark, data_dir))
-    return state.select("ticker", "status", "run_id", F.zeroifnull("n_val").alias("n_val"), "last_date", "last_close")
+    state = read_serving_state(Inputs(spark, data_dir), Extent.HELD_OUT)
+    written = Workspace(spark, out_dir).publish(serving_state=state)
+    return written.select("ticker", "status", "run_id", F.zeroifnull("n_val").alias("n_val"), "last_date", "last_close")

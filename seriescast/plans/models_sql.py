@@ -17,7 +17,8 @@ LEFT JOIN (SELECT *, hidden_size::HUGEINT AS h FROM saved_models WHERE artifact_
 
 EXPORTED_MODELS = f"""
 SELECT ticker, run_id, replace(replace(ticker, '=', ''), '.', '_') || '_lstm' AS model_name,
-       count(*) OVER (PARTITION BY model_name) > 1 AS name_clash, hidden_size, num_layers, len(weights)::INT AS n_weights
+       count(*) OVER (PARTITION BY model_name) > 1 AS name_clash, hidden_size, num_layers,
+       len(weights)::INT AS n_weights
 FROM ({SERVED_NETWORKS}) WHERE model_status = 'ok'
 """
 

@@ -7,18 +7,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriescast.execution import cached
 from seriescast.functions.numbers import dollars
-from seriescast.operators.requests import ANSWER, answer, answer_sheet, validate
+from seriescast.operators.requests import ANSWER, answer_sheet, answers, refusals, validate
+from seriescast.operators.sequences import Extent
 from seriescast.operators.serving import reliability, with_forecast
-from seriescast.plans.models import read_ready_stocks, read_serving_state
+from seriescast.plans.readers import read_ready_stocks, read_serving_state
 from seriescast.settings import MAX_HORIZON
 from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.tables import Workspace
 
 
-def _validated(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    tables = Inputs(spark, data_dir)
-    return validate(tables["api_requests"].drop("received_at").distinct(), tables["stocks"].select("ticker"))
+def _validated(tables: Inputs, stocks: DataFrame) -> DataFrame:
+    calls = tables["api_requests"]
+    return validate(calls.distinct(), stocks, counted_in=calls)
 
 
 def validate_requests(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -26,23 +28,30 @@ def validate_requests(spark: SparkSession, data_dir: Folders, out_dir: str | Non
 
     Writes ``checked_requests``, and ``refused_requests`` with what was sent and why it was refused.
     """
-    out = Workspace(spark, out_dir)
-    checked = out.publish(checked_requests=_validated(spark, data_dir))
-    out.publish(refused_requests=checked.where("outcome != 'accepted'").drop("horizon", "reliability"))
-    return checked.select("request_id", "outcome", "status_code", "horizon", "reliability")
+    tables = Inputs(spark, data_dir)
+    with cached(_validated(tables, tables["stocks"].select("ticker"))) as validated:
+        return Workspace(spark, out_dir).publish(
+            checked_requests=validated.select("request_id", "outcome", "status_code", "horizon", "reliability"),
+            refused_requests=refusals(validated),
+        )
 
 
 def answer_requests(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Answer all calls as one batch, from raw request, run log and bars to predicted price. Writes ``answers``."""
-    answers = answer(Inputs(spark, data_dir)["api_requests"].distinct(), answer_sheet(read_serving_state(spark, data_dir)))
-    return Workspace(spark, out_dir).publish(answers=answers).select("request_id", *ANSWER)
+    """Answer all calls as one batch, from raw request, run log and bars to predicted price.
+
+    Writes ``answers``.
+    """
+    tables = Inputs(spark, data_dir)
+    validated = _validated(tables, answer_sheet(read_serving_state(tables, Extent.LAST)))
+    return Workspace(spark, out_dir).publish(answers=answers(validated)).select("request_id", *ANSWER)
 
 
 def forecast_headlines(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give the dashboard's figures for every stock and horizon that was asked for, as numbers and as text."""
-    accepted = _validated(spark, data_dir).where(F.isnotnull("horizon"))
+    tables = Inputs(spark, data_dir)
+    accepted = _validated(tables, tables["stocks"]).where(F.isnotnull("horizon"))
     asked = accepted.groupBy("ticker", "horizon").agg(F.count("*").alias("requests"))
-    forecasts = with_forecast(read_ready_stocks(spark, data_dir), MAX_HORIZON).select("ticker", "last_close", "forecast")
+    forecasts = with_forecast(read_ready_stocks(tables, Extent.LAST), MAX_HORIZON)
     predicted = F.element_at("forecast", F.col("horizon"))
     return asked.join(forecasts, "ticker").select(
         *asked.columns,
@@ -62,10 +71,11 @@ def approx_hot_tickers(spark: SparkSession, data_dir: Folders, share: float = 0.
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("The share must lie between 0.0001 and 1.")
-    calls = Inputs(spark, data_dir)["api_requests"].where("endpoint IN ('predict', 'visualize') AND ticker IS NOT NULL")
     top = F.expr(f"approx_top_k(ticker, {math.ceil(2 / share)}, {math.ceil(40 / share)})")
     return (
-        calls.select("request_id", "ticker")
+        Inputs(spark, data_dir)["api_requests"]
+        .where("endpoint IN ('predict', 'visualize') AND ticker IS NOT NULL")
+        .select("request_id", "ticker")
         .distinct()
         .agg(top.alias("top"), F.count("*").alias("total_requests"))
         .select(F.inline("top").alias("ticker", "est_requests"), "total_requests")

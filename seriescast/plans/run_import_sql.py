@@ -65,7 +65,8 @@ WITH scanned AS (
     FROM ({STORE_METRICS}) SEMI JOIN scanned USING (experiment_id, run_id)
     UNION SELECT run_id, metric_key, logged_at, metric_value, step FROM run_metrics
 ), merged AS (
-    SELECT run_id, if(run_id IN (SELECT run_id FROM runs), 'updated', 'inserted') AS action, experiment_id, status, end_ts
+    SELECT run_id, if(run_id IN (SELECT run_id FROM runs), 'updated', 'inserted') AS action,
+           experiment_id, status, end_ts
     FROM scanned
     UNION ALL SELECT run_id, 'kept', experiment_id, status, end_ts FROM runs ANTI JOIN scanned USING (run_id)
 )

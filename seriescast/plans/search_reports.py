@@ -5,43 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriescast.functions.numbers import finite, is_finite
+from seriescast.execution import materialize
+from seriescast.functions.numbers import finite, is_finite, whole_number
 from seriescast.operators import pruning, runlog
-from seriescast.operators.skew import exact_median, salted_join, value_positions
+from seriescast.operators.skew import exact_median, join_on_optional, salted_join, value_positions
 from seriescast.settings import FINISHED, SETTINGS
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import materialize
 
 HIGH_LEARNING_RATE = 0.001
 
 
-def _ordered_trials(log: Inputs) -> DataFrame:
-    return runlog.with_trial_order(materialize(runlog.trials(log)))
-
-
 def search_trials(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Link every trial to its search, in order of start, with its settings and its last epoch's validation loss."""
-    log = Inputs(spark, data_dir)
-    trials = _ordered_trials(log).join(runlog.typed_params(log, *SETTINGS), "run_id", "left")
-    return trials.select(
+    return runlog.ordered_trials(Inputs(spark, data_dir), SETTINGS).select(
         "run_id", "parent_run_id", "ticker", "trial_order", "status", "parent_status", *SETTINGS, "score", "complete"
     )
 
 
 def best_trial(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Pick every search's winner from the logged losses, whatever the search itself claims, with its settings."""
-    log = Inputs(spark, data_dir)
-    winners = runlog.winners(_ordered_trials(log)).join(runlog.typed_params(log, *SETTINGS), "run_id", "left")
+    winners = runlog.winners(runlog.ordered_trials(Inputs(spark, data_dir), SETTINGS))
     return winners.select("parent_run_id", "ticker", "n_complete", "run_id", "trial_order", "score", *SETTINGS)
 
 
+def search_claims_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Check that the winner's number, loss and settings which a finished search logged are those of its best trial.
+
+    Serving and retraining go by these claims, so a search that fails the check misleads both.
+    """
+    log, claimed_settings = Inputs(spark, data_dir), list(runlog.BEST_SETTINGS)
+    searches = runlog.searches(log, ["best_trial_number"], claimed_settings, ["best_val_loss"])
+    claims = searches.where(F.col("status") == FINISHED).select(
+        F.col("run_id").alias("parent_run_id"),
+        whole_number(F.col("best_trial_number")).alias("claimed_trial"),
+        F.col("best_val_loss").alias("claimed_loss"),
+        *claimed_settings,
+    )
+    same_settings = " AND ".join(f"{claimed} = {name}" for claimed, name in runlog.BEST_SETTINGS.items())
+    winners = runlog.winners(runlog.ordered_trials(log, SETTINGS))
+    return winners.join(claims, "parent_run_id").selectExpr(
+        "parent_run_id",
+        "ticker",
+        "claimed_trial",
+        "trial_order AS winning_trial",
+        "claimed_loss",
+        "score AS winning_loss",
+        "claimed_trial <=> trial_order AS trial_agrees",
+        "claimed_loss <=> score AS loss_agrees",
+        f"({same_settings}) IS TRUE AS settings_agree",
+    )
+
+
 def loss_leaderboard(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Rank all listed stocks by the final losses of their served search's winner; those without one are 'FAILED'."""
     log = Inputs(spark, data_dir)
     served = runlog.best_searches(log).selectExpr("ticker", "stock_name", "run_id AS parent_run_id")
-    winners = runlog.winners(runlog.scored_trials(log, "train_loss"))
+    winners = runlog.winners(runlog.scored_trials(log, metrics=["train_loss"]))
     board = materialize(
-        runlog.join_on_optional(served, winners, "parent_run_id").selectExpr(
+        join_on_optional(served, winners, "parent_run_id").selectExpr(
             "ticker",
             "stock_name",
             "if(run_id IS NULL, 'FAILED', 'OK') AS status",
@@ -57,7 +78,7 @@ def loss_leaderboard(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def median_pruning_replay(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Replay the median early-stopping rule over logged searches, to see which trials it stops and at which epoch."""
     log = Inputs(spark, data_dir)
-    return pruning.replay(_ordered_trials(log), runlog.epoch_values(log, "val_loss"))
+    return pruning.replay(runlog.ordered_trials(log), runlog.epoch_values(log, "val_loss"))
 
 
 def best_epoch_ranking(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -69,24 +90,16 @@ def best_epoch_ranking(spark: SparkSession, data_dir: Folders) -> DataFrame:
         .groupBy("run_id")
         .agg(F.min(F.struct("val_loss", "epoch")).alias("low"))
     )
-    return (
-        runlog.trials(log)
-        .where("complete")
-        .join(best_epochs, "run_id")
-        .groupBy("parent_run_id")
-        .agg(
-            F.min(F.struct("score", "start_ts", "run_id")).alias("by_last"),
-            F.min(F.struct("low.val_loss", "start_ts", "run_id", "low.epoch")).alias("by_best"),
-        )
-        .selectExpr(
-            "parent_run_id",
-            "by_last.run_id AS last_epoch_winner",
-            "by_last.score AS last_epoch_loss",
-            "by_best.run_id AS best_epoch_winner",
-            "by_best.epoch AS best_epoch",
-            "by_best.val_loss AS best_epoch_loss",
-            "by_best.run_id != by_last.run_id AS winner_changes",
-        )
+    by_best = F.min(F.struct("low.val_loss", "start_ts", "run_id", "low.epoch")).alias("by_best")
+    winners = runlog.winners(runlog.scored_trials(log).join(best_epochs, "run_id"), by_best)
+    return winners.join(runlog.search_ids(log), "parent_run_id").selectExpr(
+        "parent_run_id",
+        "run_id AS last_epoch_winner",
+        "score AS last_epoch_loss",
+        "by_best.run_id AS best_epoch_winner",
+        "by_best.epoch AS best_epoch",
+        "by_best.val_loss AS best_epoch_loss",
+        "by_best.run_id != run_id AS winner_changes",
     )
 
 
@@ -94,13 +107,12 @@ def refit_gap(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare every finished search's refitted network with its winning trial, to find refits that came out worse."""
     log = Inputs(spark, data_dir)
     refits = (
-        runlog.searches(log)
+        runlog.searches(log, metrics=["best_model_rmse", "best_model_r2"])
         .where(F.col("status") == FINISHED)
-        .join(runlog.metric_columns(log, "best_model_rmse", "best_model_r2"), "run_id", "left")
         .selectExpr("run_id AS parent_run_id", "best_model_rmse", "best_model_r2")
     )
     return (
-        runlog.winners(runlog.scored_trials(log, "final_rmse", "final_r2"))
+        runlog.winners(runlog.scored_trials(log, metrics=["final_rmse", "final_r2"]))
         .join(refits, "parent_run_id")
         .select(
             "parent_run_id",
@@ -119,11 +131,13 @@ def setting_effects(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
     ``median_ratio`` is the exact median of a trial's score over its search's winning score.
     """
-    log, groups = Inputs(spark, data_dir), ["num_layers", "batch_size", "lr_band"]
-    settings = runlog.typed_params(log, "num_layers", "batch_size", "lr")
-    complete = materialize(runlog.trials(log).where("complete").join(settings, "run_id", "left"))
-    winners = runlog.winners(complete).selectExpr("parent_run_id", "run_id AS winner", "score AS winning_score")
-    lr = F.col("lr")
+    log, groups, lr = Inputs(spark, data_dir), ["num_layers", "batch_size", "lr_band"], F.col("lr")
+    complete = materialize(runlog.scored_trials(log, ["num_layers", "batch_size", "lr"]).where("complete"))
+    winners = (
+        runlog.winners(complete)
+        .join(runlog.search_ids(log), "parent_run_id")
+        .selectExpr("parent_run_id", "run_id AS winner", "score AS winning_score")
+    )
     compared = materialize(
         salted_join(complete, winners, "parent_run_id", ["run_id"], "inner")
         .withColumn("lr_band", F.when(lr < HIGH_LEARNING_RATE, "low").when(lr.isNotNull(), "high"))

@@ -21,6 +21,21 @@ FROM ({TRIALS}) WHERE complete
 QUALIFY row_number() OVER (PARTITION BY parent_run_id ORDER BY score, trial_order) = 1
 """
 
+SEARCH_CLAIMS = f"""
+SELECT parent_run_id, ticker,
+       if(regexp_full_match(claim, ' *-?[0-9]{{1,9}} *'), try_cast(claim AS INT), NULL) AS claimed_trial,
+       trial_order AS winning_trial, claimed_loss, score AS winning_loss,
+       (claimed_trial = trial_order) IS TRUE AS trial_agrees, (claimed_loss = score) IS TRUE AS loss_agrees,
+       (s.hidden_size = w.hidden_size AND s.num_layers = w.num_layers AND s.lr = w.lr AND s.batch_size = w.batch_size)
+           IS TRUE AS settings_agree
+FROM ({WINNERS}) w
+JOIN (
+    SELECT run_id AS parent_run_id, {tag("best_trial_number")} AS claim, {metric("best_val_loss")} AS claimed_loss,
+           {settings("best_")}
+    FROM runs r WHERE status = 3
+) s USING (parent_run_id)
+"""
+
 LEADERBOARD = f"""
 SELECT s.ticker, stock_name, if(r.run_id IS NULL, 'FAILED', 'OK') AS status, r.run_id,
        {metric("train_loss")} AS final_train_loss, score AS final_val_loss,

@@ -1,17 +1,16 @@
-"""Session defaults and the shared folder for intermediate results."""
+"""The Spark session that the jobs are tuned for. They give the same results in any other session."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The state of the continuous jobs grows with tickers and ids, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,20 +21,3 @@ DEFAULTS = {
 def build_session(config: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; master, sizes and folders come from ``config`` or ``spark-submit``."""
     return SparkSession.builder.appName("seriescast").config(map=DEFAULTS | (config or {})).getOrCreate()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor reaches and which outlives any of them."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.mkdtemp(prefix="seriescast-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/seriescast-{uuid.uuid4().hex}"
-
-
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that costs far more than its input bytes suggest, and so must not be coalesced."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

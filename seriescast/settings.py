@@ -18,13 +18,17 @@ FEATURES = {
     "rsi": "s_rsi",
 }
 
+TRADING_DAYS_PER_YEAR = 252
+RSI_DAYS = 14
+
+# A sequence's number of input rows, and the share of each stock's sequences, oldest first, that is trained on.
 LOOKBACK = 60
 TRAIN_PERCENT = 90
-SEARCH_YEARS = 5
-ADJUSTED_YEARS = 20
+
+# The history used by searches and serving, and the longer, payout-adjusted one of training with fixed settings.
+SEARCH_PERIOD = "5y"
+ADJUSTED_PERIOD = "20y"
 MIN_ADJUSTED_BARS = 120
-TRADING_DAYS_PER_YEAR = 252
-RSI_DAYS = 14
 
 # The search space, ends included.
 HIDDEN_SIZES = (16, 128)
@@ -45,6 +49,7 @@ PRUNING_FROM_EPOCH = 5
 # Run status codes. STOPPED covers runs that failed and runs that were stopped early.
 RUNNING, FINISHED, STOPPED, KILLED = 1, 3, 4, 5
 
+# Business days to forecast by default, at most, and from which on a forecast carries a warning.
 HORIZON = 5
 MAX_HORIZON = 40
 UNRELIABLE_FROM = 30

@@ -57,6 +57,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
+    """Each file once, cut into the ``fields`` of its data lines, with the position ``NAME_at`` of each column."""
     header = F.col("header")
     usable_header = (
         header[0].isin("Date", "Price")

@@ -7,41 +7,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriescast.execution import no_rows
+from seriescast.sources.files import matching_paths, read_downloads, read_run_store
 from seriescast.sources.schemas import SCHEMAS, column_names
-from seriescast.sources.tables import Table, matching_paths, no_rows
+from seriescast.sources.tables import Table
 
 Folders = str | Sequence[str]
 
+# The tables that can also be given as a folder of loose files.
+FOLDER_READERS = {"bar_files": read_downloads, "store_files": read_run_store}
+
 
 class Inputs:
     """Input tables by name, as in ``Inputs(spark, folder)["daily_bars"]``.
 
-    A folder holds a table as ``NAME.parquet`` or as the output of an earlier job. Of several folders, the first that
-    holds the table is used, so one job's output can be laid over the raw data to feed the next job.
+    A folder holds a table as ``NAME.parquet``, as the output of an earlier job, or as loose files in ``NAME``. Of
+    several folders, the first that holds the table is used, so one job's output can be laid over the raw data to feed
+    the next job. A table's files are listed once, so all parts of a job see the same rows.
     """
 
     def __init__(self, spark: SparkSession, folders: Folders):
         self.spark = spark
         self.folders = [str(folders)] if isinstance(folders, str | os.PathLike) else list(map(str, folders))
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self._find(name)
-        if rows is None:
-            raise FileNotFoundError(f"No table {name!r} in {', '.join(self.folders)}.")
-        return rows
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if it does not exist yet."""
-        rows = self._find(name)
-        return no_rows(self.spark, SCHEMAS[name]) if rows is None else rows
+        try:
+            return self[name]
+        except FileNotFoundError:
+            return no_rows(self.spark, SCHEMAS[name])
 
-    def _find(self, name: str) -> DataFrame | None:
+    def _open(self, name: str) -> DataFrame:
         for folder in self.folders:
             if matching_paths(self.spark, path := f"{folder}/{name}.parquet"):
                 return self.spark.read.schema(SCHEMAS[name]).parquet(path)
             if (table := Table(self.spark, folder, name)).exists():
                 return table.read().select(column_names(name))
-        return None
+            if name in FOLDER_READERS and matching_paths(self.spark, table.path):
+                return FOLDER_READERS[name](self.spark, table.path)
+        raise FileNotFoundError(f"No table {name!r} in {', '.join(self.folders)}.")
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:

@@ -21,6 +21,7 @@ RUN_FOLDER = ["experiment_id", "run_id"]
 
 
 def _in_run_folders(files: DataFrame, rest_of_path: str) -> DataFrame:
+    """The files whose path below a run folder matches a pattern; ``key`` is what follows the next folder."""
     segments = F.split("file_path", "/", 4)
     return files.where(F.col("file_path").rlike(rf"(?s)\A[^/]+/[^/]+/(?:{rest_of_path})\z")).select(
         F.get(segments, 0).alias("experiment_id"),
@@ -38,6 +39,7 @@ def _meta_value(key: str) -> Column:
 
 
 def experiments(files: DataFrame) -> DataFrame:
+    """One row per experiment meta file, with null for what it does not give."""
     return files.where(F.col("file_path").rlike(r"\A[^/]+/meta\.yaml\z")).select(
         F.substring_index("file_path", "/", 1).alias("experiment_id"),
         _meta_value("name").alias("experiment_name"),
@@ -97,8 +99,10 @@ def metric_lines(files: DataFrame) -> DataFrame:
 
 
 def good_metrics(lines: DataFrame) -> DataFrame:
+    """The readable lines as a metric log. Repeated lines stay."""
     return lines.where("good").select(*RUN_FOLDER, "metric_key", "line_no", "logged_at", "metric_value", "step")
 
 
 def rejected_metrics(lines: DataFrame) -> DataFrame:
+    """The unreadable lines, with where they stand."""
     return lines.where("NOT good").select("file_path", "line_no", "text")

@@ -26,4 +26,5 @@ SCHEMAS = {
 
 
 def column_names(table: str) -> list[str]:
+    """The declared columns of an input table, in order."""
     return [field.split()[0] for field in SCHEMAS[table].split(", ")]

@@ -1,67 +1,30 @@
-"""Output tables: plain Parquet, written so that a stopped job never damages what is already there.
+"""Output tables: ordinary Spark writes, arranged so that a stopped job never damages what is already there.
 
 Every write goes to a new folder ``TABLE/commit=NUMBER-KIND-ATTEMPT-LABEL`` and counts only once Spark has put its
 ``_SUCCESS`` marker there. Nothing is overwritten or deleted. A write with a label happens at most once, which is what
 makes restarted jobs and replayed micro-batches safe. An upsert costs as much as its own rows: it stores them, and
-reading picks each key's winner. A table has one writer at a time.
+reading picks each key's winner. A table is written by one job at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriescast.session import scratch_folder
-
-# Tables that take upserts, with their keys.
-KEYS = {
-    "daily_bars": ("ticker", "bar_date"),
-    "trade_bars": ("ticker", "bar_date"),
-    "indicators": ("ticker", "bar_date"),
-    "latest_indicators": ("ticker",),
-    "published_forecasts": ("ticker", "as_of", "step"),
-    "latest_forecasts": ("ticker",),
-    "runs": ("run_id",),
-    "run_params": ("run_id", "param_key"),
-    "run_tags": ("run_id", "tag_key"),
-    "search_losses": ("experiment_id", "run_id"),
-    "served_runs": ("ticker",),
-    "training_progress": ("run_id",),
-    "request_traffic": ("hour_start", "outcome"),
-}
-
-# Tables whose rows carry their own order: the greatest values win, whichever write came last.
-VERSIONS = {
-    "daily_bars": ("fetched_at", "file_id"),
-    "search_losses": ("step", "logged_at", "best_val_loss"),
-}
+from seriescast.execution import no_rows, scratch_folder, side_by_side
+from seriescast.sources.files import matching_paths
+from seriescast.sources.layouts import LAYOUTS, Layout
 
 UPSERTS_BEFORE_COMPACTION = 64
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that the optimiser knows to be empty, so joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 class Commit(NamedTuple):
-    """One finished write. 'add' holds further rows; 'replace' and 'compact' hold the whole table."""
+    """One finished write. Of kind 'add' it holds further rows; of kind 'replace' or 'compact', the whole table."""
 
     number: str
     kind: str
@@ -70,27 +33,22 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """The table ``name`` in ``folder``, as it stands when first used plus what is written through this object."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        name: str,
-        schema: StructType | str | None = None,
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark, self.name, self.path = spark, name, f"{folder}/{name}"
-        self._schema, self._partition_by = schema, list(partition_by)
+    """The table ``name`` in ``folder``, as it stands when opened plus what is written through this object."""
 
-    @cached_property
-    def _commits(self) -> list[Commit]:
-        markers = matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        return [Commit(*marker.split("/")[-2].removeprefix("commit=").split("-", 3)) for marker in markers]
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None):
+        self.spark, self.name, self.path = spark, name, f"{folder}/{name}"
+        self._layout, self._schema = LAYOUTS.get(name, Layout()), schema
+        markers = matching_paths(spark, f"{self.path}/commit=*/_SUCCESS")
+        self._commits = [Commit(*marker.split("/")[-2].removeprefix("commit=").split("-", 3)) for marker in markers]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._commits)
 
+    def n_writes(self) -> int:
+        """The number of finished writes, which identifies the state of a table that is only appended to."""
+        return len(self._commits)
+
     def labels(self) -> list[str]:
         """The labels of the writes since the table was last replaced, oldest first."""
         return list(self._labelled())
@@ -110,8 +68,8 @@ class Table:
         return self._scan([self._labelled().get(label) or self._write(rows, "add", label)]).drop("commit")
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows, at most one per key, that supersede older rows with the same key."""
-        if self.name not in KEYS:
+        """Like ``append`` for rows, at most one per key, that supersede older rows with the same key."""
+        if not self._layout.key:
             raise ValueError(f"Table {self.name!r} has no declared key.")
         if len(_since(self._commits, "replace", "compact")) > UPSERTS_BEFORE_COMPACTION:
             self.compact()
@@ -119,17 +77,13 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the content as one commit, which is read without resolving keys."""
-        self._write(self.read().hint("rebalance", *self._partition_by), "compact")
-
-    def added(self, label: str) -> DataFrame:
-        """The rows that were written under a label."""
-        return self._scan([self._labelled()[label]]).drop("commit")
+        self._write(self.read(), "compact")
 
     def read(self, matching: DataFrame | None = None, before: str = "") -> DataFrame:
         """The table's rows; none if it has a declared schema and has not been written yet.
 
         ``matching`` holds some of the key columns and keeps only rows with those values; it applies before keys are
-        resolved, so other rows are never sorted. ``before`` gives the table as it was before that label was written.
+        resolved. ``before`` gives the table as it was before that label was written.
         """
         commits = self._commits
         if before in self._labelled():
@@ -142,11 +96,16 @@ class Table:
         rows = self._scan(live)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if len(live) > 1 and self.name in KEYS:
-            order = [F.desc(name) for name in (*VERSIONS.get(self.name, ()), "commit") if name in rows.columns]
-            place = F.row_number().over(Window.partitionBy(*KEYS[self.name]).orderBy(*order))
-            rows = rows.withColumn("_place", place).where("_place = 1")
-        return rows.drop("commit", "_place")
+        return self._winners(rows) if len(live) > 1 and self._layout.key else rows.drop("commit")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """Each key's winning row. Rows of equal version are copies, so it can be picked column by column."""
+        key, columns = self._layout.key, rows.drop("commit").columns
+        version = [name for name in self._layout.version if name in columns]
+        version = version or [F.substring_index("commit", "-", 1).cast("int")]
+        order = version[0] if len(version) == 1 else F.struct(*version)
+        values = [F.max_by(name, order).alias(name) for name in columns if name not in key]
+        return rows.groupBy(*key).agg(*values).select(columns)
 
     def _labelled(self) -> dict[str, Commit]:
         return {commit.label: commit for commit in _since(self._commits, "replace") if commit.label}
@@ -155,22 +114,26 @@ class Table:
         return f"{self.path}/commit={'-'.join(commit)}"
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> Commit:
-        number = int(self._commits[-1].number) + 1 if self._commits else 0
-        commit = Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], label)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(commit), partitionBy=self._partition_by or None)
+        number = max((int(commit.number) + 1 for commit in self._commits), default=0)
+        commit, layout = Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], label), self._layout
+        writer = rows.write.options(**layout.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(self._folder(commit), layout.format, partitionBy=layout.partition_by)
         self._schema = rows.schema
         self._commits.append(commit)
         return commit
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
+        """The rows of some commits, with the name of their folder as ``commit``."""
+        reader = self.spark.read.format(self._layout.format).options(basePath=self.path, **self._layout.options)
+        folders = [self._folder(commit) for commit in commits]
         if self._schema is None:
-            self._schema = self.spark.read.parquet(self._folder(commits[-1])).schema
-        return reader.schema(self._schema).parquet(*map(self._folder, commits))
+            # The last write sets the columns, except that a write into subfolders leaves no file if it has no rows.
+            self._schema = reader.load(folders if self._layout.partition_by else folders[-1]).drop("commit").schema
+        return reader.load(folders, schema=self._schema)
 
 
 def _since(commits: list[Commit], *kinds: str) -> list[Commit]:
+    """The commits from the last one of these kinds on."""
     return commits[max((i for i, commit in enumerate(commits) if commit.kind in kinds), default=0) :]
 
 
@@ -178,10 +141,12 @@ class Workspace:
     """A job's output folder; a new one under the shared checkpoint folder if none is given."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark, self.folder = spark, str(folder).rstrip("/") if folder else scratch_folder(spark)
+        self.spark = spark
+        self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
 
-    def table(self, name: str, schema: StructType | str | None = None, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.folder, name, schema, partition_by)
+    def table(self, name: str, schema: StructType | str | None = None) -> Table:
+        """Open a table. With a ``schema`` it can be read before its first write."""
+        return Table(self.spark, self.folder, name, schema)
 
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace the named tables side by side and return them as stored."""
@@ -191,35 +156,3 @@ class Workspace:
     def publish(self, **tables: DataFrame) -> DataFrame:
         """Like ``publish_all``, returning only the first table."""
         return next(iter(self.publish_all(**tables).values()))
-
-    def publish_json(self, name: str, documents: DataFrame) -> DataFrame:
-        """Write one JSON document per line to the next ``NAME/edition=NUMBER`` and return them as parsed back."""
-        editions = matching_paths(self.spark, f"{self.folder}/{name}/edition=*")
-        number = int(editions[-1].rpartition("=")[2]) + 1 if editions else 0
-        path = f"{self.folder}/{name}/edition={number:09d}"
-        documents.write.json(path, ignoreNullFields=False)
-        return self.spark.read.json(path, schema=documents.schema, mode="FAILFAST")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared checkpoint folder, where they survive the loss of any executor."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows, with their partitioning and their lineage, while several tables are written from them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

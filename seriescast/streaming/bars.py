@@ -3,29 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from seriescast.execution import cached, materialize, side_by_side
 from seriescast.operators import serving
-from seriescast.operators.bars import (
-    check_trades,
-    newest_downloads,
-    newest_files,
-    of_tickers,
-    trades_to_bars,
-    with_newest_date,
-)
+from seriescast.operators.bars import newest_downloads, newest_files, of_tickers, with_newest_date
 from seriescast.operators.indicators import INDICATORS, with_indicators
+from seriescast.operators.sequences import Extent
+from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
 from seriescast.settings import HORIZON
 from seriescast.sources.bar_files import good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.schemas import SCHEMAS
-from seriescast.sources.tables import Workspace, cached, materialize, side_by_side
-from seriescast.streaming.runner import RunningStream, first_deliveries, same_days, start
+from seriescast.sources.tables import Workspace
+from seriescast.streaming.histories import bars_of, changed_histories
+from seriescast.streaming.runner import RunningStream, computed, start, with_lateness
 
-TRADE_BARS = (
-    "ticker string, bar_date date, open_px double, high_px double, low_px double, close_px double, volume bigint, "
-    "n_trades bigint"
-)
 LATEST_INDICATORS = "ticker string, n_bars bigint, bar_date date, " + ", ".join(f"{name} double" for name in INDICATORS)
 LATEST_FORECASTS = "ticker string, status string, run_id string, last_date date, forecast array<double>"
 
@@ -51,72 +43,68 @@ def keep_file_bars(files: DataFrame, out_dir: str | None = None, every: str | No
             side_by_side(
                 out.spark,
                 lambda: bars.upsert(newest_files(good_bars(lines)), label),
-                lambda: rejected.append(rejected_lines(lines), label),
+                lambda: rejected.upsert(rejected_lines(lines), label),
             )
 
     return start(files, out, "files", on_batch, bars.read, every)
 
 
-def keep_trade_bars(trades: DataFrame, out_dir: str | None = None, every: str | None = None) -> RunningStream:
+def keep_trade_bars(
+    trades: DataFrame, out_dir: str | None = None, every: str | None = None, late_after: str | None = None
+) -> RunningStream:
     """Keep ``trade_bars`` current from single trades; a late trade still corrects its day.
 
-    Every trade is filed once in ``trade_ledger``, and the bars that a batch touches are rebuilt from there. Unusable
-    trades are also listed in ``rejected_trades``.
+    Spark's state holds the trades seen and the running bars. Unusable trades are listed in ``rejected_trades``.
     """
     out = Workspace(trades.sparkSession, out_dir)
-    ledger = out.table("trade_ledger", f"{SCHEMAS['trades']}, reason string, bar_date date", ["bar_date"])
-    bars, rejected = out.table("trade_bars", TRADE_BARS), out.table("rejected_trades")
+    summary = summarise_trades(with_lateness(trades, "trade_ts", late_after))
+    bars, rejected = out.table("trade_bars", trade_bars(summary).schema), out.table("rejected_trades")
 
     def on_batch(batch: DataFrame, label: str) -> None:
-        checked = check_trades(batch)
-        days = same_days(checked, "bar_date")
-        fresh = ledger.append(first_deliveries(checked, ledger, "trade_id", days).hint("rebalance", "bar_date"), label)
-        touched = ledger.read(matching=fresh.select("ticker", "bar_date").distinct()).where(days)
-        side_by_side(
-            out.spark,
-            lambda: bars.upsert(trades_to_bars(touched), label),
-            lambda: rejected.append(fresh.where(F.isnotnull("reason")), label),
-        )
+        with computed(batch) as changed:
+            side_by_side(
+                out.spark,
+                lambda: bars.upsert(trade_bars(changed), label),
+                lambda: rejected.append(rejected_trades(changed), label),
+            )
 
-    return start(trades, out, "trades", on_batch, bars.read, every)
+    return start(summary, out, "trades", on_batch, bars.read, every)
 
 
 def keep_indicators(downloads: DataFrame, out_dir: str | None = None, every: str | None = None) -> RunningStream:
-    """Keep every ticker's newest return, averages, volatility and strength index in ``latest_indicators``.
-
-    A corrected bar of any age changes the strength index, so touched tickers are computed from their whole history.
-    """
+    """Keep every ticker's newest return, averages, volatility and strength index in ``latest_indicators``."""
     out = Workspace(downloads.sparkSession, out_dir)
-    bars, latest = out.table("daily_bars"), out.table("latest_indicators", LATEST_INDICATORS)
+    latest = out.table("latest_indicators", LATEST_INDICATORS)
 
     def on_batch(batch: DataFrame, label: str) -> None:
-        touched = bars.upsert(newest_downloads(batch), label).select("ticker").distinct()
-        newest = with_indicators(with_newest_date(bars.read(matching=touched))).where("bar_date = newest_date")
-        latest.upsert(newest.selectExpr("ticker", "bar_no + 1L AS n_bars", "bar_date", *INDICATORS), label)
+        with computed(batch) as changed:
+            newest = with_indicators(with_newest_date(bars_of(changed))).where("bar_date = newest_date")
+            latest.upsert(newest.selectExpr("ticker", "bar_no + 1L AS n_bars", "bar_date", *INDICATORS), label)
 
-    return start(downloads, out, "indicators", on_batch, latest.read, every)
+    return start(changed_histories(downloads), out, "indicators", on_batch, latest.read, every)
 
 
 def keep_forecasts(
     downloads: DataFrame, data_dir: Folders, out_dir: str | None = None, every: str | None = None, n_days: int = HORIZON
 ) -> RunningStream:
-    """Forecast a stock anew whenever bars arrive for it, with the networks that are served when the job starts.
+    """Forecast a stock anew whenever its bars change, with the networks that are served when the job starts.
 
     ``latest_forecasts`` has one row per stock with its status, so a stock that is no longer ready loses its forecast.
     """
     serving.check_horizon(n_days)
     out = Workspace(downloads.sparkSession, out_dir)
     networks = materialize(serving.served_networks(Inputs(out.spark, data_dir)))
-    bars, latest = out.table("daily_bars"), out.table("latest_forecasts", LATEST_FORECASTS)
+    latest = out.table("latest_forecasts", LATEST_FORECASTS)
 
     def on_batch(batch: DataFrame, label: str) -> None:
-        touched = of_tickers(networks, bars.upsert(newest_downloads(batch), label).select("ticker").distinct())
-        state = serving.serving_state(touched, bars.read(matching=touched.select("ticker")), touched)
-        forecasts = serving.with_forecast(state, n_days)
-        latest.upsert(forecasts.select("ticker", "status", "run_id", "last_date", "forecast"), label)
+        with computed(batch) as changed:
+            series = serving.stock_series(bars_of(of_tickers(changed, networks.where("status = 'ok'"))), Extent.LAST)
+            state = serving.serving_state(of_tickers(networks, changed), series, changed)
+            forecasts = serving.with_forecast(state, n_days)
+            latest.upsert(forecasts.select("ticker", "status", "run_id", "last_date", "forecast"), label)
 
     def result() -> DataFrame:
         steps = serving.forecast_steps(latest.read())
         return steps.selectExpr("ticker", "step", "last_date AS as_of", "forecast_date", "predicted")
 
-    return start(downloads, out, "forecasts", on_batch, result, every)
+    return start(changed_histories(downloads), out, "forecasts", on_batch, result, every)

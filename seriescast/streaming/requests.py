@@ -1,88 +1,87 @@
-"""Calls to the forecast service, answered and counted as they arrive."""
+"""Calls to the forecast service, answered and counted as they arrive.
+
+Spark's state lets each call through once. Calls are joined with their stock inside the micro-batch, where a hot ticker
+can be found and salted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.functions.calendar import utc_date, utc_hour
-from seriescast.operators.requests import answer, answer_sheet, validate
-from seriescast.plans.models import read_serving_state
+from seriescast.execution import materialize
+from seriescast.functions.calendar import utc_hour
+from seriescast.operators.requests import answer_sheet, answers, validate
+from seriescast.operators.sequences import Extent
+from seriescast.plans.readers import read_serving_state
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace, materialize
-from seriescast.streaming.runner import RunningStream, first_deliveries, same_days, start
+from seriescast.sources.tables import Workspace
+from seriescast.streaming.runner import RunningStream, computed, start, with_lateness
 
 ANSWERS = (
     "request_id bigint, received_at timestamp, outcome string, status_code int, n_points bigint, "
-    "last_actual_price double, forecast_date date, predicted_price double, received_on date"
+    "last_actual_price double, forecast_date date, predicted_price double"
 )
-REQUEST_LEDGER = "request_id bigint, hour_start timestamp, outcome string, horizon int, reliability string, received_on date"
 TRAFFIC = "hour_start timestamp, outcome string, n_requests bigint, n_low_reliability bigint, max_horizon int"
 
 
-def _once_with_day(batch: DataFrame) -> DataFrame:
-    return batch.distinct().withColumn("received_on", utc_date("received_at"))
+def _first_deliveries(calls: DataFrame, late_after: str | None) -> DataFrame:
+    """Each call once. A repeat carries the time of its original, and with it in the key old ids can be forgotten."""
+    return with_lateness(calls, "received_at", late_after).dropDuplicates(["request_id", "received_at"])
 
 
 def keep_answering(
-    requests: DataFrame,
+    calls: DataFrame,
     data_dir: Folders,
     out_dir: str | None = None,
     every: str | None = None,
+    late_after: str | None = None,
     preloaded_dir: str | None = None,
 ) -> RunningStream:
-    """Append one answer per call to ``answers``, however often and however late the call is delivered.
+    """Append one answer per call to ``answers``, however often the call is delivered.
 
     All forecasts are made before the first call: from the ``serving_state`` that the start-up job left in
     ``preloaded_dir``, or else from the input tables.
     """
-    spark = requests.sparkSession
-    out = Workspace(spark, out_dir)
+    out = Workspace(calls.sparkSession, out_dir)
     if preloaded_dir:
-        state = Workspace(spark, preloaded_dir).table("serving_state").read()
+        state = Workspace(out.spark, preloaded_dir).table("serving_state").read()
     else:
-        state = read_serving_state(spark, data_dir)
-    sheet, answers = materialize(answer_sheet(state)), out.table("answers", ANSWERS, ["received_on"])
+        state = read_serving_state(Inputs(out.spark, data_dir), Extent.LAST)
+    sheet, answered = materialize(answer_sheet(state)), out.table("answers", ANSWERS)
 
     def on_batch(batch: DataFrame, label: str) -> None:
-        calls = _once_with_day(batch)
-        fresh = first_deliveries(calls, answers, "request_id", same_days(calls, "received_on"))
-        answered = answer(fresh, sheet).withColumn("received_on", utc_date("received_at"))
-        answers.append(answered.hint("rebalance", "received_on"), label)
+        with computed(batch) as new_calls:
+            answered.append(answers(validate(new_calls, sheet)), label)
 
-    return start(requests, out, "answers", on_batch, lambda: answers.read().drop("received_on"), every)
+    return start(_first_deliveries(calls, late_after), out, "answers", on_batch, answered.read, every)
 
 
 def keep_traffic(
-    requests: DataFrame, data_dir: Folders, out_dir: str | None = None, every: str | None = None
+    calls: DataFrame,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    every: str | None = None,
+    late_after: str | None = None,
 ) -> RunningStream:
-    """Count calls per UTC hour and outcome in ``request_traffic``; a late call counts in its own hour.
-
-    Every call is filed once in ``request_ledger``, and only new ones are added to their hour's stored counts.
-    """
-    out, key = Workspace(requests.sparkSession, out_dir), ["hour_start", "outcome"]
-    stocks = Inputs(out.spark, data_dir)["stocks"].select("ticker")
-    ledger, traffic = out.table("request_ledger", REQUEST_LEDGER, ["received_on"]), out.table("request_traffic", TRAFFIC)
+    """Count calls per UTC hour and outcome in ``request_traffic``; a late call counts in its own hour."""
+    out, key = Workspace(calls.sparkSession, out_dir), ["hour_start", "outcome"]
+    stocks, traffic = Inputs(out.spark, data_dir)["stocks"], out.table("request_traffic", TRAFFIC)
 
     def on_batch(batch: DataFrame, label: str) -> None:
-        calls = _once_with_day(batch)
-        checked = validate(first_deliveries(calls, ledger, "request_id", same_days(calls, "received_on")), stocks)
-        filed = checked.withColumn("hour_start", utc_hour("received_at"))
-        fresh = ledger.append(
-            filed.select("request_id", *key, "horizon", "reliability", "received_on").hint("rebalance", "received_on"), label
-        )
-        added = fresh.selectExpr(
-            *key, "1L AS n_requests", "bigint(reliability <=> 'low') AS n_low_reliability", "horizon AS max_horizon"
-        )
-        totals = (
-            added.unionByName(traffic.read(matching=fresh.select(key).distinct()))
-            .groupBy(key)
-            .agg(
-                F.sum("n_requests").alias("n_requests"),
-                F.sum("n_low_reliability").alias("n_low_reliability"),
-                F.max("max_horizon").alias("max_horizon"),
+        with computed(batch.withColumn("hour_start", utc_hour("received_at"))) as new_calls:
+            added = validate(new_calls, stocks).selectExpr(
+                *key, "1L AS n_requests", "bigint(reliability <=> 'low') AS n_low_reliability", "horizon AS max_horizon"
+            )
+            totals = (
+                added.unionByName(traffic.read(matching=new_calls.select("hour_start").distinct()))
+                .groupBy(key)
+                .agg(
+                    F.sum("n_requests").alias("n_requests"),
+                    F.sum("n_low_reliability").alias("n_low_reliability"),
+                    F.max("max_horizon").alias("max_horizon"),
+                )
             )
-        )
-        traffic.upsert(totals, label)
+            traffic.upsert(totals, label)
 
-    return start(requests, out, "traffic", on_batch, traffic.read, every)
+    return start(_first_deliveries(calls, late_after), out, "traffic", on_batch, traffic.read, every)

@@ -1,15 +1,17 @@
-"""What the continuous jobs share: restartable micro-batches and the memory of ids already seen."""
+"""What the continuous jobs share: micro-batches that can be repeated after a restart."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriescast.sources.tables import Table, Workspace
+from seriescast.execution import cached
+from seriescast.sources.tables import Workspace
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,10 @@ def start(
     result: Callable[[], DataFrame],
     every: str | None,
 ) -> RunningStream:
-    """Call ``on_batch`` with every micro-batch and a label for its writes.
+    """Call ``on_batch`` with the new or changed rows of every micro-batch and a label for its writes.
 
     Spark repeats an unfinished micro-batch after a restart. It then has the same label, so the writes that it had
-    already made are skipped. With ``every``, such as '1 minute', the job runs until it is stopped; without, until it
-    has worked through what has arrived.
+    already made are skipped.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -48,15 +49,15 @@ def start(
     return RunningStream(writer.option("checkpointLocation", f"{out.folder}/_checkpoints/{name}").start(), result)
 
 
-def same_days(batch: DataFrame, day: str) -> Column:
-    """A filter for the days that a batch touches. The calendar bounds the list, and as literals it prunes folders."""
-    return F.col(day).isin([row[0] for row in batch.select(day).distinct().collect()])
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """A stateful micro-batch, read to its end once, as Spark needs to commit the state even if no write follows."""
+    # A micro-batch can claim an order by columns that it lacks, on which Spark's cache fails. A projection drops it.
+    with cached(batch.withColumn("_projected", F.lit(True))) as rows:
+        rows.write.format("noop").mode("append").save()
+        yield rows.drop("_projected")
 
 
-def first_deliveries(batch: DataFrame, ledger: Table, id_column: str, days: Column) -> DataFrame:
-    """The rows of a batch whose id is not in the ledger yet.
-
-    An id may come again at any age, so no watermark could ever clear it from Spark's state store. The ledger is a table
-    with a folder per day instead: a repeat carries the time of its original, so only the touched days are searched.
-    """
-    return batch.join(ledger.read().where(days).select(id_column), id_column, "left_anti")
+def with_lateness(stream: DataFrame, event_time: str, late_after: str | None) -> DataFrame:
+    """The stream with a watermark, if a limit to lateness is given."""
+    return stream.withWatermark(event_time, late_after) if late_after else stream

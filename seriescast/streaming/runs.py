@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.execution import materialize
 from seriescast.functions.numbers import finite, is_finite
 from seriescast.operators import runlog
+from seriescast.operators.skew import first_by, salted_join
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace, materialize
+from seriescast.sources.tables import Workspace
 from seriescast.streaming.runner import RunningStream, start
 
 SERVED_RUNS = "ticker string, run_id string, best_val_loss double, n_candidates bigint"
 
 
-def keep_progress(lines: DataFrame, out_dir: str | None = None, every: str | None = None) -> RunningStream:
+def keep_progress(metric_lines: DataFrame, out_dir: str | None = None, every: str | None = None) -> RunningStream:
     """Keep every run's epochs seen, latest and lowest validation loss and divergence in ``training_progress``.
 
-    Spark's state store holds one row per run and one mark per epoch. Repeats cannot change a minimum or a maximum, and
-    only the first line of each epoch is counted.
+    Spark's state holds one row per run and one mark per epoch. Repeats cannot change a minimum or a maximum, and only
+    the first line of each epoch is counted.
     """
-    losses = lines.where("metric_key = 'val_loss'")
+    losses = metric_lines.where("metric_key = 'val_loss'")
     new_epochs = losses.select("run_id", "step").distinct().selectExpr("run_id", "true AS new_epoch")
     last = runlog.latest_line(F.isnull("new_epoch"))
     progress = (
@@ -35,40 +37,34 @@ def keep_progress(lines: DataFrame, out_dir: str | None = None, every: str | Non
             F.max("logged_at").alias("last_seen"),
         )
     )
-    out = Workspace(lines.sparkSession, out_dir)
+    out = Workspace(metric_lines.sparkSession, out_dir)
     table = out.table("training_progress", progress.schema)
 
-    def on_batch(batch: DataFrame, label: str) -> None:
-        if label in table.labels():
-            # The write is not repeated, but Spark only commits the batch's state once the batch has been computed.
-            batch.write.format("noop").mode("append").save()
-        table.upsert(batch, label)
-
-    return start(progress, out, "progress", on_batch, table.read, every)
+    # Upserting a repeated micro-batch again changes nothing, and it is what makes Spark commit the batch's state.
+    return start(progress, out, "progress", lambda batch, _: table.upsert(batch), table.read, every)
 
 
 def keep_served_runs(
-    lines: DataFrame, data_dir: Folders, out_dir: str | None = None, every: str | None = None
+    metric_lines: DataFrame, data_dir: Folders, out_dir: str | None = None, every: str | None = None
 ) -> RunningStream:
     """Keep every stock's search with the lowest logged loss in ``served_runs``.
 
     A loss that is logged again replaces the earlier one even if it is worse, so ``search_losses`` remembers the latest
     of every search and a touched stock is decided anew among all of them.
     """
-    out = Workspace(lines.sparkSession, out_dir)
+    out = Workspace(metric_lines.sparkSession, out_dir)
     log = Inputs(out.spark, data_dir)
-    searches = materialize(runlog.searches(log).select("experiment_id", "run_id", "start_ts"))
-    stocks = materialize(runlog.with_experiment(log["stocks"], log["experiments"]).select("ticker", "experiment_id"))
+    stocks = runlog.with_experiment(log["stocks"], log["experiments"])
+    searches = salted_join(runlog.searches(log), stocks, "experiment_id", ["run_id"], "inner", counted_in=log["runs"])
+    candidates = materialize(searches.select("ticker", "run_id", "start_ts"))
     losses, served = out.table("search_losses"), out.table("served_runs", SERVED_RUNS)
 
     def on_batch(batch: DataFrame, label: str) -> None:
         latest = batch.groupBy("run_id").agg(runlog.latest_line().alias("line"))
         logged = latest.selectExpr("run_id", "line.step", "line.logged_at", "line.metric_value AS best_val_loss")
-        touched = losses.upsert(logged.join(searches, "run_id"), label).select("experiment_id").distinct()
-        chosen = runlog.first_by(
-            losses.read(), "experiment_id", runlog.lowest_loss_first(), F.count("*").alias("n_candidates")
-        )
-        changed = chosen.join(touched, "experiment_id").join(stocks, "experiment_id")
-        served.upsert(changed.select("ticker", "run_id", "best_val_loss", "n_candidates"), label)
+        touched = losses.upsert(logged.join(candidates, "run_id"), label).select("ticker").distinct()
+        n_candidates = F.count("*").alias("n_candidates")
+        chosen = first_by(losses.read(), "ticker", runlog.lowest_loss_first(), n_candidates).join(touched, "ticker")
+        served.upsert(chosen.select("ticker", "run_id", "best_val_loss", "n_candidates"), label)
 
-    return start(lines.where("metric_key = 'best_val_loss'"), out, "served", on_batch, served.read, every)
+    return start(metric_lines.where("metric_key = 'best_val_loss'"), out, "served", on_batch, served.read, every)

@@ -176,7 +176,8 @@ def _run_log():
     for ticker, name in STOCKS.items():
         title = f"Forecasting/{ticker}" + (f"_{name.replace(' ', '_')}" if name else "")
         title = title.lower() if ticker == "NOEXP" else title
-        log.tables["experiments"].append((_experiment_id(ticker), title, at(), "deleted" if ticker == "TWO" else "active"))
+        lifecycle = "deleted" if ticker == "TWO" else "active"
+        log.tables["experiments"].append((_experiment_id(ticker), title, at(), lifecycle))
 
     for i, ticker in enumerate(["LONG", "GA=P.X", "GAP_X", "FLAT", "007", "ONE", "TWO", "SHORT", "LEAP", "NOBARS"]):
         loss = {"FLAT": INF, "007": NAN, "ONE": None}.get(ticker, 0.25)
@@ -220,7 +221,8 @@ def _run_log():
     log.trial("of-a-trial", "orphan", 1, [0.1])
     log.run("no-parent-tag", "999", 1, tags={"run_type": "trial", "ticker": ""})
     log.run("other-case", "100", 1, tags={"run_type": "Parent", "ticker": "__HIVE_DEFAULT_PARTITION__"})
-    log.run("padded", "100", 1, tags={"run_type": "parent ", "ticker": "a/b %é " * 40}, metrics={"best_val_loss": [0.0]})
+    padded_tags = {"run_type": "parent ", "ticker": "a/b %é " * 40}
+    log.run("padded", "100", 1, tags=padded_tags, metrics={"best_val_loss": [0.0]})
     log.run("bare", "100", 1)
     for value in (0.5, NAN, INF):
         log.line("unknown", "val_loss", 0, value, 3)
@@ -234,6 +236,7 @@ def _store_files():
         return f"lifecycle_stage: active\nstart_time: {start}\nstatus: {status}\n{more}"
 
     known_line = f"{round(at(-DAY).timestamp() * 1000)} 0.5 0"
+    unreadable_lines = "1 2\n1  2 3\n1 NaN 0\n12345678901234 1 0\n1 1 1234567890\n1 1 1 "
     files = {
         "9/meta.yaml": "name: old\r\nname: 'A: b'\r\ncreation_time: 5\r\nlifecycle_stage: active",
         "100/meta.yaml": "name: null\n",
@@ -245,7 +248,7 @@ def _store_files():
         "9/served-CUT/tags/\N{FULLWIDTH TILDE}": "two\nlines",
         "9/served-CUT/tags/meta.yaml": meta(),
         "9/served-CUT/metrics/best_val_loss": f"{known_line}\n1 nan 0\r\n\r\n1 nan 0\n2 -inf -3\n3 1E-3 007\n",
-        "9/served-CUT/metrics/a/b": "1 2\n1  2 3\n1 NaN 0\n12345678901234 1 0\n1 1 1234567890\n1 1 1 \n4 inf 4\n5 5 5\r",
+        "9/served-CUT/metrics/a/b": f"{unreadable_lines}\n4 inf 4\n5 5 5\r",
         "9/served-CUT/artifacts/model/meta.yaml": meta(),
         "100/served-CUT/meta.yaml": meta(status="4"),
         "100/served-CUT/params/loses_as_text": "1",
@@ -268,7 +271,8 @@ def _api_requests():
     horizons = ["1", "007", "29", "30", "40", "41", "0", "-0", "-3", "9" * 400, "0" * 400 + "5"]
     unreadable = [None, "", "-", "+5", " 5", "5\n", "5.0", "５"]
     calls = [("predict", "LONG", n_days) for n_days in horizons + unreadable]
-    calls += [(endpoint, ticker, "7") for ticker in [*STOCKS, None, "long", "LONG "] for endpoint in ("predict", "visualize")]
+    tickers = [*STOCKS, None, "long", "LONG "]
+    calls += [(endpoint, ticker, "7") for ticker in tickers for endpoint in ("predict", "visualize")]
     calls += [("predict", None, "x"), ("predict", "long", "99"), ("visualize", "LONG", "x"), ("predict", "CUT", "99")]
     calls += [("stocks", None, None), ("stocks", "CUT", "x"), ("stocks", "LONG", "5"), ("Predict", "LONG", "5")]
     requests = [(i, at(1799.5 * i), *call) for i, call in enumerate(calls)]

@@ -36,11 +36,18 @@ def _is_inexact(value):
     return isinstance(value, float) or (isinstance(value, list) and bool(value) and _is_inexact(value[0]))
 
 
+def _sort_key(value):
+    if isinstance(value, list):
+        return f"{len(value)} {_sort_key(value[0]) if value else ''}"
+    return repr(value.astimezone(UTC) if isinstance(value, datetime) else value)
+
+
 def _same(got, wanted, rel, slack):
     if got is None or wanted is None or not _is_inexact(wanted):
         return got == wanted
     if isinstance(wanted, list):
-        return np.shape(got) == np.shape(wanted) and np.allclose(got, wanted, rel, slack, equal_nan=True)
+        got, wanted = np.array(got), np.array(wanted)
+        return got.shape == wanted.shape and np.allclose(got, wanted, rel, slack, equal_nan=True)
     return math.isclose(got, wanted, rel_tol=rel, abs_tol=slack) or (math.isnan(got) and math.isnan(wanted))
 
 
@@ -56,7 +63,7 @@ def assert_same_rows(result, expected, rel=1e-9, slack=1e-11, ignoring=()):
     exact_first = sorted(expected[0], key=lambda name: any(_is_inexact(row[name]) for row in expected))
 
     def order(row):
-        return [repr(row[n].astimezone(UTC) if isinstance(row[n], datetime) else row[n])[:200] for n in exact_first]
+        return [_sort_key(row[name]) for name in exact_first]
 
     for got, wanted in zip(sorted(result, key=order), sorted(expected, key=order)):
         for name in wanted:

@@ -71,8 +71,8 @@ def stored(spark, out_dir, name):
 
 
 def json_documents(out_dir, name):
-    """The documents of the newest edition."""
-    newest = max(Path(out_dir, name).glob("edition=*"))
+    """The documents that were published last, read without Spark."""
+    newest = max(Path(out_dir, name).glob("commit=*"))
     return [json.loads(line) for part in newest.glob("*.json") for line in part.read_bytes().splitlines()]
 
 

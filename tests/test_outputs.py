@@ -7,7 +7,17 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from seriescast.plans import datasets, exploration, forecasts, history, history_sql, ingest, ingest_sql, run_import
+from seriescast.plans import (
+    datasets,
+    exploration,
+    forecasts,
+    history,
+    history_sql,
+    ingest,
+    ingest_sql,
+    requests,
+    run_import,
+)
 from seriescast.settings import FEATURES
 from tests.support import awkward, brute_force
 from tests.support.brute_force import grouped
@@ -62,7 +72,8 @@ def test_deliveries_in_any_grouping_lead_to_the_same_bars_and_indicators(spark,
         changed = history.refresh_indicator_table(spark, data_dir, out_dir)
     assert changed.isEmpty()
 
-    assert_same_rows(stored(spark, out_dir, "daily_bars"), run_sql(awkward_dir, ingest_sql.MERGED_BARS), ignoring=["action"])
+    merged = run_sql(awkward_dir, ingest_sql.MERGED_BARS)
+    assert_same_rows(stored(spark, out_dir, "daily_bars"), merged, ignoring=["action"])
     indicators = stored(spark, out_dir, "indicators")
     anew = f"SELECT {', '.join(indicators.columns)} FROM ({history_sql.indicators(ingest_sql.MERGED_BARS)})"
     assert_same_rows(indicators, run_sql(awkward_dir, anew))
@@ -72,10 +83,13 @@ def test_deliveries_in_any_grouping_lead_to_the_same_bars_and_indicators(spark,
 def test_files_can_be_merged_into_the_table_of_current_bars(spark, awkward_dir, out_dir):
     for _ in range(2):
         ingest.current_bars(spark, awkward_dir, out_dir)
-        assert_same_rows(ingest.merge_bar_files(spark, awkward_dir, out_dir), run_sql(awkward_dir, ingest_sql.MERGED_BARS))
+        merged = ingest.merge_bar_files(spark, awkward_dir, out_dir)
+        assert_same_rows(merged, run_sql(awkward_dir, ingest_sql.MERGED_BARS))
 
 
-@pytest.mark.parametrize(("job", "adjusted"), [(datasets.prepare_training_dataset, False), (datasets.prepare_adjusted_dataset, True)])
+@pytest.mark.parametrize(
+    ("job", "adjusted"), [(datasets.prepare_training_dataset, False), (datasets.prepare_adjusted_dataset, True)]
+)
 def test_every_input_can_be_rebuilt_from_the_written_dataset(spark, awkward_dir, out_dir, job, adjusted):
     job(spark, awkward_dir, out_dir)
     rows = grouped(rows_of(stored(spark, out_dir, "scaled_rows")), "ticker", "row_no")
@@ -95,11 +109,40 @@ def test_every_input_can_be_rebuilt_from_the_written_dataset(spark, awkward_dir,
 
 def test_spelled_out_sequences_are_stored_by_split(spark, awkward_dir, out_dir):
     datasets.lookback_sequences(spark, awkward_dir, out_dir)
-    assert {path.name for path in Path(out_dir).glob("lookback_sequences/*/split=*")} == {"split=train", "split=val"}
+    for split in ("train", "val"):
+        assert rows_of(stored(spark, out_dir, f"{split}_sequences").select("split").distinct()) == [{"split": split}]
+
+
+def test_lookback_and_split_of_a_dataset_can_be_chosen(spark, awkward_dir):
+    sequences = datasets.prepare_training_dataset(spark, awkward_dir, lookback=10, train_percent=70)
+    own = grouped(rows_of(sequences), "ticker", "seq_idx")["SHORT"]
+    assert [row["split"] for row in own] == ["train"] * 35 + ["val"] * 15
+    assert {(row["bar_date"] - row["window_start"]).days for row in own} == {10}
+
+
+@pytest.mark.parametrize(("period", "n_bars"), [("5d", 5), ("1mo", 31), ("5y", 118), ("max", 120)])
+def test_a_period_is_counted_back_from_a_leap_day(spark, awkward_dir, period, n_bars):
+    bars = rows_of(history.price_history(spark, awkward_dir, period, adjusted=False, ticker="LEAP"))
+    assert len(bars) == n_bars and {bar["high_px"] - bar["low_px"] for bar in bars} == {2}
+
+
+@pytest.mark.parametrize("arguments", [{"ticker": "NOBARS"}, {"period": "0y"}, {"period": "5 years"}])
+def test_a_history_that_cannot_be_given_is_refused(spark, awkward_dir, arguments):
+    with pytest.raises(ValueError, match="no bars|period"):
+        history.price_history(spark, awkward_dir, **arguments)
+
+
+def test_refused_calls_are_written_with_a_message_per_reason(spark, awkward_dir, out_dir):
+    checked = rows_of(requests.validate_requests(spark, awkward_dir, out_dir))
+    refused = by_key(stored(spark, out_dir, "refused_requests"), "request_id")
+    assert set(refused) == {call["request_id"] for call in checked if call["status_code"] != 200}
+    messages = {call["outcome"]: call["message"] for call in refused.values()}
+    assert len(set(messages.values())) == 5 and "40" in messages["too_far"]
 
 
 def test_exploration_counts_nulls_before_and_describes_after_dropping(spark, awkward_dir, out_dir):
-    chart = grouped(rows_of(exploration.exploration_report(spark, awkward_dir, out_dir)), "ticker", "bar_date")["GA=P.X"]
+    report = rows_of(exploration.exploration_report(spark, awkward_dir, out_dir))
+    chart = grouped(report, "ticker", "bar_date")["GA=P.X"]
     nulls = by_key(stored(spark, out_dir, "null_counts"), "ticker", "column_name")
     assert [nulls["GA=P.X", name]["n_null"] for name in ("open_px", "close_px", "volume")] == [5, 4, 0]
     assert nulls["EMPTY", "close_px"]["n_null"] == nulls["EMPTY", "close_px"]["n_bars"] == 21
@@ -114,7 +157,7 @@ def test_exploration_counts_nulls_before_and_describes_after_dropping(spark, awk
 
 def test_the_stock_list_is_plain_json(spark, awkward_dir, out_dir):
     forecasts.stock_list_document(spark, awkward_dir, out_dir)
-    assert {document["ticker"]: document["name"] for document in json_documents(out_dir, "stock_list")} == awkward.STOCKS
+    assert {stock["ticker"]: stock["name"] for stock in json_documents(out_dir, "stock_list")} == awkward.STOCKS
 
 
 def test_experiments_are_created_once_and_shared_by_equal_names(spark, out_dir, tmp_path):
@@ -136,7 +179,8 @@ def test_experiments_are_created_once_and_shared_by_equal_names(spark, out_dir,
 
 def test_a_renamed_experiment_keeps_its_id_to_itself(spark, tmp_path):
     first = run_import.register_experiments(spark, write_tables(tmp_path / "a", stocks=[("A", None)])).first()
-    renamed = write_tables(tmp_path / "b", stocks=[("A", None)], experiments=[(first.experiment_id, "x", at(), "active")])
+    experiments = [(first.experiment_id, "x", at(), "active")]
+    renamed = write_tables(tmp_path / "b", stocks=[("A", None)], experiments=experiments)
     assert run_import.register_experiments(spark, renamed).first().experiment_id != first.experiment_id
 
 
@@ -165,4 +209,5 @@ def test_the_long_log_has_a_folder_per_ticker_and_takes_only_new_entries(spark,
 
     tables = awkward.tables()
     tables["run_params"].append(("served-LONG", "added_later", "1"))
-    assert run_import.publish_run_log(spark, write_tables(tmp_path / "later", **tables), out_dir).count() == n_entries + 1
+    later_dir = write_tables(tmp_path / "later", **tables)
+    assert run_import.publish_run_log(spark, later_dir, out_dir).count() == n_entries + 1

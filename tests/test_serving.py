@@ -48,13 +48,16 @@ def test_scores(spark, data_dir):
     assert_close(evaluation.score_sequences(spark, data_dir), expected)
 
 
-def test_error_measures(spark, data_dir):
+def test_error_measures(spark, data_dir, out_dir):
     expected = [
         {"ticker": s.ticker, "split": split, "n": len(s.actual[part]), **measures(s.actual[part], s.predicted[part])}
         for s in ready_stocks(data_dir)
         for split, part in s.splits().items()
     ]
-    assert_close(evaluation.evaluation_report(spark, data_dir), expected)
+    assert_close(evaluation.evaluation_report(spark, data_dir, out_dir), expected)
+    for row in rows_of(stored(spark, out_dir, "evaluation")):
+        r2 = "n/a" if row["r2"] is None else f"{row['r2']:.6f}"
+        assert row["text"] == "rmse {rmse:.6f}, mae {mae:.6f}, r2 {}, same sign {sign_accuracy:.2%}".format(r2, **row)
 
 
 def test_losses_per_batch(spark, data_dir):
@@ -102,6 +105,21 @@ def test_recursive_forecast(spark, data_dir, n_days):
     assert_close(forecasts.recursive_forecast(spark, data_dir, n_days=n_days), expected)
 
 
+def test_forecasts_against_closes_that_arrived_later(spark, data_dir):
+    in_order = sorted(run_sql(data_dir, ingest_sql.FILE_BARS), key=lambda bar: (bar["fetched_at"], bar["file_id"]))
+    closes = {(bar["ticker"], bar["bar_date"]): bar["close_px"] for bar in in_order}
+    expected = [
+        {"ticker": s.ticker, "step": step, "forecast_date": day, "predicted": price, "actual": close}
+        | {"error": close - price, "last_close_error": close - s.actual[-1]}
+        for s in ready_stocks(data_dir)
+        for step, (day, price) in enumerate(zip(s.future_days, s.forecast), start=1)
+        if (close := closes.get((s.ticker, day))) is not None
+    ]
+    outcomes = rows_of(evaluation.forecast_outcomes(spark, data_dir))
+    assert outcomes and all(row["error"] == row["actual"] - row["predicted"] for row in outcomes)
+    assert_same_rows(outcomes, expected, rel=2e-5, ignoring=["error"])
+
+
 def test_forecast_from_the_latest_row(spark, data_dir):
     scaled, expected = grouped(run_sql(data_dir, datasets_sql.SCALED_FEATURES), "ticker", "bar_date"), []
     for s in ready_stocks(data_dir):
@@ -172,7 +190,8 @@ def test_bad_arguments_are_refused_before_any_work(spark, awkward_dir, out_dir,
 
 
 def checked_requests(data_dir):
-    return run_sql(data_dir, f"SELECT DISTINCT * FROM ({requests_sql.CHECKED_REQUESTS}) JOIN api_requests USING (request_id)")
+    with_input = f"SELECT DISTINCT * FROM ({requests_sql.CHECKED_REQUESTS}) JOIN api_requests USING (request_id)"
+    return run_sql(data_dir, with_input)
 
 
 def test_answers(spark, data_dir):
@@ -208,7 +227,8 @@ def test_headlines(spark, data_dir):
 
 
 def test_daily_refresh_equals_forecasting_from_merged_bars(spark, data_dir, out_dir, tmp_path):
-    tables = {name: run_sql(data_dir, ingest_sql.MERGED_BARS if name == "daily_bars" else f"FROM {name}") for name in SCHEMAS}
+    tables = {name: run_sql(data_dir, f"FROM {name}") for name in SCHEMAS}
+    tables["daily_bars"] = run_sql(data_dir, ingest_sql.MERGED_BARS)
     merged_dir = write_tables(
         tmp_path / "merged", **{name: [[row[c] for c in column_names(name)] for row in tables[name]] for name in tables}
     )
@@ -230,7 +250,7 @@ def test_model_check(spark, data_dir):
         newest, probe = settings[model["ticker"]], None
         status = newest["status"] if model["model_status"] == "ok" else model["model_status"]
         if status == "ok":
-            probe = run_network(model["weights"], model["hidden_size"], model["num_layers"], np.full((1, 60, 9), 0.5))[0]
+            [probe] = run_network(model["weights"], model["hidden_size"], model["num_layers"], np.full((1, 60, 9), 0.5))
         expected.append(
             {"ticker": model["ticker"], "status": status, "model_run_id": model["run_id"]}
             | {"best_val_loss": model["best_val_loss"], "params_run_id": newest["run_id"], "probe_output": probe}
@@ -255,7 +275,8 @@ def test_ridge_solves_the_penalised_least_squares_problem(spark, data_dir, out_d
             design = np.column_stack([s.x.reshape(len(s.x), 540), np.ones(len(s.x))])
             with_penalty = np.vstack([design[: s.n_train], np.eye(540, 541)])
             solution = np.linalg.lstsq(with_penalty, np.concatenate([s.y[: s.n_train], np.zeros(540)]))[0]
-            np.testing.assert_allclose([*written[s.ticker]["weights"], written[s.ticker]["intercept"]], solution, atol=1e-9)
+            model = written[s.ticker]
+            np.testing.assert_allclose([*model["weights"], model["intercept"]], solution, atol=1e-9)
             points = zip(s.dates[s.val], s.actual[s.val], s.price(design[s.val] @ solution))
             expected += [{"ticker": s.ticker, "bar_date": day, "actual": a, "predicted": p} for day, a, p in points]
     assert_same_rows(result, expected, rel=1e-8)

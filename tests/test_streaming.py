@@ -1,6 +1,7 @@
 """Every continuous job ends with the batch result, however its input is cut, repeated or interrupted."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ class Feed:
 def interrupted(spark, tmp_path):
     """Feed a job its table in shuffled, overlapping parts, stopping it once in the middle of a micro-batch."""
 
-    def run(table, job, stop_at):
+    def run(table, job, stop_at, after_writing=False):
         rows, feed = awkward.tables()[table], Feed(spark, tmp_path / "landing", table)
-        with stopping_at(stop_at, 2):
+        with stopping_at(stop_at, 2, after_writing):
             job(feed.land(rows[0::3], rows[1::3])).finish()
         return job(feed.land(rows[2::3] + random.Random(0).sample(rows, len(rows) // 2))).finish()
 
@@ -61,6 +62,27 @@ def test_trade_bars(spark, interrupted, awkward_dir, out_dir):
     assert set(by_key(stored(spark, out_dir, "rejected_trades"), "trade_id")) == {7, *range(10, 17)}
 
 
+def test_a_limit_to_lateness_lets_old_trades_be_forgotten(spark, out_dir, tmp_path):
+    def trade(trade_id, day, price):
+        return trade_id, "A", at(day * awkward.DAY + trade_id), price, 1
+
+    feed = Feed(spark, tmp_path / "landing", "trades")
+    for batch in [[trade(1, 0, 10.0), trade(2, 9, 20.0)], [trade(3, 0, 99.0), trade(4, 8, 30.0), trade(2, 9, 20.0)]]:
+        job = bars.keep_trade_bars(feed.land(batch), out_dir, late_after="2 days")
+        result = job.finish()
+    assert sorted((bar["close_px"], bar["n_trades"]) for bar in rows_of(result)) == [(10, 1), (20, 1), (30, 1)]
+    assert [state.numRowsTotal for state in job.query.lastProgress.stateOperators] == [2, 2]
+
+
+def test_a_stale_download_republishes_nothing(spark, out_dir, tmp_path):
+    feed = Feed(spark, tmp_path / "landing", "daily_bars")
+    bars.keep_indicators(feed.land(history("A", [1.0, 2.0]) + history("B", [3.0])), out_dir).finish()
+    later = history("A", [7.0], fetched_at=at(-1)) + history("B", [4.0], fetched_at=at(1))
+    result = bars.keep_indicators(feed.land(later), out_dir).finish()
+    assert dict(result.select("ticker", "close_px").collect()) == {"A": 2, "B": 4}
+    assert spark.read.parquet(f"{out_dir}/latest_indicators").count() == 3
+
+
 def test_indicators(interrupted, awkward_dir, out_dir):
     result = interrupted("daily_bars", lambda stream: bars.keep_indicators(stream, out_dir), "latest_indicators")
     newest = f"""
@@ -71,10 +93,11 @@ def test_indicators(interrupted, awkward_dir, out_dir):
 
 
 def test_forecasts(spark, interrupted, awkward_dir, out_dir):
-    result = interrupted("daily_bars", lambda stream: bars.keep_forecasts(stream, awkward_dir, out_dir), "latest_forecasts")
-    expected = forecasts.recursive_forecast(spark, awkward_dir, n_days=5)
-    dated = expected.join(models.preload_serving_state(spark, awkward_dir).withColumnRenamed("last_date", "as_of"), "ticker")
-    assert_same_rows(result, dated.select(result.columns))
+    job = partial(bars.keep_forecasts, data_dir=awkward_dir, out_dir=out_dir)
+    result = interrupted("daily_bars", job, "latest_forecasts")
+    dates = models.preload_serving_state(spark, awkward_dir).withColumnRenamed("last_date", "as_of")
+    expected = forecasts.recursive_forecast(spark, awkward_dir, n_days=5).join(dates, "ticker")
+    assert_same_rows(result, expected.select(result.columns))
 
 
 def test_a_stock_that_is_no_longer_ready_loses_its_forecast(spark, awkward_dir, out_dir, tmp_path):
@@ -90,15 +113,16 @@ def test_a_stock_that_is_no_longer_ready_loses_its_forecast(spark, awkward_dir,
 def test_answers(spark, interrupted, awkward_dir, out_dir, tmp_path):
     preloaded = str(tmp_path / "preloaded")
     models.preload_serving_state(spark, awkward_dir, preloaded)
-    result = interrupted(
-        "api_requests", lambda stream: calls.keep_answering(stream, awkward_dir, out_dir, preloaded_dir=preloaded), "answers"
-    )
-    expected = requests.answer_requests(spark, awkward_dir).join(Inputs(spark, awkward_dir)["api_requests"], "request_id")
+    job = partial(calls.keep_answering, data_dir=awkward_dir, out_dir=out_dir, preloaded_dir=preloaded)
+    result, sent = interrupted("api_requests", job, "answers"), Inputs(spark, awkward_dir)["api_requests"]
+    expected = requests.answer_requests(spark, awkward_dir).join(sent, "request_id")
     assert_same_rows(result, expected.select(result.columns).distinct())
 
 
-def test_traffic(interrupted, awkward_dir, out_dir):
-    result = interrupted("api_requests", lambda stream: calls.keep_traffic(stream, awkward_dir, out_dir), "request_traffic")
+@pytest.mark.parametrize("after_writing", [False, True], ids=["stopped while writing", "stopped after writing"])
+def test_traffic(interrupted, awkward_dir, out_dir, after_writing):
+    job = partial(calls.keep_traffic, data_dir=awkward_dir, out_dir=out_dir)
+    result = interrupted("api_requests", job, "request_traffic", after_writing)
     hourly = f"""
     SELECT date_trunc('hour', received_at) AS hour_start, outcome, count(DISTINCT request_id) AS n_requests,
            count(DISTINCT request_id) FILTER (horizon >= 30) AS n_low_reliability, max(horizon) AS max_horizon
@@ -129,10 +153,12 @@ def test_progress_survives_a_stop_between_its_write_and_the_batch_commit(spark,
 
 
 def test_served_runs(interrupted, awkward_dir, out_dir):
-    result = interrupted("run_metrics", lambda stream: runs.keep_served_runs(stream, awkward_dir, out_dir), "served_runs")
+    job = partial(runs.keep_served_runs, data_dir=awkward_dir, out_dir=out_dir)
+    result = interrupted("run_metrics", job, "served_runs")
     best = f"SELECT ticker, run_id, best_val_loss FROM ({run_reports_sql.BEST_SEARCHES}) WHERE best_val_loss NOT NULL"
     assert_same_rows(result, run_sql(awkward_dir, best), ignoring=["n_candidates"])
-    assert dict(result.where("n_candidates > 1").select("ticker", "n_candidates").collect()) == {"LONG": 4, "FLAT": 2, "GAP_X": 2}
+    contested = result.where("n_candidates > 1").select("ticker", "n_candidates")
+    assert dict(contested.collect()) == {"LONG": 4, "FLAT": 2, "GAP_X": 2}
 
 
 def test_a_leader_that_logs_a_worse_loss_loses_its_place_while_the_job_runs(spark, awkward_dir, out_dir, tmp_path):
