@@ -4,4 +4,11 @@
 DataFrames, ``plans`` assembles them into batch jobs and ``streaming`` into continuous ones.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with them, so executors need numpy, pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -53,10 +53,9 @@ def with_bounds(rows: DataFrame, fitted_on: Column | None = None) -> DataFrame:
     """
     history, bounds = whole_history(), {}
     for name in (*FEATURES, "target"):
-        value = F.expr(f"double({name})")
-        value = value if fitted_on is None else F.when(fitted_on, value)
+        value = F.col(name) if fitted_on is None else F.when(fitted_on, F.col(name))
         bounds |= {f"{name}_lo": F.min(value).over(history), f"{name}_hi": F.max(value).over(history)}
-    return rows.withColumns(bounds)
+    return rows.withColumns({name: bound.cast("double") for name, bound in bounds.items()})
 
 
 def scaled(name: str) -> Column:

@@ -18,6 +18,7 @@ INDICATORS = ("close_px", "ret", "ma20", "ma50", "volatility", "rsi")
 
 # Moving averages are put together from sums over this many bars.
 BARS_PER_SUM = 10
+LONGEST_WINDOW = 50
 
 
 def _rolling(aggregate: Callable[[str], Column], column: str, length: int) -> Column:
@@ -86,12 +87,51 @@ def strength_index() -> Column:
     return F.expr("if(avg_loss = 0, 100, 100 - 100 / (1 + avg_gain / avg_loss))")
 
 
+def _rolling_indicators() -> dict[str, Column]:
+    return {"ma20": moving_average(20), "ma50": moving_average(50), "volatility": volatility()}
+
+
 def with_indicators(bars: DataFrame, max_bars: float = math.inf) -> DataFrame:
     """Add ``bar_no`` and all of ``INDICATORS``."""
+    moves = with_average_moves(with_returns(bars), max_bars)
+    return moves.withColumns(_rolling_indicators()).withColumn("rsi", strength_index())
+
+
+def _last_average_moves(closes: str) -> Column:
+    """The ``avg_gain`` and ``avg_loss`` after the last of an array of closes."""
+
+    def next_bar(before: Column, close: Column) -> Column:
+        moves = {"avg_gain": close - before["close"], "avg_loss": before["close"] - close}
+        averages = [
+            ((before[name] * (RSI_DAYS - 1) + F.greatest(move, F.lit(0.0))) / RSI_DAYS).alias(name)
+            for name, move in moves.items()
+        ]
+        return F.struct(close.alias("close"), *averages)
+
+    return F.aggregate(closes, F.expr("struct(double(NULL) AS close, 0D AS avg_gain, 0D AS avg_loss)"), next_bar)
+
+
+def newest_indicators(packed: DataFrame) -> DataFrame:
+    """The ``INDICATORS`` of each ticker's last bar, from one row per ticker with its ``dates`` and ``closes`` in order.
+
+    Only the strength index needs the whole history, and one fold gives it. The windows get just the bars that they can
+    reach: those of the longest window, and the last known close before them.
+    """
+    n_older, place = F.size("closes") - LONGEST_WINDOW, F.col("place")
+    last_known = F.array_max(F.transform("closes", lambda close, i: F.when(close.isNotNull() & (i < n_older), i)))
+    bars = F.arrays_zip(F.col("dates").alias("bar_date"), F.col("closes").alias("close_px"))
+    n_bars = F.size("closes").cast("bigint")
+    summary = {"n_bars": n_bars, "last_known": last_known, "moves": _last_average_moves("closes")}
     return (
-        with_average_moves(with_returns(bars), max_bars)
-        .withColumns({"ma20": moving_average(20), "ma50": moving_average(50), "volatility": volatility()})
-        .withColumn("rsi", strength_index())
+        packed.withColumns(summary)
+        .select("ticker", *summary, F.posexplode(bars).alias("place", "bar"))
+        .where((place >= F.col("n_bars") - LONGEST_WINDOW) | (place == F.col("last_known")))
+        .select("ticker", "n_bars", "place", "bar.*", "moves.*")
+        .transform(with_returns)
+        .withColumns(_rolling_indicators())
+        .where(place == F.col("n_bars") - 1)
+        .withColumn("rsi", F.when(F.col("n_bars") >= RSI_DAYS, strength_index()))
+        .select("ticker", "n_bars", "bar_date", *INDICATORS)
     )
 
 

@@ -5,16 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-import seriescast
-
-# Kernels travel with the task, so executors need numpy, pandas and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(seriescast)
-
 FLOATS, DOUBLES = pa.list_(pa.float32()), pa.list_(pa.float64())
 
 

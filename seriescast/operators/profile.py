@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriescast.execution import union_all
 from seriescast.functions.numbers import finite
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Approximate quantiles are off by at most one rank in this many; distinct counts by about 0.8 percent.
-QUANTILE_ACCURACY = 4000
-SKETCH_BITS = 14
+# At these sizes a quantile's rank is nearly always within 0.04 percent, and a distinct count within 2.5 percent.
+QUANTILE_SKETCH_SIZE = 8192
+DISTINCT_SKETCH_BITS = 14
+MERGE_GROUPS = 1000
 
 
 def per_column(
@@ -67,27 +69,63 @@ def describe(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_quantiles(value: Column, levels: dict[str, float]) -> dict[str, Column]:
-    """Aggregates for named quantiles, which share one sketch of bounded size."""
-    sketch = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
-    return {name: F.get(sketch, i) for i, name in enumerate(levels)}
+def _merge_group() -> Column:
+    """One of ``MERGE_GROUPS`` groups, by the task that a row is in.
+
+    Sketches are merged within such groups first, so that no task receives one from every task of the scan.
+    """
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
+def _sketched_quantiles(levels: dict[str, float]) -> list[Column]:
+    """Aggregates that merge the column ``sketch`` and read named quantiles from it; null where ``n`` sums to 0."""
+    merged, has_values = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE), F.sum("n") > 0
+    return [
+        F.when(has_values, F.kll_sketch_get_quantile_double(merged, F.lit(level))).alias(name)
+        for name, level in levels.items()
+    ]
+
+
+def approx_quantiles(rows: DataFrame, key: str, value: str, levels: dict[str, float]) -> DataFrame:
+    """Per key, the exact number ``n`` of non-null values and their sketched quantiles."""
+    sketches = (
+        rows.withColumn("merge_group", _merge_group())
+        .groupBy(key, "merge_group")
+        .agg(F.count(value).alias("n"), F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    return sketches.groupBy(key).agg(F.sum("n").alias("n"), *_sketched_quantiles(levels))
 
 
 def approx_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, over its finite values in all rows: exact count and extremes, sketched tickers and quartiles."""
 
     def measures(name: str) -> dict[str, Column]:
-        value = finite(F.col(name).cast("double"))
-        ticker = F.when(value.isNotNull(), F.xxhash64("ticker"))
         return {
-            "n": F.count(value),
-            "n_tickers": F.hll_sketch_estimate(F.hll_sketch_agg(ticker, SKETCH_BITS)),
-            "lo": F.min(value),
-            **approx_quantiles(value, QUARTILES),
-            "hi": F.max(value),
+            "n": F.count(name),
+            "tickers": F.hll_sketch_agg(F.when(F.isnotnull(name), F.col("ticker")), DISTINCT_SKETCH_BITS),
+            "lo": F.min(name),
+            "sketch": F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE),
+            "hi": F.max(name),
         }
 
-    return per_column(rows, [], columns, measures)
+    # A row of nulls counts for nothing, but it gives every column its result even if there are no other rows.
+    nulls = rows.sparkSession.range(1, numPartitions=1).select()
+    values = union_all([rows, nulls]).select(
+        _merge_group().alias("merge_group"),
+        F.xxhash64("ticker").alias("ticker"),
+        *[finite(F.col(name).cast("double")).alias(name) for name in columns],
+    )
+    return (
+        per_column(values, ["merge_group"], columns, measures)
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n"),
+            F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("n_tickers"),
+            F.min("lo").alias("lo"),
+            *_sketched_quantiles(QUARTILES),
+            F.max("hi").alias("hi"),
+        )
+    )
 
 
 def histogram_of_returns(returns: DataFrame, bins: int = 40, width: float = 0.005) -> DataFrame:

@@ -31,7 +31,7 @@ def exploration_report(
     with cached(adjust(bars).select(candle)) as adjusted:
         clean = adjusted.dropna(subset=list(CANDLE))
         returns = with_returns(clean)
-        chart = with_bands(returns).withColumn("annual_volatility", annualised(volatility()))
+        chart = with_bands(returns.withColumn("annual_volatility", annualised(volatility())))
         return Workspace(spark, out_dir).publish(
             chart_rows=chart.select(*candle, "ret", "sma20", "upper_band", "lower_band", "annual_volatility"),
             null_counts=profile.count_nulls(adjusted, CANDLE),
@@ -100,10 +100,6 @@ def approx_describe_bars(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Sketch each year's distribution of daily returns across all tickers, tails included."""
-    quantiles = profile.approx_quantiles(F.col("ret"), RETURN_QUANTILES)
-    return (
-        with_returns(read_histories(Inputs(spark, data_dir)))
-        .where(F.isnotnull("ret"))
-        .groupBy(F.year("bar_date").alias("year_no"))
-        .agg(F.count("*").alias("n"), *[value.alias(name) for name, value in quantiles.items()])
-    )
+    returns = with_returns(read_histories(Inputs(spark, data_dir))).where(F.isnotnull("ret"))
+    by_year = returns.withColumn("year_no", F.year("bar_date"))
+    return profile.approx_quantiles(by_year, "year_no", "ret", RETURN_QUANTILES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.execution import cached, side_by_side
-from seriescast.operators.bars import merge_bars, newest_downloads, newest_files
+from seriescast.operators.bars import BAR_KEY, merge_bars, newest_downloads, newest_files
 from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
 from seriescast.sources.bar_files import file_outcomes, good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
@@ -20,8 +20,8 @@ def current_bars(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
 
     Writes ``daily_bars``, which other jobs can read in place of the raw downloads.
     """
-    bars = newest_downloads(Inputs(spark, data_dir)["daily_bars"], F.count_distinct("fetched_at").alias("downloads"))
-    return Workspace(spark, out_dir).publish(daily_bars=bars)
+    downloads = Inputs(spark, data_dir)["daily_bars"].dropDuplicates([*BAR_KEY, "fetched_at"])
+    return Workspace(spark, out_dir).publish(daily_bars=newest_downloads(downloads, F.count("*").alias("downloads")))
 
 
 def load_bar_files(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:

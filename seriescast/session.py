@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -10,14 +13,24 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The state of the continuous jobs grows with tickers and ids, so it is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One forecast needs more generated classes than Spark keeps by default, so every micro-batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
 def build_session(config: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; master, sizes and folders come from ``config`` or ``spark-submit``."""
     return SparkSession.builder.appName("seriescast").config(map=DEFAULTS | (config or {})).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings to which the session gives no value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -34,7 +34,7 @@ def _in_run_folders(files: DataFrame, rest_of_path: str) -> DataFrame:
 
 def _meta_value(key: str) -> Column:
     """The value on the key's last line, without enclosing single quotes; a bare null is null."""
-    values = F.regexp_extract_all("body", F.lit(rf"(?<![^\n]){key}: ([^\n]*?)(?=\r?\n|\z)"))
+    values = F.regexp_extract_all(F.concat(F.lit("\n"), "body"), F.lit(rf"\n{key}: ([^\n]*?)(?=\r?\n|\z)"))
     return F.regexp_replace(F.nullif(F.try_element_at(values, F.lit(-1)), F.lit("null")), r"(?s)\A'(.*)'\z", "$1")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from seriescast.execution import cached, materialize, side_by_side
 from seriescast.operators import serving
-from seriescast.operators.bars import newest_downloads, newest_files, of_tickers, with_newest_date
-from seriescast.operators.indicators import INDICATORS, with_indicators
+from seriescast.operators.bars import newest_downloads, newest_files, of_tickers
+from seriescast.operators.indicators import newest_indicators
 from seriescast.operators.sequences import Extent
 from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
 from seriescast.settings import HORIZON
@@ -18,7 +18,10 @@ from seriescast.sources.tables import Workspace
 from seriescast.streaming.histories import bars_of, changed_histories
 from seriescast.streaming.runner import RunningStream, computed, start, with_lateness
 
-LATEST_INDICATORS = "ticker string, n_bars bigint, bar_date date, " + ", ".join(f"{name} double" for name in INDICATORS)
+LATEST_INDICATORS = (
+    "ticker string, n_bars bigint, bar_date date, close_px double, ret double, ma20 double, ma50 double, "
+    "volatility double, rsi double"
+)
 LATEST_FORECASTS = "ticker string, status string, run_id string, last_date date, forecast array<double>"
 
 
@@ -78,8 +81,7 @@ def keep_indicators(downloads: DataFrame, out_dir: str | None = None, every: str
 
     def on_batch(batch: DataFrame, label: str) -> None:
         with computed(batch) as changed:
-            newest = with_indicators(with_newest_date(bars_of(changed))).where("bar_date = newest_date")
-            latest.upsert(newest.selectExpr("ticker", "bar_no + 1L AS n_bars", "bar_date", *INDICATORS), label)
+            latest.upsert(newest_indicators(changed), label)
 
     return start(changed_histories(downloads), out, "indicators", on_batch, latest.read, every)
 

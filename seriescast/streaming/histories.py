@@ -19,10 +19,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from seriescast.functions.numbers import finite
 from seriescast.operators.bars import histories
 
-# One packed bar. Missing values are NaN.
+# One packed bar. Missing values are NaN here and become null again on the way back to Spark.
 _BAR = np.dtype([("day", "<i4"), ("fetched_at", "<i8"), ("close_px", "<f8"), ("volume", "<f8")])
 
-_HISTORY = "ticker string, day array<int>, close_px array<double>, volume array<double>"
+_HISTORY = "ticker string, days array<int>, closes array<double>, volumes array<double>"
 
 
 def _newest_per_day(bars: np.ndarray) -> np.ndarray:
@@ -53,24 +53,28 @@ def _merge(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState)
         bars = _newest_per_day(np.concatenate([bars, np.frombuffer(b"".join(frame["bars"]), _BAR)]))
     if bars.tobytes() != stored:
         state.update((bars.tobytes(),))
-        yield pd.DataFrame({"ticker": key} | {name: [bars[name].copy()] for name in ("day", "close_px", "volume")})
+        days, closes, volumes = ([bars[name].copy()] for name in ("day", "close_px", "volume"))
+        yield pd.DataFrame({"ticker": key, "days": days, "closes": closes, "volumes": volumes})
 
 
 def changed_histories(downloads: DataFrame) -> DataFrame:
-    """A stream with one row per ticker whose bars a micro-batch changed, holding all bars received for it so far."""
+    """A stream of the tickers whose bars have changed, each with all its ``dates``, ``closes`` and ``volumes``."""
     numbers = downloads.select(
         "ticker",
         F.unix_date("bar_date").alias("day"),
         F.unix_micros("fetched_at").alias("fetched_at"),
-        "close_px",
+        finite("close_px").alias("close_px"),
         F.col("volume").cast("double"),
     )
-    by_ticker = numbers.mapInArrow(_pack, "ticker string, bars binary").groupBy("ticker")
-    return by_ticker.applyInPandasWithState(_merge, _HISTORY, "bars binary", "update", GroupStateTimeout.NoTimeout)
+    return (
+        numbers.mapInArrow(_pack, "ticker string, bars binary")
+        .groupBy("ticker")
+        .applyInPandasWithState(_merge, _HISTORY, "bars binary", "update", GroupStateTimeout.NoTimeout)
+        .select("ticker", F.transform("days", F.date_from_unix_date).alias("dates"), "closes", "volumes")
+    )
 
 
 def bars_of(changed: DataFrame) -> DataFrame:
     """A micro-batch of ``changed_histories`` as one row per bar, ready for windows."""
-    bars = histories(changed).select("ticker", F.inline(F.arrays_zip("day", "close_px", "volume")))
-    values = [finite(name).alias(name) for name in ("close_px", "volume")]
-    return bars.select("ticker", F.date_from_unix_date("day").alias("bar_date"), *values)
+    bars = F.inline(F.arrays_zip("dates", "closes", "volumes")).alias("bar_date", "close_px", "volume")
+    return histories(changed).select("ticker", bars)

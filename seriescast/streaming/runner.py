@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriescast.execution import cached
+from seriescast.session import defaults
 from seriescast.sources.tables import Workspace
 
+# State grows with tickers and ids, so it is kept on disk rather than on the heap, unless the session says otherwise.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -46,7 +55,8 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return RunningStream(writer.option("checkpointLocation", f"{out.folder}/_checkpoints/{name}").start(), result)
+    with defaults(out.spark, STATE_STORE):
+        return RunningStream(writer.start(checkpointLocation=f"{out.folder}/_checkpoints/{name}"), result)
 
 
 @contextmanager

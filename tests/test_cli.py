@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,11 @@ def test_every_job_is_a_documented_subcommand():
     assert all(job.__doc__ and job.__name__ in listing for job in jobs)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [job.__name__ for job in [*cli.BATCH_JOBS, *cli.STREAM_JOBS] if f"{job.__name__}`" not in readme] == []
+
+
 @pytest.mark.parametrize(
     ("arguments", "expected"),
     [

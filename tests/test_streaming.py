@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seriescast.plans import forecasts, history_sql, ingest_sql, models, requests, requests_sql, run_reports_sql
 from seriescast.sources import tables
 from seriescast.sources.inputs import Inputs, read_stream
-from seriescast.streaming import bars, runs
+from seriescast.streaming import bars, runner, runs
 from seriescast.streaming import requests as calls
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql
@@ -74,6 +74,13 @@ def test_a_limit_to_lateness_lets_old_trades_be_forgotten(spark, out_dir, tmp_pa
     assert [state.numRowsTotal for state in job.query.lastProgress.stateOperators] == [2, 2]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    job = runs.keep_progress(Feed(spark, tmp_path / "landing", "run_metrics").land([("r", "val_loss", at(), 1.0, 0)]))
+    job.finish()
+    assert all("rocksdbGetCount" in state.customMetrics for state in job.query.lastProgress.stateOperators)
+    assert all(spark.conf.get(key, None) is None for key in runner.STATE_STORE)
+
+
 def test_a_stale_download_republishes_nothing(spark, out_dir, tmp_path):
     feed = Feed(spark, tmp_path / "landing", "daily_bars")
     bars.keep_indicators(feed.land(history("A", [1.0, 2.0]) + history("B", [3.0])), out_dir).finish()
