@@ -66,6 +66,11 @@ STREAM_JOBS = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter as an option whose type is that of its default."""
     default = parameter.default
@@ -89,6 +94,7 @@ def _add_job(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--data", dest="data_dir", nargs="+", required=True, help="folders of input tables")
     command.add_argument("--out", dest="out_dir", required=streams, help="folder for the output tables")
     command.add_argument("--show", type=int, default=20, help="result rows to print (%(default)s)")
+    command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
     for parameter in parameters.values():
         if parameter.default is not parameter.empty and parameter.name != "out_dir":
             _add_option(command, parameter)
@@ -119,9 +125,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name and print the first rows of its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    n_rows = options.pop("show")
+    n_rows, config = options.pop("show"), dict(options.pop("conf"))
     try:
-        result = run_job(spark or build_session(), **options)
+        result = run_job(spark or build_session(config), **options)
     except (FileNotFoundError, ValueError) as refusal:
         parser.exit(2, f"seriescast: {refusal}\n")
     result.show(n_rows, truncate=40)

@@ -13,19 +13,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from seriescast.session import defaults
 
-def task_count(spark: SparkSession) -> int:
+# The estimated input of one task of a costly stage. In Parquet that is about a million bars.
+BYTES_PER_TASK = 16 * 2**20
+
+
+def most_tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions before coalescing, and at least one per core."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys for a stage that costs far more than its bytes suggest, and so must not be coalesced.
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a costly stage, by Spark's estimate of its input: whole waves of one per core, up to ``most_tasks``."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(cores * (size // (cores * BYTES_PER_TASK) + 1), most_tasks(rows.sparkSession))
+
+
+def spread(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Partition by a key for a stage that costs far more than its bytes suggest, and so must not be coalesced.
 
-    Windows, groups and joins on the same keys reuse this partitioning, so it takes the place of their shuffle.
+    Windows, groups and joins on the same key reuse this partitioning, so it takes the place of their shuffle. Spark
+    estimates a join as the product of its sides, so for joined rows ``sized_like`` should name the larger side.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows if sized_like is None else sized_like), key)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -50,9 +63,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows, with their partitioning and their lineage, while several tables are written from them."""
+    """Keep rows, with their lineage, while several tables are written from them."""
+    # Spark would not coalesce the last shuffle of a cached plan, and each table would get a file per partition.
+    with defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -68,9 +68,9 @@ def of_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted.select("ticker"), "ticker", "left_semi")
 
 
-def histories(bars: DataFrame) -> DataFrame:
+def histories(bars: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Bars that are unique by ticker and day, with each ticker's brought together for the windows that follow."""
-    return spread(bars, "ticker")
+    return spread(bars, "ticker", sized_like)
 
 
 def with_newest_date(bars: DataFrame) -> DataFrame:

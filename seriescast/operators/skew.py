@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriescast.execution import materialize, task_count
+from seriescast.execution import materialize, most_tasks
 
 # A key is hot from this many rows on. Only so many of the heaviest are salted; adaptive execution splits the others.
 HOT_ROWS = 10_000
@@ -38,7 +38,7 @@ def salted_join(
     hot = hot_keys(facts if counted_in is None else counted_in, key)
     if not hot:
         return facts.join(lookup, key, how)
-    n_salts = F.when(F.xxhash64(key).isin(hot), SALTS_PER_TASK * task_count(facts.sparkSession)).otherwise(1)
+    n_salts = F.when(F.xxhash64(key).isin(hot), SALTS_PER_TASK * most_tasks(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
@@ -65,8 +65,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts come from a sample, so the result is stored to give every reader the same ones.
     """
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
 
 
 def _accumulate(

@@ -7,6 +7,7 @@ from seriescast.settings import FEATURES
 
 
 def complete_features(bars: str) -> str:
+    """The nine features of some bars, without incomplete rows."""
     return f"""
     FROM (
         SELECT ticker, bar_date, close_px, (isodow(bar_date) - 1)::INT AS day_of_week, month(bar_date)::INT AS month_no,

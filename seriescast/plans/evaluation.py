@@ -109,7 +109,7 @@ def scaler_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     tables = Inputs(spark, data_dir)
     served = runlog.best_searches(tables).where("status = 'ok'")
     trainings = materialize(served.select("ticker", "run_id", utc_date("start_ts").alias("trained_on")))
-    bars = histories(read_bars(tables).join(trainings.drop("run_id"), "ticker"))
+    bars = histories(read_bars(tables).join(trainings.drop("run_id"), "ticker"), sized_like=tables["daily_bars"])
     new = F.col("bar_date") >= F.col("trained_on")
     then = (
         features(bars.where(~new))

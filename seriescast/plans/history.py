@@ -120,13 +120,19 @@ def refresh_indicator_table(spark: SparkSession, data_dir: Folders, out_dir: str
     """Merge downloaded files and bring the stored ``indicators`` up to date.
 
     A bar affects only its own and later indicators, so only tickers with a changed bar are computed, and only their
-    rows from the earliest change on are upserted and returned.
+    rows from the earliest change on are upserted and returned. Changes count from the last refresh, so files that were
+    merged by another job or just before a stop are caught up with.
     """
     out, columns = Workspace(spark, out_dir), [*BAR_KEY, *indicators.INDICATORS]
-    label, before, offered = upsert_files(Inputs(spark, data_dir), out)
-    table = out.table("indicators").starting_with(indicators.with_indicators(histories(before)).select(columns))
-
-    merged = histories(merge_bars(of_tickers(before, offered.select("ticker").distinct()), offered))
+    bars, _ = upsert_files(Inputs(spark, data_dir), out)
+    table, labels = out.table("indicators"), bars.labels()
+    n_covered = max((labels.index(label) + 1 for label in table.labels() if label in labels[:-1]), default=0)
+    before, offered = bars.split_at(labels[n_covered])
+    table.starting_with(indicators.with_indicators(histories(before)).select(columns))
+
+    touched = of_tickers(before, offered.select("ticker").distinct())
+    merged = histories(merge_bars(touched, offered), sized_like=touched.unionByName(offered))
     first_change = F.min(F.when(F.col("action") != "kept", F.col("bar_date"))).over(whole_history())
     changed = merged.withColumn("first_change", first_change).where(F.isnotnull("first_change"))
-    return table.upsert(indicators.with_indicators(changed).where("bar_date >= first_change").select(columns), label)
+    refreshed = indicators.with_indicators(changed).where("bar_date >= first_change")
+    return table.upsert(refreshed.select(columns), labels[-1])

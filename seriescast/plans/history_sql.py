@@ -4,10 +4,12 @@ from seriescast.plans.ingest_sql import CURRENT_BARS, MERGED_BARS
 
 
 def period(bars: str, years: int) -> str:
+    """Each ticker's bars of its last years."""
     return f"FROM ({bars}) QUALIFY bar_date > max(bar_date) OVER (PARTITION BY ticker) - INTERVAL {years} YEAR"
 
 
 def adjusted(bars: str) -> str:
+    """Bars restated for payouts."""
     return f"""
     SELECT * REPLACE (open_px * factor AS open_px, high_px * factor AS high_px, low_px * factor AS low_px,
                       adj_close AS close_px)
@@ -16,6 +18,7 @@ def adjusted(bars: str) -> str:
 
 
 def rolling(bars: str) -> str:
+    """Bars with their returns, moving averages and deviations, each frame taken as a list."""
     return f"""
     WITH filled AS (
         SELECT *, row_number() OVER dated AS bar_no, close_px - lag(close_px) OVER dated AS price_change,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,8 @@ from seriescast.operators.bars import BAR_KEY, merge_bars, newest_downloads, new
 from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
 from seriescast.sources.bar_files import file_outcomes, good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.tables import Workspace
+from seriescast.sources.schemas import MERGED_BARS
+from seriescast.sources.tables import Table, Workspace
 
 
 def current_bars(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -38,31 +37,23 @@ def bar_file_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return file_outcomes(parse_lines(Inputs(spark, data_dir)["bar_files"]))
 
 
-class Delivery(NamedTuple):
-    """A set of files that has been upserted: its label, the bars that were there before, and the bars it offered."""
-
-    label: str
-    before: DataFrame
-    offered: DataFrame
-
-
-def upsert_files(tables: Inputs, out: Workspace) -> Delivery:
+def upsert_files(tables: Inputs, out: Workspace) -> tuple[Table, str]:
     """Upsert the files' bars into ``daily_bars``, which starts from the downloads, and quarantine what is bad.
 
-    The writes are labelled with a fingerprint of the files' lines. The same delivery again, after a stop at any point
-    or after success, only adds the writes that are missing.
+    Returns the bar table and the label of these writes, a fingerprint of the files' lines. The same files again, after
+    a stop at any point or after success, only add the writes that are missing.
     """
-    bars = out.table("daily_bars")
+    bars = out.table("daily_bars", MERGED_BARS)
     downloaded = newest_downloads(tables["daily_bars"], F.lit(None).cast("bigint").alias("file_id"))
     with cached(parse_lines(tables["bar_files"])) as lines:
         fingerprint = lines.selectExpr("concat_ws('-', 'files', count(*), hex(bit_xor(xxhash64(*))))")
         _, (label,) = side_by_side(out.spark, lambda: bars.starting_with(downloaded), fingerprint.first)
-        offered, _ = side_by_side(
+        side_by_side(
             out.spark,
             lambda: bars.upsert(newest_files(good_bars(lines)), label),
             lambda: out.table("rejected_lines").upsert(rejected_lines(lines), label),
         )
-    return Delivery(label, bars.read(before=label), offered)
+    return bars, label
 
 
 def merge_bar_files(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -71,8 +62,8 @@ def merge_bar_files(spark: SparkSession, data_dir: Folders, out_dir: str | None
     Returns every bar with its winning file and whether it was 'inserted', 'updated' or 'kept'. Writes ``daily_bars``
     and ``rejected_lines``.
     """
-    delivery = upsert_files(Inputs(spark, data_dir), Workspace(spark, out_dir))
-    return merge_bars(delivery.before, delivery.offered)
+    bars, label = upsert_files(Inputs(spark, data_dir), Workspace(spark, out_dir))
+    return merge_bars(*bars.split_at(label))
 
 
 def bars_from_trades(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:

@@ -11,10 +11,12 @@ QUALIFY row_number() OVER (PARTITION BY run_id, metric_key ORDER BY step DESC, l
 
 
 def tag(key: str) -> str:
+    """The text of one of the run's tags."""
     return f"(SELECT any_value(tag_value) FROM run_tags WHERE run_id = r.run_id AND tag_key = '{key}')"
 
 
 def param(key: str) -> str:
+    """One of the run's params as a number."""
     pattern, data_type = (NUMBER, "DOUBLE") if key.endswith("lr") else ("-?[0-9]{1,9}", "INT")
     return f"""(
         SELECT any_value(try_cast(param_value AS {data_type})) FROM run_params
@@ -24,10 +26,12 @@ def param(key: str) -> str:
 
 
 def metric(key: str, run_id: str = "r.run_id") -> str:
+    """The latest value of one of the run's metrics."""
     return f"(SELECT metric_value FROM ({LATEST_METRICS}) WHERE run_id = {run_id} AND metric_key = '{key}')"
 
 
 def settings(prefix: str = "") -> str:
+    """The run's four network settings as columns."""
     return ", ".join(f"{param(prefix + key)} AS {key}" for key in ("hidden_size", "num_layers", "lr", "batch_size"))
 
 

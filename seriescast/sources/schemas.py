@@ -24,6 +24,9 @@ SCHEMAS = {
     "api_requests": "request_id bigint, received_at timestamp, endpoint string, ticker string, n_days string",
 }
 
+# The bar table that CSV files are merged into, where a bar also names the file it came from, if any.
+MERGED_BARS = f"{SCHEMAS['daily_bars']}, file_id bigint"
+
 
 def column_names(table: str) -> list[str]:
     """The declared columns of an input table, in order."""

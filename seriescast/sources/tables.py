@@ -79,15 +79,20 @@ class Table:
         """Rewrite the content as one commit, which is read without resolving keys."""
         self._write(self.read(), "compact")
 
-    def read(self, matching: DataFrame | None = None, before: str = "") -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows; none if it has a declared schema and has not been written yet.
 
-        ``matching`` holds some of the key columns and keeps only rows with those values; it applies before keys are
-        resolved. ``before`` gives the table as it was before that label was written.
+        ``matching`` holds some of the key columns and keeps only rows with those values, before keys are resolved.
         """
-        commits = self._commits
-        if before in self._labelled():
-            commits = commits[: commits.index(self._labelled()[before])]
+        return self._content(self._commits, matching)
+
+    def split_at(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The table as it was before a label was written, and the rows that were added from then on."""
+        position = self._commits.index(self._labelled()[label])
+        added = [commit for commit in self._commits[position:] if commit.kind == "add"]
+        return self._content(self._commits[:position]), self._content(added)
+
+    def _content(self, commits: list[Commit], matching: DataFrame | None = None) -> DataFrame:
         live = _since(commits, "replace", "compact")
         if not live:
             if self._schema is None:

@@ -13,7 +13,7 @@ from seriescast.operators.trades import rejected_trades, summarise_trades, trade
 from seriescast.settings import HORIZON
 from seriescast.sources.bar_files import good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
-from seriescast.sources.schemas import SCHEMAS
+from seriescast.sources.schemas import MERGED_BARS, SCHEMAS
 from seriescast.sources.tables import Workspace
 from seriescast.streaming.histories import bars_of, changed_histories
 from seriescast.streaming.runner import RunningStream, computed, start, with_lateness
@@ -39,7 +39,7 @@ def keep_bars(downloads: DataFrame, out_dir: str | None = None, every: str | Non
 def keep_file_bars(files: DataFrame, out_dir: str | None = None, every: str | None = None) -> RunningStream:
     """Parse CSV downloads as they land and upsert ``daily_bars``; what is bad goes to ``rejected_lines``."""
     out = Workspace(files.sparkSession, out_dir)
-    bars, rejected = out.table("daily_bars", f"{SCHEMAS['daily_bars']}, file_id bigint"), out.table("rejected_lines")
+    bars, rejected = out.table("daily_bars", MERGED_BARS), out.table("rejected_lines")
 
     def on_batch(batch: DataFrame, label: str) -> None:
         with cached(parse_lines(batch)) as lines:

@@ -47,11 +47,12 @@ def start(
     """Call ``on_batch`` with the new or changed rows of every micro-batch and a label for its writes.
 
     Spark repeats an unfinished micro-batch after a restart. It then has the same label, so the writes that it had
-    already made are skipped.
+    already made are skipped. A new checkpoint counts from 0 again and therefore gets labels of its own.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        on_batch(batch, f"{name}-{batch_id}")
+        checkpoint_id = out.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        on_batch(batch, f"{name}-{checkpoint_id}-{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

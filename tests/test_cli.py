@@ -29,6 +29,7 @@ def test_the_readme_lists_every_job():
     [
         ("train_fixed_models --lr 0.01 --stocks-per-group 8", {"lr": 0.01, "stocks_per_group": 8, "epochs": 100}),
         ("price_history --no-adjusted --ticker 007", {"adjusted": False, "ticker": "007"}),
+        ("null_counts --conf a=1 --conf b=x=y", {"conf": [("a", "1"), ("b", "x=y")]}),
         ("period_bars --periods 1mo max", {"periods": ["1mo", "max"]}),
     ],
 )

@@ -23,6 +23,7 @@ from tests.support import awkward, brute_force
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql
 from tests.support.tables import at, json_documents, stopping_at, stored, write_tables
+from tests.support.tables import history as bars_with_closes
 
 RESTARTS = [
     (ingest.current_bars, "daily_bars", 1),
@@ -80,6 +81,20 @@ def test_deliveries_in_any_grouping_lead_to_the_same_bars_and_indicators(spark,
     assert_same_rows(history.moving_averages(spark, out_dir), indicators.select("ticker", "bar_date", "ma20", "ma50"))
 
 
+def test_indicators_catch_up_with_files_that_another_job_merged(spark, out_dir, tmp_path):
+    downloads = [bar for ticker in "ABC" for bar in bars_with_closes(ticker, [1.0, 2.0])]
+
+    def delivery(ticker):
+        file = (ord(ticker), ticker, at(1), "Date,Close\n2025-06-30,3\n")
+        return write_tables(tmp_path / ticker, daily_bars=downloads, bar_files=[file])
+
+    history.refresh_indicator_table(spark, delivery("A"), out_dir)
+    ingest.merge_bar_files(spark, delivery("B"), out_dir)
+    assert set(by_key(history.refresh_indicator_table(spark, delivery("C"), out_dir), "ticker")) == {"B", "C"}
+    newest = stored(spark, out_dir, "indicators").where("bar_date = '2025-06-30'").select("ticker", "ret")
+    assert dict(newest.collect()) == dict.fromkeys("ABC", 0.5)
+
+
 def test_files_can_be_merged_into_the_table_of_current_bars(spark, awkward_dir, out_dir):
     for _ in range(2):
         ingest.current_bars(spark, awkward_dir, out_dir)

@@ -1,6 +1,7 @@
 """Every continuous job ends with the batch result, however its input is cut, repeated or interrupted."""
 
 import random
+import shutil
 from functools import partial
 
 import pytest
@@ -49,6 +50,14 @@ def test_bars(interrupted, awkward_dir, out_dir, monkeypatch):
     assert_same_rows(result, run_sql(awkward_dir, ingest_sql.CURRENT_BARS), ignoring=["downloads"])
 
 
+def test_a_stream_without_its_checkpoint_still_writes_to_a_copied_table(spark, out_dir, tmp_path):
+    feed, moved = Feed(spark, tmp_path / "landing", "daily_bars"), tmp_path / "moved"
+    bars.keep_bars(feed.land(history("A", [1.0])), out_dir).finish()
+    shutil.copytree(f"{out_dir}/daily_bars", moved / "daily_bars")
+    later = Feed(spark, tmp_path / "later", "daily_bars").land(history("B", [1.0]))
+    assert set(by_key(bars.keep_bars(later, str(moved)).finish(), "ticker")) == {"A", "B"}
+
+
 def test_file_bars(spark, interrupted, awkward_dir, out_dir):
     result = interrupted("bar_files", lambda stream: bars.keep_file_bars(stream, out_dir), "rejected_lines")
     in_order = sorted(run_sql(awkward_dir, ingest_sql.FILE_BARS), key=lambda bar: (bar["fetched_at"], bar["file_id"]))

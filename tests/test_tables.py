@@ -28,7 +28,7 @@ def test_an_upsert_supersedes_by_key_and_a_label_is_written_once(spark, out_dir,
     reopened = Workspace(spark, out_dir).table("served_runs")
     assert content(reopened.upsert(rows(a="9"), "second")) == [("b", "2"), ("c", "2")]
     assert content(reopened.read()) == [("a", "1"), ("b", "2"), ("c", "2")]
-    assert content(reopened.read(before="second")) == [("a", "1"), ("b", "1")]
+    assert list(map(content, reopened.split_at("second"))) == [[("a", "1"), ("b", "1")], [("b", "2"), ("c", "2")]]
     assert content(reopened.read(matching=rows(b="").select("ticker"))) == [("b", "2")]
 
 
@@ -40,6 +40,8 @@ def test_compaction_keeps_rows_and_labels_while_replacing_forgets_both(spark, ou
     table.upsert(rows(a="again"), "batch-0")
     assert content(stored(spark, out_dir, "served_runs")) == [("a", "4"), *[(f"k{n}", "x") for n in range(5)]]
     assert list(Path(table.path).glob("*-compact-*"))
+    before, added = map(content, table.split_at("batch-1"))
+    assert (before, added) == ([("a", "0"), ("k0", "x")], [("a", "4"), *[(f"k{n}", "x") for n in range(1, 5)]])
 
     table.replace(rows(z="1"))
     assert table.labels() == [] and content(table.read()) == [("z", "1")]
