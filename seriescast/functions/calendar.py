@@ -15,6 +15,8 @@ WHOLE_HISTORY = "max"
 # The most calendar days that each unit of a period can have.
 DAYS_PER_UNIT = {"d": 1, "mo": 31, "y": 366}
 
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 
 def _period_parts(period: str) -> tuple[int, str]:
     match = re.fullmatch("([1-9][0-9]{0,2})(d|mo|y)", period)
@@ -41,6 +43,11 @@ def most_days(period: str) -> float:
     return count * DAYS_PER_UNIT[unit]
 
 
+def day_name(day: Column | str) -> Column:
+    """The English name of a date's weekday. ``date_format`` would go through an instant in the session's zone."""
+    return F.lit(DAY_NAMES)[F.weekday(day)]
+
+
 def date_text(day: Column | str) -> Column:
     """A date as yyyy-MM-dd."""
     return F.to_date(day).cast("string")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriescast.functions.calendar import business_day_after, date_text
+from seriescast.functions.calendar import business_day_after, date_text, day_name
 from seriescast.operators import indicators
 from seriescast.operators.bars import (
     BAR_KEY,
@@ -71,7 +71,7 @@ def calendar_fields(spark: SparkSession, data_dir: Folders) -> DataFrame:
         *BAR_KEY,
         F.weekday("bar_date").alias("day_of_week"),
         F.month("bar_date").alias("month_no"),
-        F.date_format("bar_date", "EEEE").alias("day_name"),
+        day_name("bar_date").alias("day_name"),
         date_text("bar_date").alias("date_text"),
     )
 

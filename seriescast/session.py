@@ -13,8 +13,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One forecast needs more generated classes than Spark keeps by default, so every micro-batch would compile anew.
-    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Keeping more generated classes than the default 100 lets jobs and micro-batches reuse already compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
