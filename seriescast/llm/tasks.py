@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType
 
 # Long texts are worked through in stretches of about this length, so that a task never holds all their words.
 STRETCH = 2**18
+# The words whose results a Python worker remembers, which takes about 100 MB.
+MEMO_LIMIT = 600_000
 
 
 def text_bytes() -> Column:
@@ -74,7 +76,7 @@ def read_tokenizer(path: str) -> bytes:
 class Memo(dict):
     """The results of a function by argument. Unlike with ``lru_cache``, a hit is a plain dictionary lookup."""
 
-    def __init__(self, function: Callable, limit: int = 600_000):
+    def __init__(self, function: Callable, limit: int = MEMO_LIMIT):
         self.function, self.limit = function, limit
 
     def __missing__(self, key: Hashable) -> object:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seriescast.llm.corpus import with_fields
 from seriescast.llm.lattice import DEFAULT_MODEL, Lattice
-from seriescast.llm.tasks import Memo, per_worker, read_tokenizer, text_bytes
+from seriescast.llm.tasks import MEMO_LIMIT, Memo, per_worker, read_tokenizer, text_bytes
 
 PRE_TOKENS_PER_TRIE = 300_000
 
@@ -86,10 +86,10 @@ class Trie:
 class TokenCounter(Lattice):
     """A lattice that stores the token counts of the pre-tokens it has met."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, n_remembered: int = MEMO_LIMIT):
         super().__init__(model)
         self._fresh: dict[str, int] = {}
-        self._counts = Memo(self._first_count)
+        self._counts = Memo(self._first_count, n_remembered)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The texts' numbers of pre-tokens and of tokens, as two rows."""
