@@ -105,22 +105,27 @@ def nystrom_ridge(kernel: np.ndarray, among_landmarks: np.ndarray, targets: np.n
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score``, that language's share of the positive regression outputs, from 0 to 1.
+    """Add ``lang_pred`` and ``lang_score``, from 0 to 1.
+
+    The score is that language's share of the positive regression outputs, times the share of the text's n-grams that
+    any landmark has. It is low both for a mix of languages and for one that was not learned.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties go
     to the first language in alphabetical order. Only a row's whole text decides its result.
     """
-    languages, shared = model.languages, docs.sparkSession.sparkContext.broadcast(model.weights)
+    columns = [model.weights, model.weights.any(axis=1), np.ones(len(model.weights), np.float32)]
+    languages, shared = model.languages, docs.sparkSession.sparkContext.broadcast(np.column_stack(columns))
 
     def predict(texts: list[bytes]) -> list[tuple[str, float]]:
-        outputs = np.array([spectrum(text) for text in texts], np.float32) @ shared.value
+        products = np.array([spectrum(text) for text in texts], np.float32) @ shared.value
+        outputs, familiar = products[:, :-2], products[:, -2] / products[:, -1]
         positive = np.maximum(outputs, 0)
-        shares = positive.max(axis=1, initial=0) / np.maximum(positive.sum(axis=1), 1e-30)
+        scores = familiar * positive.max(axis=1, initial=0) / np.maximum(positive.sum(axis=1), 1e-30)
         return [
-            (languages[output.argmax()], float(share))
+            (languages[output.argmax()], float(score))
             if languages and any(map(str.isalpha, decoded(text)))
             else (UNDETERMINED, 0.0)
-            for text, output, share in zip(texts, outputs, shares)
+            for text, output, score in zip(texts, outputs, scores)
         ]
 
     @F.arrow_udf("lang_pred string, lang_score double")
