@@ -15,7 +15,7 @@ from seriescast.llm.corpus import fold, read_table, unboxed
 from seriescast.llm.queries import TOXIC_FROM, training_labels
 from seriescast.llm.repeated_lines import remove_repeated_runs
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
