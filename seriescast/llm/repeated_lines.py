@@ -31,6 +31,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("A run must have at least one line and one character.")
+    if min_lines == 1:
+        # The same runs count, and extending to a second line takes in the blank ones between.
+        min_lines, min_chars = 2, 1
     hashed = materialize(docs.select(*identity(), _hashed_lines().alias("lines")))
     positions = hashed.select(*IDENTITY, F.inline(_fingerprints(F.col("lines"), min_lines, min_chars)))
     n, is_shared = F.count("*").alias("n"), F.col("n") > 1
