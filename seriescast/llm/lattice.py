@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from array import array
 from collections.abc import Iterator, MutableSequence, Sequence
 from functools import partial
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from seriescast.llm.tasks import Memo, decoded, stretches
@@ -29,7 +32,11 @@ _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
 
 
 class Lattice:
-    """The pieces of a model, and the forward and backward pass of the best-path search."""
+    """The pieces of a model, and the forward and backward pass of the best-path search.
+
+    ``may_follow`` is keyed by two ids, and ``next_state`` by a state and a code point, as ``left << 32 | right``. A
+    state stands for the longest end of the text so far with which some piece begins.
+    """
 
     def __init__(self, model: bytes):
         self.processor = processor = SentencePieceProcessor(model_proto=model)
@@ -37,54 +44,77 @@ class Lattice:
         kind = dict(_fields(settings)).get(_MODEL_TYPE, _UNIGRAM)
         if kind not in (_UNIGRAM, _BPE):
             raise ValueError("Only unigram and BPE models are supported.")
-        self.is_bpe, self.unknown = kind == _BPE, processor.unk_id()
+        self.is_bpe, self.unknown, all_ids = kind == _BPE, processor.unk_id(), range(len(processor))
         special = (processor.is_unknown, processor.is_control, processor.is_byte, processor.is_unused)
-        ordinary = [i for i in range(len(processor)) if not any(is_special(i) for is_special in special)]
+        ordinary = [i for i in all_ids if not any(is_special(i) for is_special in special)]
         self.pieces = {i: processor.id_to_piece(i) for i in ordinary} | {self.unknown: GAP}
-        self.scores = {self.pieces[i]: processor.get_score(i) for i in ordinary}
-        self.scores[GAP] = min(self.scores.values()) - UNKNOWN_PENALTY
-        self.longest = max(map(len, self.scores))
-        self.alphabet = frozenset(piece for piece in self.scores if len(piece) == 1)
         self.byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-
-        self.automaton, anything = ahocorasick.Automaton(), Memo(lambda _: True)
-        for i, piece in self.pieces.items():
-            may_follow = Memo(partial(self._stay_apart, right=piece), 1024) if self.is_bpe else anything
-            self.automaton.add_word(piece, (i, len(piece), self.scores[piece], may_follow))
-        self.automaton.make_automaton()
-
-        joinable = {char for piece in self.scores if len(piece) > 1 for char in piece}
-        alone = re.escape("".join(char for char in map(chr, range(128)) if char not in joinable) + GAP)
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
-            word, boundary = f"[^{alone}]+", f"[{alone}]"
-        else:
-            word, boundary = f"{SPACE}*+[^{SPACE}{alone}]+|{SPACE}+", f"(?<=[^{SPACE}]){SPACE}|[{alone}]"
-        self._pre_token, self.boundary = re.compile(f"{word}|.", re.DOTALL), re.compile(boundary)
+        self.scores = np.array([processor.get_score(i) for i in all_ids])
+        self.scores[self.unknown] = self.scores[ordinary].min() - UNKNOWN_PENALTY
+        self.sizes = np.array([len(self.pieces.get(i, "")) for i in all_ids])
+        self.longest = int(self.sizes.max())
+        self.is_known = np.zeros(sys.maxunicode + 1, bool)
+        self.is_known[[ord(self.pieces[i]) for i in ordinary if self.sizes[i] == 1]] = True
+
+        id_of, automaton = {piece: i for i, piece in self.pieces.items()}, ahocorasick.Automaton()
+        score_of = {piece: float(self.scores[i]) for piece, i in id_of.items()}
+        for piece, i in id_of.items():
+            automaton.add_word(piece, (i, len(piece), score_of[piece]))
+        automaton.make_automaton()
+        self.occurrences = automaton.iter
+        self.may_follow = Memo(partial(_stay_apart, self.pieces, score_of) if self.is_bpe else lambda _: True)
+
+        beginnings = sorted({piece[:n] for piece in id_of for n in range(len(piece) + 1)})
+        state_of = {beginning: i for i, beginning in enumerate(beginnings)}
+        self.next_state = Memo(lambda step: _longest_end(beginnings[step >> 32] + chr(step % 2**32), state_of))
+        self.longest_ending = np.array([_longest_end(beginning, id_of) for beginning in beginnings])
+        self.next_shorter = np.array([_longest_end(self.pieces.get(i, "")[1:], id_of) for i in all_ids])
+
+        # No piece reaches across an ASCII character that only stands alone nor, in most models, into the next word.
+        joinable = {char for piece in id_of if len(piece) > 1 for char in piece}
+        self._stands_alone = np.array([byte < 128 and chr(byte) not in joinable for byte in range(256)])
+        self._has_words = not any(SPACE in piece.lstrip(SPACE) for piece in id_of)
+        alone = re.escape("".join(map(chr, np.flatnonzero(self._stands_alone))))
+        self.boundary = re.compile(f"[{alone}{GAP}]" + f"|(?<=[^{SPACE}]){SPACE}" * self._has_words)
 
     def normalize(self, text: bytes) -> str:
         """The text as the model's own rules prepare it."""
         return self.processor.normalize(decoded(text))
 
-    def pre_tokens(self, normalized: str) -> Iterator[list[str]]:
-        """A normalised text cut where no piece reaches across, mostly into words, one stretch at a time."""
-        return map(self._pre_token.findall, stretches(normalized, self.boundary))
+    def pre_tokens(self, normalized_texts: list[str]) -> tuple[np.ndarray, pa.StringArray]:
+        """Texts cut where no piece reaches across, mostly into words: the offset of each text's first, and all."""
+        encoded = [text.encode() for text in normalized_texts]
+        data, ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+        is_cut, alone = np.zeros(len(data) + 1, bool), np.flatnonzero(self._stands_alone[data])
+        is_cut[ends] = is_cut[alone] = is_cut[alone + 1] = True
+        if self._has_words:
+            first, second, third = SPACE.encode()
+            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+            is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        return cuts.searchsorted(ends), pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
 
     def masked(self, text: str) -> str:
         """The text with ``GAP`` for each unknown character."""
-        if self.alphabet.issuperset(text):
-            return text
-        return "".join(char if char in self.alphabet else GAP for char in text)
+        return text.translate({code: GAP for code in map(ord, set(text)) if not self.is_known[code]})
+
+    def best_path(self, text: str) -> bytes:
+        """The ids of a normalised text, as 32-bit numbers."""
+        best, last = array("d", [-math.inf]) * (len(text) + 1), array("i", [self.unknown]) * (len(text) + 1)
+        best[0] = 0
+        self.forward(self.masked(text), best, last, 0, len(text))
+        return self.backtrace(text, last, 0, len(text))
 
     def forward(self, masked: str, best: MutableSequence, last: MutableSequence, begin: int, stop: int) -> None:
         """Find the ``best`` score and the ``last`` piece of the prefixes longer than ``begin``, up to ``stop``.
 
         Both are indexed by prefix length, and ``best`` must start at minus infinity. Ties go to the longer last piece.
         """
-        for end, (piece, size, score, may_follow) in self.automaton.iter(masked, max(begin - self.longest, 0), stop):
+        for end, (piece, size, score) in self.occurrences(masked, max(begin - self.longest, 0), stop):
             if end >= begin:
                 end += 1
                 score += best[end - size]
-                if score > best[end] and may_follow[last[end - size]]:
+                if score > best[end] and self.may_follow[last[end - size] << 32 | piece]:
                     best[end] = score
                     last[end] = piece
 
@@ -100,17 +130,25 @@ class Lattice:
             end -= len(self.pieces[piece])
         return array("i", ids[::-1]).tobytes()
 
-    def _stay_apart(self, left_id: int, right: str) -> bool:
-        """Whether merging the characters of two pieces, best pair first, ends with those two pieces."""
-        left = self.pieces[left_id]
-        symbols = [*left, *right]
-        while len(symbols) > 1:
-            scores = [self.scores.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
-            if (top := max(scores)) == -math.inf:
-                break
-            i = scores.index(top)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
-        return symbols == [left, right]
+
+def _stay_apart(pieces: dict[int, str], score_of: dict[str, float], pair: int) -> bool:
+    """Whether merging the characters of two pieces, best pair first, ends with those two pieces."""
+    left, right = pieces[pair >> 32], pieces[pair % 2**32]
+    symbols = [*left, *right]
+    while len(symbols) > 1:
+        scores = [score_of.get(a + b, -math.inf) for a, b in zip(symbols, symbols[1:])]
+        if (top := max(scores)) == -math.inf:
+            break
+        i = scores.index(top)
+        symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+    return symbols == [left, right]
+
+
+def _longest_end(text: str, numbers: dict[str, int]) -> int:
+    """The number of the longest end of a text that has one; -1 if none has."""
+    while text and text not in numbers:
+        text = text[1:]
+    return numbers.get(text, -1)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -9,8 +9,7 @@ each chunk is then backtraced by itself. Any other document is a single chunk wh
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from itertools import accumulate
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from seriescast.execution import materialize, most_tasks
 from seriescast.llm.corpus import IDENTITY, boxed, identity, unboxed, with_fields
 from seriescast.llm.lattice import DEFAULT_MODEL, GAP, SPACE, Lattice
+from seriescast.llm.prefix_trie import solve
 from seriescast.llm.tasks import Memo, per_row, per_text, per_worker, read_tokenizer, text_bytes
 
 
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, model: str = DEFAULT_MODEL, chunk_chars: int = 16_38
 
     @F.arrow_udf("ids array<int>, lossless boolean")
     def encode_whole(texts: pa.Array) -> pa.Array:
-        ids = _id_lists([coder().encode(coder().normalize(text.as_py())) for text in texts])
+        ids = coder().encode((coder().normalize(text.as_py()) for text in texts), len(texts))
         return pa.StructArray.from_arrays([ids, pc.equal(coder().decode(ids), texts)], ["ids", "lossless"])
 
     is_giant = F.length(text_bytes()) >= 2 * chunk_chars
@@ -81,13 +81,15 @@ def _scan(giants: DataFrame, coder: Callable[[], Coder], chunk_chars: int) -> Da
 
     states = per_row(boundary_states, "array<struct<entry int, exit int>>", F.col("transfers"))
     matrices = chunks.groupBy(*IDENTITY).agg(in_order("transfer").alias("transfers"))
-    solved = matrices.select(*IDENTITY, F.posexplode(states).alias("number", "states"))
-    ids = per_row(
-        lambda row: np.frombuffer(Chunk(coder(), **row["chunk"]).backtrace(*row["states"].values()), np.int32),
-        "array<int>",
-        F.struct("chunk", "states"),
-    )
-    traced = chunks.join(solved, key).select(*key, ids.alias("ids"))
+    solved = materialize(matrices.select(*IDENTITY, F.posexplode(states).alias("number", "states")))
+
+    @F.arrow_udf("array<int>")
+    def backtrace(parts: pa.Array, states: pa.Array) -> pa.Array:
+        parts = [Chunk(coder(), **part.as_py()) for part in parts]
+        rows = zip(parts, states.to_pylist(), coder().encode((part.middle for part in parts), len(parts)))
+        return pa.array([part.backtrace(own["entry"], own["exit"], middle.values) for part, own, middle in rows])
+
+    traced = chunks.join(solved, key).select(*key, backtrace("chunk", "states").alias("ids"))
     return traced.groupBy(*IDENTITY).agg(F.flatten(in_order("ids")).alias("ids"))
 
 
@@ -117,18 +119,21 @@ def boundary_states(transfers: list[dict]) -> list[tuple[int, int]]:
 
 
 class Coder(Lattice):
-    """A lattice that remembers the ids of the pre-tokens it has solved, and turns ids back into text."""
+    """A lattice that turns whole texts into ids and back."""
 
     def __init__(self, model: bytes):
         super().__init__(model)
-        self._ids = Memo(self._best_path)
         surfaces = {i: piece.replace(SPACE, " ").encode() for i, piece in self.pieces.items()}
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)} | {self.unknown: " ⁇ ".encode()}
         self._surfaces = pa.array([surfaces.get(i, b"") for i in range(len(self.processor))])
 
-    def encode(self, normalized: str) -> bytes:
-        """The ids of a normalised text, as 32-bit numbers."""
-        return b"".join(b"".join(map(self._ids.__getitem__, words)) for words in self.pre_tokens(normalized))
+    def encode(self, normalized_texts: Iterable[str], n_texts: int) -> pa.ListArray:
+        """The ids of each text."""
+        ids, sizes = [pa.array([], pa.int32())], np.zeros(n_texts, np.int64)
+        for batch in solve(self, normalized_texts):
+            ids.append(batch.trie.ids().take(batch.pre_tokens).values)
+            np.add.at(sizes, batch.rows, batch.n_tokens())
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), pa.concat_arrays(ids))
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         """The UTF-8 text of each list of ids, without the space that normalising puts in front."""
@@ -151,11 +156,6 @@ class Coder(Lattice):
             for start, stop, margin in zip(cuts, cuts[1:], margins)
         ]
 
-    def _best_path(self, word: str) -> bytes:
-        best, last = [0.0] + [-math.inf] * len(word), [self.unknown] * (len(word) + 1)
-        self.forward(self.masked(word), best, last, 0, len(word))
-        return self.backtrace(word, last, 0, len(word))
-
 
 class State(NamedTuple):
     """A piece that covers the character before a cut."""
@@ -164,7 +164,6 @@ class State(NamedTuple):
     end: int
     piece: int
     score: float
-    may_follow: Memo | None
 
 
 class Chunk:
@@ -191,20 +190,21 @@ class Chunk:
         orders = [sorted(range(len(rows)), key=lambda i: rows[i][j][1]) for j in range(len(self.exits))]
         return [[score for score, _ in row] for row in rows], np.argsort(orders).T.tolist()
 
-    def backtrace(self, entry_state: int, exit_state: int) -> bytes:
-        """The ids after the entering piece, up to and including the leaving one."""
+    def backtrace(self, entry_state: int, exit_state: int, middle_ids: pa.Array) -> np.ndarray:
+        """The ids after the entering piece, up to and including the leaving one, given those of the ``middle``."""
         first, final = self.entries[entry_state], self.exits[exit_state]
         _, last = self._forward(first.end, first.piece)
         last[final.end] = final.piece
         spans = [(first.end, final.end)] if self.gap is None else [(first.end, self.gap), (self.gap + 1, final.end)]
-        return self.coder.encode(self.middle).join(self.coder.backtrace(self.text, last, *span) for span in spans)
+        ends = (self.coder.backtrace(self.text, last, *span) for span in spans)
+        return np.frombuffer(middle_ids.to_numpy().tobytes().join(ends), np.int32)
 
     def _states(self, cut: int) -> list[State]:
         if cut == 0:
-            return [State(0, 0, self.coder.unknown, 0.0, None)]
+            return [State(0, 0, self.coder.unknown, 0.0)]
         begin = max(cut - self.coder.longest, 0)
-        near = self.coder.automaton.iter(self.masked[begin : cut + self.coder.longest])
-        states = (State(begin + i + 1 - size, begin + i + 1, piece, *rest) for i, (piece, size, *rest) in near)
+        near = self.coder.occurrences(self.masked[begin : cut + self.coder.longest])
+        states = (State(begin + i + 1 - size, begin + i + 1, piece, score) for i, (piece, size, score) in near)
         return sorted(state for state in states if state.start < cut <= state.end)
 
     def _forward(self, position: int, piece: int) -> tuple[list[float], list[int]]:
@@ -230,12 +230,7 @@ class Chunk:
         paths = Memo(starts)
         return [
             (best[state.start] + state.score, paths[state.start])
-            if best[state.start] > -math.inf and (state.may_follow is None or state.may_follow[last[state.start]])
+            if best[state.start] > -math.inf and self.coder.may_follow[last[state.start] << 32 | state.piece]
             else (-math.inf, [])
             for state in self.exits
         ]
-
-
-def _id_lists(encoded: list[bytes]) -> pa.ListArray:
-    offsets = pa.array(accumulate((len(ids) // 4 for ids in encoded), initial=0), pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))

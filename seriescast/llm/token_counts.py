@@ -1,17 +1,11 @@
-"""Counting SentencePiece tokens without producing them, by dynamic programming shared along a trie.
+"""Counting SentencePiece tokens without producing them.
 
-The forward score of a prefix does not depend on what follows. A task therefore puts the distinct pre-tokens that it
-has not met yet in a trie, computes each prefix's score and number of tokens once, and stores the numbers at the ends of
-the pre-tokens. A text's count is their sum, so no text or word is shuffled.
+A task puts the distinct pre-tokens of its texts in a trie, computes forward scores once per shared prefix and stores
+the number of tokens at each terminal node. A text's count is the sum over its pre-tokens, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import math
-from array import array
-from collections.abc import Iterable, Iterator
-from itertools import chain, filterfalse
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +13,8 @@ from pyspark.sql import functions as F
 
 from seriescast.llm.corpus import with_fields
 from seriescast.llm.lattice import DEFAULT_MODEL, Lattice
-from seriescast.llm.tasks import MEMO_LIMIT, Memo, per_worker, read_tokenizer, text_bytes
-
-PRE_TOKENS_PER_TRIE = 300_000
+from seriescast.llm.prefix_trie import solve
+from seriescast.llm.tasks import per_worker, read_tokenizer, text_bytes
 
 
 def count_tokens(docs: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -29,11 +22,15 @@ def count_tokens(docs: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
 
     A null or empty text has none. Each row is counted by itself, whatever its id.
     """
-    counter = per_worker(docs.sparkSession, TokenCounter, read_tokenizer(model))
+    lattice = per_worker(docs.sparkSession, Lattice, read_tokenizer(model))
 
     @F.arrow_udf("n_pre_tokens long, n_tokens long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(counter().count(texts)), ["n_pre_tokens", "n_tokens"])
+        n_pre_tokens, n_tokens = np.zeros((2, len(texts)), np.int64)
+        for batch in solve(lattice(), (lattice().normalize(text.as_py()) for text in texts)):
+            np.add.at(n_pre_tokens, batch.rows, np.diff(batch.offsets))
+            np.add.at(n_tokens, batch.rows, batch.n_tokens())
+        return pa.StructArray.from_arrays([n_pre_tokens, n_tokens], ["n_pre_tokens", "n_tokens"])
 
     return with_fields(docs, count(text_bytes()))
 
@@ -49,87 +46,3 @@ def token_totals(docs: DataFrame, *keys: str, model: str = DEFAULT_MODEL) -> Dat
             F.sum("n_tokens").alias("n_tokens"),
         )
     )
-
-
-class Trie:
-    """A path-compressed trie. A node maps the next character to a child's whole prefix and that child's own map."""
-
-    def __init__(self, words: Iterable[str]):
-        self.root: dict[str, tuple[str, dict]] = {}
-        for word in words:
-            self.insert(word)
-
-    def insert(self, word: str) -> None:
-        """Give the word a node, splitting an edge where the word leaves it or ends."""
-        children, depth = self.root, 0
-        while depth < len(word):
-            char = word[depth]
-            if char not in children:
-                children[char] = word, {}
-                return
-            prefix, below = children[char]
-            if not word.startswith(prefix):
-                while depth < len(word) and word[depth] == prefix[depth]:
-                    depth += 1
-                prefix, below = children[char] = prefix[:depth], {prefix[depth]: (prefix, below)}
-            children, depth = below, len(prefix)
-
-    def walk(self) -> Iterator[tuple[int, str]]:
-        """Depth first, each node's prefix and how many of its characters belong to its parent."""
-        stack = [(0, child) for child in self.root.values()]
-        while stack:
-            shared, (prefix, children) = stack.pop()
-            yield shared, prefix
-            stack += [(len(prefix), child) for child in children.values()]
-
-
-class TokenCounter(Lattice):
-    """A lattice that stores the token counts of the pre-tokens it has met."""
-
-    def __init__(self, model: bytes, n_remembered: int = MEMO_LIMIT):
-        super().__init__(model)
-        self._fresh: dict[str, int] = {}
-        self._counts = Memo(self._first_count, n_remembered)
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """The texts' numbers of pre-tokens and of tokens, as two rows."""
-        totals = np.zeros((2, len(texts)), np.int64)
-        for rows, parts in self._groups(texts):
-            self._fresh = self.terminal_counts(set(filterfalse(self._counts.__contains__, chain.from_iterable(parts))))
-            for row, words in zip(rows, parts):
-                totals[:, row] += len(words), sum(map(self._counts.__getitem__, words))
-        return totals
-
-    def terminal_counts(self, words: set[str]) -> dict[str, int]:
-        """The number of tokens of each word. The arrays hold the scores along the path to the current node."""
-        size = max(map(len, words), default=0) + 1
-        best, last, n_tokens = array("d", [0]) * size, array("i", [self.unknown]) * size, array("i", [0]) * size
-        unreached, has_bytes, counts = array("d", [-math.inf]), self.byte_ids[0] != self.unknown, {}
-        for shared, prefix in Trie(words).walk():
-            depth = len(prefix)
-            best[shared + 1 : depth + 1] = unreached * (depth - shared)
-            self.forward(self.masked(prefix), best, last, shared, depth)
-            for end in range(shared + 1, depth + 1):
-                piece = last[end]
-                n_added = len(prefix[end - 1].encode()) if piece == self.unknown and has_bytes else 1
-                n_tokens[end] = n_tokens[end - len(self.pieces[piece])] + n_added
-            if prefix in words:
-                counts[prefix] = n_tokens[depth]
-        return counts
-
-    def _first_count(self, word: str) -> int:
-        """From the current trie; or afresh for a word that was known when that was built and is forgotten since."""
-        return self._fresh.get(word) or self.terminal_counts({word})[word]
-
-    def _groups(self, texts: pa.Array) -> Iterator[tuple[list[int], list[list[str]]]]:
-        """Stretches of pre-tokens, with the rows they come from, in groups that share a trie."""
-        rows, parts, n_words = [], [], 0
-        for row, text in enumerate(texts):
-            for words in self.pre_tokens(self.normalize(text.as_py())):
-                rows.append(row)
-                parts.append(words)
-                n_words += len(words)
-                if n_words >= PRE_TOKENS_PER_TRIE:
-                    yield rows, parts
-                    rows, parts, n_words = [], [], 0
-        yield rows, parts
