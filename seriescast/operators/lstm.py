@@ -24,8 +24,8 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 # Hidden units times sequences that are scored at once, so that the buffers stay in the processor's cache.
 _CACHED_CELLS = 32_768
 
-# Gradients are taken back this many time steps at once, until they fall below the resolution of single precision.
-_STRIDE, _RESOLUTION = 6, 2.0**-24
+# Gradients are taken back this many time steps at once, so that their factors stay in the processor's cache.
+_STRIDE = 6
 
 # The blocks recorded per time step: four gates, the incoming cell, i * g, f * c, and tanh of the outgoing cell.
 _O, _I, _F, _G, _C, _WRITTEN, _KEPT, _SQUASHED = range(8)
@@ -206,9 +206,9 @@ class _TrainedLayer(_Layer):
         return self.h[1:]
 
     def backward(self, d_above: np.ndarray, d_matrix: np.ndarray) -> np.ndarray:
-        """Fill ``d_matrix`` from the gradients of the last hidden states, and return those of the last inputs."""
+        """Fill ``d_matrix`` from the gradients of the last hidden states, and return those of all inputs."""
         lookback, size = len(self._d_feed), len(self.matrix) // 4
-        first_fed, negligible = lookback - len(d_above), _RESOLUTION * np.abs(d_above[-1]).max()
+        first_fed = lookback - len(d_above)
         transposed = np.ascontiguousarray(self.matrix[:, :-2].T)
         d_hidden, d_cell = np.zeros_like(d_above[-1]), np.zeros_like(d_above[-1])
         d_matrix[:] = 0
@@ -227,9 +227,7 @@ class _TrainedLayer(_Layer):
                 d_hidden = transposed.dot(at[1:5].reshape(4 * size, -1), out=self._d_feed[t])[-size:]
             d_gates = factors[:, 1:5].transpose(1, 2, 0, 3).reshape(4 * size, -1)
             d_matrix += d_gates @ self.feed[start:end].transpose(1, 0, 2).reshape(-1, d_gates.shape[1]).T
-            if start <= first_fed and max(np.abs(d_hidden).max(), np.abs(d_cell).max()) <= negligible:
-                break
-        return self._d_feed[start:, :-size]
+        return self._d_feed[:, :-size]
 
     def _local_factors(self, start: int, end: int) -> np.ndarray:
         """Per step, the factors that lead from dh to dc and to o, and from dc to i, f, g and the earlier c."""
