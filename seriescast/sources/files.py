@@ -1,13 +1,26 @@
 """Folders of loose text files as rows, for data that has not been packed into a table yet.
 
-Spark lists no empty files and none whose name starts with '_' or '.', so those give no row.
+Spark's file sources skip empty files and names that start with '_' or '.', yet an empty download or param means
+something. Tasks therefore list and read these folders themselves, through Arrow's file systems.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriescast.execution import materialize, most_tasks
+
+# Arrow's names for the schemes that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_file": pa.bool_()})
+_ENTRY_COLUMNS = "path string, modified_at timestamp, is_file boolean"
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob, on any file system that Spark can read."""
@@ -16,25 +29,51 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
-def _read_tree(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    root = F.lit(f"{matching_paths(spark, folder)[0]}/")
-    return files.select(
-        F.substr("path", F.length(root) + 1).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+def _read_tree(spark: SparkSession, folder: str, wanted: str) -> DataFrame:
+    """The files whose path below the folder matches a regular expression, read once however often they are used."""
+    location = matching_paths(spark, folder)[0]
+    scheme, host = urlsplit(location)[:2]
+    store, top = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
+    root = top.rstrip("/") + location.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(batch["is_file"]).cast(_ENTRY)
+                for entry in batch.to_pylist():
+                    if not entry["is_file"]:
+                        found = store.get_file_info(fs.FileSelector(entry["path"], recursive=recursive))
+                        rows = [(info.path, info.mtime, info.is_file) for info in found]
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
+
+        return entries.mapInArrow(list_folders, _ENTRY_COLUMNS).repartition(most_tasks(spark), "path")
+
+    def content(path: str) -> bytes:
+        with store.open_input_file(path) as file:
+            return file.read()
+
+    @F.arrow_udf("binary")
+    def read(paths: pa.Array) -> pa.Array:
+        return pa.array(map(content, paths.to_pylist()), pa.binary())
+
+    # The upper two levels are dealt out one by one, so that no task lists a crowded experiment's whole tree.
+    entries = spark.createDataFrame([(root, None, False)], _ENTRY_COLUMNS)
+    for recursive in (False, False, True):
+        entries = opened(entries, recursive)
+    file_path = F.substr("path", F.lit(len(root) + 2))
+    files = entries.where(F.col("is_file") & file_path.rlike(wanted))
+    body = read("path").cast("string").alias("body")
+    return materialize(files.select(file_path.alias("file_path"), "modified_at", body))
 
 
 def read_run_store(spark: SparkSession, folder: str) -> DataFrame:
     """A run store's folder tree as the table ``store_files``, without the runs' artifacts."""
-    return _read_tree(spark, folder).where(~F.col("file_path").rlike(r"\A[^/]+/[^/]+/artifacts/"))
+    return _read_tree(spark, folder, r"\A(?![^/]+/[^/]+/artifacts/)")
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``TICKER/*.csv`` of a folder as the table ``bar_files``, each fetched when it was last modified."""
-    files = _read_tree(spark, folder).where(F.col("file_path").rlike(r"\A[^/]+/[^/]+\.csv\z"))
-    return files.select(
+    return _read_tree(spark, folder, r"\A[^/]+/[^/]+\.csv\z").select(
         F.xxhash64("file_path", "modified_at").alias("file_id"),
         F.substring_index("file_path", "/", 1).alias("ticker"),
         F.col("modified_at").alias("fetched_at"),

@@ -71,9 +71,21 @@ def test_a_run_store_is_read_from_its_folder_tree(spark, awkward_dir, tmp_path):
     metrics = run_import.import_store_metrics(spark, data_dir)
     assert_same_rows(metrics, run_sql(awkward_dir, run_import_sql.STORE_METRICS))
 
+    # The table's empty param 'a' cannot be a file, since 'a/b' is one.
     runs = run_sql(awkward_dir, run_import_sql.STORE_RUNS)
-    without_empty_files = [run | {"params": [entry for entry in run["params"] if entry != "a="]} for run in runs]
-    assert_same_rows(run_import.import_store_runs(spark, data_dir), without_empty_files)
+    on_disk = [run | {"params": [entry for entry in run["params"] if entry != "a="]} for run in runs]
+    served = by_key(on_disk, "experiment_id", "run_id")["9", "served-CUT"]
+    for key, value in {"_private": "1", ".hidden": "2", "blank": ""}.items():
+        write_file(data_dir / "store_files/9/served-CUT/params" / key, value, at())
+        served["params"] = sorted([*served["params"], f"{key}={value}"])
+    assert_same_rows(run_import.import_store_runs(spark, data_dir), on_disk)
+
+
+def test_an_empty_download_is_reported(spark, tmp_path):
+    write_file(tmp_path / "bar_files/A/good.csv", "Date,Close\n2025-06-27,1\n", at())
+    write_file(tmp_path / "bar_files/_B/failed.csv", "", at())
+    report = by_key(ingest.bar_file_report(spark, tmp_path), "ticker")
+    assert set(report) == {"A", "_B"} and "empty" in report["_B"].values()
 
 
 def test_downloads_are_read_from_a_folder_per_ticker(spark, tmp_path):
