@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What experiment names begin with, and the session setting that replaces it for all jobs.
 EXPERIMENT_PREFIX = "Forecasting/"
+PREFIX_SETTING = "spark.seriescast.experimentPrefix"
 
 
 def _stock_name() -> Column:
     return F.nullif(F.col("stock_name"), F.lit(""))
 
 
-def experiment_name() -> Column:
+def experiment_name(prefix: str = EXPERIMENT_PREFIX) -> Column:
     """'Forecasting/TICKER_Stock_Name', or 'Forecasting/TICKER' for a stock without a name."""
-    return F.concat(F.lit(EXPERIMENT_PREFIX), F.concat_ws("_", "ticker", F.translate(_stock_name(), " ", "_")))
+    return F.concat(F.lit(prefix), F.concat_ws("_", "ticker", F.translate(_stock_name(), " ", "_")))
 
 
 def stock_label() -> Column:

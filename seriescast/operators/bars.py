@@ -51,16 +51,17 @@ def newest_files(file_bars: DataFrame) -> DataFrame:
     return winners.select(*BAR_KEY, *[f"winner.{name}" for name in (*BAR_VALUES, *BAR_VERSION)])
 
 
-def merge_bars(stored: DataFrame, offered: DataFrame, how: str = "full") -> DataFrame:
-    """The winner of each stored and offered bar, and whether it is 'inserted', 'updated' or 'kept'.
-
-    Both sides hold a bar at most once. With ``how='right'`` only the bars that were offered are returned.
-    """
+def newer_of(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each bar of either side, in the newer of its versions. Both sides hold a bar at most once."""
     old, new = (F.struct(*[f"{side}.{name}" for name in BAR_VERSION]) for side in ("stored", "offered"))
-    action = F.when(F.isnull("stored.fetched_at"), "inserted").when(new > old, "updated").otherwise("kept")
-    winner = [f"if(action = 'kept', stored.{name}, offered.{name}) AS {name}" for name in (*BAR_VALUES, *BAR_VERSION)]
-    pairs = stored.alias("stored").join(offered.alias("offered"), BAR_KEY, how)
-    return pairs.withColumn("action", action).selectExpr(*BAR_KEY, *winner, "action")
+    winner = [f"if(is_newer, offered.{name}, stored.{name}) AS {name}" for name in (*BAR_VALUES, *BAR_VERSION)]
+    pairs = stored.alias("stored").join(offered.alias("offered"), BAR_KEY, "full")
+    return pairs.withColumn("is_newer", new > old).selectExpr(*BAR_KEY, *winner)
+
+
+def accepted(bars: DataFrame, offered: DataFrame) -> DataFrame:
+    """The keys of those bars offered by files that stand in the table."""
+    return bars.where(F.isnotnull("file_id")).join(offered, [*BAR_KEY, *BAR_VERSION], "left_semi").select(BAR_KEY)
 
 
 def of_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.execution import union_all
-from seriescast.functions.naming import experiment_name
+from seriescast.functions.naming import EXPERIMENT_PREFIX, PREFIX_SETTING, experiment_name
 from seriescast.functions.numbers import all_present, is_finite, real_number, whole_number
 from seriescast.operators.skew import first_by, join_on_optional, salted_join, with_row_number
 from seriescast.settings import FINISHED, SETTINGS
@@ -67,27 +67,33 @@ def epoch_values(log: Inputs, *keys: str) -> DataFrame:
 
 
 def with_experiment(stocks: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Stocks with their experiment's name, and its id if it exists."""
+    """Stocks with their experiment's name, under the session's prefix, and its id if it exists."""
+    name = experiment_name(stocks.sparkSession.conf.get(PREFIX_SETTING, EXPERIMENT_PREFIX))
     by_name = experiments.groupBy("experiment_name").agg(F.min("experiment_id").alias("experiment_id"))
-    return stocks.withColumn("experiment_name", experiment_name()).join(by_name, "experiment_name", "left")
+    return stocks.withColumn("experiment_name", name).join(by_name, "experiment_name", "left")
 
 
 def with_registration(stocks: DataFrame, experiments: DataFrame) -> DataFrame:
     """Stocks with their existing experiment or with the id of one to create.
 
-    A new id is 120 bits of a digest, in decimal digits. It needs no counter, so it is the same on every retry. The
-    digest also covers the ids in use, so a name that was freed by renaming does not get its former id again.
+    A new id is 120 bits of the name's digest, in decimal digits. It needs no counter, so it is the same on every retry.
+    Where a renamed experiment still has that id, the digest also covers the ids in use.
     """
+
+    def id_from(*parts: Column | str) -> Column:
+        digest = F.sha2(F.concat_ws("/", *parts), 256)
+        return F.concat(F.lit("1"), *[F.lpad(F.conv(F.substring(digest, at, 15), 16, 10), 19, "0") for at in (1, 16)])
+
     ids_in_use = experiments.agg(F.bit_xor(F.xxhash64("experiment_id")).cast("string")).scalar()
-    digest = F.sha2(F.concat_ws("/", ids_in_use, "experiment_name"), 256)
-    digits = [F.lpad(F.conv(F.substring(digest, start, 15), 16, 10), 19, "0") for start in (1, 16)]
-    existing = F.col("experiment_id")
-    return with_experiment(stocks, experiments).select(
+    taken, existing = experiments.selectExpr("experiment_id AS taken_id").distinct(), F.col("experiment_id")
+    named = with_experiment(stocks, experiments).join(taken, F.col("taken_id") == id_from("experiment_name"), "left")
+    new_id = id_from(F.when(F.isnotnull("taken_id"), ids_in_use), "experiment_name")
+    return named.select(
         "ticker",
         "experiment_name",
         F.when(existing.isNull(), "created").otherwise("existing").alias("action"),
         existing.alias("existing_id"),
-        F.coalesce(existing, F.concat(F.lit("1"), *digits)).alias("experiment_id"),
+        F.coalesce(existing, new_id).alias("experiment_id"),
     )
 
 

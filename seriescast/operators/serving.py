@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.execution import materialize
 from seriescast.functions.calendar import business_day_after
 from seriescast.functions.numbers import is_finite
 from seriescast.operators import lstm
@@ -45,8 +46,12 @@ def is_usable_network() -> Column:
 
 
 def served_networks(tables: Inputs) -> DataFrame:
-    """Every listed stock with its best search's network. ``weights`` is null unless ``status`` is 'ok'."""
-    saved = tables["saved_models"].where("artifact_path = 'best_model'")
+    """Every listed stock with its best search's network. ``weights`` is null unless ``status`` is 'ok'.
+
+    The searches are chosen first, so that the weights of the others are not checked.
+    """
+    best = materialize(best_searches(tables).select("ticker", "stock_name", "status", "run_id", "best_val_loss"))
+    saved = tables["saved_models"].where("artifact_path = 'best_model'").join(best, "run_id", "left_semi")
     checked = saved.withColumn("weights", F.when(is_usable_network(), F.col("weights"))).select("run_id", *NETWORK)
     status = (
         F.when(F.col("status") != "ok", F.col("status"))
@@ -54,7 +59,7 @@ def served_networks(tables: Inputs) -> DataFrame:
         .when(F.isnull("weights"), "bad_model")
         .otherwise("ok")
     )
-    served = join_on_optional(best_searches(tables), checked, "run_id")
+    served = join_on_optional(best, checked, "run_id")
     return served.select("ticker", "stock_name", status.alias("status"), "run_id", "best_val_loss", *NETWORK)
 
 

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriescast.execution import materialize
 from seriescast.functions.calendar import business_day_after, date_text, day_name
 from seriescast.operators import indicators
 from seriescast.operators.bars import (
     BAR_KEY,
+    accepted,
     adjust,
     histories,
     last_period,
-    merge_bars,
     of_tickers,
-    whole_history,
     with_newest_date,
     within,
 )
@@ -119,20 +119,22 @@ def forecast_calendar(spark: SparkSession, data_dir: Folders, n_days: int = MAX_
 def refresh_indicator_table(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Merge downloaded files and bring the stored ``indicators`` up to date.
 
-    A bar affects only its own and later indicators, so only tickers with a changed bar are computed, and only their
-    rows from the earliest change on are upserted and returned. Changes count from the last refresh, so files that were
-    merged by another job or just before a stop are caught up with.
+    A bar affects only its own and later indicators, so only tickers with a new or changed close are computed, and only
+    their rows from the earliest change on are upserted. Changes are found by comparing closes, so new downloads and
+    files that another job merged are caught up with. Returns the rows from the earliest bar on that the files gave.
     """
-    out, columns = Workspace(spark, out_dir), [*BAR_KEY, *indicators.INDICATORS]
-    bars, _ = upsert_files(Inputs(spark, data_dir), out)
-    table, labels = out.table("indicators"), bars.labels()
-    n_covered = max((labels.index(label) + 1 for label in table.labels() if label in labels[:-1]), default=0)
-    before, offered = bars.split_at(labels[n_covered])
-    table.starting_with(indicators.with_indicators(histories(before)).select(columns))
-
-    touched = of_tickers(before, offered.select("ticker").distinct())
-    merged = histories(merge_bars(touched, offered), sized_like=touched.unionByName(offered))
-    first_change = F.min(F.when(F.col("action") != "kept", F.col("bar_date"))).over(whole_history())
-    changed = merged.withColumn("first_change", first_change).where(F.isnotnull("first_change"))
-    refreshed = indicators.with_indicators(changed).where("bar_date >= first_change")
-    return table.upsert(refreshed.select(columns), labels[-1])
+    tables, out, columns = Inputs(spark, data_dir), Workspace(spark, out_dir), [*BAR_KEY, *indicators.INDICATORS]
+    table = out.table("indicators")
+    if not table.exists():
+        table.replace(indicators.with_indicators(read_histories(tables)).select(columns))
+    bars, offered = upsert_files(tables, out)
+
+    def first_changes(changed: DataFrame) -> DataFrame:
+        return changed.groupBy("ticker").agg(F.min("bar_date").alias("first_change"))
+
+    closes = bars.select(*BAR_KEY, "close_px")
+    stale = materialize(first_changes(closes.subtract(table.read().select(closes.columns))))
+    refreshed = indicators.with_indicators(histories(of_tickers(closes, stale)).join(stale, "ticker"))
+    current = table.merge(refreshed.where("bar_date >= first_change").select(columns))
+    since_files = current.join(first_changes(accepted(bars, offered)), "ticker").where("bar_date >= first_change")
+    return since_files.select(columns)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriescast.execution import cached, side_by_side
-from seriescast.operators.bars import BAR_KEY, merge_bars, newest_downloads, newest_files
+from seriescast.execution import cached, materialize, side_by_side
+from seriescast.operators.bars import BAR_KEY, BAR_VERSION, newer_of, newest_downloads, newest_files
 from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
 from seriescast.sources.bar_files import file_outcomes, good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.schemas import MERGED_BARS
-from seriescast.sources.tables import Table, Workspace
+from seriescast.sources.tables import Workspace
 
 
 def current_bars(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -19,8 +19,9 @@ def current_bars(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
 
     Writes ``daily_bars``, which other jobs can read in place of the raw downloads.
     """
-    downloads = Inputs(spark, data_dir)["daily_bars"].dropDuplicates([*BAR_KEY, "fetched_at"])
-    return Workspace(spark, out_dir).publish(daily_bars=newest_downloads(downloads, F.count("*").alias("downloads")))
+    downloads = Inputs(spark, data_dir)["daily_bars"]
+    counts = downloads.groupBy(BAR_KEY).agg(F.count_distinct("fetched_at").alias("downloads"))
+    return Workspace(spark, out_dir).publish(daily_bars=newest_downloads(downloads).join(counts, BAR_KEY))
 
 
 def load_bar_files(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -37,33 +38,39 @@ def bar_file_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return file_outcomes(parse_lines(Inputs(spark, data_dir)["bar_files"]))
 
 
-def upsert_files(tables: Inputs, out: Workspace) -> tuple[Table, str]:
-    """Upsert the files' bars into ``daily_bars``, which starts from the downloads, and quarantine what is bad.
+def downloaded_bars(tables: Inputs) -> DataFrame:
+    """The input's newest download of each day, with the columns of the bar table that files are merged into."""
+    return newest_downloads(tables["daily_bars"], F.lit(None).cast("bigint").alias("file_id"))
 
-    Returns the bar table and the label of these writes, a fingerprint of the files' lines. The same files again, after
-    a stop at any point or after success, only add the writes that are missing.
+
+def upsert_files(tables: Inputs, out: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Bring what is new in the downloads and the files into ``daily_bars``, and quarantine what is bad.
+
+    Returns the table's bars, and the files' newest bar of each day. The same input again, after a stop at any point or
+    after success, only adds the writes that are missing.
     """
-    bars = out.table("daily_bars", MERGED_BARS)
-    downloaded = newest_downloads(tables["daily_bars"], F.lit(None).cast("bigint").alias("file_id"))
     with cached(parse_lines(tables["bar_files"])) as lines:
-        fingerprint = lines.selectExpr("concat_ws('-', 'files', count(*), hex(bit_xor(xxhash64(*))))")
-        _, (label,) = side_by_side(out.spark, lambda: bars.starting_with(downloaded), fingerprint.first)
-        side_by_side(
+        offered = materialize(newest_files(good_bars(lines)))
+        bars, _ = side_by_side(
             out.spark,
-            lambda: bars.upsert(newest_files(good_bars(lines)), label),
-            lambda: out.table("rejected_lines").upsert(rejected_lines(lines), label),
+            lambda: out.table("daily_bars", MERGED_BARS).merge(newer_of(downloaded_bars(tables), offered)),
+            lambda: out.table("rejected_lines").merge(rejected_lines(lines)),
         )
-    return bars, label
+    return bars, offered
 
 
 def merge_bar_files(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Upsert downloaded files into the bar table: newer downloads correct older ones and stale files change nothing.
 
-    Returns every bar with its winning file and whether it was 'inserted', 'updated' or 'kept'. Writes ``daily_bars``
-    and ``rejected_lines``.
+    Returns every bar with its winning file, and whether the given files 'inserted' it, 'updated' a downloaded one or
+    'kept' it. Writes ``daily_bars`` and ``rejected_lines``.
     """
-    bars, label = upsert_files(Inputs(spark, data_dir), Workspace(spark, out_dir))
-    return merge_bars(*bars.split_at(label))
+    tables = Inputs(spark, data_dir)
+    bars, offered = upsert_files(tables, Workspace(spark, out_dir))
+    known = downloaded_bars(tables).select(*BAR_KEY, F.lit("updated").alias("effect"))
+    offers = offered.select(*BAR_KEY, F.struct(*BAR_VERSION).alias("offer")).join(known, BAR_KEY, "left")
+    action = F.when(F.col("offer") == F.struct(*BAR_VERSION), F.coalesce("effect", F.lit("inserted"))).otherwise("kept")
+    return bars.join(offers, BAR_KEY, "left").select(*bars.columns, action.alias("action"))
 
 
 def bars_from_trades(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:

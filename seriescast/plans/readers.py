@@ -9,6 +9,7 @@ from seriescast.operators.bars import histories, newest_downloads, of_tickers
 from seriescast.operators.features import features
 from seriescast.operators.sequences import Extent, targets, with_sequences
 from seriescast.sources.inputs import Inputs
+from seriescast.sources.tables import Workspace
 
 
 def read_bars(tables: Inputs) -> DataFrame:
@@ -37,7 +38,12 @@ def read_ready_stocks(tables: Inputs, extent: Extent) -> DataFrame:
     return serving.ready_stocks(serving.served_networks(tables), series)
 
 
-def read_serving_state(tables: Inputs, extent: Extent) -> DataFrame:
-    """Like ``read_ready_stocks``, but with all listed stocks and a ``status`` that tells which are 'ready'."""
+def read_serving_state(tables: Inputs, extent: Extent, preloaded_dir: str | None = None) -> DataFrame:
+    """Like ``read_ready_stocks``, but with all listed stocks and a ``status`` that tells which are 'ready'.
+
+    With ``preloaded_dir`` it is the state that the start-up job left there, whose series have the held-out extent.
+    """
+    if preloaded_dir:
+        return Workspace(tables.spark, preloaded_dir).table("serving_state").read()
     series = serving.stock_series(read_listed_histories(tables), extent)
     return serving.serving_state(serving.served_networks(tables), series, tables["daily_bars"])

@@ -36,13 +36,15 @@ def validate_requests(spark: SparkSession, data_dir: Folders, out_dir: str | Non
         )
 
 
-def answer_requests(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def answer_requests(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, preloaded_dir: str | None = None
+) -> DataFrame:
     """Answer all calls as one batch, from raw request, run log and bars to predicted price.
 
-    Writes ``answers``.
+    Writes ``answers``. With ``preloaded_dir`` it starts from the ``serving_state`` there and reads only the calls.
     """
     tables = Inputs(spark, data_dir)
-    validated = _validated(tables, answer_sheet(read_serving_state(tables, Extent.LAST)))
+    validated = _validated(tables, answer_sheet(read_serving_state(tables, Extent.LAST, preloaded_dir)))
     return Workspace(spark, out_dir).publish(answers=answers(validated)).select("request_id", *ANSWER)
 
 

@@ -1,9 +1,8 @@
-"""Output tables: ordinary Spark writes, arranged so that a stopped job never damages what is already there.
+"""Output tables: ordinary Spark writes that never overwrite or delete what an earlier run has left.
 
 Every write goes to a new folder ``TABLE/commit=NUMBER-KIND-ATTEMPT-LABEL`` and counts only once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or deleted. A write with a label happens at most once, which is what
-makes restarted jobs and replayed micro-batches safe. An upsert costs as much as its own rows: it stores them, and
-reading picks each key's winner. A table is written by one job at a time.
+``_SUCCESS`` marker there. ``replace``, ``merge`` and ``add_missing`` write nothing if the table would not change, so a
+rerun leaves its files as they are. A table is written by one job at a time.
 """
 
 from __future__ import annotations
@@ -12,19 +11,17 @@ import uuid
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriescast.execution import no_rows, scratch_folder, side_by_side
+from seriescast.execution import materialize, no_rows, scratch_folder, side_by_side
 from seriescast.sources.files import matching_paths
 from seriescast.sources.layouts import LAYOUTS, Layout
 
-UPSERTS_BEFORE_COMPACTION = 64
-
 
 class Commit(NamedTuple):
-    """One finished write. Of kind 'add' it holds further rows; of kind 'replace' or 'compact', the whole table."""
+    """One finished write. Of kind 'add' it holds further rows; of kind 'replace', the whole table."""
 
     number: str
     kind: str
@@ -39,82 +36,80 @@ class Table:
         self.spark, self.name, self.path = spark, name, f"{folder}/{name}"
         self._layout, self._schema = LAYOUTS.get(name, Layout()), schema
         markers = matching_paths(spark, f"{self.path}/commit=*/_SUCCESS")
-        self._commits = [Commit(*marker.split("/")[-2].removeprefix("commit=").split("-", 3)) for marker in markers]
+        commits = [Commit(*marker.split("/")[-2].removeprefix("commit=").split("-", 3)) for marker in markers]
+        self._commits = commits[max((i for i, commit in enumerate(commits) if commit.kind != "add"), default=0) :]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._commits)
 
-    def n_writes(self) -> int:
-        """The number of finished writes, which identifies the state of a table that is only appended to."""
-        return len(self._commits)
-
-    def labels(self) -> list[str]:
-        """The labels of the writes since the table was last replaced, oldest first."""
-        return list(self._labelled())
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self._scan([self._write(rows, "replace")]).drop("commit")
-
-    def starting_with(self, rows: DataFrame) -> Table:
-        """This table, filled with ``rows`` if it does not exist yet."""
-        if not self.exists():
-            self._write(rows, "replace")
-        return self
+        if self.exists() and self.read().dtypes == rows.dtypes:
+            rows = materialize(rows)
+            if _checksum(rows) == _checksum(self.read()):
+                return self.read()
+        self._commits = [self._write(rows, "replace")]
+        return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as stored. If the label was written before, those earlier rows are returned."""
-        return self._scan([self._labelled().get(label) or self._write(rows, "add", label)]).drop("commit")
+        earlier = [commit for commit in self._commits if label and commit.label == label]
+        return self._scan(earlier or [self._write(rows, "add", label)]).drop("commit")
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Like ``append`` for rows, at most one per key, that supersede older rows with the same key."""
+        """Like ``append`` for rows, at most one per key, that supersede older ones. The table is not read."""
         if not self._layout.key:
             raise ValueError(f"Table {self.name!r} has no declared key.")
-        if len(_since(self._commits, "replace", "compact")) > UPSERTS_BEFORE_COMPACTION:
-            self.compact()
         return self.append(rows, label)
 
-    def compact(self) -> None:
-        """Rewrite the content as one commit, which is read without resolving keys."""
-        self._write(self.read(), "compact")
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Upsert those of the rows that change the table, and return its new content."""
+        if not self.exists():
+            return self.upsert(rows)
+        key, version = list(self._layout.key), self._version(rows)
+        compared = F.struct(*(version or rows.columns))
+        stored = self.read().select(*key, compared.alias("_stored"))
+        wins = compared > F.col("_stored") if version else compared != F.col("_stored")
+        return self._extend(rows.join(stored, key, "left").where(F.isnull("_stored") | wins).select(rows.columns))
+
+    def add_missing(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Append the rows whose key, or without one whose whole content, is not there yet; return the new content."""
+        if not self.exists():
+            return self.append(rows)
+        return self._extend(rows.join(self.read(), key, "left_anti") if key else rows.subtract(self.read()))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows; none if it has a declared schema and has not been written yet.
 
         ``matching`` holds some of the key columns and keeps only rows with those values, before keys are resolved.
         """
-        return self._content(self._commits, matching)
-
-    def split_at(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The table as it was before a label was written, and the rows that were added from then on."""
-        position = self._commits.index(self._labelled()[label])
-        added = [commit for commit in self._commits[position:] if commit.kind == "add"]
-        return self._content(self._commits[:position]), self._content(added)
-
-    def _content(self, commits: list[Commit], matching: DataFrame | None = None) -> DataFrame:
-        live = _since(commits, "replace", "compact")
-        if not live:
+        commits = list(self._commits)
+        if not commits:
             if self._schema is None:
                 raise FileNotFoundError(f"No table has been written at {self.path}.")
             return no_rows(self.spark, self._schema)
-        rows = self._scan(live)
+        rows = self._scan(commits)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self._winners(rows) if len(live) > 1 and self._layout.key else rows.drop("commit")
+        return self._winners(rows) if len(commits) > 1 and self._layout.key else rows.drop("commit")
+
+    def _extend(self, rows: DataFrame) -> DataFrame:
+        if not (rows := materialize(rows)).isEmpty():
+            self.append(rows)
+        return self.read()
+
+    def _version(self, rows: DataFrame) -> list[str]:
+        return [name for name in self._layout.version if name in rows.columns]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Each key's winning row. Rows of equal version are copies, so it can be picked column by column."""
         key, columns = self._layout.key, rows.drop("commit").columns
-        version = [name for name in self._layout.version if name in columns]
-        version = version or [F.substring_index("commit", "-", 1).cast("int")]
+        version = self._version(rows) or [F.substring_index("commit", "-", 1).cast("int")]
         order = version[0] if len(version) == 1 else F.struct(*version)
         values = [F.max_by(name, order).alias(name) for name in columns if name not in key]
         return rows.groupBy(*key).agg(*values).select(columns)
 
-    def _labelled(self) -> dict[str, Commit]:
-        return {commit.label: commit for commit in _since(self._commits, "replace") if commit.label}
-
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={'-'.join(commit)}"
 
@@ -137,9 +132,10 @@ class Table:
         return reader.load(folders, schema=self._schema)
 
 
-def _since(commits: list[Commit], *kinds: str) -> list[Commit]:
-    """The commits from the last one of these kinds on."""
-    return commits[max((i for i, commit in enumerate(commits) if commit.kind in kinds), default=0) :]
+def _checksum(rows: DataFrame) -> Row:
+    """A value that depends on all the rows but not on their order."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)"))).first()
 
 
 class Workspace:

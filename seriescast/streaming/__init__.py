@@ -1,11 +1,10 @@
 """Continuous jobs.
 
 Each takes a streaming DataFrame, such as ``sources.inputs.read_stream`` gives, and keeps a table in ``out_dir``
-current. By default none drops a row for being late and none counts a repeated row twice, so the table always equals
-what the batch job would give for the rows received so far. Started again on the same ``out_dir``, a job carries on
+current. None drops a row for being late and none counts a repeated row twice, so the table always equals what the
+batch job would give for the rows received so far. Started again on the same ``out_dir``, a job carries on
 where it stopped.
 
 With ``every``, such as '1 minute', a job runs until it is stopped; without, until it has worked through what has
-arrived. Jobs that remember every id also take ``late_after``, such as '7 days': a watermark that lets Spark forget
-older ids, at the price of dropping rows that arrive later than that.
+arrived.
 """

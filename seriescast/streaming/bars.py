@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seriescast.execution import cached, materialize, side_by_side
+from seriescast.execution import cached, materialize, most_tasks, side_by_side
 from seriescast.operators import serving
 from seriescast.operators.bars import newest_downloads, newest_files, of_tickers
 from seriescast.operators.indicators import newest_indicators
@@ -16,7 +17,7 @@ from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.schemas import MERGED_BARS, SCHEMAS
 from seriescast.sources.tables import Workspace
 from seriescast.streaming.histories import bars_of, changed_histories
-from seriescast.streaming.runner import RunningStream, computed, start, with_lateness
+from seriescast.streaming.runner import RunningStream, computed, start
 
 LATEST_INDICATORS = (
     "ticker string, n_bars bigint, bar_date date, close_px double, ret double, ma20 double, ma50 double, "
@@ -52,15 +53,13 @@ def keep_file_bars(files: DataFrame, out_dir: str | None = None, every: str | No
     return start(files, out, "files", on_batch, bars.read, every)
 
 
-def keep_trade_bars(
-    trades: DataFrame, out_dir: str | None = None, every: str | None = None, late_after: str | None = None
-) -> RunningStream:
+def keep_trade_bars(trades: DataFrame, out_dir: str | None = None, every: str | None = None) -> RunningStream:
     """Keep ``trade_bars`` current from single trades; a late trade still corrects its day.
 
     Spark's state holds the trades seen and the running bars. Unusable trades are listed in ``rejected_trades``.
     """
     out = Workspace(trades.sparkSession, out_dir)
-    summary = summarise_trades(with_lateness(trades, "trade_ts", late_after))
+    summary = summarise_trades(trades)
     bars, rejected = out.table("trade_bars", trade_bars(summary).schema), out.table("rejected_trades")
 
     def on_batch(batch: DataFrame, label: str) -> None:
@@ -92,14 +91,19 @@ def keep_forecasts(
     """Forecast a stock anew whenever its bars change, with the networks that are served when the job starts.
 
     ``latest_forecasts`` has one row per stock with its status, so a stock that is no longer ready loses its forecast.
+    The networks are stored in buckets by ticker, and a micro-batch reads only the buckets of its stocks.
     """
     serving.check_horizon(n_days)
     out = Workspace(downloads.sparkSession, out_dir)
-    networks = materialize(serving.served_networks(Inputs(out.spark, data_dir)))
+    bucket = F.pmod(F.hash("ticker"), F.lit(most_tasks(out.spark))).alias("bucket")
+    served = serving.served_networks(Inputs(out.spark, data_dir)).select("*", bucket)
+    bucketed = materialize(served.repartition("bucket"), partition_by="bucket")
     latest = out.table("latest_forecasts", LATEST_FORECASTS)
 
     def on_batch(batch: DataFrame, label: str) -> None:
         with computed(batch) as changed:
+            touched = [row.bucket for row in changed.select(bucket).distinct().collect()]
+            networks = bucketed.where(F.col("bucket").isin(touched))
             series = serving.stock_series(bars_of(of_tickers(changed, networks.where("status = 'ok'"))), Extent.LAST)
             state = serving.serving_state(of_tickers(networks, changed), series, changed)
             forecasts = serving.with_forecast(state, n_days)

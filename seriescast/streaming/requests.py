@@ -16,7 +16,7 @@ from seriescast.operators.sequences import Extent
 from seriescast.plans.readers import read_serving_state
 from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.tables import Workspace
-from seriescast.streaming.runner import RunningStream, computed, start, with_lateness
+from seriescast.streaming.runner import RunningStream, computed, start
 
 ANSWERS = (
     "request_id bigint, received_at timestamp, outcome string, status_code int, n_points bigint, "
@@ -25,9 +25,9 @@ ANSWERS = (
 TRAFFIC = "hour_start timestamp, outcome string, n_requests bigint, n_low_reliability bigint, max_horizon int"
 
 
-def _first_deliveries(calls: DataFrame, late_after: str | None) -> DataFrame:
-    """Each call once. A repeat carries the time of its original, and with it in the key old ids can be forgotten."""
-    return with_lateness(calls, "received_at", late_after).dropDuplicates(["request_id", "received_at"])
+def _first_deliveries(calls: DataFrame) -> DataFrame:
+    """Each call once. A repeat carries the time of its original."""
+    return calls.dropDuplicates(["request_id", "received_at"])
 
 
 def keep_answering(
@@ -35,7 +35,6 @@ def keep_answering(
     data_dir: Folders,
     out_dir: str | None = None,
     every: str | None = None,
-    late_after: str | None = None,
     preloaded_dir: str | None = None,
 ) -> RunningStream:
     """Append one answer per call to ``answers``, however often the call is delivered.
@@ -44,17 +43,14 @@ def keep_answering(
     ``preloaded_dir``, or else from the input tables.
     """
     out = Workspace(calls.sparkSession, out_dir)
-    if preloaded_dir:
-        state = Workspace(out.spark, preloaded_dir).table("serving_state").read()
-    else:
-        state = read_serving_state(Inputs(out.spark, data_dir), Extent.LAST)
+    state = read_serving_state(Inputs(out.spark, data_dir), Extent.LAST, preloaded_dir)
     sheet, answered = materialize(answer_sheet(state)), out.table("answers", ANSWERS)
 
     def on_batch(batch: DataFrame, label: str) -> None:
         with computed(batch) as new_calls:
             answered.append(answers(validate(new_calls, sheet)), label)
 
-    return start(_first_deliveries(calls, late_after), out, "answers", on_batch, answered.read, every)
+    return start(_first_deliveries(calls), out, "answers", on_batch, answered.read, every)
 
 
 def keep_traffic(
@@ -62,7 +58,6 @@ def keep_traffic(
     data_dir: Folders,
     out_dir: str | None = None,
     every: str | None = None,
-    late_after: str | None = None,
 ) -> RunningStream:
     """Count calls per UTC hour and outcome in ``request_traffic``; a late call counts in its own hour."""
     out, key = Workspace(calls.sparkSession, out_dir), ["hour_start", "outcome"]
@@ -84,4 +79,4 @@ def keep_traffic(
             )
             traffic.upsert(totals, label)
 
-    return start(_first_deliveries(calls, late_after), out, "traffic", on_batch, traffic.read, every)
+    return start(_first_deliveries(calls), out, "traffic", on_batch, traffic.read, every)

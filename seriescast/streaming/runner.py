@@ -67,8 +67,3 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
     with cached(batch.withColumn("_projected", F.lit(True))) as rows:
         rows.write.format("noop").mode("append").save()
         yield rows.drop("_projected")
-
-
-def with_lateness(stream: DataFrame, event_time: str, late_after: str | None) -> DataFrame:
-    """The stream with a watermark, if a limit to lateness is given."""
-    return stream.withWatermark(event_time, late_after) if late_after else stream

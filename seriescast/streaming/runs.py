@@ -64,7 +64,7 @@ def keep_served_runs(
         logged = latest.selectExpr("run_id", "line.step", "line.logged_at", "line.metric_value AS best_val_loss")
         touched = losses.upsert(logged.join(candidates, "run_id"), label).select("ticker").distinct()
         n_candidates = F.count("*").alias("n_candidates")
-        chosen = first_by(losses.read(), "ticker", runlog.lowest_loss_first(), n_candidates).join(touched, "ticker")
+        chosen = first_by(losses.read(matching=touched), "ticker", runlog.lowest_loss_first(), n_candidates)
         served.upsert(chosen.select("ticker", "run_id", "best_val_loss", "n_candidates"), label)
 
     return start(metric_lines.where("metric_key = 'best_val_loss'"), out, "served", on_batch, served.read, every)

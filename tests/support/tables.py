@@ -70,6 +70,11 @@ def stored(spark, out_dir, name):
     return Workspace(spark, out_dir).table(name).read()
 
 
+def files_in(folder):
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def json_documents(out_dir, name):
     """The documents that were published last, read without Spark."""
     newest = max(Path(out_dir, name).glob("commit=*"))

@@ -22,18 +22,18 @@ from seriescast.settings import FEATURES
 from tests.support import awkward, brute_force
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql
-from tests.support.tables import at, json_documents, stopping_at, stored, write_tables
+from tests.support.tables import at, files_in, json_documents, stopping_at, stored, write_tables
 from tests.support.tables import history as bars_with_closes
 
 RESTARTS = [
     (ingest.current_bars, "daily_bars", 1),
-    (ingest.merge_bar_files, "daily_bars", 2),
+    (ingest.merge_bar_files, "daily_bars", 1),
     (ingest.merge_bar_files, "rejected_lines", 1),
     (history.refresh_indicator_table, "indicators", 2),
     (datasets.prepare_training_dataset, "bounds", 1),
     (forecasts.daily_forecast_refresh, "published_forecasts", 1),
-    (run_import.merge_store_into_log, "run_metrics", 2),
-    (run_import.merge_store_into_log, "runs", 2),
+    (run_import.merge_store_into_log, "run_metrics", 1),
+    (run_import.merge_store_into_log, "runs", 1),
     (run_import.publish_run_log, "rejected_entries", 1),
 ]
 
@@ -50,6 +50,58 @@ def test_a_stop_and_two_reruns_equal_one_clean_run(spark, awkward_dir, out_dir,
         assert_same_rows(stored(spark, out_dir, written.name), stored(spark, clean_dir, written.name))
 
 
+@pytest.fixture(scope="module")
+def grown_dir(tmp_path_factory):
+    """The awkward tables with a new bar, a corrected bar, a new stock and its experiment, and a new run."""
+    tables = awkward.tables()
+    tables["daily_bars"] += bars_with_closes("LONG", [120.0], date(2025, 7, 21), at(9))
+    tables["daily_bars"] += bars_with_closes("TWO", [77.0], fetched_at=at(9))
+    tables["stocks"].append(("ADDED", None))
+    tables["experiments"].append(("777", "Forecasting/ADDED", at(), "active"))
+    tables["runs"].append(("added", "777", None, at(), None, 1, "active"))
+    tables["run_params"].append(("added", "n_trials", "5"))
+    tables["run_metrics"].append(("added", "val_loss", at(), 0.5, 0))
+    return write_tables(tmp_path_factory.mktemp("grown"), **tables)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ingest.merge_bar_files, ["daily_bars"]),
+        (history.refresh_indicator_table, ["indicators"]),
+        (forecasts.daily_forecast_refresh, ["unserved_stocks"]),
+        (run_import.merge_store_into_log, ["experiments", "runs", "run_params", "run_metrics"]),
+    ],
+)
+def test_a_reused_folder_takes_in_new_input_like_a_fresh_one(spark, awkward_dir, grown_dir, tmp_path, job, tables):
+    reused, fresh = str(tmp_path / "reused"), str(tmp_path / "fresh")
+    job(spark, awkward_dir, reused)
+    assert_same_rows(job(spark, grown_dir, reused), job(spark, grown_dir, fresh))
+    for name in tables:
+        assert_same_rows(stored(spark, reused, name), stored(spark, fresh, name))
+
+
+def test_an_experiment_that_the_input_has_gained_is_not_created_again(spark, awkward_dir, grown_dir, out_dir):
+    run_import.register_experiments(spark, awkward_dir, out_dir)
+    reused, fresh = (rows_of(run_import.register_experiments(spark, grown_dir, folder)) for folder in (out_dir, None))
+    assert list(by_key(reused, "ticker")["ADDED"].values())[2:] == ["existing", "777", "777"]
+    assert_same_rows(reused, fresh, ignoring=["action", "existing_id"])
+
+
+@pytest.mark.parametrize("job", [ingest.current_bars, ingest.merge_bar_files])
+def test_a_plain_read_gives_each_bar_once_after_a_rerun(spark, awkward_dir, out_dir, job):
+    for _ in range(2):
+        bars = job(spark, awkward_dir, out_dir)
+    assert_same_rows(spark.read.parquet(f"{out_dir}/daily_bars"), bars, ignoring=["commit", "action"])
+
+
+def test_the_prefix_of_experiment_names_can_be_set(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stocks=[("A", None)], experiments=[("7", "Prices/A", at(), "active")])
+    session = spark.newSession()
+    session.conf.set("spark.seriescast.experimentPrefix", "Prices/")
+    assert run_import.register_experiments(session, data_dir).first().existing_id == "7"
+
+
 def test_bad_files_and_lines_are_quarantined_with_their_reason(spark, awkward_dir, out_dir):
     bars = by_key(ingest.load_bar_files(spark, awkward_dir, out_dir), "file_id", "bar_date")
     assert list(bars[1, date(2025, 6, 30)].values())[3:9] == [None, 150.0, -0.1, 99.25, 99.0, 7]
@@ -70,8 +122,9 @@ def test_deliveries_in_any_grouping_lead_to_the_same_bars_and_indicators(spark,
     files = sorted(tables["bar_files"], key=lambda file: -file[0])
     for number, delivery in enumerate([files[::2], files[1::2], files[-3:]]):
         data_dir = write_tables(tmp_path / f"delivery{number}", daily_bars=tables["daily_bars"], bar_files=delivery)
-        changed = history.refresh_indicator_table(spark, data_dir, out_dir)
-    assert changed.isEmpty()
+        before = files_in(out_dir)
+        history.refresh_indicator_table(spark, data_dir, out_dir)
+    assert files_in(out_dir) == before
 
     merged = run_sql(awkward_dir, ingest_sql.MERGED_BARS)
     assert_same_rows(stored(spark, out_dir, "daily_bars"), merged, ignoring=["action"])
@@ -90,7 +143,7 @@ def test_indicators_catch_up_with_files_that_another_job_merged(spark, out_dir,
 
     history.refresh_indicator_table(spark, delivery("A"), out_dir)
     ingest.merge_bar_files(spark, delivery("B"), out_dir)
-    assert set(by_key(history.refresh_indicator_table(spark, delivery("C"), out_dir), "ticker")) == {"B", "C"}
+    assert set(by_key(history.refresh_indicator_table(spark, delivery("C"), out_dir), "ticker")) == {"C"}
     newest = stored(spark, out_dir, "indicators").where("bar_date = '2025-06-30'").select("ticker", "ret")
     assert dict(newest.collect()) == dict.fromkeys("ABC", 0.5)
 

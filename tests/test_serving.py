@@ -179,7 +179,18 @@ def test_forecast_documents_for_all_stocks_and_then_for_one(spark, data_dir, out
 
     single = forecasts.forecast_documents(spark, data_dir, out_dir, n_days=40, ticker=stocks[0].ticker)
     assert_close(single, [forecast_document(stocks[0], 40)])
-    assert [document["name"] for document in json_documents(out_dir, "forecast_documents")] == [stocks[0].name]
+    horizons = {document["ticker"]: document["n_days"] for document in json_documents(out_dir, "forecast_documents")}
+    assert horizons == {s.ticker: 5 for s in stocks} | {stocks[0].ticker: 40}
+    assert len(json_documents(out_dir, "forecast_errors")) == len(statuses(data_dir)) - len(stocks)
+
+
+def test_one_ticker_is_served_from_the_preloaded_state_alone(spark, awkward_dir, out_dir, tmp_path):
+    models.preload_serving_state(spark, awkward_dir, out_dir)
+    stock = ready_stocks(awkward_dir)[0]
+    single = forecasts.forecast_documents(spark, tmp_path / "no tables", ticker=stock.ticker, preloaded_dir=out_dir)
+    assert_close(single, [forecast_document(stock, 5)])
+    preloaded = requests.answer_requests(spark, awkward_dir, preloaded_dir=out_dir)
+    assert_same_rows(preloaded, requests.answer_requests(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("arguments", [{"n_days": 0}, {"n_days": 41}, {"n_days": 2.5}, {"ticker": "long"}])

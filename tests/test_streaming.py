@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriescast.plans import forecasts, history_sql, ingest_sql, models, requests, requests_sql, run_reports_sql
-from seriescast.sources import tables
 from seriescast.sources.inputs import Inputs, read_stream
 from seriescast.streaming import bars, runner, runs
 from seriescast.streaming import requests as calls
@@ -44,8 +43,7 @@ def interrupted(spark, tmp_path):
     return run
 
 
-def test_bars(interrupted, awkward_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 1)
+def test_bars(interrupted, awkward_dir, out_dir):
     result = interrupted("daily_bars", lambda stream: bars.keep_bars(stream, out_dir), "daily_bars")
     assert_same_rows(result, run_sql(awkward_dir, ingest_sql.CURRENT_BARS), ignoring=["downloads"])
 
@@ -71,16 +69,14 @@ def test_trade_bars(spark, interrupted, awkward_dir, out_dir):
     assert set(by_key(stored(spark, out_dir, "rejected_trades"), "trade_id")) == {7, *range(10, 17)}
 
 
-def test_a_limit_to_lateness_lets_old_trades_be_forgotten(spark, out_dir, tmp_path):
+def test_a_trade_that_is_days_late_still_corrects_its_day(spark, out_dir, tmp_path):
     def trade(trade_id, day, price):
         return trade_id, "A", at(day * awkward.DAY + trade_id), price, 1
 
     feed = Feed(spark, tmp_path / "landing", "trades")
     for batch in [[trade(1, 0, 10.0), trade(2, 9, 20.0)], [trade(3, 0, 99.0), trade(4, 8, 30.0), trade(2, 9, 20.0)]]:
-        job = bars.keep_trade_bars(feed.land(batch), out_dir, late_after="2 days")
-        result = job.finish()
-    assert sorted((bar["close_px"], bar["n_trades"]) for bar in rows_of(result)) == [(10, 1), (20, 1), (30, 1)]
-    assert [state.numRowsTotal for state in job.query.lastProgress.stateOperators] == [2, 2]
+        result = bars.keep_trade_bars(feed.land(batch), out_dir).finish()
+    assert sorted((bar["close_px"], bar["n_trades"]) for bar in rows_of(result)) == [(20, 1), (30, 1), (99, 2)]
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):

@@ -1,15 +1,13 @@
 """Output tables and input folders."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from seriescast.execution import scratch_folder
-from seriescast.sources import tables
 from seriescast.sources.inputs import Inputs
 from seriescast.sources.tables import Workspace
-from tests.support.tables import stopping_at, stored
+from tests.support.tables import files_in, stopping_at, stored
 
 
 @pytest.fixture
@@ -28,23 +26,33 @@ def test_an_upsert_supersedes_by_key_and_a_label_is_written_once(spark, out_dir,
     reopened = Workspace(spark, out_dir).table("served_runs")
     assert content(reopened.upsert(rows(a="9"), "second")) == [("b", "2"), ("c", "2")]
     assert content(reopened.read()) == [("a", "1"), ("b", "2"), ("c", "2")]
-    assert list(map(content, reopened.split_at("second"))) == [[("a", "1"), ("b", "1")], [("b", "2"), ("c", "2")]]
     assert content(reopened.read(matching=rows(b="").select("ticker"))) == [("b", "2")]
 
 
-def test_compaction_keeps_rows_and_labels_while_replacing_forgets_both(spark, out_dir, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+def test_writes_that_would_change_nothing_leave_no_file(spark, out_dir, rows):
     table = Workspace(spark, out_dir).table("served_runs")
-    for n in range(5):
-        table.upsert(rows(**{"a": str(n), f"k{n}": "x"}), f"batch-{n}")
-    table.upsert(rows(a="again"), "batch-0")
-    assert content(stored(spark, out_dir, "served_runs")) == [("a", "4"), *[(f"k{n}", "x") for n in range(5)]]
-    assert list(Path(table.path).glob("*-compact-*"))
-    before, added = map(content, table.split_at("batch-1"))
-    assert (before, added) == ([("a", "0"), ("k0", "x")], [("a", "4"), *[(f"k{n}", "x") for n in range(1, 5)]])
-
-    table.replace(rows(z="1"))
-    assert table.labels() == [] and content(table.read()) == [("z", "1")]
+    table.replace(rows(a="1", b=None))
+    before = files_in(out_dir)
+    for write in (table.replace, table.merge, table.add_missing):
+        assert content(write(rows(b=None, a="1"))) == [("a", "1"), ("b", None)]
+    table.add_missing(rows(a="other"), "ticker")
+    assert files_in(out_dir) == before
+
+
+def test_a_merge_writes_only_the_rows_that_change_and_touches_no_earlier_file(spark, out_dir, rows):
+    table = Workspace(spark, out_dir).table("served_runs")
+    table.merge(rows(a="1", b="1", c="1"))
+    before = files_in(out_dir)
+    assert content(table.merge(rows(a="1", b=None, d="2"))) == [("a", "1"), ("b", None), ("c", "1"), ("d", "2")]
+    assert before.items() < files_in(out_dir).items() and spark.read.parquet(table.path).count() == 5
+
+
+def test_replacing_forgets_rows_and_labels(spark, out_dir, rows):
+    table = Workspace(spark, out_dir).table("served_runs")
+    table.upsert(rows(a="1"), "batch-0")
+    assert content(table.replace(rows(z="1"))) == [("z", "1")]
+    Workspace(spark, out_dir).table("served_runs").upsert(rows(a="again"), "batch-0")
+    assert content(stored(spark, out_dir, "served_runs")) == [("a", "again"), ("z", "1")]
 
 
 def test_a_half_written_commit_is_never_read(spark, out_dir, rows):
