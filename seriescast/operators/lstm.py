@@ -12,6 +12,7 @@ a time step costs one matrix product. The three sigmoid gates are put first and
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -271,12 +272,18 @@ def train_epochs(
     lr: float,
     batch_size: int,
     shuffler: np.random.Generator | None,
+    moments: np.ndarray | None = None,
+    epochs_done: int = 0,
 ) -> Iterator[float]:
-    """Train in place with Adam for as many epochs as are drawn, yielding each epoch's mean of batch losses."""
+    """Train in place with Adam for as many epochs as are drawn, yielding each epoch's mean of batch losses.
+
+    Adam's two ``moments``, if given, are updated in place too, so that training can be taken up after ``epochs_done``.
+    """
     losses_by_width: dict[int, SquaredLoss] = {}
-    mean, square, updates = np.zeros_like(network.parameters), np.zeros_like(network.parameters), 0
-    while True:
-        order = np.arange(len(labels)) if shuffler is None else shuffler.permutation(len(labels))
+    mean, square = _zeros(2, len(network.parameters)) if moments is None else moments
+    updates = epochs_done * len(range(0, len(labels), batch_size))
+    orders = (np.arange(len(labels)) if shuffler is None else shuffler.permutation(len(labels)) for _ in count())
+    for order in islice(orders, epochs_done, None):
         batch_losses = []
         for batch in np.split(order, range(batch_size, len(order), batch_size)):
             if len(batch) not in losses_by_width:
