@@ -95,6 +95,20 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98, within="label")
 
 
+JOBS = [
+    nearest_neighbours,
+    license_scan,
+    line_dedup,
+    language_id,
+    sequence_packing,
+    simhash_groups,
+    toxicity_scores,
+    piece_encoding,
+    token_counts,
+    embedding_groups,
+]
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity labels that are not held out."""
     return read_table(spark, data_dir, "labels").where(fold(4) != 2)
