@@ -10,11 +10,13 @@ class Layout:
     """The file format, folders and key of an output table.
 
     A table with a ``key`` takes upserts. Of the rows written for one key, that with the greatest ``version`` columns
-    counts, or without such columns the one written last.
+    counts, or without such columns the one written last. A summary is a small table whose rows a stream keeps
+    superseding; only such a table is written afresh now and then, to stay cheap to read.
     """
 
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
+    is_summary: bool = False
     partition_by: str | None = None
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
@@ -31,7 +33,7 @@ LAYOUTS = {
     "rejected_lines": Layout(key=("file_id", "line_no")),
     "trade_bars": Layout(key=("ticker", "bar_date")),
     "indicators": Layout(key=("ticker", "bar_date")),
-    "latest_indicators": Layout(key=("ticker",)),
+    "latest_indicators": Layout(key=("ticker",), is_summary=True),
     "train_sequences": _SPELLED_OUT,
     "val_sequences": _SPELLED_OUT,
     # Runs
@@ -39,13 +41,13 @@ LAYOUTS = {
     "run_params": Layout(key=("run_id", "param_key")),
     "run_tags": Layout(key=("run_id", "tag_key")),
     "run_log": Layout(partition_by="ticker_folder"),
-    "search_losses": Layout(key=("ticker", "run_id"), version=("step", "logged_at", "best_val_loss")),
-    "served_runs": Layout(key=("ticker",)),
-    "training_progress": Layout(key=("run_id",)),
+    "search_losses": Layout(key=("ticker", "run_id"), version=("step", "logged_at", "best_val_loss"), is_summary=True),
+    "served_runs": Layout(key=("ticker",), is_summary=True),
+    "training_progress": Layout(key=("run_id",), is_summary=True),
     # The service
     "published_forecasts": Layout(key=("ticker", "as_of", "step")),
-    "latest_forecasts": Layout(key=("ticker",)),
-    "request_traffic": Layout(key=("hour_start", "outcome")),
+    "latest_forecasts": Layout(key=("ticker",), is_summary=True),
+    "request_traffic": Layout(key=("hour_start", "outcome"), is_summary=True),
     "stock_list": _DOCUMENTS,
     "validation_documents": _DOCUMENTS,
     "validation_errors": _DOCUMENTS,

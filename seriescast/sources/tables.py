@@ -19,6 +19,8 @@ from seriescast.execution import materialize, no_rows, scratch_folder, side_by_s
 from seriescast.sources.files import matching_paths
 from seriescast.sources.layouts import LAYOUTS, Layout
 
+UPSERTS_PER_SUMMARY = 64
+
 
 class Commit(NamedTuple):
     """One finished write. Of kind 'add' it holds further rows; of kind 'replace', the whole table."""
@@ -54,13 +56,14 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as stored. If the label was written before, those earlier rows are returned."""
-        earlier = [commit for commit in self._commits if label and commit.label == label]
-        return self._scan(earlier or [self._write(rows, "add", label)]).drop("commit")
+        return self._scan(self._labelled(label) or [self._write(rows, "add", label)]).drop("commit")
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Like ``append`` for rows, at most one per key, that supersede older ones. The table is not read."""
+        """Like ``append`` for rows, at most one per key, that supersede older rows with the same key."""
         if not self._layout.key:
             raise ValueError(f"Table {self.name!r} has no declared key.")
+        if self._layout.is_summary and len(self._commits) >= UPSERTS_PER_SUMMARY and not self._labelled(label):
+            self._commits = [self._write(self.read(), "replace")]
         return self.append(rows, label)
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -99,6 +102,9 @@ class Table:
             self.append(rows)
         return self.read()
 
+    def _labelled(self, label: str) -> list[Commit]:
+        return [commit for commit in self._commits if label and commit.label == label]
+
     def _version(self, rows: DataFrame) -> list[str]:
         return [name for name in self._layout.version if name in rows.columns]
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from seriescast.operators import serving
 from seriescast.plans import datasets, evaluation, forecasts, history, run_reports
+from seriescast.sources.inputs import Inputs
+from seriescast.sources.tables import Workspace
 from tests.support.tables import settings
 
 
@@ -45,6 +48,20 @@ def test_only_the_needed_entries_of_the_log_are_read(plan_of):
     assert "EqualTo(metric_key,best_val_loss)" in plan and "EqualTo(tag_key,run_type)" in plan
 
 
+def test_only_the_weights_of_served_runs_are_checked(plan_of):
+    plan = plan_of(lambda spark, data_dir: serving.served_networks(Inputs(spark, data_dir)))
+    after_choice, before_choice = plan.split("LeftSemi")
+    assert "forall" in after_choice and "forall" not in before_choice
+
+
+def test_touched_tickers_are_picked_before_versions_are_resolved(spark, plan_of):
+    table, rows = Workspace(spark).table("served_runs"), spark.createDataFrame([("A", "1")], "ticker string, x string")
+    for _ in range(2):
+        table.upsert(rows)
+    after_choice, before_choice = plan_of(lambda *_: table.read(matching=rows.select("ticker"))).split("LeftSemi")
+    assert "max_by" in after_choice and "max_by" not in before_choice
+
+
 @pytest.mark.parametrize(
     "job", [forecasts.forecast_from_latest_row, evaluation.batch_losses, evaluation.forecast_backtest]
 )

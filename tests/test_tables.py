@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from seriescast.execution import scratch_folder
+from seriescast.sources import tables
 from seriescast.sources.inputs import Inputs
 from seriescast.sources.tables import Workspace
 from tests.support.tables import files_in, stopping_at, stored
@@ -47,6 +48,16 @@ def test_a_merge_writes_only_the_rows_that_change_and_touches_no_earlier_file(sp
     assert before.items() < files_in(out_dir).items() and spark.read.parquet(table.path).count() == 5
 
 
+@pytest.mark.parametrize(("name", "n_rows_written"), [("served_runs", 4 + 3), ("runs", 4)])
+def test_only_a_summary_is_ever_written_afresh(spark, out_dir, rows, monkeypatch, name, n_rows_written):
+    monkeypatch.setattr(tables, "UPSERTS_PER_SUMMARY", 3)
+    table = Workspace(spark, out_dir).table(name)
+    for key in "abccdd":
+        table.upsert(rows(**{key: key}), label=key)
+    assert content(stored(spark, out_dir, name)) == [(key, key) for key in "abcd"]
+    assert spark.read.parquet(table.path).count() == n_rows_written
+
+
 def test_replacing_forgets_rows_and_labels(spark, out_dir, rows):
     table = Workspace(spark, out_dir).table("served_runs")
     table.upsert(rows(a="1"), "batch-0")
