@@ -1,6 +1,7 @@
 """What the toxicity voters look for: hand-written lexicons and patterns, and terms mined from labelled texts.
 
-A term is a lower-case word, or the beginning of longer words followed by ``*``.
+A term is a lower-case word, or the beginning of longer words followed by ``*``. With ``+`` at its end it counts only
+where it recurs, which tells abuse from the odd harmless word that begins the same way.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -39,6 +41,8 @@ PATTERNS = {
 }
 
 STEM_LENGTHS = range(3, 9)
+# A term recurs if it occurs twice, and at least once in so many words.
+RECURRING_WORDS = 300
 MIN_TOXIC_TEXTS = 2
 SKETCH_SIZE = 8
 _NOT_WORD = re.compile(r"[^\w ]")
@@ -49,19 +53,18 @@ class TermCounter:
     """Called with a text, gives its number of words and how often each term, by its number, occurs in it."""
 
     def __init__(self, terms: Sequence[str]):
-        self._automaton = ahocorasick.Automaton()
-        for number, term in enumerate(terms):
-            is_stem = term.endswith("*")
-            self._automaton.add_word(f" {term[:-1]}" if is_stem else f" {term} ", (number, is_stem))
+        self._numbers, self._automaton = {term: i for i, term in enumerate(terms)}, ahocorasick.Automaton()
+        for term in {term.removesuffix("+") for term in terms}:
+            self._automaton.add_word(f" {term[:-1]}" if term.endswith("*") else f" {term} ", term)
         self._automaton.make_automaton()
 
-    def __call__(self, text: bytes) -> tuple[int, Counter]:
+    def __call__(self, text: bytes) -> tuple[int, dict[int, int]]:
         n_words, counts = 0, Counter()
         for words in _spaced_words(text):
             n_words += len(words.split())
-            hits = self._automaton.iter(words)
-            counts.update(number for end, (number, is_stem) in hits if not is_stem or words[end + 1] != " ")
-        return n_words, counts
+            counts.update(term for end, term in self._automaton.iter(words) if term[-1] != "*" or words[end + 1] != " ")
+        found = _with_recurring(counts, n_words)
+        return n_words, {self._numbers[term]: n for term, n in found.items() if term in self._numbers}
 
 
 def mine_terms(examples: DataFrame, n_terms: int) -> tuple[list[str], list[str]]:
@@ -129,5 +132,10 @@ def _spaced_words(text: bytes) -> Iterator[str]:
 
 
 def _terms(text: bytes) -> list[str]:
-    words = {word for stretch in _spaced_words(text) for word in stretch.split()}
-    return [*words, *{f"{word[:n]}*" for word in words for n in STEM_LENGTHS if n < len(word)}]
+    words = Counter(chain.from_iterable(map(str.split, _spaced_words(text))))
+    stems = Counter(f"{word[:n]}*" for word in words.elements() for n in STEM_LENGTHS if n < len(word))
+    return list(_with_recurring({**words, **stems}, words.total()))
+
+
+def _with_recurring(counts: dict[str, int], n_words: int) -> dict[str, int]:
+    return {**counts, **{f"{term}+": n for term, n in counts.items() if n > 1 and n * RECURRING_WORDS >= n_words}}
