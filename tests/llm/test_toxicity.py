@@ -30,8 +30,9 @@ def test_accuracies_and_an_echoing_voter_are_found_without_labels():
 
 
 def test_words_match_whole_and_stems_match_longer_words():
-    counter = TermCounter(["scum", "grü*"])
-    assert counter("SCUM, scum scums. Grü grüx\nGRÜLL angrüx".encode()) == (7, {0: 2, 1: 2})
+    counter = TermCounter(["scum", "grü*", "grü*+", "grüx+"])
+    assert counter(f"grüx grüy {prose(700)}".encode()) == (702, {1: 2})
+    assert counter("SCUM, scum scums. Grü grüx\nGRÜLL angrüx".encode()) == (7, {0: 2, 1: 2, 2: 2})
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path):
