@@ -20,7 +20,7 @@ from seriescast.llm.tasks import decoded, per_worker, read_tokenizer, text_bytes
 from seriescast.llm.token_ids import TokenIds
 
 ID_BYTES = 4
-PIECES_PER_BATCH = 512
+TEXTS_AT_ONCE = 1024
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -39,17 +39,11 @@ def cut_pieces(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = []
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
-                ids = token_ids()(decoded(text.as_py())) + end
-                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-                    part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                    pieces.append((doc_id.as_py(), piece, start, len(part) // ID_BYTES, part))
-                    if len(pieces) == PIECES_PER_BATCH:
-                        yield _batch(pieces, _PIECES)
-                        pieces = []
-        yield _batch(pieces, _PIECES)
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                doc_ids, texts = batch.slice(first, TEXTS_AT_ONCE).to_pydict().values()
+                rows = zip(doc_ids, token_ids()(list(map(decoded, texts))))
+                yield _batch([part for doc_id, ids in rows for part in _pieces(doc_id, ids + end, capacity)], _PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -103,6 +97,12 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[tuple]:
+    for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
+        part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+        yield doc_id, piece, start, len(part) // ID_BYTES, part
+
+
 def _places(groups: list[Group]) -> Iterator[tuple[int, ...]]:
     """For each length of each group: which of that length's pieces it takes, and where the first of them goes."""
     taken, sequence_id = {}, 0

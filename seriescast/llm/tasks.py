@@ -15,8 +15,8 @@ from pyspark.sql.types import DataType
 
 # Long texts are worked through in stretches of about this length, so that a task never holds all their words.
 STRETCH = 2**18
-# The words whose results a Python worker remembers, which takes about 100 MB.
-MEMO_LIMIT = 600_000
+# The words whose results a Python worker remembers, which takes about 60 MB.
+MEMO_LIMIT = 400_000
 
 
 def text_bytes() -> Column:
@@ -85,6 +85,6 @@ class Memo(dict):
         if len(self) >= self.limit:
             for _ in range(self.limit // 4 + 1):
                 self.popitem()
-        if not isinstance(key, str) or len(key) <= 64:
+        if not isinstance(key, (str, bytes)) or len(key) <= 64:
             self[key] = value
         return value

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 import struct
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from seriescast.llm.tasks import Memo, stretches
 
-_SPACE = re.compile(" ")
-# Printable Latin-1 is already in composed form, and all Unicode versions agree on its letters and their lower case.
-_PLAIN = re.compile("[!-~¡-ÿ]+")
-
 # The settings of tokenizers that lower-case, drop white space and never look across it.
 _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
@@ -28,11 +27,25 @@ _PRE_TOKENIZERS = [
 ]
 # Byte-level vocabularies write the bytes that are not printable as the characters from U+0100 on.
 _UNPRINTABLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
-_BYTE_CHARS = [_UNPRINTABLE.get(byte, byte) for byte in range(256)]
+_BYTE_CHARS = "".join(chr(_UNPRINTABLE.get(byte, byte)) for byte in range(256))
+
+# Plain text is printable Latin-1, which is in composed form and whose letters, numbers and lower case are the same in
+# every Unicode version. '<' is left out because it may begin a special token.
+_NOT_PLAIN = re.compile("[^\t\n\r -;=-~¡-ÿ]")
+_LATIN_1 = bytes(range(256)).decode("latin-1")
+_NORMALIZED = re.sub("[\t\n\r]", " ", _LATIN_1.lower()).encode("latin-1")
+_IS_LETTER = bytes(map(str.isalpha, _LATIN_1))
+_PLAIN_PRE_TOKEN = re.compile(
+    _PRE_TOKEN.replace(r"\p{L}", "a-zªµºß-öø-ÿ").replace(r"\p{N}", "0-9²³¹¼-¾").encode("latin-1")
+)
+_SPACE = re.compile(" ")
 
 
 class TokenIds:
-    """Called with a text, gives its ids without added special tokens, as little-endian 32-bit numbers."""
+    """Called with texts, gives the ids of each without added special tokens, as little-endian 32-bit numbers.
+
+    Plain text is cut here and its distinct parts go straight to the tokenizer's model, which spares most of the cost.
+    """
 
     def __init__(self, tokenizer_file: bytes):
         self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
@@ -44,29 +57,50 @@ class TokenIds:
             and (config["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
             and all(re.fullmatch(r"<\S+", token["content"]) for token in config["added_tokens"])
         )
-        self._words, self._tokenize = Memo(self._of_word), self._tokenizer.model.tokenize
-        self._pre_tokens = regex.compile(_PRE_TOKEN).findall
+        self._tokenize = self._tokenizer.model.tokenize
+        self._plain_parts, self._words = Memo(self._of_plain_part), Memo(self._of_word)
 
-    def __call__(self, text: str) -> bytes:
+    def __call__(self, texts: list[str]) -> list[bytes]:
         if not self._is_wordwise:
-            return self._of_text(text)
-        parts = (stretch.split(" ") for stretch in stretches(text.replace("\n", " "), _SPACE))
-        return b"".join(b"".join(map(self._words.__getitem__, words)) for words in parts)
+            return list(map(self._by_tokenizer, texts))
+        plain = [text for text in texts if not _NOT_PLAIN.search(text)]
+        ids = dict(zip(plain, self._of_plain_texts(list(map(_normalized, plain)))))
+        return [ids[text] if text in ids else self._word_by_word(text) for text in texts]
+
+    def _of_plain_texts(self, texts: list[bytes]) -> list[bytes]:
+        """A pre-token ends at every space and with every run of letters, so the texts are cut there."""
+        data, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_letter, is_cut = np.frombuffer(data.translate(_IS_LETTER), bool), np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] | (np.frombuffer(data, np.uint8)[1:] == ord(" "))
+        is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        numbered = parts.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._plain_parts.__getitem__, distinct)), pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(cuts.searchsorted(ends), ids), b"").to_pylist()
+
+    def _of_plain_part(self, part: bytes) -> bytes:
+        """Each pre-token is remembered in its most common form, after one space."""
+        word = part[1:].decode("latin-1")
+        if part[:1] != b" " or not (word.isalpha() or _PLAIN_PRE_TOKEN.fullmatch(part, 1)):
+            return b"".join([self._plain_parts[b" " + pre_token] for pre_token in _PLAIN_PRE_TOKEN.findall(part)])
+        chars = word if word.isascii() else codecs.charmap_decode(word.encode(), "strict", _BYTE_CHARS)[0]
+        return _packed([token.id for token in self._tokenize(chars)])
+
+    def _word_by_word(self, text: str) -> bytes:
+        return b"".join(b"".join(map(self._words.__getitem__, part.split(" "))) for part in stretches(text, _SPACE))
 
     def _of_word(self, word: str) -> bytes:
-        """Plain words go straight to the tokenizer's model, which spares most of the cost of a call."""
-        if "<" in word or not _PLAIN.fullmatch(word):
-            return self._of_text(word)
-        lower = word.lower()
-        pre_tokens = [lower] if lower.isalpha() else self._pre_tokens(lower)
-        if pre_tokens != [word]:
-            return b"".join(map(self._words.__getitem__, pre_tokens))
-        as_bytes = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
-        return _packed([token.id for token in self._tokenize(as_bytes)])
-
-    def _of_text(self, text: str) -> bytes:
+        return self._by_tokenizer(word) if _NOT_PLAIN.search(word) else self._of_plain_part(_normalized(word))
+
+    def _by_tokenizer(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _normalized(text: str) -> bytes:
+    return text.encode("latin-1").translate(_NORMALIZED)
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
