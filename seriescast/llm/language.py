@@ -8,6 +8,8 @@ two factors are multiplied once, which leaves one matrix product per batch of te
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -29,10 +31,11 @@ _MULTIPLIER = np.uint32(2654435761)
 
 
 class LanguageModel(NamedTuple):
-    """The languages learned, and each n-gram slot's weight for each of them."""
+    """The languages learned, each n-gram slot's weight for each of them, and the characters of the landmarks."""
 
     languages: list[str]
     weights: np.ndarray
+    alphabet: str
 
 
 def spectrum(text: bytes) -> np.ndarray:
@@ -68,16 +71,17 @@ def fit_languages(
     frequent = examples.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "lang")
     counts = dict(frequent.take(min(n_landmarks, sample_size)))
     if not counts:
-        return LanguageModel([], np.zeros((2**SLOT_BITS, 0), np.float32))
+        return LanguageModel([], np.zeros((2**SLOT_BITS, 0), np.float32), "")
     languages, per_language = sorted(counts), sample_size // len(counts)
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, (1.5 * per_language + 20) / n)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(uniform("text"), "text"))
     drawn = examples.where(uniform("text") < shares[F.col("lang")]).distinct()
     sample = materialize(drawn.withColumn("rank", rank).where(F.col("rank") <= per_language))
 
-    bits = per_text(lambda text: np.packbits(spectrum(text)).tobytes(), "binary")
-    chosen = sample.where(F.col("rank") <= n_landmarks // len(languages)).select(bits).collect()
-    packed = np.array([np.frombuffer(row[0], np.uint8) for row in sorted(chosen)])
+    chosen = sample.where(F.col("rank") <= n_landmarks // len(languages))
+    landmarks = sorted(row[0] for row in chosen.select(per_text(_landmark, "bits binary, chars string")).collect())
+    packed = np.array([np.frombuffer(landmark.bits, np.uint8) for landmark in landmarks])
+    alphabet = "".join(sorted({char for landmark in landmarks for char in landmark.chars + landmark.chars.swapcase()}))
 
     @F.arrow_udf("array<float>")
     def kernel_rows(texts: pa.Array) -> pa.Array:
@@ -93,7 +97,11 @@ def fit_languages(
     for landmark, coefficient in zip(packed, coefficients):
         slots = np.flatnonzero(np.unpackbits(landmark))
         weights[slots] += coefficient / np.sqrt(len(slots))
-    return LanguageModel(languages, weights)
+    return LanguageModel(languages, weights, alphabet)
+
+
+def _landmark(text: bytes) -> tuple[bytes, str]:
+    return np.packbits(spectrum(text)).tobytes(), "".join(set(decoded(text)))
 
 
 def nystrom_ridge(kernel: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
@@ -107,26 +115,24 @@ def nystrom_ridge(kernel: np.ndarray, among_landmarks: np.ndarray, targets: np.n
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, from 0 to 1.
 
-    The score is that language's share of the positive regression outputs, times the share of the text's n-grams that
-    any landmark has. It is low both for a mix of languages and for one that was not learned.
+    The score is that language's share of the positive regression outputs, times the share of the text's characters
+    that the model knows. It is low both for a mix of languages and for a script that was not learned.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties go
     to the first language in alphabetical order. Only a row's whole text decides its result.
     """
-    columns = [model.weights, model.weights.any(axis=1), np.ones(len(model.weights), np.float32)]
-    languages, shared = model.languages, docs.sparkSession.sparkContext.broadcast(np.column_stack(columns))
-
-    def predict(texts: list[bytes]) -> list[tuple[str, float]]:
-        products = np.array([spectrum(text) for text in texts], np.float32) @ shared.value
-        outputs, familiar = products[:, :-2], products[:, -2] / products[:, -1]
-        positive = np.maximum(outputs, 0)
-        scores = familiar * positive.max(axis=1, initial=0) / np.maximum(positive.sum(axis=1), 1e-30)
-        return [
-            (languages[output.argmax()], float(score))
-            if languages and any(map(str.isalpha, decoded(text)))
-            else (UNDETERMINED, 0.0)
-            for text, output, score in zip(texts, outputs, scores)
-        ]
+    languages, shared = model.languages, docs.sparkSession.sparkContext.broadcast(model.weights)
+    foreign = re.compile(f"[^{re.escape(model.alphabet + string.digits + string.punctuation + string.whitespace)}]+")
+
+    def verdict(text: str, outputs: np.ndarray) -> tuple[str, float]:
+        if not languages or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0
+        positive, known = np.maximum(outputs, 0), len(foreign.sub("", text)) / len(text)
+        return languages[outputs.argmax()], known * float(positive.max() / (positive.sum() or 1))
+
+    def predict(texts: list[bytes]) -> Iterable[tuple[str, float]]:
+        outputs = np.array([spectrum(text) for text in texts], np.float32) @ shared.value
+        return map(verdict, map(decoded, texts), outputs)
 
     @F.arrow_udf("lang_pred string, lang_score double")
     def identify(texts: pa.Array) -> pa.Array:
