@@ -124,7 +124,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages, shared = model.languages, docs.sparkSession.sparkContext.broadcast(model.weights)
     foreign = re.compile(f"[^{re.escape(model.alphabet + string.digits + string.punctuation + string.whitespace)}]+")
 
-    def verdict(text: str, outputs: np.ndarray) -> tuple[str, float]:
+    def decide(text: str, outputs: np.ndarray) -> tuple[str, float]:
         if not languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         positive, known = np.maximum(outputs, 0), len(foreign.sub("", text)) / len(text)
@@ -132,7 +132,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(texts: list[bytes]) -> Iterable[tuple[str, float]]:
         outputs = np.array([spectrum(text) for text in texts], np.float32) @ shared.value
-        return map(verdict, map(decoded, texts), outputs)
+        return map(decide, map(decoded, texts), outputs)
 
     @F.arrow_udf("lang_pred string, lang_score double")
     def identify(texts: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from seriescast.llm.tasks import Memo, decoded, stretches
+from seriescast.llm.tasks import Memo, decoded
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
