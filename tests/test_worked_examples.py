@@ -32,7 +32,8 @@ def report(spark, tmp_path_factory):
     runs, params, metrics, tags = [], [], [], [("old", "best_trial_number", "0")]
     for run, (experiment, parent, start, status, settings, curves) in RUNS.items():
         runs.append((run, experiment, None, at(start), None, status, "active"))
-        tags += [(run, "run_type", "trial"), (run, "parent_run_id", parent)] if parent else [(run, "run_type", "parent")]
+        tags.append((run, "run_type", "trial" if parent else "parent"))
+        tags += [(run, "parent_run_id", parent)] if parent else []
         named = zip(("hidden_size", "num_layers", "lr", "batch_size"), settings) if parent else settings.items()
         params += [(run, key, str(value)) for key, value in named]
         metrics += [(run, key, at(step), value, step) for key in curves for step, value in enumerate(curves[key])]
