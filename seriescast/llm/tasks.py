@@ -18,9 +18,19 @@ STRETCH = 2**18
 # The words whose results a Python worker remembers, which takes about 60 MB.
 MEMO_LIMIT = 400_000
 
+BYTES_PER_BATCH = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_bytes() -> Column:
-    """The column ``text`` as UTF-8, with null as empty. Bytes reach Python even if they are not valid text."""
+    """The column ``text`` as UTF-8, with null as empty. Bytes reach Python even if they are not valid text.
+
+    Spark sizes Arrow batches for short rows and offers only a setting of the whole session to change that, so this sets
+    it unless the session has its own.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, BYTES_PER_BATCH)
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
