@@ -38,7 +38,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
     positions = hashed.select(*IDENTITY, F.inline(_fingerprints(F.col("lines"), min_lines, min_chars)))
     n, is_shared = F.count("*").alias("n"), F.col("n") > 1
     joined = with_group_values(positions, ["fingerprint"], IDENTITY, n, having=is_shared)
-    extended = joined.select(*IDENTITY, F.inline(_extensions(min_lines, min_chars)))
+    extended = materialize(joined.select(*IDENTITY, F.inline(_extensions(min_lines, min_chars))))
     place = F.struct(*IDENTITY, "first_line")
     matched = with_group_values(extended, ["run"], IDENTITY, n, F.min(place).alias("earliest"), having=is_shared)
     runs = _merged(matched.where(place > F.col("earliest")))
