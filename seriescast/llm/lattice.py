@@ -26,6 +26,7 @@ SPACE = "▁"
 # A noncharacter that stands in for every character that the vocabulary lacks. No piece reaches across it.
 GAP = chr(0xFFFF)
 UNKNOWN_PENALTY = 10
+PAIRS_REMEMBERED = 600_000
 
 # Numbers in the model file: the field with the trainer's settings, their field for the kind of model, and two kinds.
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
@@ -62,7 +63,8 @@ class Lattice:
             automaton.add_word(piece, (i, len(piece), score_of[piece]))
         automaton.make_automaton()
         self.occurrences = automaton.iter
-        self.may_follow = Memo(partial(_stay_apart, self.pieces, score_of) if self.is_bpe else lambda _: True)
+        are_neighbours = partial(_stay_apart, self.pieces, score_of) if self.is_bpe else lambda _: True
+        self.may_follow = Memo(are_neighbours, PAIRS_REMEMBERED)
 
         beginnings = sorted({piece[:n] for piece in id_of for n in range(len(piece) + 1)})
         state_of = {beginning: i for i, beginning in enumerate(beginnings)}

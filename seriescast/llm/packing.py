@@ -20,7 +20,7 @@ from seriescast.llm.tasks import decoded, per_worker, read_tokenizer, text_bytes
 from seriescast.llm.token_ids import TokenIds
 
 ID_BYTES = 4
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 512
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )

@@ -15,8 +15,8 @@ from pyspark.sql.types import DataType
 
 # Long texts are worked through in stretches of about this length, so that a task never holds all their words.
 STRETCH = 2**18
-# The words whose results a Python worker remembers, which takes about 60 MB.
-MEMO_LIMIT = 400_000
+# The words whose results a Python worker remembers, which takes about 30 MB.
+MEMO_LIMIT = 200_000
 
 BYTES_PER_BATCH = 4_000_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
