@@ -97,7 +97,8 @@ def fit_languages(
     for landmark, coefficient in zip(packed, coefficients):
         slots = np.flatnonzero(np.unpackbits(landmark))
         weights[slots] += coefficient / np.sqrt(len(slots))
-    return LanguageModel(languages, weights, alphabet)
+    # Centred, the weights cancel over the slots that a long text fills by hash collisions alone.
+    return LanguageModel(languages, weights - weights.mean(axis=0), alphabet)
 
 
 def _landmark(text: bytes) -> tuple[bytes, str]:

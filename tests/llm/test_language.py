@@ -56,6 +56,15 @@ def test_a_rare_language_and_odd_rows(spark):
     assert all(row["lang_pred"] == row["lang"] and (row["lang_score"] > 0.5) == (row["lang"] != "und") for row in found)
 
 
+def test_a_text_that_fills_most_hash_slots_keeps_a_clear_score(spark):
+    examples = [(i, prose(40, i, syllables), lang) for lang, syllables in SYLLABLES.items() for i in range(30)]
+    rare_grams = "".join(np.random.default_rng(0).choice(list("0123456789+-*/=()[]%#"), 120_000))
+    text = f"{prose(100_000, 0, SYLLABLES['aa'])} {rare_grams}"
+    found = language.identify_languages(documents(spark, [text]), language.fit_languages(documents(spark, examples)))
+    assert language.spectrum(text.encode()).mean() > 0.7
+    assert found.where("lang_pred = 'aa' AND lang_score > 0.7").count() == 1
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     model = language.fit_languages(documents(spark, []))
     assert language.identify_languages(documents(spark, ["text"]), model).first().lang_pred == "und"
