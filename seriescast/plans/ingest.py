@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seriescast.execution import cached, materialize, side_by_side
 from seriescast.operators.bars import BAR_KEY, BAR_VERSION, newer_of, newest_downloads, newest_files
+from seriescast.operators.payouts import on_newest_basis
 from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
 from seriescast.sources.bar_files import file_outcomes, good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
@@ -24,6 +25,15 @@ def current_bars(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     return Workspace(spark, out_dir).publish(daily_bars=newest_downloads(downloads).join(counts, BAR_KEY))
 
 
+def align_payout_basis(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Put adjusted closes from downloads of different dates on the newest payout basis, as one download would.
+
+    ``unlinked`` marks a day that no download prices together with the next priced one, so that a payout between the
+    two would be missed. Days without a positive close and adjusted close have no factor. Writes ``restated_history``.
+    """
+    return Workspace(spark, out_dir).publish(restated_history=on_newest_basis(Inputs(spark, data_dir)["daily_bars"]))
+
+
 def load_bar_files(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Parse downloaded CSV files into typed bars, one per file and date.
 
