@@ -19,8 +19,10 @@ from seriescast.plans import (
     ingest,
     models,
     requests,
+    resuming,
     run_import,
     run_reports,
+    run_upkeep,
     search_reports,
     training,
 )
@@ -47,8 +49,8 @@ def _jobs_of(*modules: ModuleType) -> list[Callable[..., DataFrame]]:
 
 BATCH_JOBS = [
     *_jobs_of(ingest, history, exploration, datasets),
-    *_jobs_of(training, baselines),
-    *_jobs_of(run_import, run_reports, search_reports),
+    *_jobs_of(training, resuming, baselines),
+    *_jobs_of(run_import, run_upkeep, run_reports, search_reports),
     *_jobs_of(models, evaluation, forecasts, requests),
 ]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What experiment names begin with, and the session setting that replaces it for all jobs.
-EXPERIMENT_PREFIX = "Forecasting/"
+EXPERIMENT_PREFIX = "Forecasting"
 PREFIX_SETTING = "spark.seriescast.experimentPrefix"
 
 
@@ -14,9 +14,19 @@ def _stock_name() -> Column:
     return F.nullif(F.col("stock_name"), F.lit(""))
 
 
+def experiment_tail() -> Column:
+    """What follows the prefix in the name of a stock's experiment."""
+    return F.concat_ws("_", "ticker", F.translate(_stock_name(), " ", "_"))
+
+
+def prefixed(prefix: str, tail: Column) -> Column:
+    """'PREFIX/TAIL', whether or not the prefix is given with its slash."""
+    return F.concat(F.lit(prefix.removesuffix("/") + "/"), tail)
+
+
 def experiment_name(prefix: str = EXPERIMENT_PREFIX) -> Column:
     """'Forecasting/TICKER_Stock_Name', or 'Forecasting/TICKER' for a stock without a name."""
-    return F.concat(F.lit(prefix), F.concat_ws("_", "ticker", F.translate(_stock_name(), " ", "_")))
+    return prefixed(prefix, experiment_tail())
 
 
 def stock_label() -> Column:

@@ -21,14 +21,14 @@ BAR_KEY = ["ticker", "bar_date"]
 BAR_VERSION = ("fetched_at", "file_id")
 
 
-def by_date() -> WindowSpec:
-    """A ticker's bars, oldest first."""
-    return Window.partitionBy("ticker").orderBy("bar_date")
+def by_date(*per: str) -> WindowSpec:
+    """A ticker's bars, oldest first; apart for each value of any further columns."""
+    return Window.partitionBy("ticker", *per).orderBy("bar_date")
 
 
-def whole_history() -> WindowSpec:
+def whole_history(*per: str) -> WindowSpec:
     """All of a ticker's bars. It is ordered like ``by_date`` so that both share one sort and one pass."""
-    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return by_date(*per).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def newest_downloads(downloads: DataFrame, *per_day: Column) -> DataFrame:

@@ -45,13 +45,14 @@ def adjusted_features(bars: DataFrame, period: str = ADJUSTED_PERIOD) -> DataFra
     )
 
 
-def with_bounds(rows: DataFrame, fitted_on: Column | None = None) -> DataFrame:
+def with_bounds(rows: DataFrame, fitted_on: Column | None = None, per: Sequence[str] = ()) -> DataFrame:
     """Add ``NAME_lo`` and ``NAME_hi``, the ticker's extremes of each feature and of the target.
 
     By default all rows count, held-out ones included. A window is used because the rows are already together, which
-    spares both a shuffle and a join against a table that grows with the number of tickers.
+    spares both a shuffle and a join against a table that grows with the number of tickers. Columns named in ``per``
+    cut a ticker's rows into parts with bounds of their own.
     """
-    history, bounds = whole_history(), {}
+    history, bounds = whole_history(*per), {}
     for name in (*FEATURES, "target"):
         value = F.col(name) if fitted_on is None else F.when(fitted_on, F.col(name))
         bounds |= {f"{name}_lo": F.min(value).over(history), f"{name}_hi": F.max(value).over(history)}

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriescast.execution import union_all
-from seriescast.functions.naming import EXPERIMENT_PREFIX, PREFIX_SETTING, experiment_name
+from seriescast.execution import materialize, union_all
+from seriescast.functions.naming import experiment_name
 from seriescast.functions.numbers import all_present, is_finite, real_number, whole_number
 from seriescast.operators.skew import first_by, join_on_optional, salted_join, with_row_number
 from seriescast.settings import FINISHED, SETTINGS
@@ -66,14 +66,13 @@ def epoch_values(log: Inputs, *keys: str) -> DataFrame:
     return by_epoch.agg(*[_value("metric", key).alias(key) for key in keys])
 
 
-def with_experiment(stocks: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Stocks with their experiment's name, under the session's prefix, and its id if it exists."""
-    name = experiment_name(stocks.sparkSession.conf.get(PREFIX_SETTING, EXPERIMENT_PREFIX))
+def with_experiment(stocks: DataFrame, experiments: DataFrame, prefix: str) -> DataFrame:
+    """Stocks with their experiment's name under a prefix, and its id if it exists."""
     by_name = experiments.groupBy("experiment_name").agg(F.min("experiment_id").alias("experiment_id"))
-    return stocks.withColumn("experiment_name", name).join(by_name, "experiment_name", "left")
+    return stocks.withColumn("experiment_name", experiment_name(prefix)).join(by_name, "experiment_name", "left")
 
 
-def with_registration(stocks: DataFrame, experiments: DataFrame) -> DataFrame:
+def with_registration(stocks: DataFrame, experiments: DataFrame, prefix: str) -> DataFrame:
     """Stocks with their existing experiment or with the id of one to create.
 
     A new id is 120 bits of the name's digest, in decimal digits. It needs no counter, so it is the same on every retry.
@@ -86,7 +85,8 @@ def with_registration(stocks: DataFrame, experiments: DataFrame) -> DataFrame:
 
     ids_in_use = experiments.agg(F.bit_xor(F.xxhash64("experiment_id")).cast("string")).scalar()
     taken, existing = experiments.selectExpr("experiment_id AS taken_id").distinct(), F.col("experiment_id")
-    named = with_experiment(stocks, experiments).join(taken, F.col("taken_id") == id_from("experiment_name"), "left")
+    named = with_experiment(stocks, experiments, prefix)
+    named = named.join(taken, F.col("taken_id") == id_from("experiment_name"), "left")
     new_id = id_from(F.when(F.isnotnull("taken_id"), ids_in_use), "experiment_name")
     return named.select(
         "ticker",
@@ -119,7 +119,7 @@ def first_per_stock(log: Inputs, candidates: DataFrame, order: Sequence[Column |
     """
     chosen = first_by(candidates, "experiment_id", order).withColumnRenamed("status", "run_status")
     status = F.when(F.isnull("experiment_id"), "no_experiment").when(F.isnull("run_id"), "no_parent_run")
-    stocks = with_experiment(log["stocks"], log["experiments"])
+    stocks = with_experiment(log["stocks"], log["experiments"], log.prefix)
     return join_on_optional(stocks, chosen, "experiment_id").withColumn("status", status.otherwise("ok"))
 
 
@@ -170,6 +170,16 @@ def ordered_trials(log: Inputs, params: Keys = ()) -> DataFrame:
     return with_row_number(trials, "trial_order", ["parent_run_id"], ["start_ts", "run_id"])
 
 
+def stock_runs(log: Inputs) -> DataFrame:
+    """``ticker`` and ``run_id`` of the searches in every listed stock's experiment, and of their trials."""
+    stocks = with_experiment(log["stocks"], log["experiments"], log.prefix).select("ticker", "experiment_id")
+    owned = salted_join(searches(log), stocks, "experiment_id", ["run_id"], "inner", counted_in=log["runs"])
+    parents = materialize(owned.select("ticker", "run_id"))
+    by_parent = parents.withColumnRenamed("run_id", "parent_run_id")
+    trials = salted_join(trial_runs(log), by_parent, "parent_run_id", ["run_id"], "inner", counted_in=parent_links(log))
+    return parents.union(trials.select("ticker", "run_id"))
+
+
 def winners(scored: DataFrame, *also: Column) -> DataFrame:
     """Each parent's complete trial with the lowest score, the earliest on ties, and its number of complete trials."""
     order = ["score", "start_ts", "run_id"]

@@ -7,6 +7,7 @@ its size, at about 100 kB for five years and 400 kB for twenty.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -78,16 +79,17 @@ def spelled_out(prepared: DataFrame, extent: Extent) -> DataFrame:
     return prepared.where(extent.value).withColumn("x", window).where(F.size("x") == LOOKBACK)
 
 
-def to_series(prepared: DataFrame, extent: Extent = Extent.ALL) -> DataFrame:
+def to_series(prepared: DataFrame, extent: Extent = Extent.ALL, per: Sequence[str] = ()) -> DataFrame:
     """One row per stock, whose ``dates``, ``actuals``, ``labels`` and flat ``inputs`` cover the extent by date."""
     row = F.struct("bar_date", "target", "y", F.array(*FEATURES.values()).alias("x"))
     constants = [F.first(name).alias(name) for name in ("n_train", "n_total", "target_lo", "target_hi")]
     return (
         prepared.where(extent.value)
-        .groupBy("ticker")
+        .groupBy("ticker", *per)
         .agg(F.sort_array(F.collect_list(row)).alias("rows"), *constants)
         .selectExpr(
             "ticker",
+            *per,
             "n_train",
             "n_total - n_train AS n_val",
             "target_lo",
@@ -102,6 +104,25 @@ def to_series(prepared: DataFrame, extent: Extent = Extent.ALL) -> DataFrame:
     )
 
 
+def fold_series(rows: DataFrame, n_folds: int) -> DataFrame:
+    """One series per stock and ``fold``, from feature rows. The folds' held-out parts tile the later half of a stock.
+
+    A fold trains on all sequences before its part and is scaled by their rows alone. Folds that lack training or
+    held-out sequences are left out. The rows stay in their ticker's partition, so this adds no shuffle.
+    """
+    if n_folds < 1:
+        raise ValueError("Walking forward takes at least one fold.")
+    start, end = (F.expr(f"({n_folds} + {fold}) * n_total div {2 * n_folds}") for fold in ("fold - 1", "fold"))
+    folds = (
+        with_sequences(rows)
+        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(n_folds))))
+        .withColumns({"n_train": start, "n_total": end})
+        .where("n_train > 0 AND n_total > n_train AND seq_idx < n_total")
+    )
+    bounded = with_bounds(folds, fitted_on=F.expr(Extent.TRAINING.value), per=["fold"])
+    return to_series(with_scaled(bounded), per=["fold"])
+
+
 def last_rows(array: str, n_rows: Column | int, skip: int = 0) -> Column:
     """The last rows of one of a series' arrays, ending ``skip`` rows before its end."""
     width = len(FEATURES) if array == "inputs" else 1

@@ -108,6 +108,16 @@ def _backtest(weights: np.ndarray, hidden_size: int, num_layers: int, inputs: np
     return lstm.backtest(_network(weights, hidden_size, num_layers), lstm.windows_of(_rows(inputs), LOOKBACK), steps)
 
 
+@row_kernel(pa.list_(FLOATS))
+def _predict_neutralised(
+    weights: np.ndarray, hidden_size: int, num_layers: int, inputs: np.ndarray, neutrals: np.ndarray
+) -> list:
+    """The outputs for the inputs as they are, and then with one feature after another at its neutral value."""
+    network, rows = _network(weights, hidden_size, num_layers), _rows(inputs)
+    changed = [np.where(mask, neutrals.astype(np.float32), rows) for mask in np.eye(len(neutrals), dtype=bool)]
+    return [lstm.predict(network, lstm.windows_of(variant, LOOKBACK)) for variant in (rows, *changed)]
+
+
 def probe_output() -> Column:
     """The network's output for a window in the middle of every feature's range; null without weights."""
     window = F.array_repeat(F.lit(0.5).cast("float"), LOOKBACK * len(FEATURES))
@@ -119,6 +129,36 @@ def score(ready: DataFrame) -> DataFrame:
     return predictions(ready.withColumn("outputs", _predict(*NETWORK, "inputs")).drop("weights"))
 
 
+def score_neutralised(ready: DataFrame) -> DataFrame:
+    """One row per held-out sequence and ``feature`` of stocks with their whole series.
+
+    ``unchanged`` is the usual prediction, and ``predicted`` that with the feature held at ``neutral``, its scaled mean
+    over the rows before the first held-out target.
+    """
+    n_rows = F.col("n_train").cast("int") + LOOKBACK
+
+    def mean(feature_no: int) -> Column:
+        places = F.sequence(F.lit(feature_no), n_rows * len(FEATURES) - 1, F.lit(len(FEATURES)))
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + F.col("inputs")[place]) / n_rows
+
+    n_val, variants = F.col("n_val").cast("int"), F.col("variants")
+    per_feature = F.arrays_zip(
+        F.lit(list(FEATURES)).alias("feature"),
+        F.col("neutrals").alias("neutral"),
+        F.slice(variants, 2, len(FEATURES)).alias("outputs"),
+    )
+    points = F.arrays_zip(
+        last_rows("actuals", n_val).alias("actual"), variants[0].alias("unchanged"), F.col("outputs").alias("predicted")
+    )
+    return (
+        ready.withColumn("neutrals", F.array(*map(mean, range(len(FEATURES)))))
+        .withColumn("variants", _predict_neutralised(*NETWORK, last_rows("inputs", n_val + LOOKBACK), "neutrals"))
+        .select("*", F.inline(per_feature))
+        .select("ticker", "feature", "neutral", "target_lo", "target_hi", F.inline(points))
+        .withColumns({name: to_price(F.col(name)) for name in ("unchanged", "predicted")})
+    )
+
+
 def with_validation(stocks: DataFrame) -> DataFrame:
     """Add ``val_dates``, ``val_actuals`` and ``val_predictions`` to stocks with the held-out extent of their series."""
     n = F.col("n_val").cast("int")

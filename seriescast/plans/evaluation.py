@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriescast.execution import materialize
+from seriescast.execution import materialize, side_by_side, spread
 from seriescast.functions.calendar import utc_date
 from seriescast.functions.errors import error_measures, mae, measures_text, rmse, sign_accuracy
 from seriescast.operators import runlog, serving
 from seriescast.operators.bars import histories, newest_files
 from seriescast.operators.features import features
 from seriescast.operators.sequences import Extent
-from seriescast.plans.readers import read_bars, read_ready_stocks
+from seriescast.operators.skew import first_by, salted_join
+from seriescast.plans.readers import read_bars, read_listed_histories, read_ready_stocks
 from seriescast.settings import BATCH_SIZE, MAX_HORIZON
 from seriescast.sources.bar_files import good_bars, parse_lines
 from seriescast.sources.inputs import Folders, Inputs
@@ -74,6 +75,59 @@ def model_versus_last_close(spark: SparkSession, data_dir: Folders) -> DataFrame
     )
 
 
+def feature_reliance(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Measure how much every served network depends on each input, by holding that input at its training mean.
+
+    ``rmse`` is the validation error without the feature and ``base_rmse`` that with it; ``mean_shift`` is how far the
+    predicted prices move. A forecast freezes all features but the close, so it suits networks that rely on no other.
+    """
+    points = serving.score_neutralised(read_ready_stocks(Inputs(spark, data_dir), Extent.ALL))
+    return points.groupBy("ticker", "feature", "neutral").agg(
+        F.count("*").alias("n_val"),
+        rmse(F.col("unchanged")).alias("base_rmse"),
+        rmse().alias("rmse"),
+        F.avg(F.abs(F.col("predicted") - F.col("unchanged"))).alias("mean_shift"),
+    )
+
+
+def rescore_saved_models(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Compare the networks of all of a stock's searches and trials on today's validation data, and name the best.
+
+    Logged losses come from different dates and scales, so the ``served`` network need not be that which ``is_best``.
+    Networks are scored by run, so a stock with very many is shared among tasks. Writes ``model_comparison`` and
+    ``unusable_models``.
+    """
+    tables = Inputs(spark, data_dir, prefix)
+    saved = tables["saved_models"]
+    runs, series, chosen = side_by_side(
+        spark,
+        lambda: materialize(runlog.stock_runs(tables).join(saved, "run_id", "left_semi")),
+        lambda: materialize(serving.stock_series(read_listed_histories(tables), Extent.HELD_OUT)),
+        lambda: materialize(runlog.best_searches(tables).selectExpr("ticker", "run_id AS chosen_run_id")),
+    )
+    pairs = spread(saved, "run_id").join(salted_join(runs, series, "ticker", ["run_id"], "inner"), "run_id")
+    checked = pairs.withColumn("weights", F.when(serving.is_usable_network(), F.col("weights")))
+    points = F.arrays_zip(F.col("val_actuals").alias("actual"), F.col("val_predictions").alias("predicted"))
+    errors = materialize(
+        serving.with_validation(checked)
+        .select("ticker", "run_id", "artifact_path", F.inline_outer(points))
+        .groupBy("ticker", "run_id", "artifact_path")
+        .agg(F.count("actual").alias("n_val"), rmse().alias("rmse"), mae().alias("mae"))
+    )
+    scored = errors.where("n_val > 0")
+    best = first_by(scored, "ticker", ["rmse", "run_id"]).selectExpr("ticker", "run_id AS best_id", "rmse AS lowest_rmse")
+    comparison = salted_join(scored, best.join(chosen, "ticker"), "ticker", ["run_id"]).selectExpr(
+        *scored.columns,
+        "run_id = chosen_run_id AND artifact_path = 'best_model' AS served",
+        "lowest_rmse",
+        "run_id = best_id AS is_best",
+    )
+    unusable = errors.where("n_val = 0").select("ticker", "run_id", "artifact_path")
+    return Workspace(spark, out_dir).publish(model_comparison=comparison, unusable_models=unusable)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: Folders, n_days: int = MAX_HORIZON) -> DataFrame:
     """Measure how the error grows with the horizon, by forecasting from every validation day of every stock."""
     points = serving.backtest(read_ready_stocks(Inputs(spark, data_dir), Extent.HELD_OUT), n_days)

@@ -59,12 +59,14 @@ def export_best_models(spark: SparkSession, data_dir: Folders, out_dir: str | No
     return Workspace(spark, out_dir).publish(exported_models=models).drop("input_size", "weights")
 
 
-def preload_serving_state(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def preload_serving_state(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, prefix: str | None = None
+) -> DataFrame:
     """Load every listed stock's network and prepared data at start-up, and tell which stocks can be served.
 
     Writes ``serving_state``: per stock its status, network, price bounds and validation inputs. The request stream can
     start from that table.
     """
-    state = read_serving_state(Inputs(spark, data_dir), Extent.HELD_OUT)
+    state = read_serving_state(Inputs(spark, data_dir, prefix), Extent.HELD_OUT)
     written = Workspace(spark, out_dir).publish(serving_state=state)
     return written.select("ticker", "status", "run_id", F.zeroifnull("n_val").alias("n_val"), "last_date", "last_close")

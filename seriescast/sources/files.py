@@ -29,12 +29,36 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
-def _read_tree(spark: SparkSession, folder: str, wanted: str) -> DataFrame:
-    """The files whose path below the folder matches a regular expression, read once however often they are used."""
-    location = matching_paths(spark, folder)[0]
+def _in_arrow(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder that is named as Spark names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    location = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
     scheme, host = urlsplit(location)[:2]
     store, top = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
-    root = top.rstrip("/") + location.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
+    return store, top.rstrip("/") + location.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
+
+
+def write_tree(files: DataFrame, folder: str) -> None:
+    """Write rows of ``file_path`` and ``body`` as loose files, unless ``FOLDER.done`` tells that they are there.
+
+    Every file is written whole, so a task that is run again repeats no line.
+    """
+    store, root = _in_arrow(files.sparkSession, folder)
+
+    def put(path: str, body: str) -> None:
+        store.create_dir(path.rpartition("/")[0])
+        with store.open_output_stream(path, compression=None) as file:
+            file.write(body.encode())
+
+    if not store.get_file_info(marker := f"{root}.done").is_file:
+        dealt = files.select("file_path", "body").repartition(most_tasks(files.sparkSession), "file_path")
+        dealt.foreach(lambda file: put(f"{root}/{file.file_path}", file.body))
+        put(marker, "")
+
+
+def _read_tree(spark: SparkSession, folder: str, wanted: str) -> DataFrame:
+    """The files whose path below the folder matches a regular expression, read once however often they are used."""
+    store, root = _in_arrow(spark, matching_paths(spark, folder)[0])
 
     def opened(entries: DataFrame, recursive: bool) -> DataFrame:
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seriescast.execution import no_rows
+from seriescast.functions.naming import EXPERIMENT_PREFIX, PREFIX_SETTING
 from seriescast.sources.files import matching_paths, read_downloads, read_run_store
 from seriescast.sources.schemas import SCHEMAS, column_names
 from seriescast.sources.tables import Table
@@ -24,10 +25,13 @@ class Inputs:
     A folder holds a table as ``NAME.parquet``, as the output of an earlier job, or as loose files in ``NAME``. Of
     several folders, the first that holds the table is used, so one job's output can be laid over the raw data to feed
     the next job. A table's files are listed once, so all parts of a job see the same rows.
+
+    ``prefix`` is what the names of the stocks' experiments begin with; by default the session's setting decides.
     """
 
-    def __init__(self, spark: SparkSession, folders: Folders):
+    def __init__(self, spark: SparkSession, folders: Folders, prefix: str | None = None):
         self.spark = spark
+        self.prefix = spark.conf.get(PREFIX_SETTING, EXPERIMENT_PREFIX) if prefix is None else prefix
         self.folders = [str(folders)] if isinstance(folders, str | os.PathLike) else list(map(str, folders))
         self._opened: dict[str, DataFrame] = {}
 
@@ -43,6 +47,12 @@ class Inputs:
         except FileNotFoundError:
             return no_rows(self.spark, SCHEMAS[name])
 
+    def with_tables(self, **tables: DataFrame) -> Inputs:
+        """The same inputs, but for the given tables."""
+        changed = Inputs(self.spark, self.folders, self.prefix)
+        changed._opened = self._opened | tables
+        return changed
+
     def _open(self, name: str) -> DataFrame:
         for folder in self.folders:
             if matching_paths(self.spark, path := f"{folder}/{name}.parquet"):

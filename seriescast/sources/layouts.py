@@ -40,6 +40,7 @@ LAYOUTS = {
     "runs": Layout(key=("run_id",)),
     "run_params": Layout(key=("run_id", "param_key")),
     "run_tags": Layout(key=("run_id", "tag_key")),
+    "saved_models": Layout(key=("run_id",)),
     "run_log": Layout(partition_by="ticker_folder"),
     "search_losses": Layout(key=("ticker", "run_id"), version=("step", "logged_at", "best_val_loss"), is_summary=True),
     "served_runs": Layout(key=("ticker",), is_summary=True),

@@ -45,6 +45,10 @@ class Table:
         """Whether any write has finished."""
         return bool(self._commits)
 
+    def version(self) -> str:
+        """A name for the table's present content. Later ones sort higher."""
+        return f"{self._commits[-1].number}-{self._commits[-1].attempt}"
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
         if self.exists() and self.read().dtypes == rows.dtypes:
@@ -76,11 +80,12 @@ class Table:
         wins = compared > F.col("_stored") if version else compared != F.col("_stored")
         return self._extend(rows.join(stored, key, "left").where(F.isnull("_stored") | wins).select(rows.columns))
 
-    def add_missing(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def add_missing(self, rows: DataFrame, key: str | list[str] | None = None) -> DataFrame:
         """Append the rows whose key, or without one whose whole content, is not there yet; return the new content."""
         if not self.exists():
             return self.append(rows)
-        return self._extend(rows.join(self.read(), key, "left_anti") if key else rows.subtract(self.read()))
+        missing = rows.join(self.read(), key, "left_anti") if key else rows.subtract(self.read())
+        return self._extend(missing.select(rows.columns))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows; none if it has a declared schema and has not been written yet.

@@ -54,7 +54,7 @@ def keep_served_runs(
     """
     out = Workspace(metric_lines.sparkSession, out_dir)
     log = Inputs(out.spark, data_dir)
-    stocks = runlog.with_experiment(log["stocks"], log["experiments"])
+    stocks = runlog.with_experiment(log["stocks"], log["experiments"], log.prefix)
     searches = salted_join(runlog.searches(log), stocks, "experiment_id", ["run_id"], "inner", counted_in=log["runs"])
     candidates = materialize(searches.select("ticker", "run_id", "start_ts"))
     losses, served = out.table("search_losses"), out.table("served_runs", SERVED_RUNS)
