@@ -117,7 +117,8 @@ def rescore_saved_models(
         .agg(F.count("actual").alias("n_val"), rmse().alias("rmse"), mae().alias("mae"))
     )
     scored = errors.where("n_val > 0")
-    best = first_by(scored, "ticker", ["rmse", "run_id"]).selectExpr("ticker", "run_id AS best_id", "rmse AS lowest_rmse")
+    lowest = first_by(scored, "ticker", ["rmse", "run_id"])
+    best = lowest.selectExpr("ticker", "run_id AS best_id", "rmse AS lowest_rmse")
     comparison = salted_join(scored, best.join(chosen, "ticker"), "ticker", ["run_id"]).selectExpr(
         *scored.columns,
         "run_id = chosen_run_id AND artifact_path = 'best_model' AS served",

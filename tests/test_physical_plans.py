@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from seriescast.operators import serving
+from seriescast.operators import payouts, serving
 from seriescast.plans import datasets, evaluation, forecasts, history, run_reports
 from seriescast.sources.inputs import Inputs
 from seriescast.sources.tables import Workspace
@@ -39,6 +39,12 @@ def test_features_take_one_sort_and_read_only_their_columns(plan_of):
     assert "struct<ticker:string,bar_date:date,close_px:double,volume:bigint,fetched_at:timestamp>" in plan
 
 
+def test_payouts_are_aligned_in_one_scan_without_a_join(plan_of):
+    plan = plan_of(lambda spark, data_dir: payouts.on_newest_basis(Inputs(spark, data_dir)["daily_bars"]))
+    assert shuffle_keys(plan) == ["ticker", "ticker, bar_date", "ticker, fetched_at", "ticker, bar_date, fetched_at"]
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "volume" not in plan
+
+
 def test_one_ticker_is_picked_in_the_scan(plan_of):
     assert "EqualTo(ticker,LONG)" in plan_of(history.price_history, ticker="LONG")
 
@@ -63,7 +69,13 @@ def test_touched_tickers_are_picked_before_versions_are_resolved(spark, plan_of)
 
 
 @pytest.mark.parametrize(
-    "job", [forecasts.forecast_from_latest_row, evaluation.batch_losses, evaluation.forecast_backtest]
+    "job",
+    [
+        forecasts.forecast_from_latest_row,
+        evaluation.batch_losses,
+        evaluation.forecast_backtest,
+        evaluation.feature_reliance,
+    ],
 )
 def test_a_network_runs_once_and_its_outputs_are_aggregated_before_any_shuffle(plan_of, job):
     after_network, *before = plan_of(job).split("ArrowEvalPython")
