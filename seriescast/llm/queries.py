@@ -69,8 +69,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of one fold in four are held out, to measure accuracy on."""
-    docs = _texts(spark, data_dir)
-    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, data_dir))).select(
+    model = toxicity.fit_toxicity(_texts(spark, data_dir), training_labels(spark, data_dir))
+    return model.corpus_scores.select(
         "doc_id",
         fold(4).eqNullSafe(2).alias("held_out"),
         F.col("toxicity").alias("score"),

@@ -68,11 +68,16 @@ class Voters(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The voters, what the label model found out about them, and the classifier's weight for each feature."""
+    """The voters, what the label model found out about them, and the classifier's weight for each feature.
+
+    ``corpus_scores`` has ``doc_id`` and ``toxicity`` for every row of the corpus that the model was fitted on. They are
+    those of ``score_toxicity``, but come from the features stored while fitting, so no text is read again.
+    """
 
     voters: Voters
     label_model: LabelModel
     weights: np.ndarray
+    corpus_scores: DataFrame
 
 
 def fit_toxicity(
@@ -101,8 +106,8 @@ def fit_toxicity(
     lexicons |= {f"mined_{i}": cues[i::N_MINED_VOTERS] for i in range(min(N_MINED_VOTERS, len(cues)))}
     voters = Voters(sorted({*candidates}.union(*lexicons.values())), lexicons)
 
-    read = docs.select(*identity(), "toxic", voters.evidence(spark).alias("evidence"))
-    read = materialize(read.select(*IDENTITY, "toxic", "evidence.*"))
+    read = docs.select(*identity(), "doc_id", "toxic", voters.evidence(spark).alias("evidence"))
+    read = materialize(read.select(*IDENTITY, "doc_id", "toxic", "evidence.*"))
     # There are no more rows here than patterns of votes, however many documents there are.
     patterns = read.groupBy("votes", "toxic").count().orderBy("votes", "toxic").toArrow()
     label_model = fit_label_model(_votes(patterns, voters), patterns["count"].to_numpy(), _known(patterns))
@@ -110,16 +115,20 @@ def fit_toxicity(
     sample = bounded_sample(read, sample_size, *IDENTITY).toArrow()
     targets = np.where(np.isnan(_known(sample)), label_model.posterior(_votes(sample, voters)), _known(sample))
     weights = _fit_logistic(sample, targets, N_GENERAL + len(PATTERNS) + len(voters.terms))
-    return ToxicityModel(voters, label_model, weights)
+    scores = read.select("doc_id", _toxicity(weights, "slots", "values").alias("toxicity"))
+    return ToxicityModel(voters, label_model, weights, scores)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1. Only a row's whole text decides it; a null text is scored as an empty one."""
     read = docs.select(F.struct("*").alias("row"), model.voters.evidence(docs.sparkSession).alias("evidence"))
-    weights = F.lit(model.weights)
-    terms = F.zip_with("evidence.slots", "evidence.values", lambda slot, value: F.get(weights, slot) * value)
+    return unboxed(read, toxicity=_toxicity(model.weights, "evidence.slots", "evidence.values"))
+
+
+def _toxicity(weights: np.ndarray, slots: str, values: str) -> Column:
+    terms = F.zip_with(slots, values, lambda slot, value: F.get(F.lit(weights), slot) * value)
     margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return unboxed(read, toxicity=1 / (1 + F.exp(-margin)))
+    return 1 / (1 + F.exp(-margin))
 
 
 def _votes(rows: pa.Table, voters: Voters) -> np.ndarray:

@@ -68,7 +68,9 @@ def test_odd_rows_without_any_label(spark):
     toxic = ["Shut up, you stupid CLOWN!", "I will hurt you, f*ck", f"{prose(100_000)} idiot moron loser scum"]
     clean = [(None, None), (1, ""), (1, ""), (2, "classic scumble"), *((i, prose(30, i)) for i in range(3, 60))]
     docs = with_clashing_columns(documents(spark, clean + [(None, text) for text in toxic]), "toxicity", "toxic")
-    rows = rows_of(score_toxicity(docs, fit_toxicity(docs)))
+    model = fit_toxicity(docs)
+    rows = rows_of(score_toxicity(docs, model))
+    assert_same_rows(model.corpus_scores, [{"doc_id": row["doc_id"], "toxicity": row["toxicity"]} for row in rows])
     assert len(rows) == len(clean) + len(toxic) and kept_clashing_columns(rows)
     assert all(0 <= row["toxicity"] <= 1 and (row["toxicity"] >= 0.3) == (row["text"] in toxic) for row in rows)
 
