@@ -21,10 +21,11 @@ def with_group_values(
     """Add aggregates over the rows with the same non-null keys, keeping only the groups that meet ``having``.
 
     Groups are reduced on the map side and joined back by key and salt. A group's values are copied only to the salts
-    that its rows have, so small groups cost nothing extra and hot ones need not be looked for first.
+    that its rows have, so small groups cost nothing extra and hot ones need not be looked for first. They are never
+    broadcast: there can be as many groups as rows, and Spark's estimate of their size overlooks every ``explode``.
     """
     salted = rows.withColumn("salt", salt(*spread_by))
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("salt").alias("salt"))
     if having is not None:
         groups = groups.where(having)
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+    return salted.join(groups.withColumn("salt", F.explode("salt")).hint("merge"), [*keys, "salt"]).drop("salt")

@@ -3,6 +3,9 @@
 Fingerprints at most k bits apart, cut into k // 2 + 1 segments, differ by at most one bit in some segment. Segment
 values are therefore indexed under their variants with one bit made a wildcard and joined on equality. Only distinct
 values are indexed, so a variant is shared by two of them at most, however many copies the corpus holds.
+
+Both sides of every join here grow with the corpus, so all are merge joins. Left to itself, Spark takes exploded rows to
+be as small as the compressed column that they came from, and would gather millions of variants to broadcast them.
 """
 
 from __future__ import annotations
@@ -84,8 +87,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, cell_size: int =
     others = cells.toDF("segment", "other_value", "other_cell", "others")
     tiles = (
         _close_values(cells.select("segment", "value"), n_segments)
-        .join(cells, ["segment", "value"])
-        .join(others, ["segment", "other_value"])
+        .join(cells.hint("merge"), ["segment", "value"])
+        .join(others.hint("merge"), ["segment", "other_value"])
         .where("value != other_value OR cell <= other_cell")
         .repartition(most_tasks(cells.sparkSession), "value", "cell", "other_value", "other_cell")
     )
@@ -104,7 +107,7 @@ def _close_values(values: DataFrame, n_segments: int) -> DataFrame:
         "wildcard", "value & ~shiftleft(1L, wildcard) AS variant", "getbit(value, wildcard) = 1 AS is_set"
     )
     cleared, raised = (variants.where(F.col("is_set") == is_set).drop("is_set") for is_set in (False, True))
-    neighbours = cleared.join(raised, ["variant", "wildcard"]).selectExpr(
+    neighbours = cleared.join(raised.hint("merge"), ["variant", "wildcard"]).selectExpr(
         f"wildcard % {n_segments} AS segment", "variant AS value", "variant | shiftleft(1L, wildcard) AS other_value"
     )
     return neighbours.unionByName(values.withColumn("other_value", F.col("value")))
@@ -120,7 +123,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             F.min(F.struct(*IDENTITY, "doc_id")).alias("first"), F.collect_set("salt").alias("salts")
         )
     )
-    roots = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "root")
+    roots = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "root").hint("merge")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     headed = with_group_values(rooted, ["root"], ["fingerprint"], F.min("first").alias("head"))
-    return rows.join(headed.select("fingerprint", "head", F.explode("salts").alias("salt")), ["fingerprint", "salt"])
+    heads = headed.select("fingerprint", "head", F.explode("salts").alias("salt"))
+    return rows.join(heads.hint("merge"), ["fingerprint", "salt"])

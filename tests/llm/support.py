@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 # Names that the operators use for working columns, and one that needs quoting.
@@ -38,6 +39,21 @@ def prose(n_words, seed=0, syllables="ka ro mi ten sul ba ve no ri pa lu den"):
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(n_words))
 
 
+def plans_of(job, monkeypatch, capsys):
+    """The plans of everything that a job stores on its way, and the plan by which its result was computed."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    result = job()
+    result.collect()
+    result.explain()
+    return capsys.readouterr().out
+
+
 def smallest_reachable(nodes, links):
     """Each node's component, by repeated relabelling."""
     roots = {node: node for node in nodes}

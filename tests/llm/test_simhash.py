@@ -11,7 +11,14 @@ import xxhash
 
 from seriescast.llm import queries, simhash, tasks
 from seriescast.llm.corpus import read_table
-from tests.llm.support import documents, kept_clashing_columns, prose, smallest_reachable, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    kept_clashing_columns,
+    plans_of,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.support.compare import by_key, rows_of
 
 
@@ -59,5 +66,11 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert Counter(row["doc_id"] for row in kept) == {3: 1, 5: 2, None: 1, 8: 1} and kept_clashing_columns(kept)
 
 
+def test_grouping_broadcasts_nothing_that_grows_with_the_corpus(spark, monkeypatch, capsys):
+    docs = documents(spark, [prose(30, seed % 20) for seed in range(30)])
+    plans = plans_of(lambda: simhash.near_duplicate_groups(docs), monkeypatch, capsys)
+    assert "SortMergeJoin [variant" in plans and "Broadcast" not in plans
+
+
 def test_no_documents(spark):
     assert rows_of(simhash.near_duplicate_groups(documents(spark, []))) == []
