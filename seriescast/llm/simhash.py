@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     heads = grouped.where("doc = head.doc AND digest = head.digest").select(IDENTITY).distinct()
     repeats = Window.partitionBy(*IDENTITY).orderBy(F.col("row").dropFields("text").cast("string"))
     once = boxed(docs).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return unboxed(once.join(heads, IDENTITY, "left_semi"))
+    return unboxed(once.join(heads.hint("merge"), IDENTITY, "left_semi"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, cell_size: int = 256) -> DataFrame:
