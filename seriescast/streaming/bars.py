@@ -11,12 +11,13 @@ from seriescast.operators.bars import newest_downloads, newest_files, of_tickers
 from seriescast.operators.indicators import newest_indicators
 from seriescast.operators.sequences import Extent
 from seriescast.operators.trades import rejected_trades, summarise_trades, trade_bars
+from seriescast.session import defaults
 from seriescast.settings import HORIZON
 from seriescast.sources.bar_files import good_bars, parse_lines, rejected_lines
 from seriescast.sources.inputs import Folders, Inputs
 from seriescast.sources.schemas import MERGED_BARS, SCHEMAS
 from seriescast.sources.tables import Workspace
-from seriescast.streaming.histories import bars_of, changed_histories
+from seriescast.streaming.histories import HISTORY_BATCHES, bars_of, changed_histories
 from seriescast.streaming.runner import RunningStream, computed, start
 
 LATEST_INDICATORS = (
@@ -82,7 +83,8 @@ def keep_indicators(downloads: DataFrame, out_dir: str | None = None, every: str
         with computed(batch) as changed:
             latest.upsert(newest_indicators(changed), label)
 
-    return start(changed_histories(downloads), out, "indicators", on_batch, latest.read, every)
+    with defaults(out.spark, HISTORY_BATCHES):
+        return start(changed_histories(downloads), out, "indicators", on_batch, latest.read, every)
 
 
 def keep_forecasts(
@@ -113,4 +115,5 @@ def keep_forecasts(
         steps = serving.forecast_steps(latest.read())
         return steps.selectExpr("ticker", "step", "last_date AS as_of", "forecast_date", "predicted")
 
-    return start(changed_histories(downloads), out, "forecasts", on_batch, result, every)
+    with defaults(out.spark, HISTORY_BATCHES):
+        return start(changed_histories(downloads), out, "forecasts", on_batch, result, every)

@@ -24,41 +24,71 @@ _BAR = np.dtype([("day", "<i4"), ("fetched_at", "<i8"), ("close_px", "<f8"), ("v
 
 _HISTORY = "ticker string, days array<int>, closes array<double>, volumes array<double>"
 
+# Downloaded rows that a task packs at once, however large its partition is.
+ROWS_PER_CHUNK = 200_000
+
+# Spark batches the output of a stateful function by its number of rows alone, and here a row is a whole history.
+HISTORY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "250"}
+
+
+def _ends_run(values: np.ndarray) -> np.ndarray:
+    return np.append(values[:-1] != values[1:], True)
+
 
 def _newest_per_day(bars: np.ndarray) -> np.ndarray:
     ordered = bars[np.lexsort((bars["fetched_at"], bars["day"]))]
-    return ordered[np.append(ordered["day"][:-1] != ordered["day"][1:], True)]
+    return ordered[_ends_run(ordered["day"])]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows, in tables of about ``ROWS_PER_CHUNK``."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= ROWS_PER_CHUNK:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one input partition to a row per ticker, so that a much-downloaded ticker is small when it is shuffled.
+    """Reduce each chunk of input to a row per ticker, so that a much-downloaded ticker is small when it is shuffled.
 
     Spark allows no aggregation of its own ahead of a stateful operator.
     """
-    batches = list(batches)
-    if batches:
-        rows = pa.Table.from_batches(batches)
+    for rows in _chunks(batches):
         bars = np.rec.fromarrays([rows[name].to_numpy() for name in _BAR.names], _BAR).view(np.ndarray)
-        numbered = pa.table({"ticker": rows["ticker"], "row": np.arange(len(rows))})
-        tickers = numbered.group_by("ticker", use_threads=False).aggregate([("row", "list")])
-        packed = [_newest_per_day(bars[own.values.to_numpy()]).tobytes() for own in tickers["row_list"]]
-        yield from pa.table({"ticker": tickers["ticker"], "bars": packed}).to_batches()
+        tickers = rows["ticker"].combine_chunks().dictionary_encode(null_encoding="encode")
+        owners = tickers.indices.to_numpy()
+        order = np.lexsort((bars["fetched_at"], bars["day"], owners))
+        newest = order[_ends_run(owners[order]) | _ends_run(bars["day"][order])]
+        per_ticker = np.split(bars[newest], np.cumsum(np.bincount(owners[newest]))[:-1])
+        yield pa.record_batch({"ticker": tickers.dictionary, "bars": [own.tobytes() for own in per_ticker]})
 
 
 def _merge(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge one ticker's arrivals into its state, and pass its history on if that has changed."""
+    """Merge one ticker's arrivals into its state, and pass its history on if that has changed.
+
+    An unchanged ticker gets a row of nulls, because a worker holds on to all states until it has enough rows to send.
+    """
     stored = bytes(state.get[0]) if state.exists else b""
     bars = np.frombuffer(stored, _BAR)
     for frame in arrivals:
         bars = _newest_per_day(np.concatenate([bars, np.frombuffer(b"".join(frame["bars"]), _BAR)]))
+    days = closes = volumes = [None]
     if bars.tobytes() != stored:
         state.update((bars.tobytes(),))
         days, closes, volumes = ([bars[name].copy()] for name in ("day", "close_px", "volume"))
-        yield pd.DataFrame({"ticker": key, "days": days, "closes": closes, "volumes": volumes})
+    yield pd.DataFrame({"ticker": key, "days": days, "closes": closes, "volumes": volumes})
 
 
 def changed_histories(downloads: DataFrame) -> DataFrame:
-    """A stream of the tickers whose bars have changed, each with all its ``dates``, ``closes`` and ``volumes``."""
+    """A stream of the tickers whose bars have changed, each with all its ``dates``, ``closes`` and ``volumes``.
+
+    Start it under ``HISTORY_BATCHES``, or a Python worker holds up to 10,000 histories at a time.
+    """
     numbers = downloads.select(
         "ticker",
         F.unix_date("bar_date").alias("day"),
@@ -70,6 +100,7 @@ def changed_histories(downloads: DataFrame) -> DataFrame:
         numbers.mapInArrow(_pack, "ticker string, bars binary")
         .groupBy("ticker")
         .applyInPandasWithState(_merge, _HISTORY, "bars binary", "update", GroupStateTimeout.NoTimeout)
+        .where(F.isnotnull("days"))
         .select("ticker", F.transform("days", F.date_from_unix_date).alias("dates"), "closes", "volumes")
     )
 
