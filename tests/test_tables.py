@@ -48,6 +48,20 @@ def test_a_merge_writes_only_the_rows_that_change_and_touches_no_earlier_file(sp
     assert before.items() < files_in(out_dir).items() and spark.read.parquet(table.path).count() == 5
 
 
+def test_an_excerpt_writes_only_changes_and_remembers_its_own(spark, out_dir, rows):
+    table = Workspace(spark, out_dir).table("served_runs")
+    table.merge(rows(a="1", b="1", z="1"))
+    excerpt = tables.Excerpt(table, rows(a="1", b="1"))
+    excerpt.merge(rows(a="1", b=None, c="2"))
+    before = files_in(out_dir)
+    excerpt.merge(rows(b=None))
+    excerpt.add_missing(rows(a="9", c="9"), "ticker")
+    assert files_in(out_dir) == before
+    excerpt.merge(rows(b="1"))
+    assert content(table.read()) == [("a", "1"), ("b", "1"), ("c", "2"), ("z", "1")]
+    assert spark.read.parquet(table.path).count() == 6
+
+
 @pytest.mark.parametrize(("name", "n_rows_written"), [("served_runs", 4 + 3), ("runs", 4)])
 def test_only_a_summary_is_ever_written_afresh(spark, out_dir, rows, monkeypatch, name, n_rows_written):
     monkeypatch.setattr(tables, "UPSERTS_PER_SUMMARY", 3)
