@@ -85,14 +85,17 @@ def json_documents(out_dir, name):
 def settings(spark, **values):
     """Session settings, named without the leading 'spark.sql.' and with '_' for '.', for the length of a block."""
     keys = {f"spark.sql.{name.replace('_', '.')}": value for name, value in values.items()}
-    before = {key: spark.conf.get(key) for key in keys}
+    before = {key: spark.conf.get(key, None) for key in keys}
     try:
         for key, value in keys.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class Stopped(Exception):
