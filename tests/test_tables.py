@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriescast.execution import scratch_folder
 from seriescast.sources import tables
@@ -108,3 +109,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spa
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_a_row_that_fails_a_condition_still_supersedes_one_that_meets_it(spark, out_dir):
+    table, schema = Workspace(spark, out_dir).table("saved_models"), "run_id string, artifact_path string, x int"
+    wanted = F.col("artifact_path") == "best"
+    first = [("kept", "best", 1), ("lost", "best", 2), ("blanked", "best", 3), ("won", "trial", 4), ("new", "best", 5)]
+    table.upsert(spark.createDataFrame(first, schema))
+    assert sorted(row.x for row in table.read_where(wanted).collect()) == [1, 2, 3, 5]
+    later = [("lost", "trial", 6), ("blanked", None, 7), ("new", "best", None), ("won", "best", 8)]
+    table.upsert(spark.createDataFrame(later, schema))
+    assert sorted(table.read_where(wanted).collect()) == [first[0], *later[2:]]
