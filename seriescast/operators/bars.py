Stop refresh_indicator_table from rereading the whole table

Symptom: To upsert and return a few days per ticker, refresh_indicator_table scanned the stored indicators and the stored bars three times each.
Evidence: On 3.5 million downloads (0.06 GB) it read 25,478,276 rows and shuffled 792 MB in 31 stages, at 1,515 CPU seconds a GB; 491 MB were whole indicator rows of all tickers and days.
Fix: Pick the touched tickers and days from the indicators once, for both the upsert and the result. Compare all closes only if the folder holds an earlier run's tables, since in a new one only the files can differ.
Effect: at 1 GB of input CPU 1200 -> 930 s, shuffle 9.15 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5009 -> 3734 s, shuffle 55.40 -> 18.04 GB, spill 0.00 -> 0.00 GB, read 24.34 -> 15.65 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1105 -> 810 s, shuffle 9.09 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -69,6 +69,12 @@ def of_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted.select("ticker"), "ticker", "left_semi")
 
 
+def since(rows: DataFrame, wanted: DataFrame, first_date: Column | str) -> DataFrame:
+    """The rows whose ticker occurs in ``wanted``, from the ``first_date`` on that it has there."""
+    starts = wanted.select("ticker", first_date).toDF("_ticker", "_first_date")
+    return rows.join(starts, F.expr("ticker = _ticker AND bar_date >= _first_date"), "left_semi")
+
+
 def histories(bars: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Bars that are unique by ticker and day, with each ticker's brought together for the windows that follow."""
     return spread(bars, "ticker", sized_like)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriescast.execution import materialize
+from seriescast.execution import materialize, union_all
 from seriescast.functions.calendar import business_day_after, date_text, day_name
 from seriescast.operators import indicators
 from seriescast.operators.bars import (
@@ -17,6 +17,7 @@ from seriescast.operators.bars import (
     histories,
     last_period,
     of_tickers,
+    since,
     with_newest_date,
     within,
 )
@@ -121,20 +122,27 @@ def refresh_indicator_table(spark: SparkSession, data_dir: Folders, out_dir: str
 
     A bar affects only its own and later indicators, so only tickers with a new or changed close are computed, and only
     their rows from the earliest change on are upserted. Changes are found by comparing closes, so new downloads and
-    files that another job merged are caught up with. Returns the rows from the earliest bar on that the files gave.
+    files that another job merged are caught up with. A new folder has nothing to catch up with, so there the files'
+    bars stand for the changes. Returns the rows from the earliest bar on that the files gave.
     """
     tables, out, columns = Inputs(spark, data_dir), Workspace(spark, out_dir), [*BAR_KEY, *indicators.INDICATORS]
     table = out.table("indicators")
+    is_new_folder = not (table.exists() or out.table("daily_bars").exists())
     if not table.exists():
         table.replace(indicators.with_indicators(read_histories(tables)).select(columns))
     bars, offered = upsert_files(tables, out)
 
-    def first_changes(changed: DataFrame) -> DataFrame:
-        return changed.groupBy("ticker").agg(F.min("bar_date").alias("first_change"))
+    def first_changes(**kinds: DataFrame) -> DataFrame:
+        """One row per ticker, with the earliest date of each named kind of bars; null if it has none of them."""
+        dates = union_all(rows.select("ticker", F.col("bar_date").alias(name)) for name, rows in kinds.items())
+        return dates.groupBy("ticker").agg(*[F.min(name).alias(name) for name in kinds])
 
     closes = bars.select(*BAR_KEY, "close_px")
-    stale = materialize(first_changes(closes.subtract(table.read().select(closes.columns))))
-    refreshed = indicators.with_indicators(histories(of_tickers(closes, stale)).join(stale, "ticker"))
-    current = table.merge(refreshed.where("bar_date >= first_change").select(columns))
-    since_files = current.join(first_changes(accepted(bars, offered)), "ticker").where("bar_date >= first_change")
-    return since_files.select(columns)
+    changed = offered if is_new_folder else closes.subtract(table.read().select(closes.columns))
+    touched = materialize(first_changes(first_change=changed, first_delivered=accepted(bars, offered)))
+    stale = touched.where(F.isnotnull("first_change"))
+    refreshed = indicators.with_indicators(histories(of_tickers(closes, stale))).select(columns)
+    # The upsert and the result need only this part of the table, so one scan serves both.
+    present = materialize(since(table.read(), touched, F.least("first_change", "first_delivered")))
+    current = table.merge(since(refreshed, stale, "first_change"), present)
+    return since(current, touched, "first_delivered")

@@ -70,11 +70,19 @@ class Table:
             self._commits = [self._write(self.read(), "replace")]
         return self.append(rows, label)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Upsert those of the rows that change the table, and return its new content."""
+    def merge(self, rows: DataFrame, present: DataFrame | None = None) -> DataFrame:
+        """Upsert those of the rows that change the table, and return its new content.
+
+        ``present`` is a part of the table that holds at least the stored rows with these keys. With it the table is
+        not read again, and only the new content of that part is returned.
+        """
         if not self.exists():
             return self.upsert(rows)
-        return self._extend(self._changes(rows, self.read()))
+        if present is None:
+            return self._extend(self._changes(rows, self.read()))
+        excerpt = Excerpt(self, present)
+        excerpt.merge(rows)
+        return excerpt.read()
 
     def add_missing(self, rows: DataFrame, key: str | list[str] | None = None) -> DataFrame:
         """Append the rows whose key, or without one whose whole content, is not there yet; return the new content."""

@@ -49,6 +49,14 @@ def test_a_merge_writes_only_the_rows_that_change_and_touches_no_earlier_file(sp
     assert before.items() < files_in(out_dir).items() and spark.read.parquet(table.path).count() == 5
 
 
+def test_a_merge_into_a_part_of_the_table_returns_that_part_and_keeps_the_rest(spark, out_dir, rows):
+    table = Workspace(spark, out_dir).table("served_runs")
+    table.merge(rows(a="1", b="1", c="1", z="1"))
+    part = table.merge(rows(a="1", b=None, d="2"), present=rows(a="1", b="1", c="1"))
+    assert content(part) == [("a", "1"), ("b", None), ("c", "1"), ("d", "2")]
+    assert content(table.read()) == [*content(part), ("z", "1")] and spark.read.parquet(table.path).count() == 6
+
+
 def test_an_excerpt_writes_only_changes_and_remembers_its_own(spark, out_dir, rows):
     table = Workspace(spark, out_dir).table("served_runs")
     table.merge(rows(a="1", b="1", z="1"))
