@@ -176,13 +176,12 @@ def lookback_sequences(spark: SparkSession, data_dir: Folders, out_dir: str | No
     The sixtyfold growth comes after the last shuffle and sort. Writes ``train_sequences`` and ``val_sequences``.
     """
     prepared = prepare(features(read_listed_histories(Inputs(spark, data_dir))))
-    columns = ["ticker", "seq_idx", "split", "x", "y"]
+    out, columns = Workspace(spark, out_dir), ["ticker", "seq_idx", "split", "x", "y"]
     with cached(prepared.select(*BAR_KEY, "seq_idx", "n_train", "split", "y", *FEATURES.values())) as rows:
-        written = Workspace(spark, out_dir).publish_all(
-            train_sequences=spelled_out(rows, Extent.TRAINING).select(columns),
-            val_sequences=spelled_out(rows, Extent.HELD_OUT).select(columns),
-        )
-    return union_all(written.values())
+        # In turn, since writes that start together both find the cache empty and both compute the features.
+        val = out.publish(val_sequences=spelled_out(rows, Extent.HELD_OUT).select(columns))
+        train = out.publish(train_sequences=spelled_out(rows, Extent.TRAINING).select(columns))
+    return union_all([train, val])
 
 
 def split_counts(spark: SparkSession, data_dir: Folders, batch_size: int = BATCH_SIZE) -> DataFrame:
