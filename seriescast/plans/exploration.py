@@ -27,14 +27,15 @@ def exploration_report(
     incomplete bars are dropped, and ``statistics`` and ``return_histogram`` from after.
     """
     bars = last_period(read_histories(Inputs(spark, data_dir)), period).withColumn("direction", direction())
-    candle = [*BAR_KEY, *CANDLE, "direction"]
+    out, candle = Workspace(spark, out_dir), [*BAR_KEY, *CANDLE, "direction"]
     with cached(adjust(bars).select(candle)) as adjusted:
+        # The cheapest table fills the cache alone, since writes that find it empty each sort and adjust the bars.
+        out.publish(null_counts=profile.count_nulls(adjusted, CANDLE))
         clean = adjusted.dropna(subset=list(CANDLE))
         returns = with_returns(clean)
         chart = with_bands(returns.withColumn("annual_volatility", annualised(volatility())))
-        return Workspace(spark, out_dir).publish(
+        return out.publish(
             chart_rows=chart.select(*candle, "ret", "sma20", "upper_band", "lower_band", "annual_volatility"),
-            null_counts=profile.count_nulls(adjusted, CANDLE),
             statistics=profile.describe(clean, CANDLE),
             return_histogram=profile.histogram_of_returns(returns),
         )
